@@ -1,0 +1,257 @@
+"""The deployable streaming jobs, started by name with JSON options, which the README lists."""
+
+import json
+import os
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from rowtide import catalog
+from rowtide.errors import ConfigurationError, MissingOptionError
+from rowtide.functions.times import MINUTE
+from rowtide.operators.decode import decode_frames, unreadable
+from rowtide.operators.topics import start_offsets
+from rowtide.sinks.console import ConsoleCopy
+from rowtide.sinks.database import DatabaseSettings, DatabaseWarehouse
+from rowtide.sinks.parquet import ParquetWarehouse
+from rowtide.sinks.warehouse import Warehouse
+from rowtide.sources.clocks import closing_clock, wall_clock
+from rowtide.sources.registry import SchemaRegistry
+from rowtide.sources.topics import ArchivedTopics, KafkaTopics, TopicSource
+from rowtide.storage import Folder, stored
+from rowtide.streaming import click_join, click_results
+from rowtide.streaming.capture import CAPTURE_LEDGER, AuditWriter, capture_totals
+from rowtide.streaming.quarantine import QUARANTINE, FrameGate, retry_quarantine
+from rowtide.streaming.replicas import TopicMirror
+from rowtide.streaming.runner import CONTINUOUSLY, BatchHandler, StreamRunner, wait_for
+
+# These describe the deployment, not the job, so they may also be set as ROWTIDE_<NAME>.
+ENVIRONMENT_OPTIONS = (
+    "bootstrap_servers",
+    "registry_url",
+    "jdbc_url",
+    "jdbc_driver",
+    "jdbc_user",
+    "jdbc_password",
+)
+
+
+class JobOptions:
+    """A job's options, given as a JSON object or a mapping, with defaults from the environment."""
+
+    def __init__(self, options: str | Mapping[str, Any] = "{}"):
+        try:
+            given = json.loads(options) if isinstance(options, str) else options
+        except ValueError as error:
+            raise ConfigurationError(f"the options are not valid JSON: {error}") from error
+        if not isinstance(given, Mapping):
+            raise ConfigurationError("the options must be a JSON object")
+        inherited = {name: os.getenv(f"ROWTIDE_{name.upper()}") for name in ENVIRONMENT_OPTIONS}
+        self._values = {**inherited, **given}
+
+    def get(self, name: str, default: Any = None) -> Any:
+        value = self._values.get(name)
+        return default if value is None else value
+
+    def flag(self, name: str) -> bool:
+        value = self.get(name, False)
+        if not isinstance(value, bool):
+            raise ConfigurationError(f"option {name} must be true or false, not {value!r}")
+        return value
+
+    def require(self, name: str, *alternatives: str) -> Any:
+        """The value of ``name``. The error also names options that would have done instead."""
+        if self.get(name) is None:
+            raise MissingOptionError(name, *alternatives)
+        return self.get(name)
+
+    def database(self) -> DatabaseSettings | None:
+        """The configured database, if there is one."""
+        names = ("url", "driver", "user", "password", "connections", "batch_rows")
+        given = {name: value for name in names if (value := self.get(f"jdbc_{name}")) is not None}
+        return DatabaseSettings(**given) if "url" in given else None
+
+
+class JobSetup:
+    """The sources and sinks that a job's options describe, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, options: JobOptions):
+        self.spark = spark
+        self.options = options
+        self._topic_prefix = options.get("topic_prefix", catalog.TOPIC_PREFIX)
+        self._declarations = {**catalog.DECLARED_FIELDS, **options.get("fields", {})}
+
+    def table(self, option: str) -> catalog.CapturedTable:
+        """The declared table that a required option names."""
+        return self._declared(self.options.require(option))
+
+    def all_tables(self) -> list[catalog.CapturedTable]:
+        return [self._declared(name) for name in self.options.get("tables", self._declarations)]
+
+    def _declared(self, name: str) -> catalog.CapturedTable:
+        return catalog.declared_table(name, self._declarations, self._topic_prefix)
+
+    @cached_property
+    def state(self) -> Folder:
+        return Folder(self.spark, self.options.require("state_dir"))
+
+    @cached_property
+    def source(self) -> TopicSource:
+        if self.options.get("archive") is None:
+            start = self.options.get("starting_offsets", "latest")
+            return KafkaTopics(
+                self.spark,
+                self.options.require("bootstrap_servers", "archive"),
+                start if isinstance(start, str) else json.dumps(start),
+                self._topic_prefix,
+                self.options.get("kafka", {}),
+            )
+        archive = ArchivedTopics(self.spark, self.options.get("archive"))
+        start = self.options.get("starting_offsets", "earliest")
+        if start == "earliest":
+            return archive
+        if start != "latest":
+            raise ConfigurationError("starting_offsets of an archive must be earliest or latest")
+        # Saved at the first start, so that a restart does not skip what arrived in between.
+        ends = stored(start_offsets(archive.read()), self.state / "start_offsets")
+        return ArchivedTopics(self.spark, archive.path, ends)
+
+    @cached_property
+    def gate(self) -> FrameGate:
+        files = ParquetWarehouse(self.state / "tables")
+        if path := self.options.get("registry_path"):
+            registry = SchemaRegistry.from_path(self.spark, path)
+        else:
+            url = self.options.require("registry_url", "registry_path")
+            registry = SchemaRegistry.from_url(self.spark, url)
+        return FrameGate(registry, files, self.options.flag("strict"))
+
+    @cached_property
+    def target(self) -> Warehouse:
+        database = self.options.database()
+        target = DatabaseWarehouse(self.spark, database) if database else self.gate.files
+        return ConsoleCopy(target) if self.options.flag("to_console") else target
+
+    @cached_property
+    def runner(self) -> StreamRunner:
+        """By default a broker is followed without end, and an archive to its end."""
+        default = CONTINUOUSLY if isinstance(self.source, KafkaTopics) else "available_now"
+        trigger = self.options.get("trigger", default)
+        interval = None if trigger == "available_now" else trigger
+        return StreamRunner(self.state / "progress", interval)
+
+    @cached_property
+    def clock(self) -> DataFrame | None:
+        if self.options.flag("input_is_complete"):
+            if self.runner.trigger_interval:
+                raise ConfigurationError("input_is_complete needs the trigger available_now")
+            return closing_clock(self.spark)
+        idle_minutes = self.options.get("idle_minutes")
+        return None if idle_minutes is None else wall_clock(self.spark, idle_minutes * MINUTE)
+
+
+@dataclass(frozen=True)
+class RunningJob:
+    """A job's streaming queries, and a function that reads its output as it then stands."""
+
+    queries: list[StreamingQuery]
+    output: Callable[[], DataFrame]
+
+    def wait(self) -> "RunningJob":
+        """Block until the job ends, and raise its error if it fails."""
+        wait_for(*self.queries)
+        return self
+
+
+def table_capture(setup: JobSetup) -> RunningJob:
+    """Append every change of the table ``table_name`` to ``<table_name>_cdc``."""
+    table = setup.table("table_name")
+    keep = ["partition_no", "offset_no"] if setup.options.flag("with_offsets") else []
+    writer = AuditWriter([table], setup.gate, setup.target, keep)
+    query = _start_capture(setup, writer.topics, writer)
+    return RunningJob([query], partial(setup.target.read, table.audit_table))
+
+
+def database_capture(setup: JobSetup) -> RunningJob:
+    """Capture all declared tables in one stream. The output accounts for every record."""
+    writer = AuditWriter(setup.all_tables(), setup.gate, setup.target, ledger=True)
+    query = _start_capture(setup, None, writer)
+    return RunningJob([query], lambda: capture_totals(setup.gate.files.read(CAPTURE_LEDGER)))
+
+
+def table_mirror(setup: JobSetup) -> RunningJob:
+    """Keep a replica of the live rows of the table ``table_name``."""
+    table = setup.table("table_name")
+    mirror = TopicMirror(setup.state / "replica", table, setup.gate)
+    return RunningJob([_start_capture(setup, [table.topic], mirror.apply)], mirror.read)
+
+
+def _start_capture(
+    setup: JobSetup, topics: list[str] | None, handle: BatchHandler
+) -> StreamingQuery:
+    if setup.options.flag("retry_quarantine") and setup.gate.files.has(QUARANTINE):
+        retry_quarantine(setup.gate, handle)
+    return setup.runner.start("capture", setup.source.stream(topics), handle)
+
+
+def click_per_impression(setup: JobSetup) -> RunningJob:
+    """Join the topics of ``impression_table`` and ``click_table`` into click_per_impression."""
+    lanes = click_join.Lanes(**setup.options.get("lanes", {}))
+    table = click_join.CLICK_PER_IMPRESSION
+
+    def start(impressions: DataFrame, clicks: DataFrame) -> StreamingQuery:
+        joined = click_join.join_clicks(impressions, clicks, setup.clock, lanes)
+        return setup.runner.start(table, joined, partial(setup.target.append, table))
+
+    return _start_on_ad_topics(setup, start, table)
+
+
+def click_through_rate(setup: JobSetup) -> RunningJob:
+    """Append each ad's hourly rate, from the same two topics, to click_through_rate."""
+
+    def start(impressions: DataFrame, clicks: DataFrame) -> StreamingQuery:
+        return click_results.stream_hourly_rates(
+            impressions, clicks, setup.target, setup.runner, setup.clock
+        )
+
+    return _start_on_ad_topics(setup, start, click_results.CLICK_THROUGH_RATE)
+
+
+def _start_on_ad_topics(
+    setup: JobSetup, start: Callable[[DataFrame, DataFrame], StreamingQuery], table: str
+) -> RunningJob:
+    """A stateful query has a single output, so the quarantine is a second query beside it."""
+    topics = {
+        "impression_id": setup.table("impression_table").topic,
+        "click_id": setup.table("click_table").topic,
+    }
+    gate, source = setup.gate, setup.source
+    events = [
+        click_join.ad_events(source.stream([topic]), gate.registry, id_column)
+        for id_column, topic in topics.items()
+    ]
+    main = start(*events)
+    records = source.stream(list(topics.values()))
+    faulty = unreadable(decode_frames(records, gate.registry, catalog.envelope_schema()))
+    side = setup.runner.start(QUARANTINE, faulty, partial(gate.files.append, QUARANTINE))
+    return RunningJob([main, side], partial(setup.target.read, table))
+
+
+JOBS: dict[str, Callable[[JobSetup], RunningJob]] = {
+    "table_capture": table_capture,
+    "database_capture": database_capture,
+    "table_mirror": table_mirror,
+    "click_per_impression": click_per_impression,
+    "click_through_rate": click_through_rate,
+}
+
+
+def start_job(spark: SparkSession, name: str, options: str | Mapping[str, Any]) -> RunningJob:
+    """Check a job's options and start it."""
+    if name not in JOBS:
+        raise ConfigurationError(f"unknown job {name!r} (jobs: {', '.join(JOBS)})")
+    return JOBS[name](JobSetup(spark, JobOptions(options)))

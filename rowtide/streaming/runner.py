@@ -1,0 +1,78 @@
+"""Start streaming queries with saved progress and a name for each batch that survives restarts."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from rowtide.session import session_settings
+from rowtide.storage import Folder
+
+# Receives a micro-batch and its load id. After a crash it may receive the same pair again.
+BatchHandler = Callable[[DataFrame, str], None]
+
+CONTINUOUSLY = "0 seconds"
+
+# Unless the session says otherwise, state lives in RocksDB, where the heap does not limit it.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@dataclass(frozen=True)
+class StreamRunner:
+    """Runs queries whose progress is saved under ``progress``, one subfolder per query name.
+
+    With a ``trigger_interval`` a query runs until stopped. Without one it works through what is
+    available and ends; starting it again picks up from there.
+    """
+
+    progress: Folder
+    trigger_interval: str | None = None
+
+    def start(
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        spark = stream.sparkSession
+        adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            # The query id is saved with the progress. With it in the load id, a job that starts
+            # afresh cannot have its batch 0 mistaken for one that a table already holds.
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # Stateful queries switch adaptive execution off; the handler's batch work wants it.
+            with session_settings(batch.sparkSession, adaptive):
+                handle(batch, f"{query_id}-{batch_id}")
+
+        interval = self.trigger_interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            stream.writeStream.foreachBatch(on_batch)
+            .outputMode(output_mode)
+            .option("checkpointLocation", (self.progress / name).path)
+            .trigger(**trigger)
+        )
+        state = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+        with session_settings(spark, {**state, **(settings or {})}):
+            return writer.start()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
