@@ -1,7 +1,7 @@
 """SQL specifications for ``change_logs``."""
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS
-from rowtide.plans.common_sql import ADDRESS_VALUES, CHANGES, CUSTOMER_VALUES, folded
+from rowtide.plans.common_sql import CHANGES, CUSTOMER_VALUES, folded
 
 COLUMN_CHANGE_AUDIT = " UNION ALL ".join(
     f"""
@@ -27,7 +27,8 @@ DAILY_NET_CHANGES = f"""
 WITH {CHANGES},
 days AS (SELECT DISTINCT ts::DATE AS change_date, row_key FROM addresses),
 versions AS (
-    SELECT row_key, ts, coalesce(next_ts, 'infinity') AS until, struct_pack({ADDRESS_VALUES}) AS v
+    SELECT row_key, ts, coalesce(next_ts, 'infinity') AS until,
+        struct_pack({", ".join(f"{field} := after.{field}" for field in ADDRESSES.value_fields)}) v
     FROM addresses WHERE op <> 'd'
 )
 SELECT change_date, d.row_key,

@@ -91,14 +91,18 @@ def stream_hourly_rates(
     runner: StreamRunner,
     clock: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append each ad's final click-through rate per UTC hour, over distinct impression ids."""
+    """Append each ad's final click-through rate per UTC hour. Events need an id to count."""
 
     def hourly_rates(shown: DataFrame, clicked: DataFrame) -> DataFrame:
         flagged = attribution.with_clicked(shown, clicked)
         return click_rates.rates(flagged, "ads_id", utc_hour("ts").alias("hour_start"))
 
-    identified = impressions.select("impression_id", "ads_id", "ts").dropna(subset="impression_id")
-    released = _settled_hours(identified, clicks.select("ads_id", "ts"), _IMPRESSION, clock)
+    released = _settled_hours(
+        impressions.dropna(subset="impression_id").select("impression_id", "ads_id", "ts"),
+        clicks.dropna(subset="click_id").select("ads_id", "ts"),
+        _IMPRESSION,
+        clock,
+    )
     append = partial(target.append, CLICK_THROUGH_RATE)
     return runner.start(CLICK_THROUGH_RATE, released, _on_settled(hourly_rates, append))
 
