@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from rowtide.errors import ConfigurationError, RegistryError
-from rowtide.jobs import JOBS, JobOptions, start_job
+from rowtide.jobs import JOBS, OPTIONS, JobOptions, start_job
 from rowtide.plans.index import all_plans
 from rowtide.session import build_session
 
@@ -13,7 +13,7 @@ from rowtide.session import build_session
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the jobs and plans")
+    commands.add_parser("list", help="show the jobs, their options and the plans")
 
     job = commands.add_parser("job", help="run a streaming job until it ends or fails")
     job.add_argument("name", choices=JOBS)
@@ -26,6 +26,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_catalogue() -> None:
+    for name, job in JOBS.items():
+        print(f"job {name}: {job.__doc__.splitlines()[0]}")
+    for name, meaning in OPTIONS.items():
+        print(f"option {name}: {meaning}")
+    for name, plan in all_plans().items():
+        print(f"plan {name}: {plan.__doc__.splitlines()[0]}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
@@ -33,9 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rowtide").setLevel(logging.INFO)
     try:
         if args.command == "list":
-            for kind, functions in (("job", JOBS), ("plan", all_plans())):
-                for name, function in functions.items():
-                    print(f"{kind} {name}: {function.__doc__.splitlines()[0]}")
+            _print_catalogue()
         elif args.command == "job":
             app_name = JobOptions(args.options).get("app_name", f"rowtide {args.name}")
             start_job(build_session(app_name), args.name, args.options).wait()

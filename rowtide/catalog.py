@@ -10,7 +10,7 @@ from rowtide.errors import UndeclaredTableError
 # The connector's server name and the captured database; a topic is "<prefix>.<table>".
 TOPIC_PREFIX = "dbserver1.inventory"
 
-# The columns captured from each source table. All are stored as text.
+# The columns captured from each source table, primary key first. All are stored as text.
 DECLARED_FIELDS = {
     "customers": ("id", "first_name", "last_name", "email"),
     "addresses": ("id", "customer_id", "street", "city", "state", "zip", "type"),
@@ -35,10 +35,14 @@ class CapturedTable:
     def audit_table(self) -> str:
         return f"{self.name}_cdc"
 
+    @property
+    def key(self) -> str:
+        return self.fields[0]
+
     @property
     def value_fields(self) -> tuple[str, ...]:
         """The declared fields apart from the primary key."""
-        return tuple(field for field in self.fields if field != "id")
+        return self.fields[1:]
 
 
 def declared_table(

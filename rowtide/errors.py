@@ -1,4 +1,4 @@
-"""Errors that stop a job before it reads any data."""
+"""The errors that stop a job."""
 
 
 class ConfigurationError(ValueError):
@@ -18,3 +18,11 @@ class UndeclaredTableError(ConfigurationError):
 
 class RegistryError(RuntimeError):
     """The schema registry is unreachable or lists no schemas."""
+
+
+class UnreadableFrameError(RuntimeError):
+    """A strict job met a frame that it cannot read."""
+
+    def __init__(self, reason: str, topic: str, partition_no: int, offset_no: int):
+        where = f"{topic}, partition {partition_no}, offset {offset_no}"
+        super().__init__(f"unreadable frame ({reason}) in {where}")

@@ -59,13 +59,13 @@ def matching_pairs(
         .select("ads_id", "click_id", F.col("ts").alias("click_ts"), reachable)
     )
     return salted_join(
-        shown.distinct(),
+        shown,
         clicked,
         ["ads_id", "period"],
         "left",
         spread_by="impression_id",
         condition=_follows("click_ts", "impression_ts", window),
-        like=shown,
+        distinct=True,
     ).drop("period")
 
 
@@ -74,18 +74,22 @@ def with_clicked(
     clicks: DataFrame,
     window: timedelta = ATTRIBUTION_WINDOW,
     keys: Sequence[str] = ("ads_id",),
+    distinct: bool = True,
 ) -> DataFrame:
-    """Add ``clicked`` to each impression row: whether a click with equal ``keys`` matches it."""
-    flagged = _with_match(impressions, "impression_id", clicks, keys, window, ahead=True)
+    """Add ``clicked`` to each impression: whether a click with equal ``keys`` matches it.
+
+    Repeated rows are dropped, so pass only the columns that are needed. Turn ``distinct`` off if
+    there are none.
+    """
+    flagged = _with_match(impressions, "impression_id", clicks, keys, window, distinct, ahead=True)
     return flagged.withColumnRenamed("matched", "clicked")
 
 
-def unmatched_clicks(
-    impressions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
+def with_matched(
+    clicks: DataFrame, impressions: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:
-    """The click rows that match no impression."""
-    flagged = _with_match(clicks, "click_id", impressions, ["ads_id"], window, ahead=False)
-    return flagged.where(~F.col("matched")).drop("matched")
+    """Add ``matched`` to each click row: whether it matches any impression."""
+    return _with_match(clicks, "click_id", impressions, ["ads_id"], window, False, ahead=False)
 
 
 def _with_match(
@@ -94,6 +98,7 @@ def _with_match(
     partners: DataFrame,
     keys: Sequence[str],
     window: timedelta,
+    distinct: bool,
     ahead: bool,
 ) -> DataFrame:
     """Add ``matched``: whether a partner lies within the window ahead of an event, or behind it.
@@ -114,7 +119,9 @@ def _with_match(
         )
     )
     placed = events.where(F.col("ts").isNotNull()).withColumn("_period", period)
-    joined = salted_join(placed, deciding, [*keys, "_period"], "left", spread_by=id_column)
+    joined = salted_join(
+        placed, deciding, [*keys, "_period"], "left", spread_by=id_column, distinct=distinct
+    )
 
     def matches(partner: str) -> Column:
         return _follows(partner, "ts", window) if ahead else _follows("ts", partner, window)
@@ -185,15 +192,17 @@ def _reach_points(clicks: DataFrame, window: timedelta) -> DataFrame:
 def click_outcomes(
     impressions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:
-    """Each impression row with the number of distinct matching clicks, and the first and last.
+    """Each impression with the number of matching clicks, and the time of the first and last.
 
     Along an ad's timeline, the matches of an impression are the reaches open at that point.
+    Repeated rows count once.
     """
-    shown, clicked = _impression_points(impressions), _timed(clicks, "ads_id", "click_id")
-    order = KeyOrder(union_all([shown, _reach_points(clicked, window)]), ["ads_id"], _TIMELINE_ORDER)
+    reaches = _reach_points(_timed(clicks, "ads_id", "click_id"), window)
+    timeline = union_all([_impression_points(impressions), reaches])
     point, at = F.col("point"), F.col("at")
-    scanned = order.scan(
-        union_all([shown, _reach_points(clicked.distinct(), window)]),
+    scanned = KeyOrder(timeline, ["ads_id"], _TIMELINE_ORDER).scan(
+        timeline,
+        distinct=True,
         matched_clicks=sum_before(-point),
         first_click=first_after(F.when(point == _REACH_END, at)),
         last_click=last_before(F.when(point == _REACH_START, at + micros(window))),
@@ -218,13 +227,12 @@ def shared_credit(
     second adds the click's share where its reach starts and takes it back where it ends. Shares
     are decimals so that they cancel exactly. Repeated rows count once.
     """
-    shown, clicked = _impression_points(impressions), _timed(clicks, "ads_id", "click_id")
-    order = KeyOrder(union_all([shown, _reach_points(clicked, window)]), ["ads_id"], _TIMELINE_ORDER)
-    shown = shown.where(F.col("ads_id").isNotNull()).distinct()
+    shown = _impression_points(impressions).where(F.col("ads_id").isNotNull())
+    timeline = union_all([shown, _reach_points(_timed(clicks, "ads_id", "click_id"), window)])
+    order = KeyOrder(timeline, ["ads_id"], _TIMELINE_ORDER)
     point = F.col("point")
     counted = order.scan(
-        union_all([shown, _reach_points(clicked.distinct(), window)]),
-        shown_so_far=sum_before((point == _IMPRESSION).cast("int")),
+        timeline, distinct=True, shown_so_far=sum_before((point == _IMPRESSION).cast("int"))
     )
     shares = (
         counted.where(point != _IMPRESSION)
@@ -236,6 +244,7 @@ def shared_credit(
     )
     credited = order.scan(
         union_all([shown, _reach_points(shares, window)]),
+        distinct=True,
         matched_clicks=sum_before(-point),
         credit=sum_before(F.when(point == _REACH_START, F.col("share")).otherwise(-F.col("share"))),
     )

@@ -29,10 +29,9 @@ _EXACT = "decimal(28, 10)"
 
 
 def label_impressions(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The distinct impressions with ``clicked``: whether the same viewer went on to click the ad."""
+    """The distinct impressions with ``clicked``: whether that viewer went on to click the ad."""
     columns = ["impression_id", "ads_id", "viewer_id", "placement", "device", "ts"]
-    flagged = with_clicked(impressions.select(*columns), clicks, keys=["ads_id", "viewer_id"])
-    return flagged.distinct()
+    return with_clicked(impressions.select(*columns), clicks, keys=["ads_id", "viewer_id"])
 
 
 def settled_before(labelled: DataFrame, moment: datetime) -> DataFrame:
@@ -82,10 +81,11 @@ class ClickModel:
             .agg(F.count("*").alias("shown"), F.count_if("clicked").alias("clicks"))
             .withColumn("cell", F.hash(*PRIOR_CLICKS))
         )
-        per_ad = cells.groupBy("ad").agg(F.sum("shown").alias("shown"), F.sum("clicks").alias("clicks"))
+        counts = ("clicks", "shown")
+        per_ad = cells.groupBy("ad").agg(*[F.sum(count).alias(count) for count in counts])
         weight = _BASE_RATE_WEIGHT_LIMIT / (F.col("shown") + _BASE_RATE_WEIGHT_LIMIT)
         clicks, shown = per_ad.agg(
-            *[F.sum((weight * F.col(count)).cast(_EXACT)) for count in ("clicks", "shown")]
+            *[F.sum((weight * F.col(count)).cast(_EXACT)) for count in counts]
         ).first()
         base_rate = (float(clicks or 0) + 0.5) / (float(shown or 0) + 1)
 

@@ -1,6 +1,6 @@
 """Click-through rates: the share of distinct impressions that at least one click matches.
 
-``flagged`` is always the result of ``attribution.with_clicked``.
+``flagged`` is always the result of ``attribution.with_clicked``: one row per impression.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.text import email_domain
-from rowtide.functions.times import MILLISECOND, MINUTE, elapsed, period_number, period_start, utc_date
+from rowtide.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    elapsed,
+    period_number,
+    period_start,
+    utc_date,
+)
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW, clicked_within, with_next_click
 from rowtide.operators.envelopes import is_delete
 from rowtide.operators.skew import as_of_join
@@ -32,9 +39,8 @@ def summed_counts() -> list[Column]:
 
 
 def click_counts(flagged: DataFrame, *groups: Column | str) -> DataFrame:
-    """Per group, the distinct ``impressions`` and how many of them were ``clicked``."""
-    once = flagged.groupBy(*groups, "impression_id").agg(F.max("clicked").alias("clicked"))
-    return once.groupBy(once.columns[: len(groups)]).agg(
+    """Per group, the ``impressions`` and how many of them were ``clicked``."""
+    return flagged.groupBy(*groups).agg(
         F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked")
     )
 
@@ -109,7 +115,7 @@ def smoothed_rates(flagged: DataFrame) -> DataFrame:
 def rates_by_window(
     impressions: DataFrame, clicks: DataFrame, window_minutes: Sequence[int]
 ) -> DataFrame:
-    """Each ad's rate under several attribution windows, all read off the wait for the next click."""
+    """Each ad's rate under several attribution windows, read off the wait for the next click."""
     per_window = [
         F.struct(
             F.lit(minutes).alias("window_minutes"),
@@ -127,10 +133,11 @@ def delay_histogram(
     impressions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
 ) -> DataFrame:
     """Per placement, the clicked impressions by whole minutes until their first click."""
+    delay = elapsed("ts", "next_click_ts", MINUTE).cast("int")
     counts = (
         with_next_click(impressions, clicks, "placement")
         .where(clicked_within(window))
-        .groupBy("placement", elapsed("ts", "next_click_ts", MINUTE).cast("int").alias("delay_minute"))
+        .groupBy("placement", delay.alias("delay_minute"))
         .agg(F.count("*").alias("impressions"))
     )
     minutes = Window.partitionBy("placement")

@@ -63,29 +63,32 @@ def unreadable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason")
 
 
-def require_readable(decoded: DataFrame) -> DataFrame:
-    """Strict mode: fail on an unreadable frame, naming the reason and the record."""
-    message = F.format_string("unreadable frame (%s) at %s/%d/%d", "reason", *POSITION)
-    return decoded.where(F.assert_true(F.col("reason").isNull(), message).isNull())
+def image_fields(schema_json: Column | str, image: str) -> Column:
+    """The ``name`` and ``type`` of each field in an envelope schema's ``before`` or ``after``.
 
+    The type of an optional field is given without its null branch.
+    """
 
-def image_fields(schema_json: Column | str, image: str) -> Column:
-    """The field names of the row record in an envelope schema's ``before`` or ``after``."""
+    @F.arrow_udf("array<struct<name: string, type: string>>")
+    def describe(schemas: pa.Array) -> pa.Array:
+        fields = [_image_fields(text, image) for text in schemas.to_pylist()]
+        return pa.array(fields, pa.list_(pa.struct({"name": pa.string(), "type": pa.string()})))
 
-    @F.arrow_udf("array<string>")
-    def field_names(schemas: pa.Array) -> pa.Array:
-        names = [_image_field_names(text, image) for text in schemas.to_pylist()]
-        return pa.array(names, pa.list_(pa.string()))
+    return describe(schema_json)
 
-    return field_names(schema_json)
 
+def _image_fields(schema_json: str | None, image: str) -> list[tuple[str, str]] | None:
+    def branches(field: dict) -> list[dict]:
+        options = field["type"].get("branches", [field["type"]])
+        return [option for option in options if option["type"] != "null"]
 
-def _image_field_names(schema_json: str | None, image: str) -> list[str] | None:
     for field in (_avro_schema(schema_json) or {}).get("fields", ()):
-        if field["name"] == image:
-            for branch in field["type"].get("branches", [field["type"]]):
-                if branch["type"] == "record":
-                    return [member["name"] for member in branch["fields"]]
+        for row in branches(field):
+            if field["name"] == image and row["type"] == "record":
+                return [
+                    (member["name"], "|".join(branch["type"] for branch in branches(member)))
+                    for member in row["fields"]
+                ]
     return None
 
 

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR, elapsed, micros, period_number
+from rowtide.functions.times import HOUR, MINUTE, elapsed, micros, period_number
 from rowtide.operators.skew import KeyOrder, max_before
 
 
@@ -51,21 +51,30 @@ def silences(events: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     )
 
 
-def late_rows(events: DataFrame, id_column: str, lateness: timedelta) -> DataFrame:
-    """The events more than ``lateness`` older than the newest event that arrived before them.
+def _with_newest(events: DataFrame, id_column: str) -> DataFrame:
+    """Each distinct event with the ``newest`` event time that arrived before it, in microseconds.
 
     Events that arrive together are ordered by ``ts``, so none of them can make another late.
     """
-    arrivals = events.dropna(subset="ts").select(
+    arrivals = events.where(F.col("ts").isNotNull()).select(
         F.col(id_column).alias("event_id"),
         F.unix_micros("arrived_at").alias("arrived"),
         F.unix_micros("ts").alias("happened"),
         F.lit(id_column).alias("feed"),
     )
     order = KeyOrder(arrivals, ["feed"], ["arrived", "happened", "event_id"])
-    scanned = order.scan(arrivals.distinct(), newest=max_before(F.col("happened")))
+    return order.scan(arrivals, distinct=True, newest=max_before(F.col("happened")))
+
+
+def _is_late(lateness: timedelta) -> Column:
+    return F.col("newest") - F.col("happened") > micros(lateness)
+
+
+def late_rows(events: DataFrame, id_column: str, lateness: timedelta) -> DataFrame:
+    """The events more than ``lateness`` older than the newest event that arrived before them."""
     return (
-        scanned.where(F.col("newest") - F.col("happened") > micros(lateness))
+        _with_newest(events, id_column)
+        .where(_is_late(lateness))
         .select(
             "event_id",
             F.timestamp_micros("happened").alias("ts"),
@@ -74,3 +83,22 @@ def late_rows(events: DataFrame, id_column: str, lateness: timedelta) -> DataFra
         )
         .withColumn("behind_ms", elapsed("ts", "newest_ts"))
     )
+
+
+def losses_by_lateness(events: DataFrame, id_column: str, minutes: Sequence[int]) -> DataFrame:
+    """For each candidate lateness bound, the number and share of events that it would make late."""
+    per_bound = [
+        F.struct(
+            F.lit(bound).alias("lateness_minutes"),
+            F.count("*").alias("events"),
+            F.count_if(_is_late(bound * MINUTE)).alias("late_events"),
+        )
+        for bound in minutes
+    ]
+    return (
+        _with_newest(events, id_column)
+        .agg(F.array(*per_bound).alias("bounds"))
+        .select(F.inline("bounds"))
+        .where(F.col("events") > 0)
+        .withColumn("late_share", F.col("late_events") / F.col("events"))
+    )

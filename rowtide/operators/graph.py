@@ -29,7 +29,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
         ahead = links.select(
             F.col("node").alias("successor"), F.struct("successor", "final", "hops").alias("ahead")
         )
-        joined = salted_join(links.where(unfinished), ahead, ["successor"], "inner", spread_by="node")
+        moving = links.where(unfinished)
+        joined = salted_join(moving, ahead, ["successor"], "inner", spread_by="node")
         advanced = joined.withColumns(
             {
                 "successor": F.col("ahead.successor"),

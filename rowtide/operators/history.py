@@ -36,8 +36,8 @@ def version_history(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     order = change_order(log)
     values = F.when(~is_delete(), F.struct(*fields)).alias("values")
-    states = change_rows(log, fields).select("row_key", *CHANGE_ORDER, values).distinct()
-    turns = order.scan(states, previous=last_before(F.struct("values"))).where(
+    states = change_rows(log, fields).select("row_key", *CHANGE_ORDER, values)
+    turns = order.scan(states, distinct=True, previous=last_before(F.struct("values"))).where(
         ~F.col("values").eqNullSafe(F.col("previous.values"))
     )
     opens = F.col("values").isNotNull()
@@ -61,7 +61,7 @@ def live_rows_per_day(logs: Mapping[str, DataFrame]) -> DataFrame:
 
     def turnover(log: DataFrame) -> DataFrame:
         live = ~is_delete()
-        steps = change_order(log).scan(change_rows(log).distinct(), was_live=last_before(live))
+        steps = change_order(log).scan(change_rows(log), distinct=True, was_live=last_before(live))
         was_live = F.coalesce("was_live", F.lit(False))
         return steps.groupBy(utc_date(instant("ts_ms")).alias("change_date")).agg(
             F.count_if(live & ~was_live).alias("added"),
@@ -100,10 +100,9 @@ def owners_at_change_time(address_log: DataFrame, customer_log: DataFrame) -> Da
 
 def held_periods(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The changes whose values held for some time: from ``ts_ms`` up to ``until_ms``."""
-    changes = change_rows(log, fields).distinct()
     return (
         change_order(log)
-        .scan(changes, until_ms=first_after(F.col("ts_ms")))
+        .scan(change_rows(log, fields), distinct=True, until_ms=first_after(F.col("ts_ms")))
         .withColumn("until_ms", F.coalesce("until_ms", F.lit(_ENDLESS_MS)))
         .where(~is_delete() & (F.col("until_ms") > F.col("ts_ms")))
         .drop("op")

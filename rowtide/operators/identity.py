@@ -78,7 +78,7 @@ def identity_groups(log: DataFrame) -> DataFrame:
         .agg(F.min("row_key").alias("b"), F.max("row_key").alias("last"))
         .where(F.col("b") != F.col("last"))
     )
-    spokes = salted_join(named.distinct(), hubs, ["email"], "inner", spread_by="row_key", like=named)
+    spokes = salted_join(named, hubs, ["email"], "inner", spread_by="row_key", distinct=True)
     edges = spokes.select(F.col("row_key").alias("a"), "b").where(F.col("a") != F.col("b"))
     labels = connected_components(edges)
     groups = labels.groupBy("component").agg(

@@ -13,7 +13,8 @@ from rowtide.functions import json_text
 
 def schema_from_description(description: str | Mapping) -> StructType:
     """A schema from Spark's JSON description of it, as text or already loaded."""
-    return StructType.fromJson(json.loads(description) if isinstance(description, str) else description)
+    loaded = json.loads(description) if isinstance(description, str) else description
+    return StructType.fromJson(loaded)
 
 
 def parse_json(messages: DataFrame, schema: StructType, column: str = "body") -> DataFrame:
@@ -53,17 +54,26 @@ def _as_written(plain: Column, quoted: Column, data_type: DataType) -> Column:
     return F.when(plain.isNotNull(), F.struct(*fields))
 
 
-def leaf_columns(
-    parsed: Column, schema: StructType, bare: Sequence[str] = (), prefix: str = ""
-) -> list[Column]:
-    """Unnest a struct into ``<struct>_<field>`` columns; structs in ``bare`` add no prefix."""
+def typed_columns(
+    messages: DataFrame, schema: StructType, column: str = "body", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` columns and the parsed messages, unnested.
+
+    The fields of ``after`` become columns under their own names, those of any other struct under
+    ``<struct>_<field>``.
+    """
+    return parse_json(messages, schema, column).select(*keep, *_leaves(F.col("parsed"), schema))
+
+
+def _leaves(parent: Column, schema: StructType, prefix: str = "") -> list[Column]:
     columns = []
     for field in schema:
+        name = prefix + field.name
         if isinstance(field.dataType, StructType):
-            inner = prefix if field.name in bare else f"{prefix}{field.name}_"
-            columns += leaf_columns(parsed[field.name], field.dataType, prefix=inner)
+            inner = "" if name == "after" else f"{name}_"
+            columns += _leaves(parent[field.name], field.dataType, inner)
         else:
-            columns.append(parsed[field.name].alias(prefix + field.name))
+            columns.append(parent[field.name].alias(name))
     return columns
 
 

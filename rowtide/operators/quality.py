@@ -44,9 +44,9 @@ def reconcile(
 def sequence_faults(log: DataFrame) -> DataFrame:
     """The changes that do not follow from their key's previous change, a sign of lost ones."""
     after = F.struct(*image_columns("after", logged_fields(log))).alias("after")
-    changes = only_changes(log).select("row_key", *CHANGE_ORDER, "op", "before", after).distinct()
+    changes = only_changes(log).select("row_key", *CHANGE_ORDER, "op", "before", after)
     steps = change_order(log).scan(
-        changes, previous=last_before(F.struct("change_id", "op", "after"))
+        changes, distinct=True, previous=last_before(F.struct("change_id", "op", "after"))
     )
     was_live = F.coalesce(F.col("previous.op") != "d", F.lit(False))
     needs_row = F.col("op").isin("u", "d")

@@ -6,45 +6,59 @@ result is the same whatever the sample held. Without hot keys the plan is a plai
 
 The sample is drawn from ``like``, which only has to resemble the rows processed later. Pass the
 raw input, not something that takes a shuffle to compute.
+
+Both can also drop repeated rows on the way. The copies of a row meet in the shuffle that the join
+or window needs anyway. Only hot keys get a pass of their own, which merges copies before it
+shuffles them, since a flood of copies cannot be split.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.operators.relational import join_on
+from rowtide.operators.relational import join_on, union_all
+from rowtide.session import fits_broadcast, local_table, session_settings, task_count
 
-# Session setting: about how many rows of a hot key go into one piece.
+# A piece of a hot key is an eighth of a task's fair share of the rows, but no smaller than this
+# session setting says.
+PIECES_PER_TASK = 8
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
-DEFAULT_PIECE_ROWS = 25_000
+DEFAULT_PIECE_ROWS = 5_000
 
-# Pieces grow once the input outgrows the sample, so there are never more than
-# MAX_SAMPLE_ROWS / SAMPLES_PER_PIECE of them. That bounds everything broadcast in this module.
+# There are never more than MAX_SAMPLE_ROWS / MIN_SAMPLES_PER_PIECE pieces, each described by a few
+# integers. That bounds everything this module broadcasts.
 MAX_SAMPLE_ROWS = 200_000
-SAMPLES_PER_PIECE = 8
+MIN_SAMPLES_PER_PIECE = 8
+
+
+def _bounded_sample(rows: DataFrame) -> list[tuple]:
+    spark = rows.sparkSession
+    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    fraction = min(1.0, MIN_SAMPLES_PER_PIECE / piece_rows)
+    with session_settings(spark, {"spark.sql.limit.initialNumPartitions": str(task_count(spark))}):
+        sample = rows.sample(fraction, seed=0).take(MAX_SAMPLE_ROWS)
+        if len(sample) < MAX_SAMPLE_ROWS:
+            return sample
+        return rows.sample(0.9 * MAX_SAMPLE_ROWS / rows.count(), seed=0).take(MAX_SAMPLE_ROWS)
 
 
-def _sample_hot_keys(
+def _cut_hot_keys(
     like: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> dict[int, list[tuple]]:
-    """The sampled ``order`` values of each key that fills two pieces or more, by key hash."""
-    piece_rows = int(like.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    narrow = like.select(F.xxhash64(*keys), *order)
-    fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)
-    sample = narrow.sample(fraction, seed=0).take(MAX_SAMPLE_ROWS)
-    if len(sample) == MAX_SAMPLE_ROWS:
-        fraction = 0.9 * MAX_SAMPLE_ROWS / narrow.count()
-        sample = narrow.sample(fraction, seed=0).take(MAX_SAMPLE_ROWS)
+    """For the hash of each key that fills two pieces or more, the ``order`` values between them."""
+    sample = _bounded_sample(like.select(F.xxhash64(*keys), *order))
+    pieces = PIECES_PER_TASK * task_count(like.sparkSession)
+    step = max(MIN_SAMPLES_PER_PIECE, len(sample) // pieces)
     by_key = defaultdict(list)
     for key_hash, *position in sample:
         by_key[key_hash].append(tuple(position))
-    return {key: seen for key, seen in by_key.items() if len(seen) >= 2 * SAMPLES_PER_PIECE}
+    return {key: sorted(seen)[step::step] for key, seen in by_key.items() if len(seen) >= 2 * step}
 
 
-def _tag_hot_keys(rows: DataFrame, hot: DataFrame, key_hash: Column, how: str) -> DataFrame:
+def _join_hot_keys(rows: DataFrame, hot: DataFrame, key_hash: Column, how: str) -> DataFrame:
     return rows.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", how).drop("_hash")
 
 
@@ -57,39 +71,53 @@ def salted_join(
     spread_by: str,
     condition: Column | None = None,
     like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` whose left side may have hot keys.
 
-    The left rows of a hot key are dealt into lanes by ``spread_by``, and only the right rows of
-    that key are copied into each lane. ``condition`` is a further requirement for a match.
+    A right side that is small enough for Spark to broadcast needs no help. Otherwise the left rows
+    of a hot key are dealt into lanes by ``spread_by``, and only the right rows of that key are
+    copied into each lane. ``condition`` is a further requirement for a match. With ``distinct``,
+    repeated left rows count once.
     """
-    hot = _sample_hot_keys(left if like is None else like, keys)
-    if not hot:
-        return join_on(left, right, keys, how, condition)
-    lane_counts = left.sparkSession.createDataFrame(
-        [(key, len(seen) // SAMPLES_PER_PIECE) for key, seen in hot.items()],
-        "_hash bigint, _lanes int",
-    )
-    key_hash = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType) for key in keys])
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
-        tagged = _tag_hot_keys(rows, lane_counts, key_hash, "left")
-        return tagged.withColumn("_lane", lane).drop("_lanes")
-
-    dealt = with_lane(left, F.pmod(F.hash(spread_by), lanes))
-    copied = with_lane(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return join_on(dealt, copied, [*keys, "_lane"], how, condition).drop("_lane")
+    if fits_broadcast(right):
+        return join_on(left.distinct() if distinct else left, right, keys, how, condition)
+    if cuts := _cut_hot_keys(left if like is None else like, keys):
+        lane_counts = [(key_hash, len(between) + 1) for key_hash, between in cuts.items()]
+        hot = local_table(left.sparkSession, lane_counts, "_hash bigint, _lanes int")
+        key_hash = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType) for key in keys])
+        lanes = F.coalesce("_lanes", F.lit(1))
+
+        def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
+            tagged = _join_hot_keys(rows, hot, key_hash, "left")
+            return tagged.withColumn("_lane", lane).drop("_lanes")
+
+        if distinct:
+            merged = _join_hot_keys(left, hot, key_hash, "left_semi").distinct()
+            left = _join_hot_keys(left, hot, key_hash, "left_anti").unionByName(merged)
+        # Copies that are to stay are spread by their input partition, which a retry reproduces.
+        salt = F.hash(spread_by) if distinct else F.hash(spread_by, F.spark_partition_id())
+        left = with_lane(left, F.pmod(salt, lanes))
+        right = with_lane(right, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        keys = [*keys, "_lane"]
+    if distinct:
+        left = left.repartition(*keys).distinct()
+    return join_on(left, right, keys, how, condition).drop("_lane")
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated over the other rows of a key that lie on one side of a row."""
+    """A value accumulated over the other rows of a key that lie on one side of a row.
+
+    ``accumulate`` is the window aggregate. ``summarise`` reduces a whole piece, given its values
+    and their positions, to one value that stands for them all.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]
     summarise: Callable[[Column, Column], Column]
     backwards: bool = False
+    if_none: int | None = None
 
 
 def _nearest(value: Column) -> Column:
@@ -110,7 +138,7 @@ def first_after(value: Column) -> Running:
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
-    return Running(value, F.sum, lambda v, _: F.sum(v))
+    return Running(value, F.sum, lambda v, _: F.sum(v), if_none=0)
 
 
 def max_before(value: Column) -> Running:
@@ -123,30 +151,40 @@ class KeyOrder:
 
     A hot key is cut into consecutive pieces, each a window partition of its own. What a piece
     needs to know about the others is aggregated to one row per piece and handed to it as a seed
-    row. The ``order`` columns must be non-null integers; rows that tie may come in any order.
+    row. The ``order`` columns must be non-null integers.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._cuts = {
-            key: sorted(set(sorted(seen)[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE]))
-            for key, seen in _sample_hot_keys(like, keys, order).items()
-        }
-
-    def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
-        """Add one column per output, or replace the column of that name."""
-        rows = rows.withColumns({name: output.value for name, output in outputs.items()})
-        if not self._cuts:
-            return _accumulate(rows, outputs, self.keys, self.order)
+        cuts = _cut_hot_keys(like, keys, order)
+        self._most_cuts = max(map(len, cuts.values()), default=0)
+        position_type = ", ".join(f"{name}: bigint" for name in order)
+        schema = f"_hash bigint, _cuts array<struct<{position_type}>>"
+        self._hot = local_table(like.sparkSession, list(cuts.items()), schema) if cuts else None
+
+    def scan(self, rows: DataFrame, *, distinct: bool = False, **outputs: Running) -> DataFrame:
+        """Add one column per output, or replace the column of that name.
+
+        Rows that tie may come in any order. With ``distinct`` they are copies and count once.
+        """
+        values = {name: output.value for name, output in outputs.items()}
+        if self._hot is None:
+            return _accumulate(rows.withColumns(values), outputs, self.keys, self.order, distinct)
+        hot_rows = self._with_piece(rows, "inner")
+        if distinct:
+            hot_rows = hot_rows.distinct()
+            others = _join_hot_keys(rows, self._hot, F.xxhash64(*self.keys), "left_anti")
+            all_rows = union_all([hot_rows, others])
+        else:
+            all_rows = self._with_piece(rows, "left")
         piece = [*self.keys, "_piece"]
         summaries = [
-            output.summarise(F.col(name), self._position()).alias(name)
+            output.summarise(output.value, self._position()).alias(name)
             for name, output in outputs.items()
         ]
-        per_piece = self._with_piece(rows, "inner").groupBy(*piece).agg(*summaries)
-        seeds = _accumulate(per_piece, outputs, self.keys, ["_piece"])
-        seeded = self._with_piece(rows, "left").unionByName(seeds, allowMissingColumns=True)
-        scanned = _accumulate(seeded, outputs, piece, self.order)
+        seeds = _accumulate(hot_rows.groupBy(piece).agg(*summaries), outputs, self.keys, ["_piece"])
+        seeded = union_all([all_rows.withColumns(values), seeds])
+        scanned = _accumulate(seeded, outputs, piece, self.order, distinct)
         return scanned.where(F.col(self.order[0]).isNotNull()).drop("_piece")
 
     def _position(self) -> Column:
@@ -154,32 +192,38 @@ class KeyOrder:
 
     def _with_piece(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's piece by binary search in its key's cuts; 0 for keys without any."""
-        position_type = ", ".join(f"{name}: bigint" for name in self.order)
-        cuts = rows.sparkSession.createDataFrame(
-            list(self._cuts.items()), f"_hash bigint, _cuts array<struct<{position_type}>>"
-        )
-        rows = _tag_hot_keys(rows, cuts, F.xxhash64(*self.keys), how).withColumn("_piece", F.lit(0))
-        for bit in reversed(range(max(map(len, self._cuts.values())).bit_length())):
+        rows = _join_hot_keys(rows, self._hot, F.xxhash64(*self.keys), how)
+        rows, position = rows.withColumn("_piece", F.lit(0)), self._position()
+        for bit in reversed(range(self._most_cuts.bit_length())):
             further = F.col("_piece") + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= self._position()
+            reached = F.try_element_at("_cuts", further) <= position
             rows = rows.withColumn("_piece", F.when(reached, further).otherwise(F.col("_piece")))
         return rows.drop("_cuts")
 
 
 def _accumulate(
-    rows: DataFrame, outputs: dict[str, Running], partition: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    outputs: Mapping[str, Running],
+    partition: Sequence[str],
+    order: Sequence[str],
+    distinct: bool = False,
 ) -> DataFrame:
     """Run the outputs over a window. Seed rows have no position and sort first either way."""
+
+    def in_order(backwards: bool) -> WindowSpec:
+        direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+        return Window.partitionBy(*partition).orderBy(*map(direction, order))
+
+    if distinct:
+        window = in_order(all(output.backwards for output in outputs.values()))
+        is_first_copy = F.rank().over(window) == F.row_number().over(window)
+        rows = rows.withColumn("_is_first", is_first_copy).where("_is_first").drop("_is_first")
     columns = {}
     for name, output in outputs.items():
-        direction = F.desc_nulls_first if output.backwards else F.asc_nulls_first
-        others = (
-            Window.partitionBy(*partition)
-            .orderBy(*map(direction, order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        result = output.accumulate(F.col(name)).over(others)
-        columns[name] = F.coalesce(result, F.lit(0)) if output.accumulate is F.sum else result
+        others = in_order(output.backwards).rowsBetween(Window.unboundedPreceding, -1)
+        columns[name] = output.accumulate(F.col(name)).over(others)
+        if output.if_none is not None:
+            columns[name] = F.coalesce(columns[name], F.lit(output.if_none))
     return rows.withColumns(columns)
 
 
@@ -206,10 +250,9 @@ def as_of_join(
         F.col(fact_id).alias("_id"),
         F.struct(*[column for column in facts.columns if column != key]).alias("match"),
     )
-    timeline = probes.withColumns({"_side": F.lit(0), "_id": F.col(probe_id)}).unionByName(
-        fact_rows, allowMissingColumns=True
-    )
+    probe_rows = probes.withColumns({"_side": F.lit(0), "_id": F.col(probe_id)})
+    timeline = union_all([probe_rows, fact_rows])
     nearest = first_after if forward else last_before
     order = KeyOrder(timeline, [key], [*time, "_side", "_id"])
-    matched = order.scan(timeline.distinct(), match=nearest(F.col("match")))
+    matched = order.scan(timeline, distinct=True, match=nearest(F.col("match")))
     return matched.where(F.col("_side") == 0).drop("_side", "_id")

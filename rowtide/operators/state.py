@@ -8,19 +8,25 @@ is live while its last change is not a delete, and has that change's ``after`` a
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import epoch_ms, instant, utc_date
 from rowtide.operators.envelopes import image_columns, is_delete, only_changes
 from rowtide.operators.relational import latest_per_key
 
-CHANGE_ORDER = ["ts_ms", "change_id"]
+# What orders changes of equal time: in a parsed log, and in a log read straight from its topic.
+LOG_POSITION = ("change_id",)
+TOPIC_POSITION = ("partition_no", "offset_no")
+CHANGE_ORDER = ["ts_ms", *LOG_POSITION]
 
 
-def change_rows(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+def change_rows(
+    log: DataFrame, fields: Sequence[str] = (), position: Sequence[str] = LOG_POSITION
+) -> DataFrame:
     """The replayable changes as ``row_key``, their order, ``op`` and the new values."""
-    return only_changes(log).select("row_key", *CHANGE_ORDER, "op", *image_columns("after", fields))
+    values = image_columns("after", fields)
+    return only_changes(log).select("row_key", "ts_ms", *position, "op", *values)
 
 
 def last_changes(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +44,7 @@ def states_as_of(log: DataFrame, fields: Sequence[str], moments: Sequence[dateti
     """The live rows at each moment (``as_of``, inclusive), from one pass over the log."""
     change = F.struct("ts_ms", "op", *fields)
 
-    def state_at(moment: datetime):
+    def state_at(moment: datetime) -> Column:
         order = F.when(F.col("ts_ms") <= epoch_ms(moment), F.struct(*CHANGE_ORDER))
         return F.struct(F.lit(moment).alias("as_of"), F.max_by(change, order).alias("change"))
 
@@ -63,15 +69,32 @@ def net_changes_per_day(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     day_ends = latest_per_key(dated, ["row_key", "change_date"], CHANGE_ORDER)
     # However busy a key is, it now has at most one row per calendar day.
     days = Window.partitionBy("row_key").orderBy("change_date")
+    ends = day_ends.withColumn("end", F.when(~is_delete(), F.struct(*fields)))
+    spans = ends.withColumn("start", F.lag("end").over(days))
+    return _net_changes(spans, ["change_date", "row_key"], fields)
+
+
+def rollback_to(log: DataFrame, fields: Sequence[str], moment: datetime) -> DataFrame:
+    """Per key, the one insert, update or delete that puts it back as it stood at ``moment``.
+
+    A key that is the same now as then has no row. A delete carries the values it would remove.
+    """
+    values, order = F.when(~is_delete(), F.struct(*fields)), F.struct(*CHANGE_ORDER)
+    until_then = F.when(F.col("ts_ms") <= epoch_ms(moment), order)
+    spans = (
+        change_rows(log, fields)
+        .groupBy("row_key")
+        .agg(F.max_by(values, order).alias("start"), F.max_by(values, until_then).alias("end"))
+    )
+    return _net_changes(spans, ["row_key"], fields)
+
+
+def _net_changes(spans: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """What turns the values ``start`` into ``end``, either being null where there is no row."""
     start, end = F.col("start"), F.col("end")
     net_op = F.when(start.isNull(), "insert").when(end.isNull(), "delete").otherwise("update")
     values = image_columns(F.coalesce(end, start), fields)
-    return (
-        day_ends.withColumn("end", F.when(~is_delete(), F.struct(*fields)))
-        .withColumn("start", F.lag(end).over(days))
-        .where(~start.eqNullSafe(end))
-        .select("change_date", "row_key", net_op.alias("net_op"), *values)
-    )
+    return spans.where(~start.eqNullSafe(end)).select(*keys, net_op.alias("net_op"), *values)
 
 
 def customers_with_latest_address(customer_log: DataFrame, address_log: DataFrame) -> DataFrame:

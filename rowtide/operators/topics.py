@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rowtide.catalog import envelope_schema
-from rowtide.functions import frames
-from rowtide.operators.decode import decode_frames, image_fields
+from rowtide.operators.decode import decode_frames
 from rowtide.operators.skew import KeyOrder, last_before, salted_join
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import PARTITION, POSITION, RECORD_COLUMNS
@@ -38,7 +37,9 @@ def missing_offsets(records: DataFrame) -> DataFrame:
     """The offset ranges missing between a partition's records, with the times on either side."""
     positions = records.select(*POSITION, "broker_ts")
     neighbours = KeyOrder(positions, PARTITION, ["offset_no"]).scan(
-        positions, lower=last_before(F.col("offset_no")), last_seen_at=last_before(F.col("broker_ts"))
+        positions,
+        lower=last_before(F.col("offset_no")),
+        last_seen_at=last_before(F.col("broker_ts")),
     )
     missing = F.col("offset_no") - F.col("lower") - 1
     return neighbours.where(missing > 0).select(
@@ -108,31 +109,50 @@ def first_unreadable(decoded: DataFrame) -> DataFrame:
     )
 
 
+def with_blocked(records: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add each record's ``first_unreadable`` stop, and ``is_blocked``: whether it is reached."""
+    joined = salted_join(records, stops, PARTITION, "left", spread_by="offset_no")
+    is_blocked = F.coalesce(F.col("offset_no") >= F.col("stop_offset"), F.lit(False))
+    return joined.withColumn("is_blocked", is_blocked)
+
+
 def strict_progress(records: DataFrame, stops: DataFrame) -> DataFrame:
     """How many records of each partition a strict consumer accepts, and how many stay blocked."""
-    joined = salted_join(records.select(*POSITION), stops, PARTITION, "left", spread_by="offset_no")
-    blocked = F.count_if(F.col("offset_no") >= F.col("stop_offset"))
+    is_blocked = F.col("is_blocked")
     return (
-        joined.groupBy(*PARTITION, "stop_offset", "reason")
-        .agg((F.count("*") - blocked).alias("accepted"), blocked.alias("blocked"))
+        with_blocked(records.select(*POSITION), stops)
+        .groupBy(*PARTITION, "stop_offset", "reason")
+        .agg(F.count_if(~is_blocked).alias("accepted"), F.count_if(is_blocked).alias("blocked"))
         .select(*PARTITION, "accepted", "stop_offset", "reason", "blocked")
     )
 
 
-def schema_usage(records: DataFrame, registry: SchemaRegistry) -> DataFrame:
-    """Per topic and writer schema: how often and when it was used, and its row's columns."""
-    usage = (
-        records.withColumn("schema_id", frames.schema_id(F.col("msg_value")))
-        .groupBy("topic", "schema_id")
+def split_keys(records: DataFrame) -> DataFrame:
+    """The keys found in several partitions of a topic, whose order the broker does not keep.
+
+    ``is_interleaved`` tells a key that two partitions carried at the same time from one that
+    merely moved, as keys do when a topic gains partitions.
+    """
+    stays = (
+        records.where(F.col("msg_key").isNotNull())
+        .groupBy(*PARTITION, "msg_key")
         .agg(
-            F.count("schema_id").alias("records"),
+            F.count("*").alias("records"),
             F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
-        .where(F.col("records") > 0)
     )
-    return usage.join(registry.listing, "schema_id", "left").select(
-        *usage.columns,
-        F.col("schema_json").isNotNull().alias("registered"),
-        F.array_join(image_fields("schema_json", "before"), ",").alias("image_fields"),
+    # However busy a key is, it now has at most one row per partition.
+    in_order = Window.partitionBy("topic", "msg_key").orderBy("first_seen", "partition_no")
+    return (
+        stays.withColumn("overlaps", F.lag("last_seen").over(in_order) >= F.col("first_seen"))
+        .groupBy("topic", "msg_key")
+        .agg(
+            F.hex("msg_key").alias("key_hex"),
+            F.count("*").alias("partitions"),
+            F.sum("records").alias("records"),
+            F.bool_or("overlaps").alias("is_interleaved"),
+        )
+        .where(F.col("partitions") > 1)
+        .drop("msg_key")
     )

@@ -41,7 +41,7 @@ def _hours_from(first: Column, count: int) -> Column:
 
 
 def _with_usual(counts: DataFrame) -> DataFrame:
-    """Fill in the silent hours of every day with traffic, and add the median for the hour of day."""
+    """Fill in the silent hours of each day with traffic, and add the hour of day's median."""
     days = _with_calendar(counts).agg(F.collect_set("day")).scalar()
     grid = (
         counts.select("topic")
@@ -123,7 +123,8 @@ def forecast(
         .agg(level.alias("level"))
     )
     baselines = history.groupBy("topic", "hour_of_day").agg(F.avg("records").alias("baseline"))
-    ahead = _with_calendar(levels.select("*", _hours_from(period_number(F.lit(start), HOUR), hours)))
+    first_hour = period_number(F.lit(start), HOUR)
+    ahead = _with_calendar(levels.select("*", _hours_from(first_hour, hours)))
     mean = F.col("level") * F.col("weekday_factor") * F.col("hour_of_day_factor")
     return (
         ahead.join(weekly, ["topic", "weekday"], "left")

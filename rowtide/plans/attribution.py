@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc
-from rowtide.operators import attribution, click_model, click_rates
+from rowtide.operators import attribution, click_model, click_rates, viewers
 from rowtide.sources.replay import stretches
 from rowtide.sources.tables import read_ad_events, read_table
 from rowtide.storage import checkpoint, stored, work_folder
@@ -63,7 +63,7 @@ def top_ads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise click-through by day, placement and device, with subtotals and a grand total."""
-    return click_rates.rollup(_flagged(spark, data_dir))
+    return click_rates.rollup(_flagged(spark, data_dir, "placement", "device"))
 
 
 def ctr_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,17 @@ def ctr_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_by_customer_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute click-through by the email domain the customer had at the time of the impression."""
     customers = read_table(spark, data_dir, "customer_changes")
-    return click_rates.rates_by_email_domain(_flagged(spark, data_dir), customers)
+    return click_rates.rates_by_email_domain(_flagged(spark, data_dir, "customer_id"), customers)
+
+
+def ctr_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the click rate changes as a viewer sees an ad again, to set a frequency cap."""
+    return viewers.rates_by_exposure(*read_ad_events(spark, data_dir))
+
+
+def billable_clicks_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each ad's billable clicks per day: those after an impression, without repeats."""
+    return viewers.billable_clicks(*read_ad_events(spark, data_dir))
 
 
 def daily_ctr_late_merge(
@@ -106,5 +116,7 @@ def click_probability_model(
     return scores
 
 
-def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.with_clicked(*read_ad_events(spark, data_dir))
+def _flagged(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    impressions, clicks = read_ad_events(spark, data_dir)
+    shown = impressions.select("impression_id", "ads_id", "ts", *labels)
+    return attribution.with_clicked(shown, clicks)

@@ -95,3 +95,31 @@ SELECT ts::DATE AS impression_date, ads_id, {RATE},
     CASE WHEN max(final_at) < '2024-01-08' THEN 1 WHEN max(final_at) < '2024-01-15' THEN 2
         WHEN max(final_at) < '2024-01-22' THEN 3 ELSE 4 END AS last_load
 FROM counted GROUP BY impression_date, ads_id"""
+
+CTR_BY_EXPOSURE = f"""
+WITH {AD_EVENTS},
+numbered AS (
+    SELECT row_number() OVER (PARTITION BY ads_id, viewer_id ORDER BY ts, impression_id) AS nth,
+        EXISTS (SELECT 1 FROM clicks c WHERE {MATCHES} AND c.viewer_id = i.viewer_id) AS hit
+    FROM impressions i WHERE ads_id IS NOT NULL AND viewer_id IS NOT NULL
+),
+bands AS (SELECT 1 << n AS first_exposure, (2 << n) - 1 AS last_exposure FROM range(60) powers(n))
+SELECT first_exposure, last_exposure, {RATE}
+FROM numbered JOIN bands ON nth BETWEEN first_exposure AND last_exposure
+GROUP BY first_exposure, last_exposure"""
+
+BILLABLE_CLICKS_DAILY = f"""
+WITH {AD_EVENTS},
+judged AS (
+    SELECT *, EXISTS (SELECT 1 FROM impressions i WHERE {MATCHES}) AS matched, EXISTS (
+        SELECT 1 FROM clicks earlier
+        WHERE earlier.ads_id = c.ads_id AND earlier.viewer_id = c.viewer_id
+            AND earlier.ts BETWEEN c.ts - INTERVAL 1 MINUTE AND c.ts
+            AND (earlier.ts < c.ts OR earlier.click_id < c.click_id)
+    ) AS again
+    FROM clicks c
+)
+SELECT ts::DATE AS click_date, ads_id, count(*) AS clicks,
+    count(*) FILTER (NOT matched) AS unmatched, count(*) FILTER (matched AND again) AS repeated,
+    count(*) FILTER (matched AND NOT again) AS billable
+FROM judged GROUP BY ALL"""

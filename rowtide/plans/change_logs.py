@@ -10,7 +10,7 @@ from rowtide.functions.times import epoch_ms, instant, utc
 from rowtide.operators import audit, identity, state
 from rowtide.operators.envelopes import image_columns
 from rowtide.operators.relational import for_each, labelled
-from rowtide.plans.running import new_warehouse
+from rowtide.plans.running import Workspace
 from rowtide.sinks.parquet import overwrite_partitions
 from rowtide.sources.tables import read_change_logs, read_table
 from rowtide.storage import Folder, stored, work_folder
@@ -43,11 +43,19 @@ def daily_net_changes(
     return spark.read.schema(net.schema).parquet(export.path).select(*net.columns)
 
 
+def customers_rollback(
+    spark: SparkSession, data_dir: str, moment: datetime = utc(2024, 1, 22)
+) -> DataFrame:
+    """List the inserts, updates and deletes that take the customers table back to ``moment``."""
+    log = read_table(spark, data_dir, "customer_changes")
+    return state.rollback_to(log, CUSTOMERS.value_fields, moment)
+
+
 def change_log_retention(
     spark: SparkSession, data_dir: str, cutoff: datetime = utc(2024, 1, 22)
 ) -> DataFrame:
     """Prune a stored copy of the customer log to what rebuilds any state from ``cutoff`` on."""
-    tables, name = new_warehouse(spark), "customer_changes"
+    tables, name = Workspace(spark, "retention").tables, "customer_changes"
     tables.append(name, read_table(spark, data_dir, name), "copy")
     tables.replace(name, audit.prune_before(tables.read(name), cutoff))
     return tables.read(name).select(
@@ -66,7 +74,7 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     The result is read from the rewritten copies. Per row it shows whether an erased customer is
     involved, and what is left of one personal field in each image.
     """
-    tables = new_warehouse(spark)
+    tables = Workspace(spark, "erasure").tables
     for name, log in read_change_logs(spark, data_dir).items():
         tables.append(name, log, "copy")
     erased = stored(audit.deleted_keys(tables.read(CUSTOMERS.name)), tables.root / "erased_keys")

@@ -90,7 +90,9 @@ SELECT tx_id, old_key, new_key, final_key, hops FROM walk WHERE successor IS NUL
 CUSTOMER_IDENTITY_GROUPS = f"""
 WITH RECURSIVE {CHANGES},
 uses AS (SELECT DISTINCT row_key, {folded("after.email")} AS email FROM customers),
-spokes AS (SELECT row_key, min(row_key) OVER (PARTITION BY email) AS hub FROM uses WHERE email <> ''),
+spokes AS (
+    SELECT row_key, min(row_key) OVER (PARTITION BY email) AS hub FROM uses WHERE email <> ''
+),
 links AS (SELECT row_key AS a, hub AS b FROM spokes UNION SELECT hub, row_key FROM spokes),
 reached AS (
     SELECT DISTINCT row_key, row_key AS origin
@@ -100,3 +102,17 @@ reached AS (
 ),
 grouped AS (SELECT row_key, min(origin) AS group_key FROM reached GROUP BY row_key)
 SELECT row_key, group_key, count(*) OVER (PARTITION BY group_key) AS group_size FROM grouped"""
+
+CUSTOMERS_ROLLBACK = f"""
+WITH {CHANGES},
+present AS (SELECT row_key, {CUSTOMER_VALUES} FROM live_customers),
+past AS (
+    SELECT row_key, {CUSTOMER_VALUES} FROM customers
+    WHERE op <> 'd' AND ts <= '2024-01-22' AND coalesce(next_ts > '2024-01-22', true)
+)
+SELECT row_key,
+    CASE WHEN row_key IN (SELECT row_key FROM present) THEN 'update' ELSE 'insert' END AS net_op,
+    * EXCLUDE (row_key)
+FROM (SELECT * FROM past EXCEPT SELECT * FROM present)
+UNION ALL
+SELECT row_key, 'delete', * EXCLUDE (row_key) FROM present ANTI JOIN past USING (row_key)"""

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import CLICKS, IMPRESSIONS
-from rowtide.plans.running import new_warehouse, replayed, run_job_on_archive, single_run
+from rowtide.plans.running import Workspace, run_job_on_archive
 from rowtide.sources.clocks import closing_clock
+from rowtide.sources.replay import replayed
 from rowtide.sources.tables import read_ad_events, read_table, stream_table
-from rowtide.storage import work_folder
 from rowtide.streaming import click_join, click_results
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, LATE_EVENTS
+from rowtide.streaming.click_results import CLICK_BURSTS, IMPRESSION_OUTCOMES, UNMATCHED_CLICKS
+from rowtide.streaming.flow import Flow
+from rowtide.streaming.lanes import Lanes
 from rowtide.streaming.monitors import AdReach
-from rowtide.streaming.runner import wait_for
 
 log = logging.getLogger(__name__)
 
@@ -41,35 +43,31 @@ def click_through_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit one final row per impression once its hour is over: whether and when it was clicked."""
-    tables, clock = new_warehouse(spark), closing_clock(spark)
-    with single_run(spark) as runner:
-        wait_for(click_results.stream_outcomes(*_streams(spark, data_dir), tables, runner, clock))
-    return tables.read(click_results.IMPRESSION_OUTCOMES)
+    work, clock = Workspace(spark, IMPRESSION_OUTCOMES), closing_clock(spark)
+    work.run(click_results.impression_outcomes(*_streams(spark, data_dir), work.tables, clock))
+    return work.tables.read(IMPRESSION_OUTCOMES)
 
 
 def unmatched_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the clicks that the join discards because no impression precedes them in time."""
-    tables, clock = new_warehouse(spark), closing_clock(spark)
-    impressions, clicks = _streams(spark, data_dir)
-    with single_run(spark) as runner:
-        wait_for(click_results.stream_unmatched_clicks(impressions, clicks, tables, runner, clock))
-    return tables.read(click_results.UNMATCHED_CLICKS)
+    work, clock = Workspace(spark, UNMATCHED_CLICKS), closing_clock(spark)
+    work.run(click_results.unmatched_clicks(*_streams(spark, data_dir), work.tables, clock))
+    return work.tables.read(UNMATCHED_CLICKS)
 
 
 def ctr_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a moving one-hour click-through rate per placement, advancing every quarter hour."""
-    rates = click_results.SlidingRates(work_folder(spark, "sliding_rates"))
-    with single_run(spark) as runner:
-        wait_for(rates.start(*_streams(spark, data_dir), runner, closing_clock(spark)))
+    work = Workspace(spark, "sliding_rates")
+    rates = click_results.SlidingRates(work.folder / "rates")
+    work.run(rates.flow(*_streams(spark, data_dir), closing_clock(spark)))
     return rates.read()
 
 
 def click_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of clicks by one viewer on one ad, which inflate the click-through rate."""
-    clicks, tables = stream_table(spark, data_dir, "ad_clicks"), new_warehouse(spark)
-    with single_run(spark) as runner:
-        wait_for(click_results.stream_click_bursts(clicks, tables, runner, closing_clock(spark)))
-    return tables.read(click_results.CLICK_BURSTS)
+    work, clicks = Workspace(spark, CLICK_BURSTS), stream_table(spark, data_dir, "ad_clicks")
+    work.run(click_results.click_bursts(clicks, work.tables, closing_clock(spark)))
+    return work.tables.read(CLICK_BURSTS)
 
 
 def click_join_late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,16 +76,18 @@ def click_join_late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     The result lists both output tables by ``outcome``: matched, unclicked, late_impression and
     late_click.
     """
-    tables = new_warehouse(spark)
-    events = dict(zip(("impressions", "clicks"), read_ad_events(spark, data_dir)))
-    with replayed(spark, events, "arrived_at") as (replay, runner):
+    impressions, clicks = read_ad_events(spark, data_dir)
+    events = {"impressions": impressions, "clicks": clicks}
+    work, lanes = Workspace(spark, LATE_EVENTS), Lanes.fitted(impressions, default=1)
+    with replayed(events, "arrived_at") as replay:
         streams = map(replay.stream, events)
-        replay.feed(click_join.join_keeping_late_rows(*streams, tables, runner, replay.clock()))
+        flow = click_join.join_keeping_late_rows(*streams, work.tables, lanes, replay.clock())
+        work.follow(replay, flow)
 
     def listed(table: str, with_click: str, without_click: str) -> DataFrame:
         outcome = F.when(F.col("click_id").isNotNull(), with_click).otherwise(without_click)
         columns = [outcome.alias("outcome"), "impression_id", "click_id", "ads_id"]
-        return tables.read(table).select(*columns)
+        return work.tables.read(table).select(*columns)
 
     return listed(CLICK_PER_IMPRESSION, "matched", "unclicked").unionByName(
         listed(LATE_EVENTS, "late_click", "late_impression")
@@ -105,23 +105,23 @@ def click_join_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
         "impressions": impressions.select("impression_id", "ads_id", "ts", "arrived_at"),
         "clicks": clicks.select("click_id", "ads_id", "ts", "arrived_at"),
     }
-    tables = new_warehouse(spark)
-    with replayed(spark, events, "arrived_at") as (replay, runner):
-        joined = click_join.join_clicks(*map(replay.stream, events), replay.clock())
-        query = runner.start("join", joined, partial(tables.append, CLICK_PER_IMPRESSION))
-        replay.feed(query)
+    work, lanes = Workspace(spark, CLICK_PER_IMPRESSION), Lanes.fitted(impressions, default=1)
+    with replayed(events, "arrived_at") as replay:
+        pairs = click_join.join_clicks(*map(replay.stream, events), lanes, replay.clock())
+        query = work.follow(replay, Flow(pairs, partial(work.tables.append, CLICK_PER_IMPRESSION)))
     log.info("the watermarks dropped %d rows at the join", click_join.dropped_rows(query))
-    return tables.read(CLICK_PER_IMPRESSION)
+    return work.tables.read(CLICK_PER_IMPRESSION)
 
 
 def ad_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running estimates of each ad's distinct impressions and viewers in bounded state."""
-    reach = AdReach(work_folder(spark, "ad_reach"))
+    work = Workspace(spark, "ad_reach")
+    reach = AdReach(work.folder / "reach")
     impressions = read_table(spark, data_dir, "ad_impressions").select(
         "ads_id", "impression_id", "viewer_id", "arrived_at"
     )
-    with replayed(spark, {"impressions": impressions}, "arrived_at") as (replay, runner):
-        replay.feed(reach.start(replay.stream("impressions"), runner))
+    with replayed({"impressions": impressions}, "arrived_at") as replay:
+        work.follow(replay, reach.flow(replay.stream("impressions")))
     return reach.read()
 
 

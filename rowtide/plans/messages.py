@@ -1,5 +1,6 @@
 """Inspect, decode and maintain raw messages, both framed Avro and JSON text."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from importlib.resources import files
@@ -8,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS, envelope_schema
-from rowtide.operators import topics
+from rowtide.errors import UnreadableFrameError
+from rowtide.operators import schema_versions, topics
 from rowtide.operators.decode import check_frames, decode_frames, frames_to_json, readable
 from rowtide.operators.envelopes import flatten, flatten_keyed
 from rowtide.operators.json_messages import (
     field_drift,
-    leaf_columns,
     parse_json,
     schema_from_description,
+    typed_columns,
 )
-from rowtide.plans.running import new_warehouse, single_run, topic_archive
+from rowtide.plans.running import Workspace, topic_archive
 from rowtide.sources.registry import read_registry
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.sources.topics import POSITION
 from rowtide.storage import stored, work_folder
-from rowtide.streaming.runner import wait_for
+from rowtide.streaming.flow import Flow
+from rowtide.streaming.quarantine import STOPS, load_strictly
+
+log = logging.getLogger(__name__)
 
 ADDRESS_MESSAGE_SCHEMA = files(__package__).joinpath("address_message.json").read_text()
 
@@ -42,12 +47,15 @@ def frame_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_decode_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far a strict consumer gets in each partition before a bad frame blocks it.
 
-    A job with the option ``strict`` fails at these records, with the same reason in its error.
+    The strict load fails as soon as any partition is blocked. Its error is logged, and the report
+    is made from the stops that it left behind.
     """
-    records = topic_archive(spark, data_dir).read()
-    decoded = decode_frames(records, read_registry(spark, data_dir), envelope_schema())
-    stops = stored(topics.first_unreadable(decoded), work_folder(spark, "stops"))
-    return topics.strict_progress(records, stops)
+    records, tables = topic_archive(spark, data_dir).read(), Workspace(spark, "strict").tables
+    try:
+        load_strictly(records, read_registry(spark, data_dir), tables, "archive")
+    except UnreadableFrameError as error:
+        log.info("the strict load failed: %s", error)
+    return topics.strict_progress(records, tables.read(STOPS))
 
 
 def avro_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,13 @@ def avro_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which writer schemas each topic carries, when, and with which columns."""
     records = topic_archive(spark, data_dir).read()
-    return topics.schema_usage(records, read_registry(spark, data_dir))
+    return schema_versions.schema_usage(records, read_registry(spark, data_dir))
+
+
+def schema_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that each new writer schema of a topic added, dropped or retyped."""
+    records = topic_archive(spark, data_dir).read()
+    return schema_versions.schema_changes(records, read_registry(spark, data_dir))
 
 
 def addresses_keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +103,11 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.missing_offsets(topic_archive(spark, data_dir).read())
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys that several partitions carry, whose changes offsets cannot put in order."""
+    return topics.split_keys(topic_archive(spark, data_dir).read())
+
+
 def json_envelope_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the customers' JSON envelopes to text columns; a malformed one gives nulls."""
     messages = read_table(spark, data_dir, "json_messages")
@@ -101,18 +120,13 @@ def json_envelope_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_schema_stream(
     spark: SparkSession, data_dir: str, description: str | Mapping = ADDRESS_MESSAGE_SCHEMA
 ) -> DataFrame:
-    """Stream the address messages under a typed schema given as Spark's JSON description.
-
-    The fields of ``after`` become columns under their own names, those of any other struct under
-    ``<struct>_<field>``.
-    """
-    schema, tables = schema_from_description(description), new_warehouse(spark)
+    """Stream the address messages under a typed schema given as Spark's JSON description."""
+    work, schema = Workspace(spark, "typed_messages"), schema_from_description(description)
     messages = stream_table(spark, data_dir, "json_messages")
-    parsed = parse_json(messages.where(F.col("table_name") == ADDRESSES.name), schema)
-    typed = parsed.select("message_id", *leaf_columns(F.col("parsed"), schema, bare=["after"]))
-    with single_run(spark) as runner:
-        wait_for(runner.start("parse", typed, partial(tables.append, "typed_messages")))
-    return tables.read("typed_messages")
+    addresses = messages.where(F.col("table_name") == ADDRESSES.name)
+    typed = typed_columns(addresses, schema, keep=["message_id"])
+    work.run(Flow(typed, partial(work.tables.append, ADDRESSES.name)))
+    return work.tables.read(ADDRESSES.name)
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,21 @@ SELECT table_name, member.key AS field_name,
     count(*) AS messages, min(arrived_at AT TIME ZONE 'UTC') AS first_seen,
     max(arrived_at AT TIME ZONE 'UTC') AS last_seen
 FROM images, LATERAL json_each(image) member GROUP BY ALL"""
+
+KEYS_ACROSS_PARTITIONS = """
+WITH stays AS (
+    SELECT topic, msg_key, partition_no, count(*) AS records,
+        min(broker_ts) AS first_seen, max(broker_ts) AS last_seen
+    FROM topic_records WHERE msg_key IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM stays o
+        WHERE o.topic = s.topic AND o.msg_key = s.msg_key AND o.partition_no <> s.partition_no
+            AND o.first_seen <= s.last_seen AND s.first_seen <= o.last_seen
+    ) AS shared
+    FROM stays s
+)
+SELECT topic, hex(msg_key) AS key_hex, count(*) AS partitions, sum(records)::BIGINT AS records,
+    bool_or(shared) AS is_interleaved
+FROM compared GROUP BY topic, msg_key HAVING count(*) > 1"""

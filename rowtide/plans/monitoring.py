@@ -1,6 +1,7 @@
 """Watch capture: freshness, data quality, volume and load."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,13 @@ from rowtide.functions.times import instant, utc
 from rowtide.operators import estimates, freshness, quality, volume
 from rowtide.operators.decode import decode_frames, readable
 from rowtide.operators.relational import for_each, labelled
-from rowtide.plans.running import single_run, topic_archive
+from rowtide.plans.running import Workspace, topic_archive
 from rowtide.sources.registry import read_registry
 from rowtide.sources.tables import read_ad_events, read_change_logs, read_table, stream_table
 from rowtide.storage import checkpoint, stored, work_folder
 from rowtide.streaming.capture import audit_table_of_topic
 from rowtide.streaming.event_time import CLICK_LATENESS, IMPRESSION_LATENESS
 from rowtide.streaming.monitors import ChangeVolume
-from rowtide.streaming.runner import wait_for
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +58,18 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(feeds, "feed")
 
 
+def lateness_bound_losses(
+    spark: SparkSession, data_dir: str, minutes: Sequence[int] = (1, 10, 60, 120, 180, 720, 4320)
+) -> DataFrame:
+    """Show what share of the impressions and clicks each candidate lateness bound would lose."""
+    impressions, clicks = read_ad_events(spark, data_dir)
+    feeds = {
+        "impressions": freshness.losses_by_lateness(impressions, "impression_id", minutes),
+        "clicks": freshness.losses_by_lateness(clicks, "click_id", minutes),
+    }
+    return labelled(feeds, "feed")
+
+
 def dump_reconciliation(
     spark: SparkSession, data_dir: str, dumped_at: datetime = utc(2024, 1, 15)
 ) -> DataFrame:
@@ -85,13 +97,13 @@ def change_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of changes per source table and hour by kind, with the worst delivery delay."""
-    figures = ChangeVolume(work_folder(spark, "change_volume"))
+    work = Workspace(spark, "change_volume")
+    figures = ChangeVolume(work.folder / "figures")
     logs = {
         CUSTOMERS.name: stream_table(spark, data_dir, "customer_changes"),
         ADDRESSES.name: stream_table(spark, data_dir, "address_changes"),
     }
-    with single_run(spark) as runner:
-        wait_for(figures.start(logs, runner))
+    work.run(figures.flow(logs))
     return figures.read()
 
 

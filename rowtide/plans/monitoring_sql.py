@@ -16,8 +16,7 @@ neighbours AS (
 SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000 AS gap_ms
 FROM neighbours WHERE gap_end > gap_start + INTERVAL 1 HOUR"""
 
-LATE_ROW_AUDIT = f"""
-WITH {AD_EVENTS},
+_COMPARED_WITH_NEWEST = f"""{AD_EVENTS},
 events AS (
     SELECT 'impressions' AS feed, impression_id AS event_id, ts, arrived_at FROM impressions
     UNION ALL SELECT 'clicks', click_id, ts, arrived_at FROM clicks
@@ -28,7 +27,18 @@ compared AS (
         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS newest_ts
     FROM events
-)
+)"""
+
+LATENESS_BOUND_LOSSES = f"""
+WITH {_COMPARED_WITH_NEWEST}
+SELECT feed, lateness_minutes, count(*) AS events,
+    count(*) FILTER (newest_ts > ts + to_minutes(lateness_minutes)) AS late_events,
+    late_events / count(*) AS late_share
+FROM (SELECT *, unnest([1, 10, 60, 120, 180, 720, 4320]) AS lateness_minutes FROM compared)
+GROUP BY feed, lateness_minutes"""
+
+LATE_ROW_AUDIT = f"""
+WITH {_COMPARED_WITH_NEWEST}
 SELECT *, (epoch_us(newest_ts) - epoch_us(ts)) // 1000 AS behind_ms
 FROM compared WHERE newest_ts > ts + to_hours(CASE feed WHEN 'clicks' THEN 3 ELSE 2 END)"""
 
@@ -49,6 +59,7 @@ SELECT id, 'different', concat_ws(',',
     CASE WHEN d.email IS DISTINCT FROM r.email THEN 'email' END) AS fields
 FROM customer_dump d JOIN replayed r USING (id) WHERE fields <> ''"""
 
+_DIFFERS = "before.{0} IS DISTINCT FROM previous_after.{0}"
 _FAULTS = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, change_id, row_key,
@@ -56,8 +67,8 @@ _FAULTS = " UNION ALL ".join(
             WHEN op IN ('c', 'r') THEN NULL
             WHEN NOT was_live THEN 'missing_create'
             WHEN before IS NULL THEN 'missing_before'
-            WHEN {" OR ".join(f"before.{f} IS DISTINCT FROM previous_after.{f}" for f in table.fields)}
-                THEN 'before_mismatch' END AS fault,
+            WHEN {" OR ".join(map(_DIFFERS.format, table.fields))} THEN 'before_mismatch'
+        END AS fault,
         previous_change_id
     FROM {table.name}"""
     for table in (CUSTOMERS, ADDRESSES)
@@ -118,7 +129,8 @@ grid AS (
 ),
 counts AS (
     SELECT g.topic, hour_start, count(r.topic) AS records
-    FROM grid g LEFT JOIN records r ON r.topic = g.topic AND date_trunc('hour', broker_ts) = hour_start
+    FROM grid g
+    LEFT JOIN records r ON r.topic = g.topic AND date_trunc('hour', broker_ts) = hour_start
     GROUP BY ALL
 ),
 typical AS (

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.catalog import CUSTOMERS
 from rowtide.functions.times import utc
-from rowtide.plans.running import new_warehouse, single_run, topic_archive
+from rowtide.plans.running import Workspace, topic_archive
 from rowtide.sources.registry import read_registry
-from rowtide.sources.replay import Replay
+from rowtide.sources.replay import replayed
 from rowtide.sources.tables import read_ad_events
-from rowtide.storage import scratch_folder
 from rowtide.streaming.capture import AuditWriter
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, join_clicks
+from rowtide.streaming.flow import Flow
+from rowtide.streaming.lanes import Lanes
 from rowtide.streaming.quarantine import FrameGate
-from rowtide.streaming.runner import wait_for
 
 
 class PlannedStop(Exception):
@@ -31,28 +31,27 @@ def cdc_restart_after_stop(
     The first run sees the records before ``stop_at`` and dies between writing its batch and saving
     its progress. The second gets that batch again, then the rest. The third finds nothing new.
     """
-    tables = new_warehouse(spark)
-    gate = FrameGate(read_registry(spark, data_dir), tables)
-    write = AuditWriter([CUSTOMERS], gate, tables, keep=["partition_no", "offset_no"])
+    work = Workspace(spark, "capture_restart")
+    gate = FrameGate(read_registry(spark, data_dir), work.tables)
+    write = AuditWriter([CUSTOMERS], gate, work.tables, keep=["partition_no", "offset_no"])
 
-    def write_then_stop(records: DataFrame, load: str) -> None:
-        write(records, load)
+    def write_then_stop(batch: DataFrame, load: str) -> None:
+        write(batch, load)
         raise PlannedStop(load)
 
     history = {"records": topic_archive(spark, data_dir).read(write.topics)}
-    with scratch_folder(spark, "inbox") as inbox, single_run(spark) as runner:
-        replay = Replay(inbox, history, "broker_ts", [stop_at])
-        start = partial(runner.start, "capture", replay.stream("records"))
+    with replayed(history, "broker_ts", [stop_at]) as replay:
+        records = replay.stream("records")
         replay.deliver()
         try:
-            wait_for(start(write_then_stop))
+            work.run(Flow(records, write_then_stop))
         except StreamingQueryException as error:
             if PlannedStop.__name__ not in str(error):
                 raise
         replay.deliver()
-        wait_for(start(write))
-        wait_for(start(write))
-    return tables.read(CUSTOMERS.audit_table)
+        work.run(Flow(records, write))
+        work.run(Flow(records, write))
+    return work.tables.read(CUSTOMERS.audit_table)
 
 
 def click_join_restart_after_stop(
@@ -64,11 +63,10 @@ def click_join_restart_after_stop(
         "impressions": impressions.select("impression_id", "ads_id", "ts"),
         "clicks": clicks.select("click_id", "ads_id", "ts"),
     }
-    tables = new_warehouse(spark)
-    with scratch_folder(spark, "inbox") as inbox, single_run(spark) as runner:
-        replay = Replay(inbox, events, "ts", [stop_at])
-        joined = join_clicks(replay.stream("impressions"), replay.stream("clicks"), replay.clock())
+    work, lanes = Workspace(spark, "join_restart"), Lanes.fitted(impressions, default=1)
+    with replayed(events, "ts", [stop_at]) as replay:
+        pairs = join_clicks(*map(replay.stream, events), lanes, replay.clock())
         for _ in ("up to the stop", "after the restart"):
             replay.deliver()
-            wait_for(runner.start("join", joined, partial(tables.append, CLICK_PER_IMPRESSION)))
-    return tables.read(CLICK_PER_IMPRESSION)
+            work.run(Flow(pairs, partial(work.tables.append, CLICK_PER_IMPRESSION)))
+    return work.tables.read(CLICK_PER_IMPRESSION)

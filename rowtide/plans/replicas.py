@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS
 from rowtide.functions.times import utc
-from rowtide.plans.running import new_warehouse, replayed, topic_archive
+from rowtide.operators.state import TOPIC_POSITION
+from rowtide.plans.running import Workspace, run_job_on_archive, topic_archive
 from rowtide.sources.registry import read_registry
+from rowtide.sources.replay import replayed
 from rowtide.sources.tables import read_change_logs, read_table
 from rowtide.storage import work_folder
+from rowtide.streaming.flow import BatchHandler, Flow
 from rowtide.streaming.quarantine import FrameGate
-from rowtide.streaming.replicas import DumpReplica, SoftDeleteTable, TopicMirror
-from rowtide.streaming.runner import BatchHandler
+from rowtide.streaming.replicas import DumpReplica, Mirror, SoftDeleteTable, from_topic
 from rowtide.streaming.views import AddressOwnerView, LiveCounts, PeriodHistory
 
 _UNUSED = ("before", "tx_id")
@@ -20,42 +22,53 @@ _UNUSED = ("before", "tx_id")
 
 def customers_mirror_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the customers table from its raw topic, applying inserts, updates and deletes."""
-    gate = FrameGate(read_registry(spark, data_dir), new_warehouse(spark))
-    mirror = TopicMirror(work_folder(spark, "mirror"), CUSTOMERS, gate)
+    work = Workspace(spark, "mirror")
+    mirror = Mirror(work.folder / "customers", CUSTOMERS.value_fields, TOPIC_POSITION)
+    gate = FrameGate(read_registry(spark, data_dir), work.tables)
+    handle = from_topic(gate, CUSTOMERS, mirror.apply)
     records = topic_archive(spark, data_dir).read([CUSTOMERS.topic])
-    with replayed(spark, {"records": records}, "broker_ts") as (replay, runner):
-        replay.feed(runner.start("mirror", replay.stream("records"), mirror.apply))
-    return mirror.read()
+    with replayed({"records": records}, "broker_ts") as replay:
+        work.follow(replay, Flow(replay.stream("records"), handle))
+    return mirror.read().withColumnRenamed("row_key", CUSTOMERS.key)
+
+
+def customers_periods_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the periods in which each version of each customer held, straight from the raw topic."""
+    return run_job_on_archive(spark, data_dir, "table_history", table_name=CUSTOMERS.name)
 
 
 def addresses_soft_delete_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert address changes into a table that flags deleted rows instead of removing them."""
-    table = SoftDeleteTable(work_folder(spark, "addresses"), ADDRESSES.value_fields)
-    _follow_address_changes(spark, data_dir, table.apply)
+    work = Workspace(spark, "soft_delete")
+    table = SoftDeleteTable(work.folder / "addresses", ADDRESSES.value_fields)
+    _follow_address_changes(work, data_dir, table.apply)
     return table.read()
 
 
 def address_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the address history, repairing stored periods when changes arrive out of order."""
-    table = PeriodHistory(work_folder(spark, "address_history"), ADDRESSES.value_fields)
-    _follow_address_changes(spark, data_dir, table.apply)
+    work = Workspace(spark, "address_history")
+    table = PeriodHistory(work.folder / "periods", ADDRESSES.value_fields)
+    _follow_address_changes(work, data_dir, table.apply)
     return table.read()
 
 
 def address_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of live addresses per state and type current."""
-    table = LiveCounts(work_folder(spark, "address_counts"), ["state", "type"])
-    _follow_address_changes(spark, data_dir, table.apply)
+    work = Workspace(spark, "address_counts")
+    table = LiveCounts(work.folder, ["state", "type"])
+    _follow_address_changes(work, data_dir, table.apply)
     return table.read().withColumnRenamed("live_rows", "addresses")
 
 
 def customer_address_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the join of addresses to their customers, following changes on either side."""
-    view = AddressOwnerView(work_folder(spark, "address_owners"))
+    work = Workspace(spark, "address_owners")
+    view = AddressOwnerView(work.folder)
     logs = {name: log.drop(*_UNUSED) for name, log in read_change_logs(spark, data_dir).items()}
-    with replayed(spark, logs, "arrived_at") as (replay, runner):
+    with replayed(logs, "arrived_at") as replay:
         inputs = view.inputs(replay.stream(CUSTOMERS.name), replay.stream(ADDRESSES.name))
-        replay.feed(runner.start("view", inputs, view.apply))
+        work.follow(replay, Flow(inputs, view.apply))
     return view.read()
 
 
@@ -69,7 +82,7 @@ def dump_merge_changes(
     return replica.read()
 
 
-def _follow_address_changes(spark: SparkSession, data_dir: str, apply: BatchHandler) -> None:
-    log = read_table(spark, data_dir, "address_changes").drop(*_UNUSED)
-    with replayed(spark, {"log": log}, "arrived_at") as (replay, runner):
-        replay.feed(runner.start("apply", replay.stream("log"), apply))
+def _follow_address_changes(work: Workspace, data_dir: str, apply: BatchHandler) -> None:
+    log = read_table(work.folder.spark, data_dir, "address_changes").drop(*_UNUSED)
+    with replayed({"log": log}, "arrived_at") as replay:
+        work.follow(replay, Flow(replay.stream("log"), apply))

@@ -1,23 +1,37 @@
 """The ways in which plans take a streaming job through stored tables from start to end."""
 
 import json
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.jobs import start_job
 from rowtide.sinks.parquet import ParquetWarehouse
-from rowtide.sources.replay import DEFAULT_BATCHES, Replay, even_cuts
+from rowtide.sources.replay import Replay
 from rowtide.sources.tables import table_path
 from rowtide.sources.topics import ArchivedTopics
-from rowtide.storage import scratch_folder, work_folder
-from rowtide.streaming.runner import CONTINUOUSLY, StreamRunner
+from rowtide.storage import work_folder
+from rowtide.streaming.flow import CONTINUOUSLY, Flow
 
 
-def new_warehouse(spark: SparkSession) -> ParquetWarehouse:
-    return ParquetWarehouse(work_folder(spark, "tables"))
+class Workspace:
+    """A new folder for one run of a plan: its tables and the saved progress of its flow."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.folder = work_folder(spark, label)
+        self.tables = ParquetWarehouse(self.folder / "tables")
+        self.progress = self.folder / "progress"
+
+    def run(self, flow: Flow) -> None:
+        """Take a flow through all the input that is available."""
+        flow.run(self.progress)
+
+    def follow(self, replay: Replay, flow: Flow) -> StreamingQuery:
+        """Take a flow through a replay, stretch by stretch, and return its finished query."""
+        query = flow.start(self.progress, CONTINUOUSLY)
+        replay.feed(query)
+        return query
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> ArchivedTopics:
@@ -32,21 +46,3 @@ def run_job_on_archive(spark: SparkSession, data_dir: str, job: str, **options:
         "state_dir": work_folder(spark, job).path,
     }
     return start_job(spark, job, json.dumps(locations | options)).wait().output()
-
-
-@contextmanager
-def single_run(spark: SparkSession) -> Iterator[StreamRunner]:
-    """A runner for queries that take all available input, with progress kept for the block."""
-    with scratch_folder(spark, "progress") as progress:
-        yield StreamRunner(progress)
-
-
-@contextmanager
-def replayed(
-    spark: SparkSession, tables: Mapping[str, DataFrame], by: str, batches: int = DEFAULT_BATCHES
-) -> Iterator[tuple[Replay, StreamRunner]]:
-    """A replay of tables in order of ``by``, and a runner for the query that it is to feed."""
-    cuts = even_cuts(list(tables.values()), by, batches)
-    with scratch_folder(spark, "replay") as scratch:
-        replay = Replay(scratch / "inbox", tables, by, cuts)
-        yield replay, StreamRunner(scratch / "progress", CONTINUOUSLY)

@@ -1,9 +1,23 @@
 """Spark session helpers."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches build the same plans over and over. These let them share generated code, and
+    # spare each column expression the capture of its Python call site.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
@@ -12,13 +26,30 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session that prints times in UTC and serves no web page."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def is_local_mode(spark: SparkSession) -> bool:
+    """Whether Spark runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """About how many tasks share the rows of a shuffle."""
+    return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows as part of the query plan, so that reading them takes no Python worker."""
+    records = pa.array(rows, to_arrow_type(StructType.fromDDL(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records))
 
 
 @contextmanager
@@ -40,6 +71,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for several actions. Lineage is kept, so a lost block is recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

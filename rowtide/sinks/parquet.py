@@ -36,8 +36,10 @@ class ParquetWarehouse:
             self._current[table] = self._generation_folder(table, self.generation(table))
         return self._current[table]
 
-    def has(self, table: str) -> bool:
-        return bool(self.location(table).names(_LOAD))
+    def has(self, table: str, load: str | None = None) -> bool:
+        """Whether the table holds the given load, or any load at all."""
+        folder = self.location(table)
+        return bool(folder.names(_LOAD)) if load is None else (folder / f"{_LOAD}={load}").exists()
 
     def _generation_folder(self, table: str, number: int) -> Folder:
         return self.root / table / f"{_GENERATION}{number:06d}"

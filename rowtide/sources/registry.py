@@ -2,13 +2,14 @@
 
 import json
 import logging
-import time
 import urllib.request
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.errors import RegistryError
+from rowtide.session import local_table
 from rowtide.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
@@ -52,15 +53,15 @@ class SchemaRegistry:
         for attempt in range(attempts):
             if attempt:
                 log.warning("schema registry not ready (%s), trying again", problem)
-                time.sleep(first_pause * 2 ** (attempt - 1))
+                sleep(first_pause * 2 ** (attempt - 1))
             try:
                 with urllib.request.urlopen(f"{url.rstrip('/')}/schemas", timeout=60) as response:
                     entries = [(entry["id"], entry["schema"]) for entry in json.load(response)]
-            except (OSError, ValueError) as error:
-                problem = str(error)
+            except (OSError, ValueError, KeyError, TypeError) as error:
+                problem = repr(error)
                 continue
             if entries:
-                return cls(spark.createDataFrame(entries, SCHEMAS["registry_schemas"]), url)
+                return cls(local_table(spark, entries, SCHEMAS["registry_schemas"]), url)
             problem = "it lists no schemas"
         raise RegistryError(f"cannot use the schema registry: {problem}")
 

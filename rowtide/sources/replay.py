@@ -1,6 +1,8 @@
 """Feed stored history to a streaming job in time order, one stretch of time per micro-batch."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import pairwise
 
@@ -9,19 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import utc
-from rowtide.operators.relational import bundle, unbundle, union_all
+from rowtide.operators.relational import unbundle, union_all
 from rowtide.sources.clocks import END_OF_TIME
-from rowtide.storage import Folder
+from rowtide.storage import Folder, scratch_folder
+
+# A longer history gets more batches, which keeps each batch, and the state it needs, in bounds.
+MIN_BATCHES = 3
+MAX_BATCHES = 360
+ROWS_PER_BATCH = 1_000_000_000
 
-DEFAULT_BATCHES = 3
 _CLOCK = "clock"
+_STRETCH = "stretch"
 
 
-def even_cuts(tables: Sequence[DataFrame], by: str, parts: int = DEFAULT_BATCHES) -> list[datetime]:
+def even_cuts(
+    tables: Sequence[DataFrame], by: str, rows_per_batch: int = ROWS_PER_BATCH
+) -> list[datetime]:
     """Moments that divide the rows into stretches of about equal size."""
     times = union_all(table.select(F.unix_micros(by).alias("at")) for table in tables)
-    quantiles = times.approxQuantile("at", [part / parts for part in range(1, parts)], 0.001)
-    return [utc(1970, 1, 1) + timedelta(microseconds=at) for at in sorted(set(quantiles))]
+    levels = ", ".join(f"{step / MAX_BATCHES}D" for step in range(MAX_BATCHES))
+    summary = times.selectExpr("count(at)", f"percentile_approx(at, array({levels}))")
+    count, quantiles = summary.first()
+    if not count:
+        return []
+    batches = min(MAX_BATCHES, max(MIN_BATCHES, math.ceil(count / rows_per_batch)))
+    chosen = {quantiles[batch * MAX_BATCHES // batches] for batch in range(1, batches)}
+    return [utc(1970, 1, 1) + timedelta(microseconds=at) for at in sorted(chosen)]
 
 
 def stretches(by: str, cuts: Sequence[datetime]) -> Iterator[Column]:
@@ -31,28 +46,40 @@ def stretches(by: str, cuts: Sequence[datetime]) -> Iterator[Column]:
         yield started & (F.col(by) < F.lit(end)) if end else started
 
 
+def _stretch_number(by: str, cuts: Sequence[datetime], first: int = 0) -> Column:
+    """Which stretch a row is in, found by bisection."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _stretch_number(by, cuts[:middle], first)
+    later = _stretch_number(by, cuts[middle + 1 :], first + middle + 1)
+    return F.when(F.col(by) < F.lit(cuts[middle]), earlier).otherwise(later)
+
+
 class Replay:
-    """Delivers several tables in step, by their never-null time column ``by``.
+    """Delivers several tables in step, by their time column ``by``. Rows without one come last.
 
-    The tables share one inbox, so a micro-batch holds the same stretch of all of them. Each
-    delivery carries a clock tick at its end; the last one closes the clock.
+    All stretches are written in one pass and then moved, one at a time, into an inbox that the
+    tables share, so a micro-batch holds the same stretch of all of them. Each delivery carries a
+    clock tick at its end; the last one closes the clock.
     """
 
     def __init__(
-        self, inbox: Folder, tables: Mapping[str, DataFrame], by: str, cuts: Sequence[datetime]
+        self, folder: Folder, tables: Mapping[str, DataFrame], by: str, cuts: Sequence[datetime]
     ):
-        self._inbox = inbox.create()
-        self._deliveries = [
-            self._with_tick({name: rows.where(stretch) for name, rows in tables.items()}, end)
-            for stretch, end in zip(stretches(by, cuts), [*cuts, END_OF_TIME])
-        ]
+        spark = folder.spark
+        stretch = _stretch_number(by, cuts).alias(_STRETCH)
+        parts = [rows.select(F.struct("*").alias(name), stretch) for name, rows in tables.items()]
+        ends = F.posexplode(F.lit([*cuts, END_OF_TIME])).alias(_STRETCH, "ts")
+        ticks = spark.range(0, 1, 1, 1).select(ends).select(F.struct("ts").alias(_CLOCK), _STRETCH)
+        rows, staged = union_all([*parts, ticks]), folder / "staged"
+        rows.write.parquet(staged.path, partitionBy=_STRETCH)
+
+        self._waiting = [staged / f"{_STRETCH}={number}" for number in range(len(cuts) + 1)]
         self._delivered = 0
-        reader = inbox.spark.readStream.schema(self._deliveries[0].schema)
-        self._arrivals = reader.parquet((inbox / "delivery-*").path)
-
-    def _with_tick(self, tables: Mapping[str, DataFrame], end: datetime) -> DataFrame:
-        tick = self._inbox.spark.range(0, 1, 1, 1).select(F.lit(end).alias("ts"))
-        return bundle({**tables, _CLOCK: tick})
+        self._inbox = (folder / "inbox").create()
+        reader = spark.readStream.schema(rows.drop(_STRETCH).schema)
+        self._arrivals = reader.parquet((self._inbox / "delivery-*").path)
 
     def stream(self, name: str) -> DataFrame:
         return unbundle(self._arrivals, name)
@@ -62,15 +89,24 @@ class Replay:
 
     def deliver(self) -> None:
         """Make the next stretch visible to the streams."""
-        folder = self._inbox / f"delivery-{self._delivered:06d}"
-        folder.publish(self._deliveries[self._delivered])
+        self._waiting.pop(0).move_to(self._inbox / f"delivery-{self._delivered:06d}")
         self._delivered += 1
 
     def feed(self, query: StreamingQuery) -> None:
         """Take a running query through all remaining stretches, then stop it."""
         try:
-            while self._delivered < len(self._deliveries):
+            while self._waiting:
                 self.deliver()
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+@contextmanager
+def replayed(
+    tables: Mapping[str, DataFrame], by: str, cuts: Sequence[datetime] | None = None
+) -> Iterator[Replay]:
+    """A replay, by default in even stretches, whose copy of the tables lasts for the block."""
+    inputs = list(tables.values())
+    with scratch_folder(inputs[0].sparkSession, "replay") as folder:
+        yield Replay(folder, tables, by, even_cuts(inputs, by) if cuts is None else cuts)

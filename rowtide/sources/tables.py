@@ -43,11 +43,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet folder as files appear in it, or a single Parquet file."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream a Parquet folder as files appear in it, or a single Parquet file.
+
+    A micro-batch takes all new files, or the oldest of them up to about ``batch_bytes``.
+    """
     # The file source takes a plain path for a folder; a one-item pattern also matches a file.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.schema(schema).parquet(pattern)
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

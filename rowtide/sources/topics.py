@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import TOPIC_PREFIX
+from rowtide.operators.skew import salted_join
 from rowtide.sources.tables import SCHEMAS, stream_parquet
 
 PARTITION = ["topic", "partition_no"]
@@ -72,29 +73,41 @@ class KafkaTopics:
 
 @dataclass(frozen=True)
 class ArchivedTopics:
-    """Topics stored as Parquet. Partitions without a start position are read from the beginning."""
+    """Topics stored as Parquet. Partitions without a start position are read from the beginning.
+
+    ``batch_bytes`` spreads a backlog over micro-batches of about that size.
+    """
 
     spark: SparkSession
     path: str
     start: DataFrame | None = None
+    batch_bytes: int | None = None
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
-        records = self.spark.read.schema(SCHEMAS["topic_records"]).parquet(self.path)
-        return self._select(records, topics)
+        return self._select(self._all_records(), topics)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Stream the named topics, or all of them, picking up files as they appear."""
-        return self._select(stream_parquet(self.spark, self.path, SCHEMAS["topic_records"]), topics)
+        records = stream_parquet(self.spark, self.path, SCHEMAS["topic_records"], self.batch_bytes)
+        return self._select(records, topics)
+
+    def _all_records(self) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS["topic_records"]).parquet(self.path)
 
     def _select(self, records: DataFrame, topics: Sequence[str] | None) -> DataFrame:
         if topics is not None:
             records = records.where(F.col("topic").isin(list(topics)))
-        if self.start is not None:
-            first = F.col("start_offset")
-            records = records.join(self.start, PARTITION, "left").where(
-                first.isNull() | (F.col("offset_no") >= first)
-            )
-        return records.select(*RECORD_COLUMNS)
+        if self.start is None:
+            return records
+        return salted_join(
+            records,
+            self.start,
+            PARTITION,
+            "left_anti",
+            spread_by="offset_no",
+            condition=F.col("offset_no") < F.col("start_offset"),
+            like=self._all_records(),
+        )
 
 
 TopicSource = KafkaTopics | ArchivedTopics

@@ -1,18 +1,19 @@
 """Folders on the cluster's shared file system."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.errors import ConfigurationError
-from rowtide.session import is_single_machine
 
 
 class Folder:
-    """A folder on any file system that Spark can write to.
+    """A folder on a file system that Spark can write to and that renames folders atomically.
 
     An instance can remove its folder only if it created that folder itself.
     """
@@ -29,11 +30,19 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    @property
+    def fingerprint(self) -> str:
+        """A short name that is the same for this path in every run."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex
+
+    def is_local(self) -> bool:
+        return self._locate()[0].getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         file_system, location = self._locate()
         return file_system.exists(location)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         file_system, location = self._locate()
         if not file_system.exists(location):
@@ -61,11 +70,14 @@ class Folder:
             return
         draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         rows.write.parquet(draft.path, partitionBy=list(partition_by))
-        file_system, location = self._locate()
-        if not file_system.rename(draft._locate()[1], location):
-            raise OSError(f"could not rename {draft.path} to {self.path}")
+        draft.move_to(self)
         self._created = True
 
+    def move_to(self, destination: "Folder") -> None:
+        file_system, location = self._locate()
+        if not file_system.rename(location, destination._locate()[1]):
+            raise OSError(f"could not rename {self.path} to {destination.path}")
+
     def discard(self) -> bool:
         """Remove the folder if this instance created it, and say whether it did."""
         if not self._created:
@@ -80,7 +92,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not is_single_machine(spark):
+        if not context.master.startswith("local"):
             raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
         root = tempfile.mkdtemp(prefix="rowtide-")
     if context.getCheckpointDir() is None:
@@ -110,9 +122,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Publish rows as a Parquet table and return that table.
-
-    Partitioned tables are rebalanced first, which merges small files and splits large partitions.
-    """
-    folder.publish(rows.hint("rebalance", *partition_by) if partition_by else rows, partition_by)
+    """Publish rows as a Parquet table, unless it exists already, and return that table."""
+    folder.publish(rows, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+
+
+def remembered(folder: Folder, decide: Callable[[], dict]) -> dict:
+    """A decision that must not change between runs: made once, then read back from ``folder``."""
+    if folder.exists():
+        return json.loads(folder.spark.read.parquet(folder.path).first()["decision"])
+    decision = decide()
+    one_row = folder.spark.range(0, 1, 1, 1)
+    folder.publish(one_row.select(F.lit(json.dumps(decision)).alias("decision")))
+    return decision

@@ -1,13 +1,12 @@
 """Turn raw topics into append-only audit tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import CapturedTable, envelope_schema
 from rowtide.functions import frames
@@ -17,11 +16,10 @@ from rowtide.operators.envelopes import flatten, flatten_keyed, is_delete
 from rowtide.operators.topics import records_before, start_offsets
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.sources.topics import TopicSource
-from rowtide.storage import stored
+from rowtide.storage import Folder, stored
 from rowtide.streaming.event_time import first_sightings
+from rowtide.streaming.flow import BatchHandler, Flow
 from rowtide.streaming.quarantine import FrameGate
-from rowtide.streaming.runner import StreamRunner
 
 CAPTURE_LEDGER = "capture_ledger"
 UNIQUE_CHANGES = "unique_changes"
@@ -50,7 +48,7 @@ class AuditWriter:
         # Other topics, such as that of a captured audit table, are counted but never decoded.
         captured = F.when(F.col("topic").isin(self.topics), F.col("msg_value"))
         records = records.withColumn("msg_value", captured)
-        with self.gate.refreshed().decode(records, envelope_schema(fields), load) as decoded:
+        with self.gate.decode(records, envelope_schema(fields), load) as decoded:
             for table in self.tables:
                 rows = readable(decoded).where(F.col("topic") == table.topic)
                 self.target.append(table.audit_table, flatten(rows, table.fields, self.keep), load)
@@ -86,24 +84,26 @@ def capture_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def backfill_then_stream(
-    history: DataFrame,
-    handover_at: datetime,
-    open_source: Callable[[DataFrame], TopicSource],
-    writer: AuditWriter,
-    runner: StreamRunner,
-) -> StreamingQuery:
-    """Load ``history`` up to a moment in bulk, then stream on from exactly where that ended.
+def loaded_by(way: str, handle: BatchHandler) -> BatchHandler:
+    """``handle``, with a column ``loaded_by`` that tells it which way the records came."""
+    return lambda records, load: handle(records.withColumn("loaded_by", F.lit(way)), load)
+
+
+def backfill(
+    history: DataFrame, handover_at: datetime | None, handle: BatchHandler, state: Folder
+) -> DataFrame:
+    """Load ``history`` in bulk up to a moment, and return the offsets at which a stream goes on.
 
     The handover is one offset per partition, since broker times need not rise with offsets. It is
-    saved with the job's progress, so a rerun neither moves it nor repeats the bulk load.
-    ``open_source`` gets those offsets. Records gain ``loaded_by``: backfill or stream.
+    saved in ``state``, so a rerun neither moves it nor repeats the bulk load.
     """
-    handover = stored(start_offsets(history, handover_at), runner.progress / "handover")
-    past = records_before(history, handover)
-    writer(past.withColumn("loaded_by", F.lit("backfill")), f"backfill-{handover_at:%Y%m%dT%H%M%S}")
-    rest = open_source(handover).stream(writer.topics)
-    return runner.start("capture", rest.withColumn("loaded_by", F.lit("stream")), writer)
+    handover = stored(start_offsets(history, handover_at), state / "handover")
+    done = state / "done"
+    if not done.exists():
+        past = records_before(history, handover)
+        loaded_by("backfill", handle)(past, f"backfill-{state.fingerprint}")
+        done.create()
+    return handover
 
 
 @dataclass(frozen=True)
@@ -120,15 +120,15 @@ class EvolvingAuditTable:
     gate: FrameGate
 
     def apply(self, records: DataFrame, load: str) -> None:
-        gate = self.gate.refreshed()
-        fields = sorted({*self.table.fields, *self._fields_in(records, gate.registry)})
+        registry = self.gate.registry.refreshed()
+        fields = sorted({*self.table.fields, *self._fields_in(records, registry)})
         columns = [
             F.col("after")[field].alias(f"after_{field}" if field in self.OWN_COLUMNS else field)
             for field in fields
         ]
-        with gate.decode(records, envelope_schema(fields), load) as decoded:
+        with self.gate.decode(records, envelope_schema(fields), load) as decoded:
             rows = decoded.where(F.col("after").isNotNull()).select(*self.OWN_COLUMNS, *columns)
-            gate.files.append(self.table.audit_table, rows, load)
+            self.gate.files.append(self.table.audit_table, rows, load)
 
     def read(self, fields: Sequence[str] | None = None) -> DataFrame:
         """The table with all its fields, or with just the given ones, null if never seen."""
@@ -140,16 +140,14 @@ class EvolvingAuditTable:
 
     @staticmethod
     def _fields_in(records: DataFrame, registry: SchemaRegistry) -> list[str]:
-        """The column names in the batch's writer schemas: bounded by the registry, not the data."""
+        """The column names in the batch's writer schemas, so no more than the registry holds."""
         used = records.select(frames.schema_id(F.col("msg_value")).alias("schema_id")).distinct()
         schemas = registry.listing.join(used, "schema_id", "left_semi")
-        names = schemas.select(F.explode(image_fields("schema_json", "after"))).distinct()
+        names = schemas.select(F.explode(image_fields("schema_json", "after")["name"])).distinct()
         return [name for (name,) in names.collect()]
 
 
-def store_unique_changes(
-    records: DataFrame, registry: SchemaRegistry, target: Warehouse, runner: StreamRunner
-) -> StreamingQuery:
+def unique_changes(records: DataFrame, registry: SchemaRegistry, target: Warehouse) -> Flow:
     """Append each distinct readable message of a topic once, however much later it is resent.
 
     Copies have no time limit, so the state keeps a SHA-256 digest of every message for good.
@@ -158,5 +156,4 @@ def store_unique_changes(
     decoded = readable(decode_frames(messages, registry, envelope_schema(["id"], before=["id"])))
     digested = decoded.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
     fresh = first_sightings(flatten_keyed(digested, ["id"], keep=["topic", "digest"]))
-    append = partial(target.append, UNIQUE_CHANGES)
-    return runner.start(UNIQUE_CHANGES, fresh.drop("digest"), append, output_mode="update")
+    return Flow(fresh.drop("digest"), partial(target.append, UNIQUE_CHANGES), "update")

@@ -3,9 +3,8 @@
 Impressions have ``impression_id``, ``ads_id`` and ``ts``; clicks have ``click_id`` instead.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,7 @@ from rowtide.catalog import envelope_schema
 from rowtide.functions.times import MILLISECOND, instant, period_number
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW
 from rowtide.operators.decode import decode_frames
-from rowtide.operators.relational import bundle, unbundle, union_all
-from rowtide.session import cached
+from rowtide.operators.relational import union_all
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.streaming.event_time import (
@@ -25,32 +23,13 @@ from rowtide.streaming.event_time import (
     once_settled,
     with_lateness,
 )
-from rowtide.streaming.runner import StreamRunner
+from rowtide.streaming.flow import Flow, together
+from rowtide.streaming.lanes import Lanes
 
 CLICK_PER_IMPRESSION = "click_per_impression"
 LATE_EVENTS = "late_events"
 
 
-@dataclass(frozen=True)
-class Lanes:
-    """Over how many join keys each ad's impressions are spread. Its clicks go to all of them.
-
-    A live batch spans minutes, so without lanes a dominant ad would occupy a single task. Name
-    such ads in ``busy_ads`` to give them more. The numbers are part of the join's saved state and
-    must stay the same across restarts.
-    """
-
-    default: int = 4
-    busy_ads: Mapping[str, int] = field(default_factory=dict)
-
-    def of(self, ads_id: Column) -> Column:
-        if not self.busy_ads:
-            return F.lit(self.default)
-        entries = [F.lit(part) for ad, lanes in self.busy_ads.items() for part in (str(ad), lanes)]
-        named = F.try_element_at(F.create_map(*entries), ads_id.cast("string"))
-        return F.coalesce(named, F.lit(self.default))
-
-
 def ad_events(records: DataFrame, registry: SchemaRegistry, id_column: str) -> DataFrame:
     """The events in an impression or click topic: readable records with a new image and a time."""
     decoded = decode_frames(records, registry, envelope_schema(["id", "ads_id"]))
@@ -60,10 +39,7 @@ def ad_events(records: DataFrame, registry: SchemaRegistry, id_column: str) -> D
 
 
 def join_clicks(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    clock: DataFrame | None = None,
-    lanes: Lanes = Lanes(),
+    impressions: DataFrame, clicks: DataFrame, lanes: Lanes, clock: DataFrame | None = None
 ) -> DataFrame:
     """Each impression with every click on its ad in the hour that follows, as they arrive.
 
@@ -80,22 +56,19 @@ def join_clicks(
 def _join_watermarked(impressions: DataFrame, clicks: DataFrame, lanes: Lanes) -> DataFrame:
     """The join key includes the hour, so a row is compared only with partners close in time."""
     period = period_number("ts", ATTRIBUTION_WINDOW)
-    lane_count = lanes.of(F.col("ads_id"))
-    # Any lane is correct. Hashing the input partition too spreads the copies of one impression.
-    lane = F.pmod(F.hash("impression_id", F.spark_partition_id()), lane_count)
     shown = impressions.select(
         "ads_id",
         "impression_id",
         F.col("ts").alias("impression_ts"),
         period.alias("period"),
-        lane.alias("lane"),
+        lanes.of_impression().alias("lane"),
     )
-    clicked = clicks.select(
+    clicked = clicks.where(F.col("ads_id").isNotNull()).select(
         F.col("ads_id").alias("click_ads_id"),
         "click_id",
         F.col("ts").alias("click_ts"),
         F.explode(F.array(period, period - 1)).alias("click_period"),
-        F.explode(F.sequence(F.lit(0), lane_count - 1)).alias("click_lane"),
+        F.explode(lanes.of_click()).alias("click_lane"),
     )
     same_key = [F.col(key) == F.col(f"click_{key}") for key in ("ads_id", "period", "lane")]
     start = F.col("impression_ts")
@@ -115,10 +88,9 @@ def join_keeping_late_rows(
     impressions: DataFrame,
     clicks: DataFrame,
     target: Warehouse,
-    runner: StreamRunner,
+    lanes: Lanes,
     clock: DataFrame | None = None,
-    lanes: Lanes = Lanes(),
-) -> StreamingQuery:
+) -> Flow:
     """Join the events that arrived within their lateness bound, and store the others whole.
 
     Lateness is judged per row, by ``arrived_at`` against ``ts``, so it does not depend on how the
@@ -148,11 +120,8 @@ def join_keeping_late_rows(
     guard = max(IMPRESSION_LATENESS, CLICK_LATENESS) + MILLISECOND
     arrivals = with_lateness(arrivals, guard, clock, "arrived_at")
     late = once_settled(arrivals.where("late").drop("late"))
-    outputs = {CLICK_PER_IMPRESSION: pairs, LATE_EVENTS: late}
-
-    def store(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            for table in outputs:
-                target.append(table, unbundle(batch, table), load)
-
-    return runner.start("join_keeping_late_rows", bundle(outputs), store)
+    slowest = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    return together(
+        Flow(pairs, partial(target.append, CLICK_PER_IMPRESSION), settings=slowest),
+        Flow(late, partial(target.append, LATE_EVENTS)),
+    )

@@ -12,13 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import HOUR, MINUTE, interval, period_number, utc_hour
 from rowtide.operators import attribution, click_rates
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW
 from rowtide.operators.relational import union_all
-from rowtide.session import cached
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.storage import Folder
@@ -28,7 +26,7 @@ from rowtide.streaming.event_time import (
     once_settled,
     with_lateness,
 )
-from rowtide.streaming.runner import BatchHandler, StreamRunner
+from rowtide.streaming.flow import BatchHandler, Flow
 
 CLICK_THROUGH_RATE = "click_through_rate"
 IMPRESSION_OUTCOMES = "impression_outcomes"
@@ -69,33 +67,35 @@ def _settled_hours(
 
 
 def _on_settled(
-    compute: Callable[[DataFrame, DataFrame], DataFrame], store: BatchHandler
-) -> BatchHandler:
-    """A handler that stores what ``compute`` makes of the released impressions and clicks."""
+    released: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame], store: BatchHandler
+) -> Flow:
+    """A flow that stores what ``compute`` makes of the released impressions and clicks."""
+
+    def handle(batch: DataFrame, load: str) -> None:
+        impressions, clicks = (
+            batch.where(F.col(side).isNotNull()).select(f"{side}.*", "ts")
+            for side in (_IMPRESSION, _CLICK)
+        )
+        store(compute(impressions, clicks), load)
 
-    def handle(released: DataFrame, load: str) -> None:
-        with cached(released):
-            impressions, clicks = (
-                released.where(F.col(side).isNotNull()).select(f"{side}.*", "ts")
-                for side in (_IMPRESSION, _CLICK)
-            )
-            store(compute(impressions, clicks), load)
+    return Flow(released, handle, cache_batches=True)
 
-    return handle
 
+def hourly_rates(
+    impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
+) -> Flow:
+    """Append each ad's final click-through rate per UTC hour.
 
-def stream_hourly_rates(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    target: Warehouse,
-    runner: StreamRunner,
-    clock: DataFrame | None = None,
-) -> StreamingQuery:
-    """Append each ad's final click-through rate per UTC hour. Events need an id to count."""
+    Events need an id to count, and an impression id counts once per ad and hour.
+    """
 
-    def hourly_rates(shown: DataFrame, clicked: DataFrame) -> DataFrame:
-        flagged = attribution.with_clicked(shown, clicked)
-        return click_rates.rates(flagged, "ads_id", utc_hour("ts").alias("hour_start"))
+    def compute(shown: DataFrame, clicked: DataFrame) -> DataFrame:
+        per_id = (
+            attribution.with_clicked(shown, clicked, distinct=False)
+            .groupBy("ads_id", utc_hour("ts").alias("hour_start"), "impression_id")
+            .agg(F.bool_or("clicked").alias("clicked"))
+        )
+        return click_rates.rates(per_id, "ads_id", "hour_start")
 
     released = _settled_hours(
         impressions.dropna(subset="impression_id").select("impression_id", "ads_id", "ts"),
@@ -103,17 +103,12 @@ def stream_hourly_rates(
         _IMPRESSION,
         clock,
     )
-    append = partial(target.append, CLICK_THROUGH_RATE)
-    return runner.start(CLICK_THROUGH_RATE, released, _on_settled(hourly_rates, append))
+    return _on_settled(released, compute, partial(target.append, CLICK_THROUGH_RATE))
 
 
-def stream_outcomes(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    target: Warehouse,
-    runner: StreamRunner,
-    clock: DataFrame | None = None,
-) -> StreamingQuery:
+def impression_outcomes(
+    impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
+) -> Flow:
     """Append one final row per impression: how many clicks matched it, the first and the last."""
     released = _settled_hours(
         impressions.select("impression_id", "ads_id", "ts"),
@@ -121,21 +116,18 @@ def stream_outcomes(
         _IMPRESSION,
         clock,
     )
-    handle = _on_settled(attribution.click_outcomes, partial(target.append, IMPRESSION_OUTCOMES))
-    return runner.start(IMPRESSION_OUTCOMES, released, handle)
+    store = partial(target.append, IMPRESSION_OUTCOMES)
+    return _on_settled(released, attribution.click_outcomes, store)
 
 
-def stream_unmatched_clicks(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    target: Warehouse,
-    runner: StreamRunner,
-    clock: DataFrame | None = None,
-) -> StreamingQuery:
+def unmatched_clicks(
+    impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
+) -> Flow:
     """Append the clicks that no impression precedes within the hour, which the join discards."""
 
-    def unmatched(shown: DataFrame, clicked: DataFrame) -> DataFrame:
-        return attribution.unmatched_clicks(shown, clicked).withColumnRenamed("ts", "click_ts")
+    def compute(shown: DataFrame, clicked: DataFrame) -> DataFrame:
+        unmatched = attribution.with_matched(clicked, shown).where(~F.col("matched"))
+        return unmatched.drop("matched").withColumnRenamed("ts", "click_ts")
 
     released = _settled_hours(
         impressions.select("ads_id", "ts"),
@@ -143,8 +135,7 @@ def stream_unmatched_clicks(
         _CLICK,
         clock,
     )
-    handle = _on_settled(unmatched, partial(target.append, UNMATCHED_CLICKS))
-    return runner.start(UNMATCHED_CLICKS, released, handle)
+    return _on_settled(released, compute, partial(target.append, UNMATCHED_CLICKS))
 
 
 class SlidingRates:
@@ -160,33 +151,28 @@ class SlidingRates:
             lambda rows: rows.groupBy(*keys).agg(*click_rates.summed_counts()),
         )
 
-    def start(
-        self,
-        impressions: DataFrame,
-        clicks: DataFrame,
-        runner: StreamRunner,
-        clock: DataFrame | None = None,
-    ) -> StreamingQuery:
+    def flow(
+        self, impressions: DataFrame, clicks: DataFrame, clock: DataFrame | None = None
+    ) -> Flow:
         shown = impressions.select("impression_id", "ads_id", "placement", "ts")
         released = _settled_hours(shown, clicks.select("ads_id", "ts"), _IMPRESSION, clock)
-        return runner.start("sliding_rates", released, _on_settled(self._count, self._table.merge))
+        return _on_settled(released, self._count, self._table.merge)
 
     def _count(self, impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-        flagged = attribution.with_clicked(impressions, clicks)
+        flagged = attribution.with_clicked(impressions, clicks, distinct=False)
         return click_rates.sliding_counts(flagged, "placement", self._length, self._step)
 
     def read(self) -> DataFrame:
         return click_rates.with_ctr(self._table.read())
 
 
-def stream_click_bursts(
+def click_bursts(
     clicks: DataFrame,
     target: Warehouse,
-    runner: StreamRunner,
     clock: DataFrame | None = None,
     max_gap: timedelta = MINUTE,
     min_clicks: int = 5,
-) -> StreamingQuery:
+) -> Flow:
     """Append the runs of ``min_clicks`` or more by a viewer on an ad, at most ``max_gap`` apart."""
     known = clicks.select("click_id", "viewer_id", "ads_id", "ts").dropna()
     bursts = (
@@ -202,5 +188,4 @@ def stream_click_bursts(
     )
     # Each task merges its share of a robot's clicks into sessions before they are shuffled.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    append = partial(target.append, CLICK_BURSTS)
-    return runner.start(CLICK_BURSTS, bursts, append, settings=settings)
+    return Flow(bursts, partial(target.append, CLICK_BURSTS), settings=settings)

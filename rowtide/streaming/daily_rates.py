@@ -37,9 +37,7 @@ class DailyClickRates:
             [impressions.select("impression_id", "ads_id", "ts"), clicks.select("ads_id", "ts")]
         )
         arrived = arrived.where(F.col("ts").isNotNull()).withColumn("event_date", utc_date("ts"))
-        self._events.append(
-            _EVENTS, arrived.hint("rebalance", "event_date"), str(number), ["event_date"]
-        )
+        self._events.append(_EVENTS, arrived, str(number), ["event_date"])
         days = self._days_affected_by(number)
         if days:
             overwrite_partitions(self._restated(days, number), self.rates, "impression_date")
@@ -54,7 +52,7 @@ class DailyClickRates:
         events = self._events.read(_EVENTS, schema=_EVENT_SCHEMA)
         is_click, event_date = F.col("impression_id").isNull(), F.col("event_date")
         flagged = with_clicked(
-            events.where(~is_click & event_date.isin(days)),
+            events.where(~is_click & event_date.isin(days)).drop("event_date"),
             events.where(is_click & event_date.isin(days + [day + DAY for day in days])),
         )
         fresh = click_rates.rates(flagged, click_rates.impression_date(), "ads_id")

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import DAY, elapsed, instant, utc_hour
 from rowtide.operators.envelopes import only_changes
@@ -13,7 +12,7 @@ from rowtide.operators.relational import for_each
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.storage import Folder
 from rowtide.streaming.event_time import first_sightings, with_lateness
-from rowtide.streaming.runner import StreamRunner
+from rowtide.streaming.flow import Flow
 
 
 class ChangeVolume:
@@ -34,9 +33,7 @@ class ChangeVolume:
         sums = [F.sum(name).alias(name) for name in self.COUNTED_OPS]
         return figures.groupBy(*self.KEYS).agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
 
-    def start(
-        self, logs: Mapping[str, DataFrame], runner: StreamRunner, disorder: timedelta = 7 * DAY
-    ) -> StreamingQuery:
+    def flow(self, logs: Mapping[str, DataFrame], disorder: timedelta = 7 * DAY) -> Flow:
         """Follow the logs, each of which must be in order of ``arrived_at`` to within ``disorder``.
 
         The copies of a change share their arrival time, so it is remembered for just that long.
@@ -55,7 +52,7 @@ class ChangeVolume:
         )
         # Forgetting old changes produces no output, so it can wait for the next batch with data.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        return runner.start("change_volume", figures, self._table.merge, "update", settings)
+        return Flow(figures, self._table.merge, "update", settings)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -73,13 +70,13 @@ class AdReach:
         schema = "ads_id bigint, deliveries bigint, impressions bigint, viewers bigint"
         self._table = MergeTable(folder, schema, ["ads_id"])
 
-    def start(self, impressions: DataFrame, runner: StreamRunner) -> StreamingQuery:
+    def flow(self, impressions: DataFrame) -> Flow:
         estimates = [
             F.hll_sketch_estimate(F.hll_sketch_agg(column, self.SKETCH_BITS)).alias(name)
             for name, column in (("impressions", "impression_id"), ("viewers", "viewer_id"))
         ]
         reach = impressions.groupBy("ads_id").agg(F.count("*").alias("deliveries"), *estimates)
-        return runner.start("ad_reach", reach, self._table.merge, output_mode="update")
+        return Flow(reach, self._table.merge, "update")
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,26 +1,29 @@
-"""Set unreadable frames aside, so that one of them cannot stop a job, and retry them later."""
+"""What becomes of unreadable frames: set aside and retried later, or, in strict mode, an error."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.catalog import envelope_schema
-from rowtide.operators.decode import decode_frames, readable, require_readable, unreadable
+from rowtide.errors import UnreadableFrameError
+from rowtide.operators.decode import decode_frames, readable, unreadable
 from rowtide.operators.envelopes import flatten
+from rowtide.operators.relational import union_all
+from rowtide.operators.topics import first_unreadable, with_blocked
 from rowtide.session import cached
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.sources.topics import POSITION, RECORD_COLUMNS
-from rowtide.streaming.runner import BatchHandler
+from rowtide.sources.topics import PARTITION, POSITION, RECORD_COLUMNS
+from rowtide.streaming.flow import BatchHandler, Flow
 
 QUARANTINE = "quarantine"
 ACCEPTED = "accepted"
 RETRIES = "quarantine_retries"
+STOPS = "strict_stops"
 
 
 @dataclass(frozen=True)
@@ -34,25 +37,19 @@ class FrameGate:
     files: ParquetWarehouse
     strict: bool = False
 
-    def refreshed(self) -> "FrameGate":
-        """The same gate, knowing the schemas registered since it was made."""
-        return replace(self, registry=self.registry.refreshed())
-
     @contextmanager
     def decode(
         self, records: DataFrame, schema: StructType, load: str, keep_bytes: bool = False
     ) -> Iterator[DataFrame]:
         """Yield all records decoded once, with a ``reason`` on those that went to quarantine."""
-        decoded = decode_frames(records, self.registry, schema)
-        if self.strict:
-            decoded = require_readable(decoded)
+        decoded = self._decoded(records, schema, load)
         if not keep_bytes:
             faulty = F.col("reason").isNotNull()
             decoded = decoded.withColumns(
                 {name: F.when(faulty, F.col(name)) for name in ("msg_key", "msg_value")}
             )
         with cached(decoded):
-            self.files.append(QUARANTINE, unreadable(decoded), load)
+            self._set_aside(unreadable(decoded), load)
             yield decoded
 
     def sort(self, records: DataFrame, load: str) -> None:
@@ -60,19 +57,60 @@ class FrameGate:
         with self.decode(records, envelope_schema(), load, keep_bytes=True) as decoded:
             self.files.append(ACCEPTED, readable(decoded).select(*RECORD_COLUMNS), load)
 
+    def flow(self, records: DataFrame) -> Flow:
+        """Just the quarantine, to run together with a flow that decodes the stream by itself."""
+        decoded = decode_frames(records, self.registry, envelope_schema())
+        return Flow(unreadable(decoded), self._set_aside)
+
+    def _decoded(self, records: DataFrame, schema: StructType, load: str) -> DataFrame:
+        registry = self.registry.refreshed()
+        if not self.files.has(QUARANTINE, load):
+            return decode_frames(records, registry, schema)
+        # The batch is being repeated. What it quarantined stays there even if the registry has
+        # learned its schema since, or a later retry would store those records a second time.
+        quarantined = self.files.read(QUARANTINE, load=load)
+        others = records.join(quarantined, POSITION, "left_anti")
+        return union_all([decode_frames(others, registry, schema), quarantined])
+
+    def _set_aside(self, faulty: DataFrame, load: str) -> None:
+        if self.strict:
+            _fail_at_first(first_unreadable(faulty))
+        else:
+            self.files.append(QUARANTINE, faulty, load)
+
+
+def _fail_at_first(stops: DataFrame) -> None:
+    if stop := stops.orderBy(*PARTITION).select("reason", *PARTITION, "stop_offset").first():
+        raise UnreadableFrameError(*stop)
+
+
+def load_strictly(
+    records: DataFrame, registry: SchemaRegistry, files: ParquetWarehouse, load: str
+) -> None:
+    """Accept each partition up to its first unreadable frame, and then fail if there is any.
+
+    Where and why each partition stopped is stored in the table ``STOPS``.
+    """
+    decoded = decode_frames(records, registry, envelope_schema())
+    files.append(STOPS, first_unreadable(decoded), load)
+    stops = files.read(STOPS, load=load)
+    passed = with_blocked(records, stops).where(~F.col("is_blocked"))
+    files.append(ACCEPTED, passed.select(*RECORD_COLUMNS), load)
+    _fail_at_first(stops)
+
 
 def retry_quarantine(gate: FrameGate, deliver: BatchHandler) -> DataFrame:
     """Hand the quarantined records that have become readable to ``deliver``, exactly once.
 
     The verdicts are stored first. That one atomic step settles both what is delivered and what
     leaves the quarantine, so an interrupted retry can simply be run again. The job that fills the
-    quarantine must not be running.
+    quarantine must not be running, nor have an unfinished batch.
 
     Returns each retried record with its ``first_reason``, its ``outcome`` (recovered, or why it is
     still unreadable) and, if recovered, its ``op``, ``id`` and ``ts``.
     """
     files = gate.files
-    load = f"retry-{uuid.uuid5(uuid.NAMESPACE_URL, files.location(QUARANTINE).path)}"
+    load = f"retry-{files.location(QUARANTINE).fingerprint}"
     waiting = files.read(QUARANTINE).withColumnRenamed("reason", "first_reason")
     files.append(RETRIES, decode_frames(waiting, gate.registry, envelope_schema(["id"])), load)
     verdicts = files.read(RETRIES, load=load)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from rowtide.catalog import CapturedTable, envelope_schema
 from rowtide.functions.times import epoch_ms, instant
-from rowtide.operators.envelopes import image_columns, is_delete, keyed_field, only_changes
+from rowtide.operators.envelopes import image_columns, is_delete, keyed_field
 from rowtide.operators.relational import latest_per_key
-from rowtide.operators.state import CHANGE_ORDER, change_rows
+from rowtide.operators.state import CHANGE_ORDER, LOG_POSITION, TOPIC_POSITION, change_rows
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.storage import Folder
+from rowtide.streaming.flow import BatchHandler
 from rowtide.streaming.quarantine import FrameGate
 
 
@@ -26,51 +27,65 @@ def with_text_columns(schema: str, fields: Sequence[str]) -> str:
     return ", ".join([schema, *(f"`{field}` string" for field in fields)])
 
 
-def change_rows_schema(fields: Sequence[str]) -> str:
+def _order_schema(position: Sequence[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in ("ts_ms", *position))
+
+
+def change_rows_schema(fields: Sequence[str], position: Sequence[str] = LOG_POSITION) -> str:
     """The schema of ``state.change_rows``."""
-    return with_text_columns("row_key string, ts_ms bigint, change_id bigint, op string", fields)
+    return with_text_columns(f"row_key string, {_order_schema(position)}, op string", fields)
 
 
-def last_change_table(folder: Folder, fields: Sequence[str]) -> MergeTable:
+def last_change_table(
+    folder: Folder, fields: Sequence[str], position: Sequence[str] = LOG_POSITION
+) -> MergeTable:
     """A table that takes ``state.change_rows`` and keeps each key's last change."""
-    latest = partial(latest_per_key, keys=["row_key"], order=CHANGE_ORDER)
-    return MergeTable(folder, change_rows_schema(fields), ["row_key"], latest)
+    latest = partial(latest_per_key, keys=["row_key"], order=["ts_ms", *position])
+    return MergeTable(folder, change_rows_schema(fields, position), ["row_key"], latest)
+
+
+def from_topic(gate: FrameGate, table: CapturedTable, apply: BatchHandler) -> BatchHandler:
+    """Feed a table's raw records to a replica that was opened with ``TOPIC_POSITION``."""
+    schema = envelope_schema(table.fields, before=[table.key])
+    position = [F.col(name).cast("bigint") for name in TOPIC_POSITION]
 
+    def handle(records: DataFrame, load: str) -> None:
+        with gate.decode(records, schema, load) as decoded:
+            key = keyed_field(table.key).alias("row_key")
+            log = decoded.select(key, *position, "op", "ts_ms", "after")
+            apply(log.dropna(subset="row_key"), load)
 
-class TopicMirror:
-    """The live rows of a table, maintained from its raw topic."""
+    return handle
 
-    ORDER = ("ts_ms", "partition_no", "offset_no")
 
-    def __init__(self, folder: Folder, table: CapturedTable, gate: FrameGate):
-        self._fields = table.value_fields
-        self._gate = gate
-        schema = "id string, ts_ms bigint, partition_no int, offset_no bigint, op string"
-        latest = partial(latest_per_key, keys=["id"], order=self.ORDER)
-        self._table = MergeTable(folder, with_text_columns(schema, self._fields), ["id"], latest)
+class Mirror:
+    """The live rows of a table."""
 
-    def apply(self, records: DataFrame, load: str) -> None:
-        schema = envelope_schema(["id", *self._fields], before=["id"])
-        with self._gate.refreshed().decode(records, schema, load) as decoded:
-            changes = only_changes(decoded).select(
-                keyed_field("id"), *self.ORDER, "op", *image_columns("after", self._fields)
-            )
-            self._table.merge(changes.dropna(subset="id"), load)
+    def __init__(
+        self, folder: Folder, fields: Sequence[str], position: Sequence[str] = LOG_POSITION
+    ):
+        self._fields, self._position = list(fields), list(position)
+        self._table = last_change_table(folder, fields, position)
+
+    def apply(self, log: DataFrame, load: str) -> None:
+        self._table.merge(change_rows(log, self._fields, self._position), load)
 
     def read(self) -> DataFrame:
         live = self._table.read().where(~is_delete())
-        return live.select("id", *self._fields, instant("ts_ms").alias("changed_at"))
+        return live.select("row_key", *self._fields, instant("ts_ms").alias("changed_at"))
 
 
 class SoftDeleteTable:
     """One row per key ever changed. A deleted row is flagged and keeps its last values."""
 
-    def __init__(self, folder: Folder, fields: Sequence[str]):
-        self._fields = list(fields)
-        position = "ts_ms bigint, change_id bigint"
+    def __init__(
+        self, folder: Folder, fields: Sequence[str], position: Sequence[str] = LOG_POSITION
+    ):
+        self._fields, self._position = list(fields), list(position)
+        order = _order_schema(position)
         schema = (
-            f"row_key string, first_ms bigint, last_change struct<{position}, op string>, "
-            f"last_image struct<{with_text_columns(position, fields)}>"
+            f"row_key string, first_ms bigint, last_change struct<{order}, op string>, "
+            f"last_image struct<{with_text_columns(order, fields)}>"
         )
         self._table = MergeTable(folder, schema, ["row_key"], self._combine)
 
@@ -80,11 +95,12 @@ class SoftDeleteTable:
         return rows.groupBy("row_key").agg(F.min("first_ms").alias("first_ms"), *latest)
 
     def apply(self, log: DataFrame, load: str) -> None:
-        rows = change_rows(log, self._fields).select(
+        order = ["ts_ms", *self._position]
+        rows = change_rows(log, self._fields, self._position).select(
             "row_key",
             F.col("ts_ms").alias("first_ms"),
-            F.struct(*CHANGE_ORDER, "op").alias("last_change"),
-            F.when(~is_delete(), F.struct(*CHANGE_ORDER, *self._fields)).alias("last_image"),
+            F.struct(*order, "op").alias("last_change"),
+            F.when(~is_delete(), F.struct(*order, *self._fields)).alias("last_image"),
         )
         self._table.merge(rows, load)
 

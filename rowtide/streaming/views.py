@@ -14,7 +14,7 @@ from rowtide.functions.times import instant
 from rowtide.operators.envelopes import is_delete
 from rowtide.operators.relational import bundle, latest_per_key, unbundle, union_all
 from rowtide.operators.skew import KeyOrder, first_after, salted_join
-from rowtide.operators.state import CHANGE_ORDER, change_rows
+from rowtide.operators.state import CHANGE_ORDER, LOG_POSITION, change_rows
 from rowtide.session import cached
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.storage import Folder
@@ -24,20 +24,28 @@ from rowtide.streaming.replicas import change_rows_schema, last_change_table, wi
 class PeriodHistory:
     """One period per change, ended by the key's next change. A late change splits its period.
 
-    Deletes are stored as periods too, since a late change may have to end at one.
+    Deletes are stored as periods too, since a late change may have to end at one. Periods of zero
+    length are stored in any case, and read back with ``show_instants``.
     """
 
-    def __init__(self, folder: Folder, fields: Sequence[str]):
-        self._fields = list(fields)
-        schema = f"{change_rows_schema(fields)}, until_ms bigint"
-        self._table = MergeTable(folder, schema, ["change_id"])
+    def __init__(
+        self,
+        folder: Folder,
+        fields: Sequence[str],
+        position: Sequence[str] = LOG_POSITION,
+        show_instants: bool = True,
+    ):
+        self._fields, self._position = list(fields), list(position)
+        self._show_instants = show_instants
+        schema = f"{change_rows_schema(fields, position)}, until_ms bigint"
+        self._table = MergeTable(folder, schema, position)
 
     def apply(self, log: DataFrame, load: str) -> None:
-        arrived = change_rows(log, self._fields)
+        arrived = change_rows(log, self._fields, self._position)
         earliest = arrived.groupBy("row_key").agg(F.min("ts_ms").alias("earliest_ms"))
 
         def of_touched_keys(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, earliest, ["row_key"], "inner", spread_by="change_id")
+            return salted_join(rows, earliest, ["row_key"], "inner", spread_by=self._position[-1])
 
         # A period that ended before its key's earliest new change cannot be affected.
         until = F.col("until_ms")
@@ -47,15 +55,17 @@ class PeriodHistory:
         known = affected.select(*arrived.columns, F.struct(until).alias("stored"))
         changes = union_all([known, arrived]).groupBy(*arrived.columns)
         with cached(changes.agg(F.max("stored").alias("stored"))) as candidates:
-            order = KeyOrder(candidates, ["row_key"], CHANGE_ORDER)
+            order = KeyOrder(candidates, ["row_key"], ["ts_ms", *self._position])
             periods = order.scan(candidates, until_ms=first_after(F.col("ts_ms")))
             altered = periods.where(~F.struct(until).eqNullSafe(F.col("stored")))
             self._table.merge(altered.drop("stored"), load)
 
     def read(self) -> DataFrame:
         versions = self._table.read().where(~is_delete())
+        if not self._show_instants:
+            versions = versions.where(~F.col("until_ms").eqNullSafe(F.col("ts_ms")))
         return versions.select(
-            "change_id",
+            *self._position,
             "row_key",
             *self._fields,
             instant("ts_ms").alias("valid_from"),

@@ -67,7 +67,8 @@ def encode(schema, value, names: dict | None = None) -> bytes:
         case "enum":
             return encode_long(schema["symbols"].index(value))
         case "record":
-            return b"".join(encode(f["type"], value.get(f["name"]), names) for f in schema["fields"])
+            fields = schema["fields"]
+            return b"".join(encode(f["type"], value.get(f["name"]), names) for f in fields)
         case "array":
             items = [encode(schema["items"], item, names) for item in value]
         case _:

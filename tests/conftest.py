@@ -8,8 +8,15 @@ from pyspark.sql import SparkSession
 from rowtide.operators.skew import PIECE_ROWS_SETTING
 from rowtide.session import build_session, session_settings
 from rowtide.storage import Folder
+from tests.feeds import FileBroker
 from tests.odd_tables import write_odd_tables
 
+# The tests are thousands of tiny jobs, for which the optimizing compiler never pays off.
+SHORT_RUN_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:MetaspaceSize=512m -Xms1g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,9 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("rowtide tests", "local[*]", settings)
@@ -42,8 +50,9 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 
 @pytest.fixture
 def tiny_pieces(spark: SparkSession) -> Iterator[None]:
-    """Treat any key with a few dozen rows as hot, so small inputs take the paths for skew."""
-    with session_settings(spark, {PIECE_ROWS_SETTING: "8"}):
+    """Send small inputs down the paths of large ones: no broadcast joins, and busy keys split."""
+    settings = {PIECE_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
         yield
 
 
@@ -54,6 +63,11 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(data_dir)
 
 
+@pytest.fixture
+def broker(spark: SparkSession, tmp_path: Path) -> FileBroker:
+    return FileBroker(tmp_path)
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables as they are, then the odd tables with every busy key split."""

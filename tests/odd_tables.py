@@ -21,6 +21,7 @@ from tests.avro_codec import frame
 
 MICROSECOND = timedelta(microseconds=1)
 TEXTS = [None, "", " ", "a", "A", " a ", "null", 'q"\\\n\t\x7f', "\xe9", "é", "\U0001f600"]
+VALUES = {"string": TEXTS, "long": [1, 1, 2, 3, -(2**63)], "int": [7], "boolean": [True, False]}
 EMAILS = [None, "", " ", "a@x.test", " A@X.test ", "b@c@Y.test", "\xc9@\xc9.test", "plain", "end@"]
 
 
@@ -136,11 +137,10 @@ class OddRows:
 
     def message(self, table: str) -> bytes:
         schema_id = self.pick(SCHEMA_IDS[table])
-        kinds = {"string": TEXTS, "long": [1, 1, 2, 3, -(2**63)], "int": [7], "boolean": [True, False]}
 
         def image() -> dict | None:
             fields = REGISTRY[schema_id]["fields"][0]["type"][1]["fields"]
-            values = {field["name"]: self.pick(kinds[field["type"][1]]) for field in fields}
+            values = {field["name"]: self.pick(VALUES[field["type"][1]]) for field in fields}
             values["id"] = self.key(30)
             return self.maybe({name: self.maybe(value) for name, value in values.items()})
 

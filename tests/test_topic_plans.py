@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -191,3 +191,42 @@ def test_hourly_rates_on_raw_topics(spark, data_dir):
         for group, ids in shown.items()
     ]
     assert_rows(click_streams.click_through_rate_stream(spark, data_dir), expected)
+
+
+def test_periods_from_the_raw_topic(spark, data_dir):
+    changes = defaultdict(list)
+    for record in readable_records(data_dir, "customers"):
+        if record.get("op") in ("c", "r", "u", "d") and record.ts:
+            changes[record.values(["id"], keyed=True)[0]].append(record)
+    changes.pop(None, None)
+    expected = []
+    for records in changes.values():
+        records.sort(key=lambda record: (record.ts, record.position))
+        for record, end in zip(records, [*(later.ts for later in records[1:]), None]):
+            if record.get("op") != "d" and record.ts != end:
+                expected.append((*record.position[1:], *record.flat(CUSTOMERS.fields)[1:], end))
+    assert_rows(replicas.customers_periods_stream(spark, data_dir), expected)
+
+
+def test_schema_changes_between_successive_versions(spark, data_dir):
+    def plain(kind):
+        return next(branch for branch in kind if branch != "null") if type(kind) is list else kind
+
+    def types_of(schema_id):
+        row = plain(json.loads(registry[schema_id])["fields"][0]["type"])
+        return {field["name"]: plain(field["type"]) for field in row["fields"]}
+
+    registry, seen, expected = registry_of(data_dir), defaultdict(list), []
+    for record in records_of(data_dir):
+        if record.msg_value and record.reason in (None, "bad_body"):
+            seen[record.topic, record.schema_id].append(record.broker_ts)
+    versions = sorted((topic, min(times), id_, len(times)) for (topic, id_), times in seen.items())
+    for (old_topic, _, old_id, _), (topic, first_seen, new_id, count) in pairwise(versions):
+        old, new = types_of(old_id), types_of(new_id)
+        for name in old | new:
+            if topic == old_topic and old.get(name) != new.get(name):
+                change = "added" if name not in old else "retyped" if name in new else "dropped"
+                step = topic, new_id, old_id, first_seen, count
+                expected.append((*step, name, change, old.get(name), new.get(name)))
+    assert {row[6] for row in expected} == {"added", "dropped", "retyped"}
+    assert_rows(messages.schema_change_report(spark, data_dir), expected)
