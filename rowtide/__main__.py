@@ -2,56 +2,69 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from rowtide.errors import ConfigurationError, RegistryError
 from rowtide.jobs import JOBS, OPTIONS, JobOptions, start_job
-from rowtide.plans.index import all_plans
+from rowtide.jobs.options import json_object
+from rowtide.plans.index import all_plans, arguments_for, options_of
 from rowtide.session import build_session
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
+def _list(args: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"job {name}: {_summary(job)}")
+    for name, meaning in OPTIONS.items():
+        print(f"job option {name}: {meaning}")
+    for name, plan in all_plans().items():
+        print(f"plan {name}({', '.join(options_of(plan))}): {_summary(plan)}")
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    app_name = JobOptions(args.options).get("app_name", f"rowtide {args.name}")
+    start_job(build_session(app_name), args.name, args.options).wait()
+
+
+def _run_plan(args: argparse.Namespace) -> None:
+    plan = all_plans()[args.name]
+    arguments = arguments_for(plan, json_object(args.options))
+    result = plan(build_session(f"rowtide {args.name}"), args.data_dir, **arguments)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the jobs, their options and the plans")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="show the jobs and plans").set_defaults(run=_list)
 
     job = commands.add_parser("job", help="run a streaming job until it ends or fails")
     job.add_argument("name", choices=JOBS)
     job.add_argument("--options", default="{}", help="the job's options as a JSON object")
+    job.set_defaults(run=_run_job)
 
     plan = commands.add_parser("plan", help="run a plan over a folder of Parquet tables")
     plan.add_argument("name", choices=all_plans(), metavar="name", help="see the list command")
     plan.add_argument("--data-dir", required=True, help="the folder with <table>.parquet")
+    plan.add_argument("--options", default="{}", help="the plan's options as a JSON object")
     plan.add_argument("--output", help="a new folder for the result; without it, rows are printed")
+    plan.set_defaults(run=_run_plan)
     return parser
 
 
-def _print_catalogue() -> None:
-    for name, job in JOBS.items():
-        print(f"job {name}: {job.__doc__.splitlines()[0]}")
-    for name, meaning in OPTIONS.items():
-        print(f"option {name}: {meaning}")
-    for name, plan in all_plans().items():
-        print(f"plan {name}: {plan.__doc__.splitlines()[0]}")
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
     try:
-        if args.command == "list":
-            _print_catalogue()
-        elif args.command == "job":
-            app_name = JobOptions(args.options).get("app_name", f"rowtide {args.name}")
-            start_job(build_session(app_name), args.name, args.options).wait()
-        else:
-            result = all_plans()[args.name](build_session(f"rowtide {args.name}"), args.data_dir)
-            if args.output:
-                result.write.parquet(args.output)
-            else:
-                result.show(truncate=False)
+        args.run(args)
     except (ConfigurationError, RegistryError) as error:
         parser.exit(2, f"rowtide: {error}\n")
 

@@ -49,14 +49,17 @@ def parse_schema(schema_json: str) -> dict:
 
 
 class _Cursors:
-    """One read position per message. ``rows`` picks the messages that hold the next value."""
+    """One read position per message. ``rows`` picks the messages that hold the next value.
+
+    A message has failed once its position is past its end. It may go on reading its neighbour's
+    bytes, which costs less than checking every step, but its position never moves back.
+    """
 
     def __init__(self, buffer: pa.Buffer, starts: np.ndarray, ends: np.ndarray):
         self.buffer = buffer
         self.data = np.frombuffer(buffer, np.uint8)
         self.position = starts.copy()
         self.end = ends
-        self.failed = np.zeros(len(starts), bool)
 
     def read(self, node: dict, rows: np.ndarray) -> pa.Array:
         kind = node["type"]
@@ -92,41 +95,46 @@ class _Cursors:
         return self._collection(node, rows)
 
     def _fail(self, rows: np.ndarray) -> None:
-        self.failed[rows] = True
-        self.position[rows] = self.end[rows]
+        if rows.size:
+            self.position[rows] = self.end[rows] + 1
+
+    def _remaining(self, rows: np.ndarray) -> np.ndarray:
+        return self.end[rows] - self.position[rows]
 
     def _next_byte(self, rows: np.ndarray) -> np.ndarray:
         position = self.position[rows]
-        inside = position < self.end[rows]
         self.position[rows] = position + 1
-        self._fail(rows[~inside])
-        return self.data.take(position, mode="clip") * inside
+        return self.data.take(position, mode="clip")
 
     def _longs(self, rows: np.ndarray) -> np.ndarray:
-        """Zigzag variable-length integers of up to ten bytes."""
-        bits = np.zeros(rows.size, np.uint64)
-        pending = np.arange(rows.size)
-        for shift in range(0, 64, 7):
-            byte = self._next_byte(rows[pending])
-            bits[pending] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
-            pending = pending[byte > (1 if shift == 63 else 0x7F)]
-            if not pending.size:
-                break
-        self._fail(rows[pending])
-        return (bits >> np.uint64(1)).astype(np.int64) ^ -(bits & np.uint64(1)).astype(np.int64)
+        """Zigzag variable-length integers."""
+        bits = self._unsigned(rows, bits_left=64)
+        return (bits >> 1).view(np.int64) ^ -(bits & 1).view(np.int64)
+
+    def _unsigned(self, rows: np.ndarray, bits_left: int) -> np.ndarray:
+        """Seven bits per byte, lowest first. A byte's top bit says that another follows."""
+        byte = self._next_byte(rows)
+        bits = (byte & 0x7F).astype(np.uint64)
+        if bits_left < 7:
+            self._fail(rows[byte >> bits_left > 0])
+        elif (longer := np.flatnonzero(byte > 0x7F)).size:
+            bits[longer] |= self._unsigned(rows[longer], bits_left - 7) << 7
+        return bits
 
     def _choice(self, options: int, rows: np.ndarray) -> np.ndarray:
         """An index below ``options``, or -1 for a message that has failed."""
         index = self._longs(rows)
-        self._fail(rows[(index < 0) | (index >= options)])
-        return np.where(self.failed[rows], -1, index)
+        invalid = np.flatnonzero((index.view(np.uint64) >= options) | (self._remaining(rows) < 0))
+        self._fail(rows[invalid])
+        index[invalid] = -1
+        return index
 
     def _slices(self, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        starts = self.position[rows]
-        fits = (sizes >= 0) & (sizes <= self.end[rows] - starts)
-        stops = starts + np.where(fits, sizes, 0)
-        self.position[rows] = stops
-        self._fail(rows[~fits])
+        starts, ends = self.position[rows], self.end[rows]
+        stops = self.position[rows] = starts + sizes
+        invalid = np.flatnonzero((sizes < 0) | (sizes > ends - starts))
+        self._fail(rows[invalid])
+        starts[invalid] = stops[invalid] = ends[invalid]
         # View the buffer as slice, gap, slice, ... and copy out every other element.
         offsets = pa.py_buffer(np.column_stack([starts, stops]).ravel())
         count = 2 * rows.size - 1
@@ -165,8 +173,8 @@ class _Cursors:
             left[left == 0] = self._longs(active[left == 0])
             self._longs(active[left < 0])  # A negative count is followed by a size in bytes.
             left = np.abs(left)
-            self._fail(active[left > self.end[active] - self.position[active]])
-            more = (left > 0) & ~self.failed[active]
+            self._fail(active[(left < 0) | (left > self._remaining(active))])
+            more = (left > 0) & (self._remaining(active) >= 0)
             active, left = active[more], left[more] - 1
             owners.append(active)
             starts.append(self.position[active])
@@ -215,7 +223,7 @@ def read_datums(schema: dict, bodies: pa.Array) -> tuple[pa.Array, np.ndarray]:
     _, offset_buffer, data = bodies.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[bodies.offset :][: len(bodies) + 1]
     cursors = _Cursors(data, offsets[:-1], offsets[1:])
-    return cursors.read(schema, np.arange(len(bodies))), ~cursors.failed
+    return cursors.read(schema, np.arange(len(bodies))), cursors.position <= cursors.end
 
 
 def project(values: pa.Array, target: pa.DataType) -> pa.Array:

@@ -18,6 +18,12 @@ def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
     return datetime(year, month, day, hour, tzinfo=UTC)
 
 
+def parse_moment(text: str) -> datetime:
+    """An ISO date or time, taken as UTC unless it has an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def epoch_ms(moment: datetime) -> int:
     return (moment - utc(1970, 1, 1)) // MILLISECOND
 

@@ -14,7 +14,7 @@ from rowtide.jobs.wiring import Wiring
 from rowtide.operators.json_messages import schema_from_description, typed_columns
 from rowtide.operators.state import TOPIC_POSITION
 from rowtide.streaming import click_results
-from rowtide.streaming.capture import CAPTURE_LEDGER, AuditWriter, capture_totals
+from rowtide.streaming.capture import AuditWriter, capture_ledger
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, ad_events, join_clicks
 from rowtide.streaming.flow import Flow, together
 from rowtide.streaming.replicas import Mirror, SoftDeleteTable, from_topic
@@ -40,10 +40,9 @@ def table_capture(wiring: Wiring) -> Job:
 
 def database_capture(wiring: Wiring) -> Job:
     """Capture all declared tables in one stream. The output accounts for every record."""
-    keep = wiring.options.get("keep", ())
-    writer = AuditWriter(wiring.all_tables(), wiring.gate, wiring.target, keep, ledger=True)
-    flow = wiring.follow(None, writer)
-    return Job(flow, lambda: capture_totals(wiring.files.read(CAPTURE_LEDGER)))
+    keep, ledger = wiring.options.get("keep", ()), capture_ledger(wiring.state / "ledger")
+    writer = AuditWriter(wiring.all_tables(), wiring.gate, wiring.target, keep, ledger)
+    return Job(wiring.follow(None, writer), ledger.read)
 
 
 def table_mirror(wiring: Wiring) -> Job:

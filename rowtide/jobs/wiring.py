@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.sources.clocks import closing_clock, wall_clock
 from rowtide.sources.registry import SchemaRegistry
+from rowtide.sources.tables import usual_batch_bytes
 from rowtide.sources.topics import ArchivedTopics, KafkaTopics, TopicSource
 from rowtide.storage import Folder, remembered, stored
 from rowtide.streaming.capture import backfill, loaded_by
@@ -26,9 +27,6 @@ from rowtide.streaming.flow import CONTINUOUSLY, BatchHandler, Flow
 from rowtide.streaming.lanes import DEFAULT_LANES, Lanes
 from rowtide.streaming.quarantine import QUARANTINE, FrameGate, retry_quarantine
 
-_BATCH_BYTES_PER_CORE = 2**30
-_LANE_SAMPLE = 0.01
-
 
 class Wiring:
     """The sources and sinks that a job's options describe, each opened on first use."""
@@ -75,8 +73,8 @@ class Wiring:
         archive = ArchivedTopics(self.spark, self.options.get("archive"))
         # Complete input comes as one batch, so that the order of its files makes no row late.
         if not self.options.flag("input_is_complete"):
-            usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-            archive = replace(archive, batch_bytes=self.options.get("batch_bytes", usual))
+            batch_bytes = self.options.get("batch_bytes", usual_batch_bytes(self.spark))
+            archive = replace(archive, batch_bytes=batch_bytes)
         start = self.options.get("starting_offsets", "earliest")
         if start == "earliest":
             return archive
@@ -108,7 +106,9 @@ class Wiring:
     @cached_property
     def trigger_interval(self) -> str | None:
         """By default a broker is followed without end, and an archive to its end."""
-        default = CONTINUOUSLY if isinstance(self.source, KafkaTopics) else "available_now"
+        # Each batch adds a folder to a Parquet table, so those are not written back to back.
+        live = CONTINUOUSLY if self.options.database() else "1 minute"
+        default = live if isinstance(self.source, KafkaTopics) else "available_now"
         trigger = self.options.get("trigger", default)
         return None if trigger == "available_now" else trigger
 
@@ -129,10 +129,9 @@ class Wiring:
             if configured or isinstance(self.source, KafkaTopics):
                 return asdict(Lanes(**configured or {}))
             history = self.source.read([self.table("impression_table").topic])
-            sample = history.sample(_LANE_SAMPLE, seed=0)
-            impressions = ad_events(sample, self.gate.registry, "impression_id")
+            decode = partial(ad_events, registry=self.gate.registry, id_column="impression_id")
             default = 1 if self.options.flag("input_is_complete") else DEFAULT_LANES
-            return asdict(Lanes.fitted(impressions, default, _LANE_SAMPLE))
+            return asdict(Lanes.fitted(history, default, decode))
 
         return Lanes(**remembered(self.state / "lanes", decide))
 

@@ -2,10 +2,9 @@
 
 import sys
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = checkpoint(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
-        nearby = edges.mapInPandas(
-            partial(_nearby_roots, seed=len(merges)), "node string, root string, rank bigint"
-        )
+        ranks = {f"rank_{end}": F.xxhash64(F.lit(len(merges)), end) for end in ("a", "b")}
+        ranked = edges.withColumns(ranks)
+        nearby = ranked.mapInArrow(_nearby_roots, "node string, root string, rank bigint")
         root = F.min(F.struct("rank", "root"))["root"].alias("component")
         merges.append(checkpoint(nearby.groupBy("node").agg(root)))
         contracted = _relabel(_relabel(edges, "a", merges[-1], edges), "b", merges[-1], edges)
@@ -77,17 +76,18 @@ def _relabel(pairs: DataFrame, column: str, labels: DataFrame, like: DataFrame)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _nearby_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+def _nearby_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a batch of edges, the node of least rank it reaches within that batch."""
     for edges in batches:
-        codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+        encoded = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        codes, ranks = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
         by_rank = np.argsort(ranks)
-        nodes, ranks = nodes[by_rank], ranks[by_rank]
+        nodes, ranks = encoded.dictionary.take(by_rank), ranks[by_rank]
         ends = np.argsort(by_rank)[codes].reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[root]})

@@ -8,8 +8,8 @@ The sample is drawn from ``like``, which only has to resemble the rows processed
 raw input, not something that takes a shuffle to compute.
 
 Both can also drop repeated rows on the way. The copies of a row meet in the shuffle that the join
-or window needs anyway. Only hot keys get a pass of their own, which merges copies before it
-shuffles them, since a flood of copies cannot be split.
+or window needs anyway. A flood of copies cannot be split that way, so if the sample shows one, the
+hot keys first get a pass of their own that merges copies before it shuffles them.
 """
 
 from collections import defaultdict
@@ -46,7 +46,7 @@ def _bounded_sample(rows: DataFrame) -> list[tuple]:
 
 
 def _cut_hot_keys(
-    like: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+    like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> dict[int, list[tuple]]:
     """For the hash of each key that fills two pieces or more, the ``order`` values between them."""
     sample = _bounded_sample(like.select(F.xxhash64(*keys), *order))
@@ -58,6 +58,11 @@ def _cut_hot_keys(
     return {key: sorted(seen)[step::step] for key, seen in by_key.items() if len(seen) >= 2 * step}
 
 
+def _shows_flood(cuts: Mapping[int, list[tuple]]) -> bool:
+    """Whether rows of one position fill a whole piece."""
+    return any(len(set(between)) < len(between) for between in cuts.values())
+
+
 def _join_hot_keys(rows: DataFrame, hot: DataFrame, key_hash: Column, how: str) -> DataFrame:
     return rows.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", how).drop("_hash")
 
@@ -82,7 +87,7 @@ def salted_join(
     """
     if fits_broadcast(right):
         return join_on(left.distinct() if distinct else left, right, keys, how, condition)
-    if cuts := _cut_hot_keys(left if like is None else like, keys):
+    if cuts := _cut_hot_keys(left if like is None else like, keys, [F.xxhash64(spread_by)]):
         lane_counts = [(key_hash, len(between) + 1) for key_hash, between in cuts.items()]
         hot = local_table(left.sparkSession, lane_counts, "_hash bigint, _lanes int")
         key_hash = F.xxhash64(*[F.col(key).cast(left.schema[key].dataType) for key in keys])
@@ -92,7 +97,7 @@ def salted_join(
             tagged = _join_hot_keys(rows, hot, key_hash, "left")
             return tagged.withColumn("_lane", lane).drop("_lanes")
 
-        if distinct:
+        if distinct and _shows_flood(cuts):
             merged = _join_hot_keys(left, hot, key_hash, "left_semi").distinct()
             left = _join_hot_keys(left, hot, key_hash, "left_anti").unionByName(merged)
         # Copies that are to stay are spread by their input partition, which a retry reproduces.
@@ -117,7 +122,7 @@ class Running:
     accumulate: Callable[[Column], Column]
     summarise: Callable[[Column, Column], Column]
     backwards: bool = False
-    if_none: int | None = None
+    is_sum: bool = False
 
 
 def _nearest(value: Column) -> Column:
@@ -138,7 +143,7 @@ def first_after(value: Column) -> Running:
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 if there are none."""
-    return Running(value, F.sum, lambda v, _: F.sum(v), if_none=0)
+    return Running(value, F.sum, lambda v, _: F.sum(v), is_sum=True)
 
 
 def max_before(value: Column) -> Running:
@@ -158,6 +163,7 @@ class KeyOrder:
         self.keys, self.order = list(keys), list(order)
         cuts = _cut_hot_keys(like, keys, order)
         self._most_cuts = max(map(len, cuts.values()), default=0)
+        self._has_flood = _shows_flood(cuts)
         position_type = ", ".join(f"{name}: bigint" for name in order)
         schema = f"_hash bigint, _cuts array<struct<{position_type}>>"
         self._hot = local_table(like.sparkSession, list(cuts.items()), schema) if cuts else None
@@ -171,7 +177,8 @@ class KeyOrder:
         if self._hot is None:
             return _accumulate(rows.withColumns(values), outputs, self.keys, self.order, distinct)
         hot_rows = self._with_piece(rows, "inner")
-        if distinct:
+        # Copies would also inflate the sum of a piece, though not its first, last or greatest.
+        if distinct and (self._has_flood or any(output.is_sum for output in outputs.values())):
             hot_rows = hot_rows.distinct()
             others = _join_hot_keys(rows, self._hot, F.xxhash64(*self.keys), "left_anti")
             all_rows = union_all([hot_rows, others])
@@ -222,8 +229,8 @@ def _accumulate(
     for name, output in outputs.items():
         others = in_order(output.backwards).rowsBetween(Window.unboundedPreceding, -1)
         columns[name] = output.accumulate(F.col(name)).over(others)
-        if output.if_none is not None:
-            columns[name] = F.coalesce(columns[name], F.lit(output.if_none))
+        if output.is_sum:
+            columns[name] = F.coalesce(columns[name], F.lit(0))
     return rows.withColumns(columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import CLICKS, IMPRESSIONS
-from rowtide.plans.running import Workspace, run_job_on_archive
+from rowtide.plans.running import Workspace, join_inputs, run_job_on_archive
 from rowtide.sources.clocks import closing_clock
 from rowtide.sources.replay import replayed
 from rowtide.sources.tables import read_ad_events, read_table, stream_table
@@ -100,12 +100,8 @@ def click_join_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     A clock follows the arrival time, so impressions are released even while no clicks come in.
     Which rows are dropped depends on where the batches end; their number is logged.
     """
-    impressions, clicks = read_ad_events(spark, data_dir)
-    events = {
-        "impressions": impressions.select("impression_id", "ads_id", "ts", "arrived_at"),
-        "clicks": clicks.select("click_id", "ads_id", "ts", "arrived_at"),
-    }
-    work, lanes = Workspace(spark, CLICK_PER_IMPRESSION), Lanes.fitted(impressions, default=1)
+    work, events = Workspace(spark, "live_join"), join_inputs(spark, data_dir, "arrived_at")
+    lanes = Lanes.fitted(events["impressions"], default=1)
     with replayed(events, "arrived_at") as replay:
         pairs = click_join.join_clicks(*map(replay.stream, events), lanes, replay.clock())
         query = work.follow(replay, Flow(pairs, partial(work.tables.append, CLICK_PER_IMPRESSION)))

@@ -21,7 +21,7 @@ from rowtide.operators.json_messages import (
 )
 from rowtide.plans.running import Workspace, topic_archive
 from rowtide.sources.registry import read_registry
-from rowtide.sources.tables import read_table, stream_table
+from rowtide.sources.tables import read_table, stream_table, usual_batch_bytes
 from rowtide.sources.topics import POSITION
 from rowtide.storage import stored, work_folder
 from rowtide.streaming.flow import Flow
@@ -122,7 +122,7 @@ def declared_schema_stream(
 ) -> DataFrame:
     """Stream the address messages under a typed schema given as Spark's JSON description."""
     work, schema = Workspace(spark, "typed_messages"), schema_from_description(description)
-    messages = stream_table(spark, data_dir, "json_messages")
+    messages = stream_table(spark, data_dir, "json_messages", usual_batch_bytes(spark))
     addresses = messages.where(F.col("table_name") == ADDRESSES.name)
     typed = typed_columns(addresses, schema, keep=["message_id"])
     work.run(Flow(typed, partial(work.tables.append, ADDRESSES.name)))

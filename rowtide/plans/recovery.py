@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.catalog import CUSTOMERS
 from rowtide.functions.times import utc
-from rowtide.plans.running import Workspace, topic_archive
+from rowtide.plans.running import Workspace, join_inputs, topic_archive
 from rowtide.sources.registry import read_registry
 from rowtide.sources.replay import replayed
-from rowtide.sources.tables import read_ad_events
 from rowtide.streaming.capture import AuditWriter
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, join_clicks
 from rowtide.streaming.flow import Flow
@@ -58,12 +57,8 @@ def click_join_restart_after_stop(
     spark: SparkSession, data_dir: str, stop_at: datetime = utc(2024, 1, 15, 12)
 ) -> DataFrame:
     """Join impressions to clicks in two runs; impressions waiting at the stop still get matched."""
-    impressions, clicks = read_ad_events(spark, data_dir)
-    events = {
-        "impressions": impressions.select("impression_id", "ads_id", "ts"),
-        "clicks": clicks.select("click_id", "ads_id", "ts"),
-    }
-    work, lanes = Workspace(spark, "join_restart"), Lanes.fitted(impressions, default=1)
+    work, events = Workspace(spark, "join_restart"), join_inputs(spark, data_dir)
+    lanes = Lanes.fitted(events["impressions"], default=1)
     with replayed(events, "ts", [stop_at]) as replay:
         pairs = join_clicks(*map(replay.stream, events), lanes, replay.clock())
         for _ in ("up to the stop", "after the restart"):

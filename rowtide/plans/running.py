@@ -4,12 +4,13 @@ import json
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.jobs import start_job
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sources.replay import Replay
-from rowtide.sources.tables import table_path
+from rowtide.sources.tables import read_ad_events, table_path, usual_batch_bytes
 from rowtide.sources.topics import ArchivedTopics
 from rowtide.storage import work_folder
 from rowtide.streaming.flow import CONTINUOUSLY, Flow
@@ -35,7 +36,18 @@ class Workspace:
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> ArchivedTopics:
-    return ArchivedTopics(spark, table_path(data_dir, "topic_records"))
+    path = table_path(data_dir, "topic_records")
+    return ArchivedTopics(spark, path, batch_bytes=usual_batch_bytes(spark))
+
+
+def join_inputs(spark: SparkSession, data_dir: str, *columns: str) -> dict[str, DataFrame]:
+    """What a replay into the click join needs of the stored ad events, and further ``columns``."""
+    impressions, clicks = read_ad_events(spark, data_dir)
+    offset = F.monotonically_increasing_id().alias("offset_no")
+    return {
+        "impressions": impressions.select("impression_id", "ads_id", "ts", offset, *columns),
+        "clicks": clicks.select("click_id", "ads_id", "ts", *columns),
+    }
 
 
 def run_job_on_archive(spark: SparkSession, data_dir: str, job: str, **options: Any) -> DataFrame:

@@ -1,5 +1,6 @@
-"""A keyed Parquet table into which a batch is merged at the cost of the batch, not of the table."""
+"""A keyed Parquet table into which a batch is merged by writing just that batch."""
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from rowtide.operators.relational import latest_per_key
 from rowtide.storage import Folder
 
+log = logging.getLogger(__name__)
+
 
 class _Layer(NamedTuple):
     """The merges numbered ``first`` to ``last``, reduced to one row per key."""
@@ -76,6 +79,10 @@ class MergeTable:
         rows = narrow(self._scan(layers))
         return (self._reduce(rows) if len(layers) > 1 else rows).drop("_merge")
 
+    def merged_by(self, load: str) -> DataFrame:
+        """What the latest load brought, one row per key."""
+        return self._scan([layer for layer in self._layers() if layer.load == load]).drop("_merge")
+
     def look_up(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The stored rows for the non-null keys in ``wanted``."""
         keys = wanted.select(*self.keys).distinct()
@@ -125,6 +132,8 @@ class MergeTable:
         # Layers outlive their fold by one more fold, so that reads under way can finish.
         for folder in self._superseded:
             folder.discard()
+        if inherited := [layer.name for layer in layers if layer not in self._written]:
+            log.warning("superseded in %s, and safe to delete: %s", self.folder.path, inherited)
         self._superseded = [self._written.pop(layer) for layer in layers if layer in self._written]
 
     def _publish(self, layer: _Layer, rows: DataFrame) -> None:

@@ -27,8 +27,8 @@ class ParquetWarehouse:
     def generation(self, table: str) -> int:
         """How often the table has been replaced."""
         folder = self.root / table
-        filled = [name for name in folder.names(_GENERATION) if (folder / name).names(_LOAD)]
-        return int(filled[-1].removeprefix(_GENERATION)) if filled else 0
+        filled = (name for name in folder.names(_GENERATION) if any((folder / name).names(_LOAD)))
+        return max((int(name.removeprefix(_GENERATION)) for name in filled), default=0)
 
     def location(self, table: str) -> Folder:
         """The folder that holds the table's current rows."""
@@ -39,7 +39,7 @@ class ParquetWarehouse:
     def has(self, table: str, load: str | None = None) -> bool:
         """Whether the table holds the given load, or any load at all."""
         folder = self.location(table)
-        return bool(folder.names(_LOAD)) if load is None else (folder / f"{_LOAD}={load}").exists()
+        return any(folder.names(_LOAD)) if load is None else (folder / f"{_LOAD}={load}").exists()
 
     def _generation_folder(self, table: str, number: int) -> Folder:
         return self.root / table / f"{_GENERATION}{number:06d}"
@@ -75,6 +75,10 @@ class ParquetWarehouse:
         if not old.discard() and old.exists():
             log.warning("%s is superseded but still holds its rows; delete it", old.path)
 
+    def compact(self, table: str) -> None:
+        """Replace a table's many small loads by one. Its job must have stopped cleanly."""
+        self.replace(table, self.read(table, merge_schema=True).hint("rebalance"))
+
 
 def overwrite_partitions(rows: DataFrame, table: Folder, column: str) -> None:
     """Replace the partitions for which there are rows, and leave all others untouched."""

@@ -14,30 +14,33 @@ from rowtide.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
-MAX_INLINE_SCHEMAS = 2_048
-MAX_INLINE_SCHEMA_BYTES = 32_768
+MAX_INLINE_BYTES = 64 * 2**20
+_USUAL_SCHEMA_COUNT = 2_048
 _JOIN_LANES = 256
 
 
 class SchemaRegistry:
     """A snapshot of the registry, from a listing with ``schema_id`` and ``schema_json``.
 
-    A listing within the inline limits (64 MiB at the very most) travels with the tasks as
-    ``inline``, so lookups need no shuffle. A larger one is joined to the records instead.
+    A listing of up to ``max_inline_bytes`` travels with the tasks as ``inline``, so lookups need no
+    shuffle. A larger one is joined to the records instead.
     """
 
     def __init__(
-        self, listing: DataFrame, url: str | None = None, max_inline: int = MAX_INLINE_SCHEMAS
+        self, listing: DataFrame, url: str | None = None, max_inline_bytes: int = MAX_INLINE_BYTES
     ):
         self.url = url
         self.listing = listing.select("schema_id", "schema_json").distinct()
-        text = F.col("schema_json")
-        short_text = F.when(F.octet_length(text) <= MAX_INLINE_SCHEMA_BYTES, text)
-        head = listing.select("schema_id", short_text).take(max_inline + 1)
-        if not head:
+        # One bounded look settles the usual case of few and short schemas.
+        size = F.octet_length("schema_json")
+        short_text = F.when(size <= max_inline_bytes // _USUAL_SCHEMA_COUNT, F.col("schema_json"))
+        entries = listing.select("schema_id", short_text).take(_USUAL_SCHEMA_COUNT)
+        if not entries:
             raise RegistryError("the schema registry lists no schemas")
-        fits = len(head) <= max_inline and all(schema is not None for _, schema in head)
-        self.inline: dict[int, str] = dict(map(tuple, head)) if fits else {}
+        if len(entries) == _USUAL_SCHEMA_COUNT or any(text is None for _, text in entries):
+            fits = self.listing.agg(F.sum(size + 8)).first()[0] <= max_inline_bytes
+            entries = self.listing.collect() if fits else []
+        self.inline: dict[int, str] = dict(map(tuple, entries))
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> "SchemaRegistry":
@@ -75,13 +78,14 @@ class SchemaRegistry:
         Nearly all records carry one of a few ids, so the join is salted by ``spread_by``.
         """
         if self.inline:
-            registered = F.coalesce(F.col("schema_id").isin(list(self.inline)), F.lit(False))
+            registered = F.expr(f"schema_id IN ({', '.join(map(str, self.inline))})")
             no_text = F.lit(None).cast("string")
             return rows.withColumns({"registered": registered, "schema_json": no_text})
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1)))
+        schemas = self.listing.withColumn("_lane", every_lane).hint("merge")
         return (
             rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(_JOIN_LANES)))
-            .join(self.listing.withColumn("_lane", every_lane), ["schema_id", "_lane"], "left")
+            .join(schemas, ["schema_id", "_lane"], "left")
             .withColumn("registered", F.col("schema_json").isNotNull())
             .select(*rows.columns, "registered", "schema_json")
         )

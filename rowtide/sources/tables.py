@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS, CapturedTable
+from rowtide.storage import Folder
 
 
 def _change_log_schema(table: CapturedTable) -> str:
@@ -43,6 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def usual_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog to take at once, so that a failure loses minutes of work at most."""
+    return 2**30 * spark.sparkContext.defaultParallelism
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
 ) -> DataFrame:
@@ -50,14 +56,17 @@ def stream_parquet(
 
     A micro-batch takes all new files, or the oldest of them up to about ``batch_bytes``.
     """
-    # The file source takes a plain path for a folder; a one-item pattern also matches a file.
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+    if Folder(spark, path).is_file():
+        # The file source takes a plain path for a folder; a one-item pattern also matches a file.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(schema).options(**limit).parquet(pattern)
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
 
 
 def read_change_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.errors import ConfigurationError
+from rowtide.session import session_settings
+
+# Spark's default is a deprecated 96-bit type, which is slower and lets no filter skip row groups.
+_STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Folder:
@@ -42,13 +46,18 @@ class Folder:
         file_system, location = self._locate()
         return file_system.exists(location)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``."""
+    def is_file(self) -> bool:
         file_system, location = self._locate()
-        if not file_system.exists(location):
-            return []
-        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-        return sorted(name for name in names if name.startswith(prefix))
+        return file_system.isFile(location)
+
+    def names(self, prefix: str = "") -> Iterator[str]:
+        """The names of the entries that start with ``prefix``, listed as they are asked for."""
+        file_system, location = self._locate()
+        if file_system.exists(location):
+            entries = file_system.listStatusIterator(location)
+            while entries.hasNext():
+                if (name := entries.next().getPath().getName()).startswith(prefix):
+                    yield name
 
     def size(self) -> int:
         file_system, location = self._locate()
@@ -69,7 +78,8 @@ class Folder:
         if self.exists():
             return
         draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        rows.write.parquet(draft.path, partitionBy=list(partition_by))
+        with session_settings(rows.sparkSession, _STANDARD_TIMESTAMPS):
+            rows.write.parquet(draft.path, partitionBy=list(partition_by))
         draft.move_to(self)
         self._created = True
 

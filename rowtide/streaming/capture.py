@@ -14,6 +14,7 @@ from rowtide.functions.times import instant
 from rowtide.operators.decode import decode_frames, image_fields, readable
 from rowtide.operators.envelopes import flatten, flatten_keyed, is_delete
 from rowtide.operators.topics import records_before, start_offsets
+from rowtide.sinks.merge_table import MergeTable
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.storage import Folder, stored
@@ -21,23 +22,24 @@ from rowtide.streaming.event_time import first_sightings
 from rowtide.streaming.flow import BatchHandler, Flow
 from rowtide.streaming.quarantine import FrameGate
 
-CAPTURE_LEDGER = "capture_ledger"
 UNIQUE_CHANGES = "unique_changes"
 
+_COUNTS = ("records", "written", "quarantined", "deletes")
+
 
 @dataclass(frozen=True)
 class AuditWriter:
     """Appends each table's records to its audit table, one flattened row per readable record.
 
-    ``keep`` names record columns to store too, such as the partition and offset. With ``ledger``,
-    each batch also notes per topic how many records were read, written and quarantined.
+    ``keep`` names record columns to store too, such as the partition and offset. Each batch is
+    also added to the ``capture_ledger``, if one is given.
     """
 
     tables: Sequence[CapturedTable]
     gate: FrameGate
     target: Warehouse
     keep: Sequence[str] = ()
-    ledger: bool = False
+    ledger: MergeTable | None = None
 
     @property
     def topics(self) -> list[str]:
@@ -53,20 +55,16 @@ class AuditWriter:
                 rows = readable(decoded).where(F.col("topic") == table.topic)
                 self.target.append(table.audit_table, flatten(rows, table.fields, self.keep), load)
             if self.ledger:
-                self.gate.files.append(CAPTURE_LEDGER, self._account_for(decoded), load)
+                self.ledger.merge(self._account_for(decoded), load)
 
     def _account_for(self, decoded: DataFrame) -> DataFrame:
-        written = F.col("target_table").isNotNull() & F.col("reason").isNull()
-        return (
-            decoded.withColumn("target_table", audit_table_of_topic(self.tables))
-            .groupBy("topic", "target_table")
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if(written).alias("written"),
-                F.count("reason").alias("quarantined"),
-                F.count_if(is_delete()).alias("deletes"),
-                F.max(instant("ts_ms")).alias("last_ts"),
-            )
+        target, faulty = audit_table_of_topic(self.tables), F.col("reason").isNotNull()
+        counted = (F.lit(True), target.isNotNull() & ~faulty, faulty, is_delete())
+        return decoded.select(
+            "topic",
+            target.alias("target_table"),
+            *[F.when(test, 1).otherwise(0).alias(name) for name, test in zip(_COUNTS, counted)],
+            instant("ts_ms").alias("last_ts"),
         )
 
 
@@ -76,12 +74,17 @@ def audit_table_of_topic(tables: Sequence[CapturedTable]) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.col("topic"))
 
 
-def capture_totals(ledger: DataFrame) -> DataFrame:
-    """Sum the capture ledger up to one row per topic."""
-    counts = ("records", "written", "quarantined", "deletes")
-    return ledger.groupBy("topic", "target_table").agg(
-        *[F.sum(name).alias(name) for name in counts], F.max("last_ts").alias("last_ts")
-    )
+def capture_ledger(folder: Folder) -> MergeTable:
+    """Running totals per topic: records read, written and quarantined, deletes, newest time."""
+    keys = ["topic", "target_table"]
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _COUNTS]
+        return rows.groupBy(*keys).agg(*sums, F.max("last_ts").alias("last_ts"))
+
+    schema = f"topic string, target_table string, {counts}, last_ts timestamp"
+    return MergeTable(folder, schema, keys, add_up)
 
 
 def loaded_by(way: str, handle: BatchHandler) -> BatchHandler:

@@ -1,6 +1,7 @@
 """The stream-stream join of impressions to the clicks that follow them.
 
 Impressions have ``impression_id``, ``ads_id`` and ``ts``; clicks have ``click_id`` instead.
+Impressions may also have an ``offset_no``, which lets the join spread the copies of a single one.
 """
 
 from datetime import timedelta
@@ -34,7 +35,10 @@ def ad_events(records: DataFrame, registry: SchemaRegistry, id_column: str) -> D
     """The events in an impression or click topic: readable records with a new image and a time."""
     decoded = decode_frames(records, registry, envelope_schema(["id", "ads_id"]))
     return decoded.where(F.col("after").isNotNull() & F.col("ts_ms").isNotNull()).select(
-        F.col("after.id").alias(id_column), "after.ads_id", instant("ts_ms").alias("ts")
+        F.col("after.id").alias(id_column),
+        "after.ads_id",
+        instant("ts_ms").alias("ts"),
+        "offset_no",
     )
 
 
@@ -56,12 +60,13 @@ def join_clicks(
 def _join_watermarked(impressions: DataFrame, clicks: DataFrame, lanes: Lanes) -> DataFrame:
     """The join key includes the hour, so a row is compared only with partners close in time."""
     period = period_number("ts", ATTRIBUTION_WINDOW)
+    spread_by = "offset_no" if "offset_no" in impressions.columns else "impression_id"
     shown = impressions.select(
         "ads_id",
         "impression_id",
         F.col("ts").alias("impression_ts"),
         period.alias("period"),
-        lanes.of_impression().alias("lane"),
+        lanes.of_impression(spread_by).alias("lane"),
     )
     clicked = clicks.where(F.col("ads_id").isNotNull()).select(
         F.col("ads_id").alias("click_ads_id"),

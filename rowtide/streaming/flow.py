@@ -1,8 +1,9 @@
 """Flows: streams bound to the code that stores them, run with saved progress."""
 
 from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 CONTINUOUSLY = "0 seconds"
 
+_STARTING = Lock()
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,7 +45,9 @@ _LOCAL_FILE_SETTINGS = {
 class Flow:
     """A stream, and the handler that stores each of its micro-batches.
 
-    ``cache_batches`` is for a handler that reads its batch more than once.
+    ``cache_batches`` is for a handler that reads its batch more than once, or joins the output of
+    a stateful stream. Spark estimates a batch by its input, which is empty just when state is
+    released; from a cached batch it knows the true size, and so broadcasts nothing large.
     """
 
     rows: DataFrame
@@ -66,13 +70,12 @@ class Flow:
             # The query id is saved with the progress. With it in the load id, a job that starts
             # afresh cannot have its batch 0 mistaken for one that a table already holds.
             load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-            is_repeat = str(batch_id) in begun_earlier
-            cache = cached(batch) if self.cache_batches or is_repeat else nullcontext()
-            # Stateful queries switch adaptive execution off; the handler's batch work wants it.
-            with session_settings(batch.sparkSession, adaptive), cache:
-                if is_repeat:
-                    # Sinks skip a load they hold, but only a computed batch saves its state.
-                    batch.count()
+            with ExitStack() as scope:
+                # Sinks skip a load they hold already, but only a computed batch saves its state.
+                if self.cache_batches or str(batch_id) in begun_earlier:
+                    scope.enter_context(cached(batch)).write.save(format="noop", mode="append")
+                # Stateful queries switch adaptive execution off; the handler's work wants it.
+                scope.enter_context(session_settings(batch.sparkSession, adaptive))
                 self.handle(batch, load)
 
         writer = (
@@ -80,7 +83,8 @@ class Flow:
             .outputMode(self.output_mode)
             .option("checkpointLocation", progress.path)
         )
-        with session_settings(spark, {**_session_defaults(progress), **self.settings}):
+        # A query copies the session's settings as it starts, so flows start one at a time.
+        with _STARTING, session_settings(spark, {**_session_defaults(progress), **self.settings}):
             if trigger_interval:
                 return writer.trigger(processingTime=trigger_interval).start()
             return writer.trigger(availableNow=True).start()

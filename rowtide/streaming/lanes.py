@@ -1,7 +1,7 @@
 """Salting for the streaming click join, whose saved state cannot be repartitioned later."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import period_number
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW
+from rowtide.operators.skew import PIECES_PER_TASK
 from rowtide.session import task_count
 
 DEFAULT_LANES = 4
@@ -16,6 +17,7 @@ DEFAULT_LANES = 4
 IMPRESSIONS_PER_LANE = 5_000
 # Any ad beyond these has too small a share to matter, and keeps the default.
 MAX_BUSY_ADS = 2_000
+_SAMPLED = 0.01
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,17 @@ class Lanes:
 
     @classmethod
     def fitted(
-        cls, impressions: DataFrame, default: int = DEFAULT_LANES, sampled: float = 1.0
+        cls,
+        history: DataFrame,
+        default: int = DEFAULT_LANES,
+        to_impressions: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> "Lanes":
-        """Lanes that suit past impressions, or the ``sampled`` fraction of them that is given."""
-        needed = F.max("count") / (sampled * IMPRESSIONS_PER_LANE)
-        useful = F.least(needed, F.lit(2 * task_count(impressions.sparkSession)))
+        """Lanes that suit a sample of past impressions, or of records that hold them."""
+        needed = F.max("count") / (_SAMPLED * IMPRESSIONS_PER_LANE)
+        useful = F.least(needed, F.lit(PIECES_PER_TASK * task_count(history.sparkSession)))
         busiest = (
-            impressions.dropna(subset=["ads_id", "ts"])
+            to_impressions(history.sample(_SAMPLED, seed=0))
+            .dropna(subset=["ads_id", "ts"])
             .groupBy("ads_id", period_number("ts", ATTRIBUTION_WINDOW))
             .count()
             .groupBy("ads_id")
@@ -48,10 +54,9 @@ class Lanes:
         )
         return cls(default, {str(ads_id): lanes for ads_id, lanes in busiest})
 
-    def of_impression(self) -> Column:
+    def of_impression(self, spread_by: str) -> Column:
         """An impression's lane. One without an ad meets no click, so it may go anywhere."""
-        # Hashing the input partition too spreads the copies of one impression.
-        salt = F.hash("impression_id", F.spark_partition_id())
+        salt = F.hash(spread_by)
         return F.when(F.col("ads_id").isNull(), salt).otherwise(F.pmod(salt, self._count()))
 
     def of_click(self) -> Column:

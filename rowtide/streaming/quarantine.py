@@ -75,7 +75,7 @@ class FrameGate:
     def _set_aside(self, faulty: DataFrame, load: str) -> None:
         if self.strict:
             _fail_at_first(first_unreadable(faulty))
-        else:
+        elif not self.files.has(QUARANTINE) or not faulty.isEmpty():
             self.files.append(QUARANTINE, faulty, load)
 
 
@@ -111,11 +111,13 @@ def retry_quarantine(gate: FrameGate, deliver: BatchHandler) -> DataFrame:
     """
     files = gate.files
     load = f"retry-{files.location(QUARANTINE).fingerprint}"
-    waiting = files.read(QUARANTINE).withColumnRenamed("reason", "first_reason")
+    quarantine = files.read(QUARANTINE)
+    waiting = quarantine.withColumnRenamed("reason", "first_reason")
     files.append(RETRIES, decode_frames(waiting, gate.registry, envelope_schema(["id"])), load)
     verdicts = files.read(RETRIES, load=load)
     deliver(readable(verdicts).select(*RECORD_COLUMNS), load)
-    files.replace(QUARANTINE, unreadable(verdicts))
+    added_since = quarantine.join(verdicts, POSITION, "left_anti")
+    files.replace(QUARANTINE, unreadable(verdicts).unionByName(added_since))
     outcomes = verdicts.withColumn("outcome", F.coalesce("reason", F.lit("recovered")))
     return flatten(outcomes, ["id"], keep=[*POSITION, "first_reason", "outcome"])
 

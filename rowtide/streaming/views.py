@@ -94,11 +94,11 @@ class LiveCounts:
         def counted(rows: DataFrame, sign: int) -> DataFrame:
             return rows.where(~is_delete()).select(*self._groups, F.lit(sign).alias("live_rows"))
 
-        arrived = change_rows(log, self._groups)
+        self._rows.merge(change_rows(log, self._groups), load)
+        arrived = self._rows.merged_by(load)
         with cached(self._rows.look_up(arrived, before=load)) as old:
             new = latest_per_key(old.unionByName(arrived), ["row_key"], CHANGE_ORDER)
             self._counts.merge(counted(new, 1).unionByName(counted(old, -1)), load)
-        self._rows.merge(arrived, load)
 
     def read(self) -> DataFrame:
         return self._counts.read().select(*self._groups, "live_rows")
@@ -125,14 +125,15 @@ class AddressOwnerView:
         return bundle({"customers": customer_log, "addresses": address_log})
 
     def apply(self, inputs: DataFrame, load: str) -> None:
-        customers = change_rows(unbundle(inputs, "customers"), self.CUSTOMER_FIELDS)
-        addresses = change_rows(unbundle(inputs, "addresses"), self.ADDRESS_FIELDS)
-        self._customers.merge(customers, load)
-        self._addresses.merge(addresses, load)
+        def take_in(table: MergeTable, name: str, fields: Sequence[str]) -> DataFrame:
+            table.merge(change_rows(unbundle(inputs, name), fields), load)
+            return table.merged_by(load)
 
+        customers = take_in(self._customers, "customers", self.CUSTOMER_FIELDS)
+        addresses = take_in(self._addresses, "addresses", self.ADDRESS_FIELDS)
         of_changed_customers = salted_join(
             self._addresses.all_versions(),
-            customers.select(F.col("row_key").alias("customer_id")).distinct(),
+            customers.select(F.col("row_key").alias("customer_id")),
             ["customer_id"],
             "left_semi",
             spread_by="row_key",

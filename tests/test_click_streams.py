@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY, HOUR, MINUTE
 from rowtide.plans import click_streams, recovery_sql
-from rowtide.session import local_table
+from rowtide.session import fits_broadcast, local_table, session_settings
 from rowtide.sinks.parquet import ParquetWarehouse
-from rowtide.sources.clocks import wall_clock
+from rowtide.sources.clocks import closing_clock, wall_clock
 from rowtide.sources.replay import even_cuts
 from rowtide.streaming import click_join, click_results
 from rowtide.streaming.flow import CONTINUOUSLY, Flow
@@ -119,6 +119,20 @@ def test_an_outcome_is_appended_once_when_final(spark, impressions, clicks, tabl
     assert_rows(tables.read(click_results.IMPRESSION_OUTCOMES), expected)
 
 
+def test_released_state_is_not_taken_for_a_small_batch(spark, impressions, clicks, tables, folder):
+    impressions.add(*[(number, number, NOON) for number in range(20_000)])
+    streams = impressions.stream(spark), clicks.stream(spark)
+    flow = click_results.impression_outcomes(*streams, tables, closing_clock(spark))
+    seen = []
+
+    def note_size(batch, load):
+        seen.append((fits_broadcast(batch.select("*")), batch.count()))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        finished(replace(flow, handle=note_size), folder)
+    assert seen[-1] == (False, 20_000)
+
+
 def test_watermarks_drop_only_late_rows(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     database = duckdb_over(data_dir)
@@ -141,8 +155,9 @@ def test_watermarks_drop_only_late_rows(spark, data_root):
 
 def test_lanes_are_fitted_to_the_busiest_hour_of_each_ad(spark):
     rows = [(1, NOON)] * 30 + [(2, NOON + n * HOUR) for n in range(30)] + [(None, NOON)] * 30
-    sample = local_table(spark, [*rows, (3, None)], "ads_id bigint, ts timestamp")
-    assert Lanes.fitted(sample, default=2, sampled=0.001) == Lanes(2, {"1": 8})
+    thousands = local_table(spark, [*rows, (3, None)], "ads_id bigint, ts timestamp")
+    history = thousands.select("*", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+    assert Lanes.fitted(history, default=2) == Lanes(2, {"1": 8})
 
 
 def test_a_longer_history_is_replayed_in_more_batches(spark):

@@ -38,8 +38,8 @@ def test_header_checks_apply_in_order(spark):
 def test_a_registry_too_large_to_inline_is_joined_with_the_same_result(spark, odd_dir):
     listing = read_table(spark, odd_dir, "registry_schemas")
     records, schema = read_table(spark, odd_dir, "topic_records"), envelope_schema(CUSTOMERS.fields)
-    inline, joined = SchemaRegistry(listing), SchemaRegistry(listing, max_inline=2)
-    assert inline.inline and not joined.inline
+    inline, joined = (SchemaRegistry(listing, max_inline_bytes=limit) for limit in (10_000, 1_000))
+    assert inline.inline == SchemaRegistry(listing).inline and not joined.inline
     assert_rows(decode_frames(records, joined, schema), decode_frames(records, inline, schema))
 
 

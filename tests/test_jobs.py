@@ -3,12 +3,12 @@
 import json
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql.types import StructType
 
 from rowtide.__main__ import main
 from rowtide.errors import ConfigurationError, RegistryError
-from rowtide.functions.times import HOUR, MINUTE
+from rowtide.functions.times import HOUR, MINUTE, utc
 from rowtide.jobs import JobOptions, start_job
 from rowtide.sinks.database import DatabaseSettings
 from rowtide.sinks.parquet import ParquetWarehouse
@@ -62,6 +62,11 @@ def test_an_empty_registry_stops_the_start(spark, broker):
         run(spark, broker, registry_path=table_path(broker.root, "registry_schemas"))
 
 
+def test_a_mistyped_archive_path_is_an_error_not_an_empty_stream(spark, broker):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run(spark, broker, archive=str(broker.root / "absent"))
+
+
 def test_the_database_can_come_from_the_environment(monkeypatch):
     monkeypatch.setenv("ROWTIDE_JDBC_URL", "jdbc:mysql://db.test/sink")
     monkeypatch.setenv("ROWTIDE_JDBC_USER", "overridden")
@@ -190,5 +195,11 @@ def test_the_command_line(spark, broker, odd_dir, capsys, monkeypatch):
         main(["job", "table_capture"])
     assert "missing required option: table_name" in capsys.readouterr().err
 
-    main(["plan", "offset_gaps", "--data-dir", odd_dir, "--output", str(broker.root / "gaps")])
-    assert "first_missing" in spark.read.parquet(str(broker.root / "gaps")).columns
+    restore = ["plan", "addresses_as_of", "--data-dir", odd_dir, "--output", f"{broker.root}/then"]
+    main([*restore, "--options", '{"moments": ["2024-01-09", "2024-01-16T02:00+02:00"]}'])
+    moments = spark.read.parquet(restore[-1]).select("as_of").distinct()
+    assert_rows(moments, [(utc(2024, 1, 9),), (utc(2024, 1, 16),)])
+
+    for options in ('{"moment": "2024-01-09"}', '{"moments": ["soon"]}', "[]", "{"):
+        with pytest.raises(SystemExit, match="2"):
+            main([*restore, "--options", options])

@@ -12,15 +12,17 @@ from rowtide.operators import audit, state, topics
 from rowtide.plans import change_logs, replicas_sql
 from rowtide.session import local_table
 from rowtide.sinks.parquet import ParquetWarehouse
-from rowtide.sources.registry import read_registry
+from rowtide.sources.registry import SchemaRegistry, read_registry
 from rowtide.sources.tables import SCHEMAS, read_table
+from rowtide.sources.topics import POSITION
 from rowtide.storage import stored
 from rowtide.streaming.capture import UNIQUE_CHANGES, EvolvingAuditTable, unique_changes
 from rowtide.streaming.daily_rates import DailyClickRates
-from rowtide.streaming.quarantine import ACCEPTED, QUARANTINE, FrameGate
+from rowtide.streaming.quarantine import ACCEPTED, QUARANTINE, FrameGate, retry_quarantine
 from rowtide.streaming.replicas import DumpReplica, SoftDeleteTable
 from rowtide.streaming.views import AddressOwnerView, LiveCounts, PeriodHistory
 from tests.compare import assert_rows, duckdb_over
+from tests.decoded_records import records_of
 from tests.feeds import NOON, change
 
 # Batches that interleave in time. The second is delivered twice; the third repeats older rows.
@@ -111,6 +113,27 @@ def test_every_record_is_either_accepted_or_quarantined(spark, folder, odd_dir):
     assert_rows(files.read(ACCEPTED).union(files.read(QUARANTINE).drop("reason")), records)
 
 
+def test_an_interrupted_retry_loses_nothing_quarantined_since(spark, folder, odd_dir):
+    records, files = read_table(spark, odd_dir, "topic_records"), ParquetWarehouse(folder)
+    gate = FrameGate(read_registry(spark, odd_dir), files)
+    outdated = FrameGate(SchemaRegistry(gate.registry.listing.where("schema_id < 5")), files)
+
+    def deliver_then_crash(recovered, load):
+        gate.sort(recovered, load)
+        raise OSError("simulated crash")
+
+    outdated.sort(records.where("partition_no = 0"), "before")
+    with pytest.raises(OSError, match="simulated crash"):
+        retry_quarantine(gate, deliver_then_crash)
+    outdated.sort(records.where("partition_no > 0"), "since")
+    for _ in ("finishing the first retry", "retrying the rest"):
+        retry_quarantine(gate, gate.sort)
+        assert_rows(files.read(ACCEPTED).union(files.read(QUARANTINE).drop("reason")), records)
+    unreadable = [(*record.position, record.reason) for record in records_of(odd_dir)]
+    left = files.read(QUARANTINE).select(*POSITION, "reason")
+    assert_rows(left, [row for row in unreadable if row[-1]])
+
+
 def test_the_audit_table_gains_columns(spark, folder, odd_dir):
     gate = FrameGate(read_registry(spark, odd_dir), ParquetWarehouse(folder))
     table, widths = EvolvingAuditTable(CUSTOMERS, gate), []

@@ -92,6 +92,15 @@ def test_replacing_a_table_removes_only_files_written_by_this_run(folder, rows):
     assert_rows(ParquetWarehouse(folder).read("target").select("type"), [("a",)])
 
 
+def test_compaction_merges_loads_and_keeps_every_column(folder, rows):
+    tables = ParquetWarehouse(folder)
+    tables.append("target", rows.select("type"), "a")
+    tables.append("target", rows, "b")
+    tables.compact("target")
+    assert len(tables.read("target").inputFiles()) == 1
+    assert_rows(tables.read("target"), ROWS + [(text, None) for text, _ in ROWS])
+
+
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     with scratch_folder(spark, "test") as scratch:
         assert scratch.exists()

@@ -16,13 +16,13 @@ from tests.compare import assert_rows, rows_of
 pytestmark = pytest.mark.usefixtures("tiny_pieces")
 
 
-@pytest.fixture
-def events(spark):
-    """A third of the rows share key 1, a tenth have no key, and a fifth are copies of one row."""
+@pytest.fixture(params=[2, 600], ids=["few_copies", "flood"])
+def events(spark, request):
+    """A third of the rows share key 1, a tenth have no key, and one row has few or many copies."""
     pick = random.Random(3)
     keys = [1] * 1000 + [None] * 300 + [pick.randint(3, 300) for _ in range(1100)]
     rows = [(key, pick.randint(-50, 50), n, pick.choice([None, n])) for n, key in enumerate(keys)]
-    rows += [(2, 0, -1, 5)] * 600 + pick.sample(rows, 100)
+    rows += [(2, 0, -1, 5)] * request.param + pick.sample(rows, 100)
     pick.shuffle(rows)
     return local_table(spark, rows, "key bigint, at bigint, id bigint, value bigint")
 
@@ -57,27 +57,21 @@ def test_salted_join_equals_a_plain_join(events, lookup, how, distinct):
 
 
 @pytest.mark.parametrize("sample_rows", [skew.MAX_SAMPLE_ROWS, 200])
-def test_scan_equals_a_plain_window(events, monkeypatch, sample_rows):
+@pytest.mark.parametrize("names", [["previous", "following", "peak"], ["total", "following"]])
+def test_scan_equals_a_plain_window(events, monkeypatch, sample_rows, names):
     monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", sample_rows)
-    value = F.col("value")
-    scanned = KeyOrder(events, ["key"], ["at", "id"]).scan(
-        events,
-        distinct=True,
-        previous=skew.last_before(value),
-        following=skew.first_after(value),
-        total=skew.sum_before(value),
-        peak=skew.max_before(value),
-    )
-    in_order = Window.partitionBy("key").orderBy("at", "id")
+    value, in_order = F.col("value"), Window.partitionBy("key").orderBy("at", "id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    expected = events.distinct().select(
-        "*",
-        F.last(value, True).over(earlier).alias("previous"),
-        F.first(value, True).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("next"),
-        F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias("total"),
-        F.max(value).over(earlier).alias("peak"),
-    )
-    assert_rows(scanned, expected)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    both_ways = {
+        "previous": (skew.last_before(value), F.last(value, True).over(earlier)),
+        "following": (skew.first_after(value), F.first(value, True).over(later)),
+        "total": (skew.sum_before(value), F.coalesce(F.sum(value).over(earlier), F.lit(0))),
+        "peak": (skew.max_before(value), F.max(value).over(earlier)),
+    }
+    running, plain = ({name: both_ways[name][way] for name in names} for way in (0, 1))
+    scanned = KeyOrder(events, ["key"], ["at", "id"]).scan(events, distinct=True, **running)
+    assert_rows(scanned, events.distinct().withColumns(plain))
 
 
 def test_no_task_gets_a_whole_hot_key_or_flood_of_copies(events, lookup, many_tasks):
