@@ -15,7 +15,6 @@ DAYS_PER_WEEK = 7
 
 # A topic's own share of an hour or weekday outweighs that of all topics past this many records.
 _RHYTHM_PRIOR_RECORDS = 500
-_LEVEL_HALF_LIFE_DAYS = 5
 
 
 def hourly_counts(records: DataFrame) -> DataFrame:
@@ -88,44 +87,51 @@ def _rhythm(history: DataFrame, slot: str) -> DataFrame:
 
 
 def training_history(counts: DataFrame, start: datetime) -> DataFrame:
-    """The hours before ``start``, with ``volume``: the records, or the usual during a burst.
+    """The hours before ``start``, with ``volume``: the records, or the usual if far from it.
 
-    Snapshots, bulk writes and catch-ups after an outage say nothing about an ordinary hour.
+    Snapshots, bulk writes, outages and the catch-ups after them say nothing about an ordinary hour.
     """
     earlier = F.col("hour") < period_number(F.lit(start), HOUR)
-    usual = F.col("usual")
-    burst = F.col("records") > 2 * usual + 4 * F.sqrt(usual + 1)
+    usual, noise = F.col("usual"), F.sqrt(F.col("usual") + 1)
+    ordinary = F.col("records").between(usual / 2 - 2 * noise, 2 * usual + 4 * noise)
     return (
         _with_usual(counts.where(earlier))
         .where(earlier)
-        .withColumn("volume", F.when(burst, usual).otherwise(F.col("records")))
+        .withColumn("volume", F.when(ordinary, F.col("records")).otherwise(usual))
         .withColumn("average", F.avg("volume").over(Window.partitionBy("topic")))
     )
 
 
+def _trends(history: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Per topic, a line through its days' volumes, whose slope counts as far as the line fits."""
+    days = (
+        history.join(weekly, ["topic", "weekday"])
+        .groupBy("topic", "day")
+        .agg(F.avg(F.col("volume") / F.col("weekday_factor")).alias("level"))
+    )
+    growth = F.regr_slope("level", "day") * F.regr_r2("level", "day")
+    return days.groupBy("topic").agg(
+        F.avg("day").alias("middle_day"),
+        F.avg("level").alias("middle_level"),
+        F.coalesce(growth, F.lit(0.0)).alias("growth"),
+    )
+
+
 def forecast(
     history: DataFrame, start: datetime, hours: int = HOURS_PER_DAY * DAYS_PER_WEEK
 ) -> DataFrame:
     """Forecast each topic's volume for the ``hours`` from ``start`` on.
 
-    The expected volume is a recent level times a weekday factor times an hour-of-day factor.
+    The expected volume is a trend times a weekday factor times an hour-of-day factor.
     ``forecast`` is the median of a Poisson count with that mean, which minimises absolute error.
     ``baseline`` is the plain mean for the hour of day.
     """
     weekly, daily = _rhythm(history, "weekday"), _rhythm(history, "hour_of_day")
-    age = F.max("day").over(Window.partitionBy("topic")) - F.col("day")
-    weight = F.col("weight")
-    level = F.sum(weight * F.col("volume")) / F.sum(weight * F.col("weekday_factor"))
-    levels = (
-        history.withColumn("weight", F.pow(0.5, age / _LEVEL_HALF_LIFE_DAYS))
-        .join(weekly, ["topic", "weekday"])
-        .groupBy("topic")
-        .agg(level.alias("level"))
-    )
     baselines = history.groupBy("topic", "hour_of_day").agg(F.avg("records").alias("baseline"))
     first_hour = period_number(F.lit(start), HOUR)
-    ahead = _with_calendar(levels.select("*", _hours_from(first_hour, hours)))
-    mean = F.col("level") * F.col("weekday_factor") * F.col("hour_of_day_factor")
+    ahead = _with_calendar(_trends(history, weekly).select("*", _hours_from(first_hour, hours)))
+    level = F.col("middle_level") + F.col("growth") * (F.col("day") - F.col("middle_day"))
+    mean = F.greatest(level, F.lit(0.0)) * F.col("weekday_factor") * F.col("hour_of_day_factor")
     return (
         ahead.join(weekly, ["topic", "weekday"], "left")
         .join(daily, ["topic", "hour_of_day"], "left")

@@ -13,7 +13,7 @@ from rowtide.sources.registry import read_registry
 from rowtide.sources.replay import replayed
 from rowtide.streaming.capture import AuditWriter
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, join_clicks
-from rowtide.streaming.flow import Flow
+from rowtide.streaming.flow import Flow, handler_raised
 from rowtide.streaming.lanes import Lanes
 from rowtide.streaming.quarantine import FrameGate
 
@@ -44,8 +44,8 @@ def cdc_restart_after_stop(
         replay.deliver()
         try:
             work.run(Flow(records, write_then_stop))
-        except StreamingQueryException as error:
-            if PlannedStop.__name__ not in str(error):
+        except StreamingQueryException as failure:
+            if not handler_raised(failure, PlannedStop):
                 raise
         replay.deliver()
         work.run(Flow(records, write))

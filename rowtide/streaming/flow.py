@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 from threading import Lock
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -107,6 +108,11 @@ def together(*flows: Flow) -> Flow:
     return Flow(rows, handle, settings=settings, cache_batches=True)
 
 
+def handler_raised(failure: StreamingQueryException, kind: type[Exception]) -> bool:
+    """Whether a handler's error of this kind ended a query. Spark passes it on only as text."""
+    return f"{kind.__module__}.{kind.__name__}: " in str(failure)
+
+
 def _session_defaults(progress: Folder) -> dict[str, str]:
     """The streaming settings that apply unless the session has its own."""
     spark = progress.spark

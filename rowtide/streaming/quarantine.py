@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.catalog import envelope_schema
-from rowtide.errors import UnreadableFrameError
-from rowtide.operators.decode import decode_frames, readable, unreadable
+from rowtide.errors import OutdatedRegistryError, UnreadableFrameError
+from rowtide.functions.frames import UNKNOWN_SCHEMA
+from rowtide.operators.decode import check_frames, decode_frames, readable, unreadable
 from rowtide.operators.envelopes import flatten
 from rowtide.operators.relational import union_all
 from rowtide.operators.topics import first_unreadable, with_blocked
@@ -58,9 +59,20 @@ class FrameGate:
             self.files.append(ACCEPTED, readable(decoded).select(*RECORD_COLUMNS), load)
 
     def flow(self, records: DataFrame) -> Flow:
-        """Just the quarantine, to run together with a flow that decodes the stream by itself."""
-        decoded = decode_frames(records, self.registry, envelope_schema())
-        return Flow(unreadable(decoded), self._set_aside)
+        """Just the quarantine, to run together with a flow that decodes the stream by itself.
+
+        Such a flow knows only the schemas from its start. A batch with a newer one fails before
+        anything is stored, so that a restart can read it properly.
+        """
+
+        def handle(faulty: DataFrame, load: str) -> None:
+            unknown = faulty.where(F.col("reason") == UNKNOWN_SCHEMA).select("msg_value")
+            if self.registry.url and not unknown.isEmpty():
+                if not readable(check_frames(unknown, self.registry.refreshed())).isEmpty():
+                    raise OutdatedRegistryError("a schema was registered after the start")
+            self._set_aside(faulty, load)
+
+        return Flow(unreadable(decode_frames(records, self.registry, envelope_schema())), handle)
 
     def _decoded(self, records: DataFrame, schema: StructType, load: str) -> DataFrame:
         registry = self.registry.refreshed()

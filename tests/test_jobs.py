@@ -12,6 +12,7 @@ from rowtide.functions.times import HOUR, MINUTE, utc
 from rowtide.jobs import JobOptions, start_job
 from rowtide.sinks.database import DatabaseSettings
 from rowtide.sinks.parquet import ParquetWarehouse
+from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.tables import table_path
 from rowtide.storage import Folder
 from rowtide.streaming.quarantine import QUARANTINE
@@ -21,6 +22,7 @@ from tests.odd_tables import REGISTRY, SCHEMA_IDS, write_table
 
 AD_TABLES = {"impression_table": "impressions", "click_table": "clicks"}
 BAD_MAGIC = b"\x07corrupted on purpose"
+NEVER_REGISTERED = b"\x00corrupted on purpose"
 
 
 def run(spark, broker, job="table_capture", **options):
@@ -186,6 +188,23 @@ def test_the_click_join_keeps_its_lanes_and_its_quarantine_across_restarts(spark
     assert_rows(quarantined(spark, broker), [(9, "too_small"), (11, "bad_magic")])
 
 
+def test_the_click_join_restarts_to_read_a_newly_registered_schema(spark, broker, monkeypatch):
+    broker.send("impressions", change("impressions", id=1, ads_id=7), NEVER_REGISTERED)
+    broker.send("clicks", change("clicks", id=2, ads_id=7))
+    broker.register(SCHEMA_IDS["customers"])
+    fetch = SchemaRegistry.from_url
+
+    def fetch_then_register(*arguments):
+        snapshot = fetch(*arguments)
+        broker.register(REGISTRY)
+        return snapshot
+
+    monkeypatch.setattr(SchemaRegistry, "from_url", staticmethod(fetch_then_register))
+    pairs = run(spark, broker, "click_per_impression", **AD_TABLES, input_is_complete=True)
+    assert_rows(pairs, [("7", "1", NOON, "2", NOON)])
+    assert_rows(quarantined(spark, broker), [(1, "unknown_schema")])
+
+
 def test_the_command_line(spark, broker, odd_dir, capsys, monkeypatch):
     monkeypatch.setattr("rowtide.__main__.build_session", lambda name: spark)
     main(["list"])
