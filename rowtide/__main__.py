@@ -4,8 +4,10 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from rowtide.errors import ConfigurationError, RegistryError
-from rowtide.jobs import JOBS, OPTIONS, JobOptions, start_job
+from rowtide.jobs import JOBS, OPTIONS, JobOptions, job_output, start_job
 from rowtide.jobs.options import json_object
 from rowtide.plans.index import all_plans, arguments_for, options_of
 from rowtide.session import build_session
@@ -29,10 +31,17 @@ def _run_job(args: argparse.Namespace) -> None:
     start_job(build_session(app_name), args.name, args.options).wait()
 
 
+def _read_job(args: argparse.Namespace) -> None:
+    _deliver(job_output(build_session(f"rowtide {args.name}"), args.name, args.options), args)
+
+
 def _run_plan(args: argparse.Namespace) -> None:
     plan = all_plans()[args.name]
     arguments = arguments_for(plan, json_object(args.options))
-    result = plan(build_session(f"rowtide {args.name}"), args.data_dir, **arguments)
+    _deliver(plan(build_session(f"rowtide {args.name}"), args.data_dir, **arguments), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -42,19 +51,22 @@ def _run_plan(args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="show the jobs and plans").set_defaults(run=_list)
-
-    job = commands.add_parser("job", help="run a streaming job until it ends or fails")
-    job.add_argument("name", choices=JOBS)
-    job.add_argument("--options", default="{}", help="the job's options as a JSON object")
-    job.set_defaults(run=_run_job)
 
-    plan = commands.add_parser("plan", help="run a plan over a folder of Parquet tables")
-    plan.add_argument("name", choices=all_plans(), metavar="name", help="see the list command")
+    def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(run=run)
+        return added
+
+    command("list", _list, "show the jobs and plans")
+    job = command("job", _run_job, "run a streaming job until it ends or fails")
+    read = command("read", _read_job, "read the table that a job has written")
+    plan = command("plan", _run_plan, "run a plan over a folder of Parquet tables")
+    for each, names in ((job, JOBS), (read, JOBS), (plan, all_plans())):
+        each.add_argument("name", choices=names, metavar="name", help="see the list command")
+        each.add_argument("--options", default="{}", help="its options as a JSON object")
+    for each in (read, plan):
+        each.add_argument("--output", help="a new folder for the result (default: print some rows)")
     plan.add_argument("--data-dir", required=True, help="the folder with <table>.parquet")
-    plan.add_argument("--options", default="{}", help="the plan's options as a JSON object")
-    plan.add_argument("--output", help="a new folder for the result; without it, rows are printed")
-    plan.set_defaults(run=_run_plan)
     return parser
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 # Spark accepts single quotes and NaN by default; JSON does not.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -11,23 +12,38 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _FRAGILE_NUMBER = r"-0(?![\d.eE])|-?\d++[.eE][\d.eE+-]*+"
 # A Unicode noncharacter, reserved for a program's internal use.
 _MARK = "\ufdd0"
+_END = "rowtide_end"
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete, valid JSON object.
+def parse_object(text: Column, schema: StructType) -> Column:
+    """The text read under ``schema`` if it is exactly one complete, valid JSON object, else null.
+
+    A value of the wrong type is skipped without affecting its neighbours. Only a text with such a
+    value, or a malformed one, is parsed more than once.
+    """
+    is_valid = _parse_flawless(text, StructType().add("anything", StringType())).isNotNull()
+    despite_types = F.when(is_valid, F.from_json(text, schema, STANDARD_JSON))
+    return F.coalesce(_parse_flawless(text, schema), despite_types)
+
+
+def _parse_flawless(text: Column, schema: StructType) -> Column:
+    """Like ``parse_object``, but a value of the wrong type makes the whole result null.
 
     ``from_json`` stops reading at the first closing brace, so the text is parsed with an end
     marker behind it: trailing content then breaks the parse or displaces the marker.
     """
-    wrapped = F.concat(F.lit('{"rowtide:items":['), text, F.lit(',{"rowtide:end":true}]}'))
-    parsed = F.from_json(
-        wrapped,
-        "`rowtide:items` array<struct<`rowtide:end`: boolean>>, `rowtide:error` string",
-        {**STANDARD_JSON, "columnNameOfCorruptRecord": "rowtide:error"},
-    )
-    items = [F.struct(F.lit(end).cast("boolean").alias("rowtide:end")) for end in (None, True)]
-    no_error = F.lit(None).cast("string").alias("rowtide:error")
-    return parsed.eqNullSafe(F.struct(F.array(*items).alias("rowtide:items"), no_error))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    item = StructType(list(schema)).add(_END, "boolean")
+    outer = StructType().add("items", ArrayType(item)).add("error", StringType())
+    attempt = F.from_json(wrapped, outer, {**STANDARD_JSON, "columnNameOfCorruptRecord": "error"})
+
+    def unwrap(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
+        return F.when(is_whole, F.get(items, 0).dropFields(_END))
+
+    # The one-element array binds the attempt to a name, so that it is evaluated only once.
+    return F.transform(F.array(attempt), unwrap)[0]
 
 
 def quote_fragile_numbers(text: Column) -> Column:
@@ -42,28 +58,31 @@ def unquote_numbers(value: Column) -> Column:
     return F.regexp_replace(value, rf'"?{_MARK}([\d.eE+-]+){_MARK}"?', "$1")
 
 
-def member_kinds(text: Column, parent: str) -> Column:
-    """The ``field_name`` and ``json_kind`` of each member of the object in field ``parent``.
+def outline(text: Column, parent: str) -> Column:
+    """The members of the object in field ``parent``, each value cut to its first character.
 
-    The text must be valid JSON. Of a repeated name, the last counts. Every string and name gets
-    the prefix "s" before parsing, so the first character of a value's text tells its kind.
+    Every string and name gets the prefix "s" before parsing, so that character tells the value's
+    kind. Few messages differ in their outline, which ``member_kinds`` spells out.
     """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    members = F.from_json(tagged, f"`s{parent}` map<string, string>", STANDARD_JSON)[f"s{parent}"]
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY}"?)', '"s$1')
+    schema = StructType().add(f"s{parent}", MapType(StringType(), StringType()))
+    members = parse_object(tagged, schema)[f"s{parent}"]
+    return F.map_entries(F.transform_values(members, lambda _, value: F.substring(value, 1, 1)))
+
+
+def member_kinds(members: Column) -> Column:
+    """An ``outline`` as ``field_name`` and ``json_kind``. Of a repeated name, the last counts."""
 
     def describe(member: Column) -> Column:
-        first = F.substring(member["value"], 1, 1)
+        first = member["value"]
         kind = F.when(first.isNull(), "null").when(first.isin("t", "f"), "boolean")
         for start, name in (("s", "string"), ("[", "array"), ("{", "object")):
             kind = kind.when(first == start, name)
         field_name = F.substr(member["key"], F.lit(2))
         return F.struct(field_name.alias("field_name"), kind.otherwise("number").alias("json_kind"))
 
-    def last_of_each_name(entries: Column) -> Column:
-        return F.filter(
-            entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1
-        )
-
-    # The one-element array binds the parsed members to a name, so they are parsed only once.
-    distinct = F.transform(F.array(F.reverse(F.map_entries(members))), last_of_each_name)[0]
+    last_first = F.reverse(members)
+    distinct = F.filter(
+        last_first, lambda member, at: F.array_position(last_first["key"], member["key"]) == at + 1
+    )
     return F.transform(distinct, describe)

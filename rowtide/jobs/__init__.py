@@ -1,7 +1,7 @@
 """The deployable streaming jobs, started by name with JSON options."""
 
 from rowtide.jobs.definitions import JOBS
-from rowtide.jobs.launch import RunningJob, start_job
+from rowtide.jobs.launch import RunningJob, job_output, start_job
 from rowtide.jobs.options import OPTIONS, JobOptions
 
-__all__ = ["JOBS", "OPTIONS", "JobOptions", "RunningJob", "start_job"]
+__all__ = ["JOBS", "OPTIONS", "JobOptions", "RunningJob", "job_output", "start_job"]

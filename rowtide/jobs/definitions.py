@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from rowtide.jobs.wiring import Wiring
 from rowtide.operators.json_messages import schema_from_description, typed_columns
 from rowtide.operators.state import TOPIC_POSITION
-from rowtide.streaming import click_results
 from rowtide.streaming.capture import AuditWriter, capture_ledger
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, ad_events, join_clicks
+from rowtide.streaming.click_results import CLICK_THROUGH_RATE, hourly_rates
 from rowtide.streaming.flow import Flow, together
 from rowtide.streaming.replicas import Mirror, SoftDeleteTable, from_topic
 from rowtide.streaming.views import PeriodHistory
@@ -21,24 +21,32 @@ _OUT_OF_STREAM = ("backfill_archive", "retry_quarantine")
 
 
 class Job(NamedTuple):
-    """A job's flow, and a function that reads its output as it then stands."""
+    """How to build a job's flow, and how to read its output without touching its sources."""
 
-    flow: Flow
+    flow: Callable[[], Flow]
     output: Callable[[], DataFrame]
 
 
 def table_capture(wiring: Wiring) -> Job:
     """Append every change of the table ``table_name`` to ``<table_name>_cdc``."""
     table = wiring.table("table_name")
-    writer = AuditWriter([table], wiring.gate, wiring.target, wiring.options.get("keep", ()))
-    return Job(wiring.follow(writer.topics, writer), partial(wiring.target.read, table.audit_table))
+
+    def flow() -> Flow:
+        writer = AuditWriter([table], wiring.gate, wiring.target, wiring.options.get("keep", ()))
+        return wiring.follow(writer.topics, writer)
+
+    return Job(flow, partial(wiring.read, table.audit_table))
 
 
 def database_capture(wiring: Wiring) -> Job:
     """Capture all declared tables in one stream. The output accounts for every record."""
-    keep, ledger = wiring.options.get("keep", ()), capture_ledger(wiring.state / "ledger")
-    writer = AuditWriter(wiring.all_tables(), wiring.gate, wiring.target, keep, ledger)
-    return Job(wiring.follow(None, writer), ledger.read)
+    tables, ledger = wiring.all_tables(), capture_ledger(wiring.state / "ledger")
+
+    def flow() -> Flow:
+        keep = wiring.options.get("keep", ())
+        return wiring.follow(None, AuditWriter(tables, wiring.gate, wiring.target, keep, ledger))
+
+    return Job(flow, ledger.read)
 
 
 def table_mirror(wiring: Wiring) -> Job:
@@ -61,47 +69,57 @@ def _replicate(wiring: Wiring, open_replica: Callable) -> Job:
     wiring.options.refuse("to_console")
     table = wiring.table("table_name")
     replica = open_replica(wiring.state / "replica", table.value_fields, TOPIC_POSITION)
-    flow = wiring.follow([table.topic], from_topic(wiring.gate, table, replica.apply))
-    return Job(flow, lambda: replica.read().withColumnRenamed("row_key", table.key))
+    return Job(
+        lambda: wiring.follow([table.topic], from_topic(wiring.gate, table, replica.apply)),
+        lambda: replica.read().withColumnRenamed("row_key", table.key),
+    )
 
 
 def typed_topic(wiring: Wiring) -> Job:
     """Parse the JSON topic of ``table_name`` under ``schema`` into ``<table_name>_typed``."""
     wiring.options.refuse(*_OUT_OF_STREAM)
     name = wiring.options.require("table_name")
-    schema = schema_from_description(wiring.options.require("schema"))
-    records = wiring.source.stream([f"{wiring.topic_prefix}.{name}"])
-    rows = typed_columns(records, schema, "msg_value", wiring.options.get("keep", ()))
-    table = f"{name}_typed"
-    return Job(Flow(rows, partial(wiring.target.append, table)), partial(wiring.target.read, table))
+    schema, table = schema_from_description(wiring.options.require("schema")), f"{name}_typed"
+
+    def flow() -> Flow:
+        records = wiring.source.stream([f"{wiring.topic_prefix}.{name}"])
+        rows = typed_columns(records, schema, "msg_value", wiring.options.get("keep", ()))
+        return Flow(rows, partial(wiring.target.append, table))
+
+    return Job(flow, partial(wiring.read, table))
 
 
 def click_per_impression(wiring: Wiring) -> Job:
     """Join the topics of ``impression_table`` and ``click_table`` into click_per_impression."""
-    impressions, clicks, quarantine = _ad_topics(wiring)
-    pairs = join_clicks(impressions, clicks, wiring.lanes(), wiring.clock)
-    join = Flow(pairs, partial(wiring.target.append, CLICK_PER_IMPRESSION))
-    return Job(together(quarantine, join), partial(wiring.target.read, CLICK_PER_IMPRESSION))
+
+    def join(impressions: DataFrame, clicks: DataFrame) -> Flow:
+        pairs = join_clicks(impressions, clicks, wiring.lanes(), wiring.clock)
+        return Flow(pairs, partial(wiring.target.append, CLICK_PER_IMPRESSION))
+
+    return _on_ad_topics(wiring, join, CLICK_PER_IMPRESSION)
 
 
 def click_through_rate(wiring: Wiring) -> Job:
     """Append each ad's hourly rate, from the same two topics, to click_through_rate."""
-    impressions, clicks, quarantine = _ad_topics(wiring)
-    rates = click_results.hourly_rates(impressions, clicks, wiring.target, wiring.clock)
-    output = partial(wiring.target.read, click_results.CLICK_THROUGH_RATE)
-    return Job(together(quarantine, rates), output)
+
+    def rates(impressions: DataFrame, clicks: DataFrame) -> Flow:
+        return hourly_rates(impressions, clicks, wiring.target, wiring.clock)
+
+    return _on_ad_topics(wiring, rates, CLICK_THROUGH_RATE)
 
 
-def _ad_topics(wiring: Wiring) -> tuple[DataFrame, DataFrame, Flow]:
-    """The impressions and clicks of the two topics, and the flow that quarantines their faults."""
+def _on_ad_topics(wiring: Wiring, build: Callable[[DataFrame, DataFrame], Flow], table: str) -> Job:
+    """A flow over the events of the two topics, together with the quarantine of their faults."""
     wiring.options.refuse(*_OUT_OF_STREAM)
-    tables = [wiring.table(option) for option in ("impression_table", "click_table")]
-    shown, clicked = (wiring.source.stream([table.topic]) for table in tables)
-    return (
-        ad_events(shown, wiring.gate.registry, "impression_id"),
-        ad_events(clicked, wiring.gate.registry, "click_id"),
-        wiring.gate.flow(shown.unionByName(clicked)),
-    )
+    topics = [wiring.table(option).topic for option in ("impression_table", "click_table")]
+
+    def flow() -> Flow:
+        shown, clicked = (wiring.source.stream([topic]) for topic in topics)
+        impressions = ad_events(shown, wiring.gate.registry, "impression_id")
+        clicks = ad_events(clicked, wiring.gate.registry, "click_id")
+        return together(wiring.gate.flow(shown.unionByName(clicked)), build(impressions, clicks))
+
+    return Job(flow, partial(wiring.read, table))
 
 
 JOBS: dict[str, Callable[[Wiring], Job]] = {

@@ -1,4 +1,4 @@
-"""Start a job and keep it going."""
+"""Start a job and keep it going, or read what it has written."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -26,7 +26,7 @@ class RunningJob:
     def _start(self) -> None:
         wiring = Wiring(self._spark, self._options)
         self._job = self._define(wiring)
-        self.query = self._job.flow.start(wiring.progress, wiring.trigger_interval)
+        self.query = self._job.flow().start(wiring.progress, wiring.trigger_interval)
 
     def wait(self) -> Self:
         """Block until the job ends, and raise its error if it fails."""
@@ -47,6 +47,15 @@ class RunningJob:
 
 def start_job(spark: SparkSession, name: str, options: str | Mapping[str, Any]) -> RunningJob:
     """Check a job's options and start it, or resume it if its ``state_dir`` has saved progress."""
+    return RunningJob(spark, _definition(name), JobOptions(options))
+
+
+def job_output(spark: SparkSession, name: str, options: str | Mapping[str, Any]) -> DataFrame:
+    """The table that a job with these options has written so far. It may be running elsewhere."""
+    return _definition(name)(Wiring(spark, JobOptions(options))).output()
+
+
+def _definition(name: str) -> Callable[[Wiring], Job]:
     if name not in JOBS:
         raise ConfigurationError(f"unknown job {name!r} (jobs: {', '.join(JOBS)})")
-    return RunningJob(spark, JOBS[name], JobOptions(options))
+    return JOBS[name]

@@ -103,6 +103,9 @@ class Wiring:
         target = DatabaseWarehouse(self.spark, database) if database else self.files
         return ConsoleCopy(target) if self.options.flag("to_console") else target
 
+    def read(self, table: str) -> DataFrame:
+        return self.target.read(table)
+
     @cached_property
     def trigger_interval(self) -> str | None:
         """By default a broker is followed without end, and an archive to its end."""
@@ -125,9 +128,9 @@ class Wiring:
         """The click join's lanes as configured, or fitted to the archive, at the first start."""
 
         def decide() -> dict:
-            configured = self.options.get("lanes")
+            configured = self.options.get("lanes", {})
             if configured or isinstance(self.source, KafkaTopics):
-                return asdict(Lanes(**configured or {}))
+                return asdict(Lanes(**configured))
             history = self.source.read([self.table("impression_table").topic])
             decode = partial(ad_events, registry=self.gate.registry, id_column="impression_id")
             default = 1 if self.options.flag("input_is_complete") else DEFAULT_LANES

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
 from rowtide.functions import avro, frames
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.sources.topics import POSITION, RECORD_COLUMNS
+from rowtide.sources.topics import RECORD_COLUMNS
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(avro)

@@ -24,20 +24,15 @@ def parse_json(messages: DataFrame, schema: StructType, column: str = "body") ->
     the wrong type is skipped without affecting its neighbours. A string field takes any value as
     text, numbers exactly as they were written. Anything but one whole JSON object gives null.
     """
-    text = F.col(column).cast("string")
-
-    def parse(source: Column) -> Column:
-        return F.from_json(source, schema, json_text.STANDARD_JSON)
-
-    plain, quoted = F.col("_plain"), F.col("_quoted")
+    text, plain, quoted = F.col(column).cast("string"), F.col("_plain"), F.col("_quoted")
+    with_quotes = F.when(plain.isNotNull(), json_text.quote_fragile_numbers(text))
     return (
-        messages.withColumn("_text", F.when(json_text.is_json_object(text), text))
-        .withColumn("_plain", parse(F.col("_text")))
-        .withColumn("_quoted", parse(json_text.quote_fragile_numbers(F.col("_text"))))
+        messages.withColumn("_plain", json_text.parse_object(text, schema))
+        .withColumn("_quoted", F.from_json(with_quotes, schema, json_text.STANDARD_JSON))
         .withColumn(
             "parsed", F.when(quoted.isNull(), plain).otherwise(_as_written(plain, quoted, schema))
         )
-        .drop("_text", "_plain", "_quoted")
+        .drop("_plain", "_quoted")
     )
 
 
@@ -82,11 +77,10 @@ def field_drift(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFra
 
     Undeclared fields are the ones that capture drops; kinds other than string become text.
     """
-    body = F.col("body")
-    kinds = json_text.member_kinds(F.when(json_text.is_json_object(body), body), "after")
+    shape = json_text.outline(F.col("body"), "after").alias("shape")
     # Messages have few distinct shapes, so they are counted per shape before it is unpacked.
     shapes = (
-        messages.select("message_id", "table_name", "arrived_at", kinds.alias("shape"))
+        messages.select("message_id", "table_name", "arrived_at", shape)
         .distinct()
         .groupBy("table_name", "shape")
         .agg(
@@ -99,7 +93,7 @@ def field_drift(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFra
     for table in tables:
         declared |= (F.col("table_name") == table.name) & F.col("field_name").isin(*table.fields)
     return (
-        shapes.select("*", F.inline_outer("shape"))
+        shapes.select("*", F.inline_outer(json_text.member_kinds(F.col("shape"))))
         .where(F.col("field_name").isNotNull())
         .groupBy("table_name", "field_name", "json_kind", declared.alias("declared"))
         .agg(

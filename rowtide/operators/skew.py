@@ -185,10 +185,9 @@ class KeyOrder:
         else:
             all_rows = self._with_piece(rows, "left")
         piece = [*self.keys, "_piece"]
-        summaries = [
-            output.summarise(output.value, self._position()).alias(name)
-            for name, output in outputs.items()
-        ]
+        # A bare number, unlike a struct, lets Spark aggregate by hashing instead of sorting.
+        at = F.col(self.order[0]) if len(self.order) == 1 else self._position()
+        summaries = [each.summarise(each.value, at).alias(name) for name, each in outputs.items()]
         seeds = _accumulate(hot_rows.groupBy(piece).agg(*summaries), outputs, self.keys, ["_piece"])
         seeded = union_all([all_rows.withColumns(values), seeds])
         scanned = _accumulate(seeded, outputs, piece, self.order, distinct)

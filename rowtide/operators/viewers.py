@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import MINUTE, micros, utc_date
-from rowtide.operators.attribution import with_clicked, with_matched
+from rowtide.operators.attribution import ATTRIBUTION_WINDOW, with_matched
 from rowtide.operators.click_rates import rates
-from rowtide.operators.skew import KeyOrder, last_before, sum_before
+from rowtide.operators.skew import KeyOrder, first_after, last_before, sum_before
 
 _ENCOUNTER = ["ads_id", "viewer_id"]
 
@@ -18,17 +18,30 @@ def _encounters(events: DataFrame, id_column: str) -> DataFrame:
     return timed.select(id_column, *_ENCOUNTER, "ts", F.unix_micros("ts").alias("at"))
 
 
-def rates_by_exposure(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+def rates_by_exposure(
+    impressions: DataFrame, clicks: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
+) -> DataFrame:
     """How often viewers click an ad the 1st, 2nd to 3rd, 4th to 7th, ... time that they see it.
 
     Only the viewer's own clicks count here, so impressions without viewer or ad are left out.
     """
-    shown = _encounters(impressions, "impression_id").dropna(subset=_ENCOUNTER)
-    flagged = with_clicked(shown, clicks, keys=_ENCOUNTER, distinct=False)
-    order = KeyOrder(shown, _ENCOUNTER, ["at", "impression_id"])
-    numbered = order.scan(flagged, distinct=True, earlier=sum_before(F.lit(1)))
-    first = F.pow(2, F.length(F.bin(F.col("earlier") + 1)) - 1).cast("bigint")
-    return rates(numbered, first.alias("first_exposure"), (2 * first - 1).alias("last_exposure"))
+
+    def points(events: DataFrame, id_column: str, is_click: int) -> DataFrame:
+        known = _encounters(events, id_column).dropna(subset=_ENCOUNTER).drop("ts")
+        return known.withColumnRenamed(id_column, "id").withColumn("is_click", F.lit(is_click))
+
+    timeline = points(impressions, "impression_id", 0).unionByName(points(clicks, "click_id", 1))
+    is_shown = F.col("is_click") == 0
+    scanned = KeyOrder(timeline, _ENCOUNTER, ["at", "is_click", "id"]).scan(
+        timeline,
+        distinct=True,
+        shown_before=sum_before(is_shown.cast("int")),
+        next_click=first_after(F.when(~is_shown, F.col("at"))),
+    )
+    clicked = F.col("next_click") - F.col("at") <= micros(window)
+    flagged = scanned.where(is_shown).withColumn("clicked", clicked)
+    first = F.pow(2, F.length(F.bin(F.col("shown_before") + 1)) - 1).cast("bigint")
+    return rates(flagged, first.alias("first_exposure"), (2 * first - 1).alias("last_exposure"))
 
 
 def billable_clicks(

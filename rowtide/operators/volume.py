@@ -58,7 +58,7 @@ def _median_for_hour_of_day(value: Column) -> Column:
 
 
 def anomalies(counts: DataFrame, tolerance: float = 3.0) -> DataFrame:
-    """Judge each hour high, low or normal by its distance from the median for that hour of day.
+    """Mark each hour high, low or normal by its distance from the median for that hour of day.
 
     The yardstick, ``spread``, is the median absolute deviation, which outliers cannot inflate.
     """

@@ -74,7 +74,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # Without this, a small result stays in as many partitions, and files, as a shuffle starts with.
+    merge_small = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, merge_small):
+        rows.persist()
     try:
         yield rows
     finally:

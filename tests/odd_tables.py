@@ -20,7 +20,7 @@ from rowtide.sources.tables import SCHEMAS, table_path
 from tests.avro_codec import frame
 
 MICROSECOND = timedelta(microseconds=1)
-TEXTS = [None, "", " ", "a", "A", " a ", "null", 'q"\\\n\t\x7f', "\xe9", "é", "\U0001f600"]
+TEXTS = [None, "", " ", "a", "A", " a ", "null", 'q"\\\n\t\x7f', "\xe9", "e\u0301", "\U0001f600"]
 VALUES = {"string": TEXTS, "long": [1, 1, 2, 3, -(2**63)], "int": [7], "boolean": [True, False]}
 EMAILS = [None, "", " ", "a@x.test", " A@X.test ", "b@c@Y.test", "\xc9@\xc9.test", "plain", "end@"]
 

@@ -214,6 +214,13 @@ def test_the_command_line(spark, broker, odd_dir, capsys, monkeypatch):
         main(["job", "table_capture"])
     assert "missing required option: table_name" in capsys.readouterr().err
 
+    broker.send("customers", change("customers", id=1, email="mirrored@x.test"))
+    options = broker.options(table_name="customers")
+    main(["job", "table_mirror", "--options", json.dumps(options)])
+    without_sources = {name: options[name] for name in ("table_name", "state_dir")}
+    main(["read", "table_mirror", "--options", json.dumps(without_sources)])
+    assert "mirrored@x.test" in capsys.readouterr().out
+
     restore = ["plan", "addresses_as_of", "--data-dir", odd_dir, "--output", f"{broker.root}/then"]
     main([*restore, "--options", '{"moments": ["2024-01-09", "2024-01-16T02:00+02:00"]}'])
     moments = spark.read.parquet(restore[-1]).select("as_of").distinct()

@@ -19,7 +19,7 @@ def assert_parsed(spark, declared, expected):
 def test_text_fields_take_any_value_as_it_was_written(spark):
     literals = ["1001", "-0", "1.50", "1e3", "123456789012345678901234567890", "true"]
     expected = [(f'{{"a": {literal}}}', literal) for literal in literals] + [
-        (r'{"a": "é \"q\": 1.50"}', '\xe9 "q": 1.50'),
+        (r'{"a": "\u00e9 \"q\": 1.50"}', '\xe9 "q": 1.50'),
         ('{"a": { "b" : [1.0, null, "x y"] }}', '{"b":[1.0,null,"x y"]}'),
         ('{"a": null}', None),
         ('{"A": "other case"}', None),
