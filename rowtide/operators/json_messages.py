@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from rowtide.catalog import CapturedTable
+from rowtide.catalog import CapturedTable, envelope_schema
 from rowtide.functions import json_text
+from rowtide.operators.envelopes import CHANGE_OPS, keyed_field
 
 
 def schema_from_description(description: str | Mapping) -> StructType:
@@ -72,6 +73,30 @@ def _leaves(parent: Column, schema: StructType, prefix: str = "") -> list[Column
     return columns
 
 
+def message_faults(messages: DataFrame, key: str = "id") -> DataFrame:
+    """The distinct messages that cannot be replayed as a change, with the first ``fault`` of each.
+
+    Flattening turns these into nulls, so that they pass for tombstones, which are no fault.
+    """
+    body = F.col("body")
+    envelope = json_text.parse_object(body, envelope_schema([key], before=[key]))
+    fault = (
+        F.when(F.col("envelope").isNull(), "malformed")
+        .when(F.col("op").isNull() | ~F.col("op").isin(*CHANGE_OPS), "unknown_op")
+        .when(F.col("ts_ms").isNull(), "missing_time")
+        .when(keyed_field(key).isNull(), "missing_key")
+    )
+    return (
+        messages.where(body.isNotNull())
+        # Behind a generator, the parse is not copied into the filter below once per use.
+        .withColumn("envelope", F.explode_outer(F.array(envelope)))
+        .select("*", "envelope.*")
+        .select("message_id", "table_name", "arrived_at", fault.alias("fault"), "body")
+        .where(F.col("fault").isNotNull())
+        .distinct()
+    )
+
+
 def field_drift(messages: DataFrame, tables: Sequence[CapturedTable]) -> DataFrame:
     """Which fields and value kinds occur in the ``after`` images, how often and since when.
 

@@ -6,14 +6,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.catalog import CapturedTable
 from rowtide.functions.text import comparable_email
 from rowtide.functions.times import epoch_ms, instant, utc_date
 from rowtide.operators.audit import logged_fields
-from rowtide.operators.envelopes import image_columns, is_delete, only_changes
+from rowtide.operators.envelopes import image_columns, is_delete, keyed_field, only_changes
 from rowtide.operators.history import change_order
 from rowtide.operators.relational import union_all
 from rowtide.operators.skew import last_before, salted_join
-from rowtide.operators.state import CHANGE_ORDER, change_rows, current_state, last_changes
+from rowtide.operators.state import (
+    CHANGE_ORDER,
+    TOPIC_POSITION,
+    change_rows,
+    current_state,
+    last_changes,
+    net_changes,
+)
 from rowtide.storage import checkpoint
 
 
@@ -41,6 +49,52 @@ def reconcile(
     )
 
 
+def repairs(
+    dump: DataFrame, log: DataFrame, fields: Sequence[str], dumped_at: datetime
+) -> DataFrame:
+    """The inserts, updates and deletes that bring a table rebuilt from its log in line with a dump.
+
+    A key that has changed since the dump needs none, as that change replaced its whole row.
+    """
+    values = F.struct(*fields)
+    logged = last_changes(log, fields).select(
+        "row_key", "ts_ms", F.when(~is_delete(), values).alias("start")
+    )
+    dumped = dump.select(F.col("id").alias("row_key"), values.alias("end"))
+    untouched = F.coalesce(F.col("ts_ms") < epoch_ms(dumped_at), F.lit(True))
+    return net_changes(logged.join(dumped, "row_key", "full").where(untouched), ["row_key"], fields)
+
+
+def order_conflicts(envelopes: DataFrame, table: CapturedTable) -> DataFrame:
+    """The keys that end up different by capture time than by position in the source's own log.
+
+    Replicas go by capture time, so these rows are left wrong by a clock set back, or by changes of
+    equal time that overtook each other. The envelopes need ``source.file`` and ``source.pos``.
+    """
+    change = F.struct("op", "ts_ms", F.when(~is_delete(), F.col("after")).alias("row"))
+    by_time = ["ts_ms", *TOPIC_POSITION]
+    # A log file's number may outgrow its padding, so a longer name is a later one.
+    by_source = [F.length("source.file"), "source.file", "source.pos", *by_time]
+    return (
+        only_changes(envelopes)
+        .where(F.col("source.file").isNotNull() & F.col("source.pos").isNotNull())
+        .groupBy(keyed_field(table.key))
+        .agg(
+            F.max_by(change, F.struct(*by_time)).alias("applied"),
+            F.max_by(change, F.struct(*by_source)).alias("last"),
+        )
+        .where(F.col(table.key).isNotNull() & ~F.col("applied.row").eqNullSafe(F.col("last.row")))
+        .select(
+            table.key,
+            F.col("applied.op").alias("applied_op"),
+            instant("applied.ts_ms").alias("applied_ts"),
+            F.col("last.op").alias("last_op"),
+            instant("last.ts_ms").alias("last_ts"),
+            *image_columns("last.row", table.value_fields),
+        )
+    )
+
+
 def sequence_faults(log: DataFrame) -> DataFrame:
     """The changes that do not follow from their key's previous change, a sign of lost ones."""
     after = F.struct(*image_columns("after", logged_fields(log))).alias("after")

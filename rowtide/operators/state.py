@@ -71,7 +71,7 @@ def net_changes_per_day(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     days = Window.partitionBy("row_key").orderBy("change_date")
     ends = day_ends.withColumn("end", F.when(~is_delete(), F.struct(*fields)))
     spans = ends.withColumn("start", F.lag("end").over(days))
-    return _net_changes(spans, ["change_date", "row_key"], fields)
+    return net_changes(spans, ["change_date", "row_key"], fields)
 
 
 def rollback_to(log: DataFrame, fields: Sequence[str], moment: datetime) -> DataFrame:
@@ -86,10 +86,10 @@ def rollback_to(log: DataFrame, fields: Sequence[str], moment: datetime) -> Data
         .groupBy("row_key")
         .agg(F.max_by(values, order).alias("start"), F.max_by(values, until_then).alias("end"))
     )
-    return _net_changes(spans, ["row_key"], fields)
+    return net_changes(spans, ["row_key"], fields)
 
 
-def _net_changes(spans: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def net_changes(spans: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """What turns the values ``start`` into ``end``, either being null where there is no row."""
     start, end = F.col("start"), F.col("end")
     net_op = F.when(start.isNull(), "insert").when(end.isNull(), "delete").otherwise("update")

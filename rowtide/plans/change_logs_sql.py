@@ -1,7 +1,7 @@
 """SQL specifications for ``change_logs``."""
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS
-from rowtide.plans.common_sql import CHANGES, CUSTOMER_VALUES, folded
+from rowtide.plans.common_sql import CHANGES, CUSTOMER_VALUES, folded, net_changes
 
 COLUMN_CHANGE_AUDIT = " UNION ALL ".join(
     f"""
@@ -110,9 +110,4 @@ past AS (
     SELECT row_key, {CUSTOMER_VALUES} FROM customers
     WHERE op <> 'd' AND ts <= '2024-01-22' AND coalesce(next_ts > '2024-01-22', true)
 )
-SELECT row_key,
-    CASE WHEN row_key IN (SELECT row_key FROM present) THEN 'update' ELSE 'insert' END AS net_op,
-    * EXCLUDE (row_key)
-FROM (SELECT * FROM past EXCEPT SELECT * FROM present)
-UNION ALL
-SELECT row_key, 'delete', * EXCLUDE (row_key) FROM present ANTI JOIN past USING (row_key)"""
+{net_changes("present", "past")}"""

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from rowtide.catalog import CLICKS, IMPRESSIONS
 from rowtide.plans.running import Workspace, join_inputs, run_job_on_archive
-from rowtide.sources.clocks import closing_clock
 from rowtide.sources.replay import replayed
-from rowtide.sources.tables import read_ad_events, read_table, stream_table
+from rowtide.sources.tables import read_ad_events, read_table
 from rowtide.streaming import click_join, click_results
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, LATE_EVENTS
 from rowtide.streaming.click_results import CLICK_BURSTS, IMPRESSION_OUTCOMES, UNMATCHED_CLICKS
@@ -24,6 +23,7 @@ from rowtide.streaming.monitors import AdReach
 
 log = logging.getLogger(__name__)
 
+_AD_TABLES = ("ad_impressions", "ad_clicks")
 _WHOLE_AD_TOPICS = {
     "impression_table": IMPRESSIONS.name,
     "click_table": CLICKS.name,
@@ -43,15 +43,17 @@ def click_through_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit one final row per impression once its hour is over: whether and when it was clicked."""
-    work, clock = Workspace(spark, IMPRESSION_OUTCOMES), closing_clock(spark)
-    work.run(click_results.impression_outcomes(*_streams(spark, data_dir), work.tables, clock))
+    work = Workspace(spark, IMPRESSION_OUTCOMES)
+    build = partial(click_results.impression_outcomes, target=work.tables)
+    work.run_without_lateness(data_dir, _AD_TABLES, build)
     return work.tables.read(IMPRESSION_OUTCOMES)
 
 
 def unmatched_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the clicks that the join discards because no impression precedes them in time."""
-    work, clock = Workspace(spark, UNMATCHED_CLICKS), closing_clock(spark)
-    work.run(click_results.unmatched_clicks(*_streams(spark, data_dir), work.tables, clock))
+    work = Workspace(spark, UNMATCHED_CLICKS)
+    build = partial(click_results.unmatched_clicks, target=work.tables)
+    work.run_without_lateness(data_dir, _AD_TABLES, build)
     return work.tables.read(UNMATCHED_CLICKS)
 
 
@@ -59,14 +61,15 @@ def ctr_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a moving one-hour click-through rate per placement, advancing every quarter hour."""
     work = Workspace(spark, "sliding_rates")
     rates = click_results.SlidingRates(work.folder / "rates")
-    work.run(rates.flow(*_streams(spark, data_dir), closing_clock(spark)))
+    work.run_without_lateness(data_dir, _AD_TABLES, rates.flow)
     return rates.read()
 
 
 def click_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of clicks by one viewer on one ad, which inflate the click-through rate."""
-    work, clicks = Workspace(spark, CLICK_BURSTS), stream_table(spark, data_dir, "ad_clicks")
-    work.run(click_results.click_bursts(clicks, work.tables, closing_clock(spark)))
+    work = Workspace(spark, CLICK_BURSTS)
+    build = partial(click_results.click_bursts, target=work.tables)
+    work.run_without_lateness(data_dir, ["ad_clicks"], build)
     return work.tables.read(CLICK_BURSTS)
 
 
@@ -119,7 +122,3 @@ def ad_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     with replayed({"impressions": impressions}, "arrived_at") as replay:
         work.follow(replay, reach.flow(replay.stream("impressions")))
     return reach.read()
-
-
-def _streams(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, name) for name in ("ad_impressions", "ad_clicks")]

@@ -10,6 +10,16 @@ def folded(text: str) -> str:
     return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
+def net_changes(start: str, end: str) -> str:
+    """The inserts, updates and deletes that turn one table with a ``row_key`` into another."""
+    return f"""
+    SELECT row_key, if(row_key IN (SELECT row_key FROM {start}), 'update', 'insert') AS net_op,
+        * EXCLUDE (row_key)
+    FROM (SELECT * FROM {end} EXCEPT SELECT * FROM {start})
+    UNION ALL
+    SELECT row_key, 'delete', * EXCLUDE (row_key) FROM {start} ANTI JOIN {end} USING (row_key)"""
+
+
 def _changes(log: str) -> str:
     return f"""
     SELECT *, epoch_ms(ts_ms) AS ts,

@@ -15,6 +15,7 @@ from rowtide.operators.decode import check_frames, decode_frames, frames_to_json
 from rowtide.operators.envelopes import flatten, flatten_keyed
 from rowtide.operators.json_messages import (
     field_drift,
+    message_faults,
     parse_json,
     schema_from_description,
     typed_columns,
@@ -132,3 +133,8 @@ def declared_schema_stream(
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fields and value types that the declared schemas would drop or turn into text."""
     return field_drift(read_table(spark, data_dir, "json_messages"), [CUSTOMERS, ADDRESSES])
+
+
+def json_message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the JSON messages that tolerant parsing would hide, and what is wrong with each."""
+    return message_faults(read_table(spark, data_dir, "json_messages"))

@@ -103,3 +103,14 @@ compared AS (
 SELECT topic, hex(msg_key) AS key_hex, count(*) AS partitions, sum(records)::BIGINT AS records,
     bool_or(shared) AS is_interleaved
 FROM compared GROUP BY topic, msg_key HAVING count(*) > 1"""
+
+JSON_MESSAGE_FAULTS = f"""
+WITH {_DOCUMENTS}
+SELECT DISTINCT message_id, table_name, arrived_at AT TIME ZONE 'UTC' AS arrived_at,
+    CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+        WHEN coalesce(doc ->> '$.op', '') NOT IN ('c', 'r', 'u', 'd') THEN 'unknown_op'
+        WHEN {_integer("$.ts_ms")} IS NULL THEN 'missing_time'
+        WHEN if((doc ->> '$.op') = 'd', doc ->> '$.before.id', doc ->> '$.after.id') IS NULL
+            THEN 'missing_key' END AS fault,
+    body
+FROM documents WHERE body IS NOT NULL AND fault IS NOT NULL"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from rowtide.catalog import ADDRESSES, ALL_TABLES, CUSTOMERS, envelope_schema
 from rowtide.functions.times import instant, utc
@@ -79,6 +79,24 @@ def dump_reconciliation(
     return quality.reconcile(dump, changes, CUSTOMERS.value_fields, dumped_at)
 
 
+def dump_repair_changes(
+    spark: SparkSession, data_dir: str, dumped_at: datetime = utc(2024, 1, 15)
+) -> DataFrame:
+    """List the changes that mend the rebuilt customers table where a dump shows it to be wrong."""
+    dump = read_table(spark, data_dir, "customer_dump")
+    changes = read_table(spark, data_dir, "customer_changes")
+    return quality.repairs(dump, changes, CUSTOMERS.value_fields, dumped_at)
+
+
+def source_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customers that a replica gets wrong because capture times contradict the source."""
+    position = StructType().add("file", "string").add("pos", "long")
+    schema = envelope_schema(CUSTOMERS.fields, before=[CUSTOMERS.key]).add("source", position)
+    records = topic_archive(spark, data_dir).read([CUSTOMERS.topic])
+    envelopes = decode_frames(records, read_registry(spark, data_dir), schema)
+    return quality.order_conflicts(envelopes, CUSTOMERS)
+
+
 def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect lost or misordered changes: those that do not follow from the one before."""
     return for_each(read_change_logs(spark, data_dir), "table_name", quality.sequence_faults)
@@ -130,7 +148,7 @@ def change_volume_forecast(
 
 def capture_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the delay between a commit and its capture, per topic and day."""
-    schema = envelope_schema().add("source", StructType().add("ts_ms", LongType()))
+    schema = envelope_schema().add("source", StructType().add("ts_ms", "long"))
     records = topic_archive(spark, data_dir).read()
     return estimates.lag_percentiles(decode_frames(records, read_registry(spark, data_dir), schema))
 

@@ -1,7 +1,14 @@
 """SQL specifications for ``monitoring``. Estimates are tested against error bounds instead."""
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS
-from rowtide.plans.common_sql import AD_EVENTS, CHANGES, CUSTOMER_VALUES, RECORDS, folded
+from rowtide.plans.common_sql import (
+    AD_EVENTS,
+    CHANGES,
+    CUSTOMER_VALUES,
+    RECORDS,
+    folded,
+    net_changes,
+)
 
 FRESHNESS_GAPS = """
 WITH times AS (
@@ -140,3 +147,12 @@ SELECT *, median(abs(records - usual)) OVER (PARTITION BY topic, hour(hour_start
     CASE WHEN records - usual > 3 * greatest(spread, 1) THEN 'high'
         WHEN usual - records > 3 * greatest(spread, 1) THEN 'low' ELSE 'normal' END AS verdict
 FROM typical"""
+
+DUMP_REPAIR_CHANGES = f"""
+WITH {CHANGES},
+rebuilt AS (SELECT row_key, {CUSTOMER_VALUES} FROM live_customers WHERE ts < '2024-01-15'),
+dumped AS (
+    SELECT id AS row_key, * EXCLUDE (id) FROM customer_dump
+    WHERE id NOT IN (SELECT row_key FROM customers WHERE ts >= '2024-01-15')
+)
+{net_changes("rebuilt", "dumped")}"""

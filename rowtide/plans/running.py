@@ -1,6 +1,7 @@
 """The ways in which plans take a streaming job through stored tables from start to end."""
 
 import json
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.jobs import start_job
 from rowtide.sinks.parquet import ParquetWarehouse
-from rowtide.sources.replay import Replay
-from rowtide.sources.tables import read_ad_events, table_path, usual_batch_bytes
+from rowtide.sources.clocks import closing_clock
+from rowtide.sources.replay import Replay, replayed
+from rowtide.sources.tables import (
+    read_ad_events,
+    read_table,
+    stream_table,
+    table_path,
+    usual_batch_bytes,
+)
 from rowtide.sources.topics import ArchivedTopics
-from rowtide.storage import work_folder
+from rowtide.storage import Folder, work_folder
 from rowtide.streaming.flow import CONTINUOUSLY, Flow
 
 
@@ -34,6 +42,24 @@ class Workspace:
         replay.feed(query)
         return query
 
+    def run_without_lateness(
+        self, data_dir: str, names: Sequence[str], build: Callable[..., Flow]
+    ) -> None:
+        """Take a watermarked flow through whole tables of events, so that none of them is late.
+
+        ``build`` gets one stream per table, and a ``clock``. Tables that fit one batch are streamed
+        as they are. Larger ones are replayed in order of ``ts``, which releases state on the way.
+        """
+        spark = self.folder.spark
+        size = sum(Folder(spark, table_path(data_dir, name)).size() for name in names)
+        if size <= usual_batch_bytes(spark):
+            streams = [stream_table(spark, data_dir, name) for name in names]
+            self.run(build(*streams, clock=closing_clock(spark)))
+        else:
+            events = {name: read_table(spark, data_dir, name) for name in names}
+            with replayed(events, "ts") as replay:
+                self.follow(replay, build(*map(replay.stream, names), clock=replay.clock()))
+
 
 def topic_archive(spark: SparkSession, data_dir: str) -> ArchivedTopics:
     path = table_path(data_dir, "topic_records")

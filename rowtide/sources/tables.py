@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.catalog import ADDRESSES, CUSTOMERS, CapturedTable
 from rowtide.storage import Folder
 
+BATCH_BYTES_SETTING = "spark.rowtide.stream.batchBytes"
+
 
 def _change_log_schema(table: CapturedTable) -> str:
     image = f"struct<{', '.join(f'{field}: string' for field in table.fields)}>"
@@ -46,7 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def usual_batch_bytes(spark: SparkSession) -> int:
     """How much of a backlog to take at once, so that a failure loses minutes of work at most."""
-    return 2**30 * spark.sparkContext.defaultParallelism
+    one_gib_per_core = 2**30 * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(one_gib_per_core)))
 
 
 def stream_parquet(

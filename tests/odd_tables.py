@@ -36,7 +36,9 @@ def envelope_schema(**image_fields: str) -> dict:
         "Envelope",
         before=["null", image],
         after=["shop.Value", "null"],
-        source=record_schema("Source", ts_ms=["null", "long"]),
+        source=record_schema(
+            "Source", ts_ms=["null", "long"], file=["null", "string"], pos=["null", "long"]
+        ),
         op="string",
         ts_ms=["null", "long"],
     )
@@ -147,7 +149,11 @@ class OddRows:
         envelope = {
             "before": image(),
             "after": image(),
-            "source": {"ts_ms": self.maybe(epoch_ms(self.moment()))},
+            "source": {
+                "ts_ms": self.maybe(epoch_ms(self.moment())),
+                "file": self.maybe(f"log.{self.pick([98, 99, 100])}"),
+                "pos": self.maybe(self.pick([4, 2**33])),
+            },
             "op": self.pick("cruudx"),
             "ts_ms": self.maybe(epoch_ms(self.moment())),
         }

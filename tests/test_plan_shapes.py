@@ -50,6 +50,14 @@ def test_bodies_are_decoded_once_and_only_for_the_wanted_topic(explain):
     assert "msg_key" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["json_envelope_flatten", "json_field_drift", "json_message_faults"]
+)
+def test_the_optimizer_does_not_copy_the_json_parse(explain, name):
+    first_attempt, validation = 1, 1
+    assert explain(name).count('concat({"items":[') == first_attempt + validation
+
+
 def test_unused_images_and_fields_are_not_read(explain):
     (read_schema,) = re.findall("ReadSchema: .*", explain("customers_current_state"))
     assert "before" not in read_schema

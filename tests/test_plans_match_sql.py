@@ -5,6 +5,8 @@ from importlib import import_module
 import pytest
 
 from rowtide.plans.index import all_plans
+from rowtide.session import session_settings
+from rowtide.sources.tables import BATCH_BYTES_SETTING
 from tests.compare import assert_rows, duckdb_over
 
 PLANS = all_plans()
@@ -21,3 +23,18 @@ def test_plan_matches_its_sql(spark, data_dir, name):
     result = PLANS[name](spark, data_dir)
     assert result.columns == [column[0] for column in expected.description]
     assert_rows(result, expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "impression_outcome_stream",
+        "unmatched_clicks_stream",
+        "ctr_sliding_stream",
+        "click_bursts_stream",
+    ],
+)
+def test_events_too_many_for_one_batch_give_the_same_result(spark, odd_dir, name):
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = PLANS[name](spark, odd_dir)
+    assert_rows(result, duckdb_over(odd_dir).execute(SPECIFICATIONS[name]).fetchall())

@@ -230,3 +230,28 @@ def test_schema_changes_between_successive_versions(spark, data_dir):
                 expected.append((*step, name, change, old.get(name), new.get(name)))
     assert {row[6] for row in expected} == {"added", "dropped", "retyped"}
     assert_rows(messages.schema_change_report(spark, data_dir), expected)
+
+
+def test_conflicts_between_capture_time_and_source_order(spark, data_dir):
+    def by_time(record):
+        return record.ts, record.position
+
+    def by_source(record):
+        source = record.get("source")
+        return int(source["file"].rpartition(".")[2]), source["pos"], by_time(record)
+
+    def row(record):
+        return record.values(CUSTOMERS.fields) if record.get("op") != "d" else None
+
+    changes, expected = defaultdict(list), []
+    for record in readable_records(data_dir, "customers"):
+        placed = None not in (record.ts, record.get("source", "file"), record.get("source", "pos"))
+        if placed and record.get("op") in ("c", "r", "u", "d"):
+            changes[record.values(["id"], keyed=True)[0]].append(record)
+    changes.pop(None, None)
+    for key, records in changes.items():
+        applied, last = max(records, key=by_time), max(records, key=by_source)
+        if row(applied) != row(last):
+            values = (row(last) or [None] * 4)[1:]
+            expected.append((key, *applied.flat([]), *last.flat([]), *values))
+    assert_rows(monitoring.source_order_conflicts(spark, data_dir), expected)
