@@ -23,6 +23,7 @@ from rowtide.operators.skew import (
     salted_join,
     sum_before,
 )
+from rowtide.storage import checkpoint
 
 ATTRIBUTION_WINDOW = HOUR
 
@@ -234,7 +235,7 @@ def shared_credit(
     counted = order.scan(
         timeline, distinct=True, shown_so_far=sum_before((point == _IMPRESSION).cast("int"))
     )
-    shares = (
+    shares = checkpoint(
         counted.where(point != _IMPRESSION)
         .groupBy("ads_id", F.col("id").alias("click_id"))
         .agg(F.max("at").alias("at"), F.sum(point * F.col("shown_so_far")).alias("reached"))

@@ -1,15 +1,21 @@
 """Single-pass estimates from mergeable sketches of fixed size. Only the sketches are shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import instant, utc_date
 from rowtide.operators.envelopes import only_changes
 
 # A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 # Theta sketches keep 2**14 hashes: exact up to that many keys, about 0.8% error beyond.
 _KEY_SKETCH_BITS = 14
+_MERGE_LANES = 512
+
+
+def _merge_lane() -> Column:
+    """A first level of merging, so that no task receives a sketch from every input partition."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES)).alias("lane")
 
 
 def lag_percentiles(envelopes: DataFrame) -> DataFrame:
@@ -43,20 +49,24 @@ def changed_keys(log: DataFrame, trailing_days: int = 7) -> DataFrame:
     """
     days = (
         only_changes(log)
-        .groupBy(utc_date(instant("ts_ms")).alias("day"))
+        .groupBy(utc_date(instant("ts_ms")).alias("day"), _merge_lane())
         .agg(
             F.count("*").alias("deliveries"),
             F.theta_sketch_agg(F.xxhash64("row_key"), _KEY_SKETCH_BITS).alias("keys"),
         )
     )
     today = F.col("days_ago") == 0
+
+    def distinct_keys(sketches: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(sketches, _KEY_SKETCH_BITS))
+
     return (
         days.withColumn("days_ago", F.explode(F.lit(list(range(trailing_days)))))
         .groupBy(F.date_add("day", "days_ago").alias("change_date"))
         .agg(
-            F.max(F.when(today, F.col("deliveries"))).alias("deliveries"),
-            F.max(F.when(today, F.theta_sketch_estimate("keys"))).alias("day_keys"),
-            F.theta_sketch_estimate(F.theta_union_agg("keys", _KEY_SKETCH_BITS)).alias("week_keys"),
+            F.sum(F.when(today, F.col("deliveries"))).alias("deliveries"),
+            distinct_keys(F.when(today, F.col("keys"))).alias("day_keys"),
+            distinct_keys(F.col("keys")).alias("week_keys"),
         )
         .dropna(subset="deliveries")
     )
@@ -69,13 +79,14 @@ def hot_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     of it, so no key that qualifies is missed and none below half the share is reported.
     """
     candidates, counters = int(2 / share) + 1, int(50 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(hex(msg_key), {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     per_topic = (
         records.dropna(subset="msg_key")
+        .groupBy("topic", _merge_lane())
+        .agg(F.count("*").alias("keyed_records"), sketch.alias("sketch"))
         .groupBy("topic")
-        .agg(
-            F.count("*").alias("keyed_records"),
-            F.expr(f"approx_top_k(hex(msg_key), {candidates}, {counters})").alias("top"),
-        )
+        .agg(F.sum("keyed_records").alias("keyed_records"), top.alias("top"))
     )
     return per_topic.select(
         "topic", F.inline("top").alias("key_hex", "estimated_records"), "keyed_records"

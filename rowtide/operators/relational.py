@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import session_settings, task_count
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack rows by column name; a column that a part lacks is null there."""
@@ -57,3 +59,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [column for column in rows.columns if column not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+
+
+def take_sample(rows: DataFrame, size: int, total: int) -> list[tuple]:
+    """About ``size`` of ``total`` rows and never more than twice as many, for planning a job."""
+    spark = rows.sparkSession
+    with session_settings(spark, {"spark.sql.limit.initialNumPartitions": str(task_count(spark))}):
+        return rows.sample(fraction=min(1.0, size / total), seed=0).take(2 * size)

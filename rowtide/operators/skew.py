@@ -4,8 +4,8 @@ Both tools size up the keys from a bounded sample, as a range partitioner does,
 ones over many tasks. The sample only decides where the work runs. Every row is processed, and the
 result is the same whatever the sample held. Without hot keys the plan is a plain join or window.
 
-The sample is drawn from ``like``, which only has to resemble the rows processed later. Pass the
-raw input, not something that takes a shuffle to compute.
+``like`` is counted and sampled, and only has to resemble the rows processed later. Pass the raw
+input, not something that takes a shuffle to compute.
 
 Both can also drop repeated rows on the way. The copies of a row meet in the shuffle that the join
 or window needs anyway. A flood of copies cannot be split that way, so if the sample shows one, the
@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.operators.relational import join_on, union_all
-from rowtide.session import fits_broadcast, local_table, session_settings, task_count
+from rowtide.operators.relational import join_on, take_sample, union_all
+from rowtide.session import fits_broadcast, local_table, task_count
 
 # A piece of a hot key is an eighth of a task's fair share of the rows, but no smaller than this
 # session setting says.
@@ -28,30 +28,22 @@ PIECES_PER_TASK = 8
 PIECE_ROWS_SETTING = "spark.rowtide.skew.pieceRows"
 DEFAULT_PIECE_ROWS = 5_000
 
-# There are never more than MAX_SAMPLE_ROWS / MIN_SAMPLES_PER_PIECE pieces, each described by a few
-# integers. That bounds everything this module broadcasts.
-MAX_SAMPLE_ROWS = 200_000
-MIN_SAMPLES_PER_PIECE = 8
-
-
-def _bounded_sample(rows: DataFrame) -> list[tuple]:
-    spark = rows.sparkSession
-    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    fraction = min(1.0, MIN_SAMPLES_PER_PIECE / piece_rows)
-    with session_settings(spark, {"spark.sql.limit.initialNumPartitions": str(task_count(spark))}):
-        sample = rows.sample(fraction, seed=0).take(MAX_SAMPLE_ROWS)
-        if len(sample) < MAX_SAMPLE_ROWS:
-            return sample
-        return rows.sample(0.9 * MAX_SAMPLE_ROWS / rows.count(), seed=0).take(MAX_SAMPLE_ROWS)
+# These bound the sample, and all that this module broadcasts: a few integers per piece.
+MAX_PIECES = 20_000
+SAMPLES_PER_PIECE = 10
 
 
 def _cut_hot_keys(
     like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> dict[int, list[tuple]]:
     """For the hash of each key that fills two pieces or more, the ``order`` values between them."""
-    sample = _bounded_sample(like.select(F.xxhash64(*keys), *order))
-    pieces = PIECES_PER_TASK * task_count(like.sparkSession)
-    step = max(MIN_SAMPLES_PER_PIECE, len(sample) // pieces)
+    spark, total = like.sparkSession, like.count()
+    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    pieces = min(total // piece_rows, PIECES_PER_TASK * task_count(spark), MAX_PIECES)
+    if pieces < 2:
+        return {}
+    step = SAMPLES_PER_PIECE
+    sample = take_sample(like.select(F.xxhash64(*keys), *order), pieces * step, total)
     by_key = defaultdict(list)
     for key_hash, *position in sample:
         by_key[key_hash].append(tuple(position))

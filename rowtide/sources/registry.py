@@ -38,7 +38,7 @@ class SchemaRegistry:
         if not entries:
             raise RegistryError("the schema registry lists no schemas")
         if len(entries) == _USUAL_SCHEMA_COUNT or any(text is None for _, text in entries):
-            fits = self.listing.agg(F.sum(size + 8)).first()[0] <= max_inline_bytes
+            fits = self.listing.agg(F.sum(size)).first()[0] <= max_inline_bytes
             entries = self.listing.collect() if fits else []
         self.inline: dict[int, str] = dict(map(tuple, entries))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.times import utc
-from rowtide.operators.relational import unbundle, union_all
+from rowtide.operators.relational import take_sample, unbundle, union_all
 from rowtide.sources.clocks import END_OF_TIME
 from rowtide.storage import Folder, scratch_folder
 
@@ -20,6 +20,7 @@ MIN_BATCHES = 3
 MAX_BATCHES = 360
 ROWS_PER_BATCH = 1_000_000_000
 
+_SAMPLES_PER_BATCH = 500
 _CLOCK = "clock"
 _STRETCH = "stretch"
 
@@ -28,14 +29,12 @@ def even_cuts(
     tables: Sequence[DataFrame], by: str, rows_per_batch: int = ROWS_PER_BATCH
 ) -> list[datetime]:
     """Moments that divide the rows into stretches of about equal size."""
-    times = union_all(table.select(F.unix_micros(by).alias("at")) for table in tables)
-    levels = ", ".join(f"{step / MAX_BATCHES}D" for step in range(MAX_BATCHES))
-    summary = times.selectExpr("count(at)", f"percentile_approx(at, array({levels}))")
-    count, quantiles = summary.first()
-    if not count:
+    times = union_all(table.select(F.unix_micros(by).alias("at")) for table in tables).dropna()
+    if not (total := times.count()):
         return []
-    batches = min(MAX_BATCHES, max(MIN_BATCHES, math.ceil(count / rows_per_batch)))
-    chosen = {quantiles[batch * MAX_BATCHES // batches] for batch in range(1, batches)}
+    batches = min(MAX_BATCHES, max(MIN_BATCHES, math.ceil(total / rows_per_batch)))
+    sample = sorted(at for (at,) in take_sample(times, batches * _SAMPLES_PER_BATCH, total))
+    chosen = {sample[batch * len(sample) // batches] for batch in range(1, batches)}
     return [utc(1970, 1, 1) + timedelta(microseconds=at) for at in sorted(chosen)]
 
 
@@ -73,7 +72,7 @@ class Replay:
         ends = F.posexplode(F.lit([*cuts, END_OF_TIME])).alias(_STRETCH, "ts")
         ticks = spark.range(0, 1, 1, 1).select(ends).select(F.struct("ts").alias(_CLOCK), _STRETCH)
         rows, staged = union_all([*parts, ticks]), folder / "staged"
-        rows.write.parquet(staged.path, partitionBy=_STRETCH)
+        staged.publish(rows, partition_by=[_STRETCH])
 
         self._waiting = [staged / f"{_STRETCH}={number}" for number in range(len(cuts) + 1)]
         self._delivered = 0

@@ -14,6 +14,7 @@ from rowtide.session import session_settings
 
 # Spark's default is a deprecated 96-bit type, which is slower and lets no filter skip row groups.
 _STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_TOKEN = "_token-"
 
 
 class Folder:
@@ -34,11 +35,6 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
-    @property
-    def fingerprint(self) -> str:
-        """A short name that is the same for this path in every run."""
-        return uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex
-
     def is_local(self) -> bool:
         return self._locate()[0].getUri().getScheme() == "file"
 
@@ -69,6 +65,12 @@ class Folder:
             self._created = file_system.mkdirs(location)
         return self
 
+    def token(self) -> str:
+        """A random name that the folder keeps across runs, but not if it is made anew."""
+        if not any(self.names(_TOKEN)):
+            (self / f"{_TOKEN}{uuid.uuid4().hex}").create()
+        return min(self.names(_TOKEN)).removeprefix(_TOKEN)
+
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the folder with ``rows`` in it as Parquet, unless it exists already.
 
@@ -77,7 +79,8 @@ class Folder:
         """
         if self.exists():
             return
-        draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        parent, slash, _ = self.path.rpartition("/")
+        draft = Folder(self.spark, f"{parent}{slash}_draft-{uuid.uuid4().hex}")
         with session_settings(rows.sparkSession, _STANDARD_TIMESTAMPS):
             rows.write.parquet(draft.path, partitionBy=list(partition_by))
         draft.move_to(self)

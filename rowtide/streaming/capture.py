@@ -104,7 +104,7 @@ def backfill(
     done = state / "done"
     if not done.exists():
         past = records_before(history, handover)
-        loaded_by("backfill", handle)(past, f"backfill-{state.fingerprint}")
+        loaded_by("backfill", handle)(past, f"backfill-{state.token()}")
         done.create()
     return handover
 

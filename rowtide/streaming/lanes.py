@@ -42,7 +42,7 @@ class Lanes:
         needed = F.max("count") / (_SAMPLED * IMPRESSIONS_PER_LANE)
         useful = F.least(needed, F.lit(PIECES_PER_TASK * task_count(history.sparkSession)))
         busiest = (
-            to_impressions(history.sample(_SAMPLED, seed=0))
+            to_impressions(history.sample(fraction=_SAMPLED, seed=0))
             .dropna(subset=["ads_id", "ts"])
             .groupBy("ads_id", period_number("ts", ATTRIBUTION_WINDOW))
             .count()

@@ -122,7 +122,7 @@ def retry_quarantine(gate: FrameGate, deliver: BatchHandler) -> DataFrame:
     still unreadable) and, if recovered, its ``op``, ``id`` and ``ts``.
     """
     files = gate.files
-    load = f"retry-{files.location(QUARANTINE).fingerprint}"
+    load = f"retry-{files.location(QUARANTINE).token()}"
     quarantine = files.read(QUARANTINE)
     waiting = quarantine.withColumnRenamed("reason", "first_reason")
     files.append(RETRIES, decode_frames(waiting, gate.registry, envelope_schema(["id"])), load)

@@ -32,7 +32,7 @@ def explain(spark, data_root, capsys):
         ("address_owner_as_of", 1),
         ("last_touch_attribution", 1),
         ("tombstone_keys", 1),
-        ("hot_keys_estimate", 1),
+        ("hot_keys_estimate", 2),
         ("change_sequence_faults", 2),
         ("click_through_rate", 3),
     ],

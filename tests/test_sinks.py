@@ -109,6 +109,14 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert work_folder(spark, "test").path != scratch.path
 
 
+def test_a_folder_made_anew_gets_a_new_token(folder):
+    state = (folder / "state").create()
+    first = state.token()
+    assert (folder / "state").token() == first
+    state.discard()
+    assert state.token() != first
+
+
 def test_a_remembered_decision_is_made_once(folder):
     assert remembered(folder / "choice", lambda: {"lanes": 2}) == {"lanes": 2}
     assert remembered(folder / "choice", lambda: {"lanes": 9}) == {"lanes": 2}

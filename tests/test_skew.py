@@ -56,10 +56,10 @@ def test_salted_join_equals_a_plain_join(events, lookup, how, distinct):
     assert_rows(salted, join_on(left, lookup, ["key"], how, below))
 
 
-@pytest.mark.parametrize("sample_rows", [skew.MAX_SAMPLE_ROWS, 200])
+@pytest.mark.parametrize("most_pieces", [skew.MAX_PIECES, 20])
 @pytest.mark.parametrize("names", [["previous", "following", "peak"], ["total", "following"]])
-def test_scan_equals_a_plain_window(events, monkeypatch, sample_rows, names):
-    monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", sample_rows)
+def test_scan_equals_a_plain_window(events, monkeypatch, most_pieces, names):
+    monkeypatch.setattr(skew, "MAX_PIECES", most_pieces)
     value, in_order = F.col("value"), Window.partitionBy("key").orderBy("at", "id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     later = in_order.rowsBetween(1, Window.unboundedFollowing)
