@@ -15,10 +15,11 @@ from rowtide.plans.running import Workspace, join_inputs, run_job_on_archive
 from rowtide.sources.replay import replayed
 from rowtide.sources.tables import read_ad_events, read_table
 from rowtide.streaming import click_join, click_results
-from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, LATE_EVENTS
+from rowtide.streaming.click_join import CLICK_PER_IMPRESSION
 from rowtide.streaming.click_results import CLICK_BURSTS, IMPRESSION_OUTCOMES, UNMATCHED_CLICKS
 from rowtide.streaming.flow import Flow
 from rowtide.streaming.lanes import Lanes
+from rowtide.streaming.late_events import LATE_EVENTS, join_keeping_late_rows
 from rowtide.streaming.monitors import AdReach
 
 log = logging.getLogger(__name__)
@@ -80,12 +81,10 @@ def click_join_late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     late_click.
     """
     impressions, clicks = read_ad_events(spark, data_dir)
-    events = {"impressions": impressions, "clicks": clicks}
-    work, lanes = Workspace(spark, LATE_EVENTS), Lanes.fitted(impressions, default=1)
+    work, events = Workspace(spark, LATE_EVENTS), {"impressions": impressions, "clicks": clicks}
     with replayed(events, "arrived_at") as replay:
         streams = map(replay.stream, events)
-        flow = click_join.join_keeping_late_rows(*streams, work.tables, lanes, replay.clock())
-        work.follow(replay, flow)
+        work.follow(replay, join_keeping_late_rows(*streams, work.tables, replay.clock()))
 
     def listed(table: str, with_click: str, without_click: str) -> DataFrame:
         outcome = F.when(F.col("click_id").isNotNull(), with_click).otherwise(without_click)

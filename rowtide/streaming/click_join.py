@@ -4,31 +4,19 @@ Impressions have ``impression_id``, ``ads_id`` and ``ts``; clicks have ``click_i
 Impressions may also have an ``offset_no``, which lets the join spread the copies of a single one.
 """
 
-from datetime import timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import envelope_schema
-from rowtide.functions.times import MILLISECOND, instant, period_number
+from rowtide.functions.times import instant, period_number
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW
 from rowtide.operators.decode import decode_frames
-from rowtide.operators.relational import union_all
-from rowtide.sinks.warehouse import Warehouse
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.streaming.event_time import (
-    CLICK_LATENESS,
-    IMPRESSION_LATENESS,
-    once_settled,
-    with_lateness,
-)
-from rowtide.streaming.flow import Flow, together
+from rowtide.streaming.event_time import CLICK_LATENESS, IMPRESSION_LATENESS, with_lateness
 from rowtide.streaming.lanes import Lanes
 
 CLICK_PER_IMPRESSION = "click_per_impression"
-LATE_EVENTS = "late_events"
 
 
 def ad_events(records: DataFrame, registry: SchemaRegistry, id_column: str) -> DataFrame:
@@ -49,16 +37,10 @@ def join_clicks(
 
     An impression without a click comes out once, with nulls, when the watermark has passed its
     hour. Rows behind the watermark are dropped, and state that can no longer match is released.
+    The join key includes the hour, so a row is compared only with partners close in time.
     """
-    return _join_watermarked(
-        with_lateness(impressions, IMPRESSION_LATENESS, clock),
-        with_lateness(clicks, CLICK_LATENESS, clock),
-        lanes,
-    )
-
-
-def _join_watermarked(impressions: DataFrame, clicks: DataFrame, lanes: Lanes) -> DataFrame:
-    """The join key includes the hour, so a row is compared only with partners close in time."""
+    impressions = with_lateness(impressions, IMPRESSION_LATENESS, clock)
+    clicks = with_lateness(clicks, CLICK_LATENESS, clock)
     period = period_number("ts", ATTRIBUTION_WINDOW)
     spread_by = "offset_no" if "offset_no" in impressions.columns else "impression_id"
     shown = impressions.select(
@@ -87,46 +69,3 @@ def dropped_rows(query: StreamingQuery) -> int:
     """State-operator input rows that the query's recent batches dropped as too late."""
     operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
     return sum(operator.numRowsDroppedByWatermark for operator in operators)
-
-
-def join_keeping_late_rows(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    target: Warehouse,
-    lanes: Lanes,
-    clock: DataFrame | None = None,
-) -> Flow:
-    """Join the events that arrived within their lateness bound, and store the others whole.
-
-    Lateness is judged per row, by ``arrived_at`` against ``ts``, so it does not depend on how the
-    batches fall, provided they come in order of arrival. Repeated rows count once.
-    """
-
-    def is_late(lateness: timedelta) -> Column:
-        return F.col("arrived_at") > F.col("ts") + F.lit(lateness)
-
-    def timely(events: DataFrame, id_column: str, lateness: timedelta) -> DataFrame:
-        narrow = events.where(~is_late(lateness)).select(id_column, "ads_id", "ts")
-        return once_settled(with_lateness(narrow, lateness, clock))
-
-    pairs = _join_watermarked(
-        timely(impressions, "impression_id", IMPRESSION_LATENESS),
-        timely(clicks, "click_id", CLICK_LATENESS),
-        lanes,
-    )
-    arrivals = union_all(
-        [
-            impressions.withColumn("late", is_late(IMPRESSION_LATENESS)),
-            clicks.withColumn("late", is_late(CLICK_LATENESS)),
-        ]
-    )
-    # The query follows its slowest watermark. With one on arrival time, an event dated in the
-    # future cannot push the join past timely rows that are yet to come.
-    guard = max(IMPRESSION_LATENESS, CLICK_LATENESS) + MILLISECOND
-    arrivals = with_lateness(arrivals, guard, clock, "arrived_at")
-    late = once_settled(arrivals.where("late").drop("late"))
-    slowest = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
-    return together(
-        Flow(pairs, partial(target.append, CLICK_PER_IMPRESSION), settings=slowest),
-        Flow(late, partial(target.append, LATE_EVENTS)),
-    )

@@ -1,85 +1,25 @@
-"""Streams of final results per impression, click or hour, computed without forming pairs.
+"""Streams of final results per impression, click or hour, computed without forming pairs."""
 
-A stream-stream join would emit impressions times clicks rows for a busy ad, only for them to be
-counted. Instead, events wait in state, spread evenly by their own ids, until the watermark shows
-that their hour can get no more matches. The hour is then released whole, together with every
-event it can match, and the batch operators take it from there.
-"""
-
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR, MINUTE, interval, period_number, utc_hour
+from rowtide.functions.times import HOUR, MINUTE, interval, utc_hour
 from rowtide.operators import attribution, click_rates
-from rowtide.operators.attribution import ATTRIBUTION_WINDOW
-from rowtide.operators.relational import union_all
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.storage import Folder
-from rowtide.streaming.event_time import (
-    CLICK_LATENESS,
-    IMPRESSION_LATENESS,
-    once_settled,
-    with_lateness,
-)
-from rowtide.streaming.flow import BatchHandler, Flow
+from rowtide.streaming.event_time import CLICK_LATENESS, once_settled, with_lateness
+from rowtide.streaming.flow import Flow
+from rowtide.streaming.settling import CLICK, when_settled
 
 CLICK_THROUGH_RATE = "click_through_rate"
 IMPRESSION_OUTCOMES = "impression_outcomes"
 UNMATCHED_CLICKS = "unmatched_clicks"
 CLICK_BURSTS = "click_bursts"
 
-_IMPRESSION, _CLICK = "impression", "click"
-
-
-def _settled_hours(
-    impressions: DataFrame, clicks: DataFrame, subject: str, clock: DataFrame | None
-) -> DataFrame:
-    """Release each ``subject`` event once, in the same batch as all events that it can match.
-
-    Spans of two hours start every hour. A subject waits in the one span that covers all its
-    possible partners; a partner waits in both spans that contain it. Rows that differ only in
-    ``ts`` are reduced to each hour's first and last, which match whatever those between do. That
-    removes repeats, and a side given without ids takes next to no state.
-    """
-
-    def side(events: DataFrame, name: str, lateness: timedelta) -> DataFrame:
-        others = [column for column in events.columns if column != "ts"]
-        return with_lateness(events, lateness, clock).select("ts", F.struct(*others).alias(name))
-
-    events = union_all(
-        [side(impressions, _IMPRESSION, IMPRESSION_LATENESS), side(clicks, _CLICK, CLICK_LATENESS)]
-    )
-    span = F.window("ts", interval(2 * ATTRIBUTION_WINDOW), interval(ATTRIBUTION_WINDOW))
-    period = period_number("ts", ATTRIBUTION_WINDOW)
-    in_first_half = period == period_number("span.start", ATTRIBUTION_WINDOW)
-    return (
-        events.withColumn("span", span)
-        .where(F.col(subject).isNull() | (in_first_half == (subject == _IMPRESSION)))
-        .groupBy("span", period.alias("period"), _IMPRESSION, _CLICK)
-        .agg(F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("times"))
-        .select(_IMPRESSION, _CLICK, F.explode("times").alias("ts"))
-    )
-
-
-def _on_settled(
-    released: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame], store: BatchHandler
-) -> Flow:
-    """A flow that stores what ``compute`` makes of the released impressions and clicks."""
-
-    def handle(batch: DataFrame, load: str) -> None:
-        impressions, clicks = (
-            batch.where(F.col(side).isNotNull()).select(f"{side}.*", "ts")
-            for side in (_IMPRESSION, _CLICK)
-        )
-        store(compute(impressions, clicks), load)
-
-    return Flow(released, handle, cache_batches=True)
-
 
 def hourly_rates(
     impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
@@ -97,27 +37,26 @@ def hourly_rates(
         )
         return click_rates.rates(per_id, "ads_id", "hour_start")
 
-    released = _settled_hours(
+    return when_settled(
         impressions.dropna(subset="impression_id").select("impression_id", "ads_id", "ts"),
         clicks.dropna(subset="click_id").select("ads_id", "ts"),
-        _IMPRESSION,
+        compute,
+        partial(target.append, CLICK_THROUGH_RATE),
         clock,
     )
-    return _on_settled(released, compute, partial(target.append, CLICK_THROUGH_RATE))
 
 
 def impression_outcomes(
     impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
 ) -> Flow:
     """Append one final row per impression: how many clicks matched it, the first and the last."""
-    released = _settled_hours(
+    return when_settled(
         impressions.select("impression_id", "ads_id", "ts"),
         clicks.select("click_id", "ads_id", "ts"),
-        _IMPRESSION,
+        attribution.click_outcomes,
+        partial(target.append, IMPRESSION_OUTCOMES),
         clock,
     )
-    store = partial(target.append, IMPRESSION_OUTCOMES)
-    return _on_settled(released, attribution.click_outcomes, store)
 
 
 def unmatched_clicks(
@@ -129,13 +68,14 @@ def unmatched_clicks(
         unmatched = attribution.with_matched(clicked, shown).where(~F.col("matched"))
         return unmatched.drop("matched").withColumnRenamed("ts", "click_ts")
 
-    released = _settled_hours(
+    return when_settled(
         impressions.select("ads_id", "ts"),
         clicks.select("click_id", "ads_id", "viewer_id", "ts"),
-        _CLICK,
+        compute,
+        partial(target.append, UNMATCHED_CLICKS),
         clock,
+        subject=CLICK,
     )
-    return _on_settled(released, compute, partial(target.append, UNMATCHED_CLICKS))
 
 
 class SlidingRates:
@@ -155,8 +95,8 @@ class SlidingRates:
         self, impressions: DataFrame, clicks: DataFrame, clock: DataFrame | None = None
     ) -> Flow:
         shown = impressions.select("impression_id", "ads_id", "placement", "ts")
-        released = _settled_hours(shown, clicks.select("ads_id", "ts"), _IMPRESSION, clock)
-        return _on_settled(released, self._count, self._table.merge)
+        clicked = clicks.select("ads_id", "ts")
+        return when_settled(shown, clicked, self._count, self._table.merge, clock)
 
     def _count(self, impressions: DataFrame, clicks: DataFrame) -> DataFrame:
         flagged = attribution.with_clicked(impressions, clicks, distinct=False)

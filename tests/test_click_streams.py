@@ -16,6 +16,7 @@ from rowtide.sources.replay import even_cuts
 from rowtide.streaming import click_join, click_results
 from rowtide.streaming.flow import CONTINUOUSLY, Flow
 from rowtide.streaming.lanes import Lanes
+from rowtide.streaming.late_events import LATE_EVENTS, join_keeping_late_rows
 from tests.compare import assert_rows, duckdb_over
 from tests.feeds import NOON, Inbox
 from tests.odd_tables import MICROSECOND
@@ -119,6 +120,24 @@ def test_an_outcome_is_appended_once_when_final(spark, impressions, clicks, tabl
     assert_rows(tables.read(click_results.IMPRESSION_OUTCOMES), expected)
 
 
+def test_events_dated_in_the_future_cost_no_timely_pair(spark, tmp_path, tables, folder):
+    columns = "ads_id bigint, ts timestamp, arrived_at timestamp"
+    impressions = Inbox(tmp_path / "shown", f"impression_id bigint, {columns}, placement string")
+    clicks = Inbox(tmp_path / "clicked", f"click_id bigint, {columns}")
+    flow = join_keeping_late_rows(impressions.stream(spark), clicks.stream(spark), tables)
+    impressions.add((1, 1, NOON, NOON, "top"), (2, 2, NOON + 9 * DAY, NOON, "top"))
+    clicks.add((21, 2, NOON + 9 * DAY, NOON))
+    finished(flow, folder)
+
+    too_late = 3, 1, NOON, NOON + 2 * HOUR + MICROSECOND, "side"
+    impressions.add(too_late, too_late, (4, 4, NOON + DAY, NOON + DAY, "top"))
+    clicks.add((11, 1, NOON, NOON + 3 * HOUR), (41, 4, NOON + DAY, NOON + DAY))
+    finished(flow, folder)
+    pairs = tables.read(click_join.CLICK_PER_IMPRESSION)
+    assert_rows(pairs.select("impression_id", "click_id"), [(1, 11)])
+    assert_rows(tables.read(LATE_EVENTS), [(*too_late, None)])
+
+
 def test_released_state_is_not_taken_for_a_small_batch(spark, impressions, clicks, tables, folder):
     impressions.add(*[(number, number, NOON) for number in range(20_000)])
     streams = impressions.stream(spark), clicks.stream(spark)
