@@ -14,10 +14,11 @@ from rowtide.operators.decode import decode_frames, readable
 from rowtide.operators.relational import for_each, labelled
 from rowtide.plans.running import Workspace, topic_archive
 from rowtide.sources.registry import read_registry
-from rowtide.sources.tables import read_ad_events, read_change_logs, read_table, stream_table
+from rowtide.sources.tables import read_ad_events, read_change_logs, read_table
 from rowtide.storage import checkpoint, stored, work_folder
 from rowtide.streaming.capture import audit_table_of_topic
 from rowtide.streaming.event_time import CLICK_LATENESS, IMPRESSION_LATENESS
+from rowtide.streaming.flow import Flow
 from rowtide.streaming.monitors import ChangeVolume
 
 log = logging.getLogger(__name__)
@@ -117,11 +118,12 @@ def change_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of changes per source table and hour by kind, with the worst delivery delay."""
     work = Workspace(spark, "change_volume")
     figures = ChangeVolume(work.folder / "figures")
-    logs = {
-        CUSTOMERS.name: stream_table(spark, data_dir, "customer_changes"),
-        ADDRESSES.name: stream_table(spark, data_dir, "address_changes"),
-    }
-    work.run(figures.flow(logs))
+
+    def build(customers: DataFrame, addresses: DataFrame, clock: DataFrame) -> Flow:
+        return figures.flow({CUSTOMERS.name: customers, ADDRESSES.name: addresses}, clock)
+
+    logs = ("customer_changes", "address_changes")
+    work.run_without_lateness(data_dir, logs, build, by="arrived_at")
     return figures.read()
 
 

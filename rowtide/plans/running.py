@@ -43,12 +43,12 @@ class Workspace:
         return query
 
     def run_without_lateness(
-        self, data_dir: str, names: Sequence[str], build: Callable[..., Flow]
+        self, data_dir: str, names: Sequence[str], build: Callable[..., Flow], by: str = "ts"
     ) -> None:
         """Take a watermarked flow through whole tables of events, so that none of them is late.
 
         ``build`` gets one stream per table, and a ``clock``. Tables that fit one batch are streamed
-        as they are. Larger ones are replayed in order of ``ts``, which releases state on the way.
+        as they are. Larger ones are replayed in order of ``by``, which releases state on the way.
         """
         spark = self.folder.spark
         size = sum(Folder(spark, table_path(data_dir, name)).size() for name in names)
@@ -57,7 +57,7 @@ class Workspace:
             self.run(build(*streams, clock=closing_clock(spark)))
         else:
             events = {name: read_table(spark, data_dir, name) for name in names}
-            with replayed(events, "ts") as replay:
+            with replayed(events, by) as replay:
                 self.follow(replay, build(*map(replay.stream, names), clock=replay.clock()))
 
 

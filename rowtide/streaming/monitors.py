@@ -33,7 +33,12 @@ class ChangeVolume:
         sums = [F.sum(name).alias(name) for name in self.COUNTED_OPS]
         return figures.groupBy(*self.KEYS).agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
 
-    def flow(self, logs: Mapping[str, DataFrame], disorder: timedelta = 7 * DAY) -> Flow:
+    def flow(
+        self,
+        logs: Mapping[str, DataFrame],
+        clock: DataFrame | None = None,
+        disorder: timedelta = 7 * DAY,
+    ) -> Flow:
         """Follow the logs, each of which must be in order of ``arrived_at`` to within ``disorder``.
 
         The copies of a change share their arrival time, so it is remembered for just that long.
@@ -41,7 +46,7 @@ class ChangeVolume:
 
         def arrivals(log: DataFrame) -> DataFrame:
             changes = only_changes(log).select("change_id", "op", "ts_ms", "arrived_at")
-            return with_lateness(changes, disorder, column="arrived_at")
+            return with_lateness(changes, disorder, clock, "arrived_at")
 
         fresh = first_sightings(for_each(logs, "table_name", arrivals))
         figures = fresh.select(

@@ -1,8 +1,10 @@
 """The archived topics, decoded one record at a time without Spark."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
+from itertools import groupby
 
 import pyarrow.parquet as pq
 
@@ -74,3 +76,8 @@ def readable_records(data_dir: str, table: str | None = None) -> list[Record]:
         for record in records_of(data_dir)
         if record.reason is None and (table is None or record.topic == f"{TOPIC_PREFIX}.{table}")
     ]
+
+
+def partitions_of(data_dir: str) -> Iterator[tuple[tuple[str, int], list[Record]]]:
+    for partition, records in groupby(records_of(data_dir), lambda record: record.position[:2]):
+        yield partition, list(records)

@@ -106,6 +106,13 @@ def test_a_backlog_is_captured_in_several_batches(spark, broker):
     assert len({file.rpartition("/")[0] for file in captured.inputFiles()}) == 2
 
 
+def test_the_newest_offsets_are_those_of_the_first_start(spark, broker):
+    for key in (1, 2, 3):
+        broker.send("customers", change("customers", id=key))
+        captured = run(spark, broker, starting_offsets="latest")
+    assert_rows(captured.select("id"), [("2",), ("3",)])
+
+
 def test_a_backfill_is_not_repeated_at_a_restart(spark, broker):
     options = {"backfill_archive": str(broker.archive.path), "keep": ["loaded_by"]}
     broker.send("customers", change("customers", id=1))

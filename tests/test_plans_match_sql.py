@@ -32,6 +32,7 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "unmatched_clicks_stream",
         "ctr_sliding_stream",
         "click_bursts_stream",
+        "change_volume_stream",
     ],
 )
 def test_events_too_many_for_one_batch_give_the_same_result(spark, odd_dir, name):

@@ -9,16 +9,9 @@ import pytest
 from rowtide.catalog import ADDRESSES, ALL_TABLES, CUSTOMERS
 from rowtide.functions.times import HOUR, MILLISECOND, utc
 from rowtide.plans import capture, click_streams, messages, monitoring, recovery, replicas
-from rowtide.plans.running import topic_archive
-from rowtide.sources.replay import even_cuts
 from tests.avro_codec import read_frame
 from tests.compare import assert_rows
-from tests.decoded_records import as_text, readable_records, records_of, registry_of
-
-
-def partitions_of(data_dir):
-    for partition, records in groupby(records_of(data_dir), lambda record: record.position[:2]):
-        yield partition, list(records)
+from tests.decoded_records import as_text, partitions_of, readable_records, records_of, registry_of
 
 
 def ad_events(data_dir, table):
@@ -69,16 +62,6 @@ def test_backfill_hands_over_to_the_stream(spark, data_dir):
     assert_rows(capture.cdc_backfill_then_stream(spark, data_dir), expected)
 
 
-def test_live_capture_starts_behind_the_newest_offsets(spark, data_dir):
-    cuts = even_cuts([topic_archive(spark, data_dir).read([CUSTOMERS.topic])], "broker_ts")
-    expected = []
-    for (topic, _), records in partitions_of(data_dir):
-        newest = max((r.offset_no for r in records if r.broker_ts < cuts[0]), default=-1)
-        later = [r for r in records if r.offset_no > newest and r.reason is None]
-        expected += [r.flat(CUSTOMERS.fields) for r in later if topic == CUSTOMERS.topic]
-    assert_rows(capture.live_broker_to_database(spark, data_dir), expected)
-
-
 def test_quarantine_holds_exactly_the_unreadable_records(spark, data_dir):
     expected = [
         (*record.position, record.broker_ts, record.reason, record.msg_value.hex().upper())
