@@ -1,6 +1,6 @@
 """Checks that data arrives on time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,16 +51,16 @@ def silences(events: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     )
 
 
-def _with_newest(events: DataFrame, id_column: str) -> DataFrame:
-    """Each distinct event with the ``newest`` event time that arrived before it, in microseconds.
+def _with_newest(events: DataFrame) -> DataFrame:
+    """Each distinct event with the ``newest`` time that its feed had shown before it arrived.
 
     Events that arrive together are ordered by ``ts``, so none of them can make another late.
     """
     arrivals = events.where(F.col("ts").isNotNull()).select(
-        F.col(id_column).alias("event_id"),
+        "feed",
+        "event_id",
         F.unix_micros("arrived_at").alias("arrived"),
         F.unix_micros("ts").alias("happened"),
-        F.lit(id_column).alias("feed"),
     )
     order = KeyOrder(arrivals, ["feed"], ["arrived", "happened", "event_id"])
     return order.scan(arrivals, distinct=True, newest=max_before(F.col("happened")))
@@ -70,12 +70,17 @@ def _is_late(lateness: timedelta) -> Column:
     return F.col("newest") - F.col("happened") > micros(lateness)
 
 
-def late_rows(events: DataFrame, id_column: str, lateness: timedelta) -> DataFrame:
-    """The events more than ``lateness`` older than the newest event that arrived before them."""
+def late_rows(events: DataFrame, lateness: Mapping[str, timedelta]) -> DataFrame:
+    """The events more than their feed's ``lateness`` older than the newest to arrive before them.
+
+    Events have ``feed``, ``event_id``, ``ts`` and ``arrived_at``.
+    """
+    is_late = [F.when(F.col("feed") == feed, _is_late(bound)) for feed, bound in lateness.items()]
     return (
-        _with_newest(events, id_column)
-        .where(_is_late(lateness))
+        _with_newest(events)
+        .where(F.coalesce(*is_late))
         .select(
+            "feed",
             "event_id",
             F.timestamp_micros("happened").alias("ts"),
             F.timestamp_micros("arrived").alias("arrived_at"),
@@ -85,8 +90,8 @@ def late_rows(events: DataFrame, id_column: str, lateness: timedelta) -> DataFra
     )
 
 
-def losses_by_lateness(events: DataFrame, id_column: str, minutes: Sequence[int]) -> DataFrame:
-    """For each candidate lateness bound, the number and share of events that it would make late."""
+def losses_by_lateness(events: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """Per feed and candidate bound, the number and share of events that would be ``late_rows``."""
     per_bound = [
         F.struct(
             F.lit(bound).alias("lateness_minutes"),
@@ -96,9 +101,9 @@ def losses_by_lateness(events: DataFrame, id_column: str, minutes: Sequence[int]
         for bound in minutes
     ]
     return (
-        _with_newest(events, id_column)
+        _with_newest(events)
+        .groupBy("feed")
         .agg(F.array(*per_bound).alias("bounds"))
-        .select(F.inline("bounds"))
-        .where(F.col("events") > 0)
+        .select("feed", F.inline("bounds"))
         .withColumn("late_share", F.col("late_events") / F.col("events"))
     )

@@ -172,8 +172,9 @@ class KeyOrder:
         # Copies would also inflate the sum of a piece, though not its first, last or greatest.
         if distinct and (self._has_flood or any(output.is_sum for output in outputs.values())):
             hot_rows = hot_rows.distinct()
-            others = _join_hot_keys(rows, self._hot, F.xxhash64(*self.keys), "left_anti")
-            all_rows = union_all([hot_rows, others])
+            # An anti join would be pushed into a union's inputs, where the key may be a constant.
+            tagged = _join_hot_keys(rows, self._hot, F.xxhash64(*self.keys), "left")
+            all_rows = union_all([hot_rows, tagged.where(F.col("_cuts").isNull()).drop("_cuts")])
         else:
             all_rows = self._with_piece(rows, "left")
         piece = [*self.keys, "_piece"]

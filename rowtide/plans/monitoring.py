@@ -51,24 +51,15 @@ def freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the impressions and clicks that arrived too far behind their stream for the join."""
-    impressions, clicks = read_ad_events(spark, data_dir)
-    feeds = {
-        "impressions": freshness.late_rows(impressions, "impression_id", IMPRESSION_LATENESS),
-        "clicks": freshness.late_rows(clicks, "click_id", CLICK_LATENESS),
-    }
-    return labelled(feeds, "feed")
+    bounds = {"impressions": IMPRESSION_LATENESS, "clicks": CLICK_LATENESS}
+    return freshness.late_rows(_ad_feeds(spark, data_dir), bounds)
 
 
 def lateness_bound_losses(
     spark: SparkSession, data_dir: str, minutes: Sequence[int] = (1, 10, 60, 120, 180, 720, 4320)
 ) -> DataFrame:
     """Show what share of the impressions and clicks each candidate lateness bound would lose."""
-    impressions, clicks = read_ad_events(spark, data_dir)
-    feeds = {
-        "impressions": freshness.losses_by_lateness(impressions, "impression_id", minutes),
-        "clicks": freshness.losses_by_lateness(clicks, "click_id", minutes),
-    }
-    return labelled(feeds, "feed")
+    return freshness.losses_by_lateness(_ad_feeds(spark, data_dir), minutes)
 
 
 def dump_reconciliation(
@@ -163,3 +154,12 @@ def changed_keys_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the message keys that hold one percent or more of a topic."""
     return estimates.hot_keys(topic_archive(spark, data_dir).read())
+
+
+def _ad_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    impressions, clicks = read_ad_events(spark, data_dir)
+    feeds = {
+        "impressions": impressions.withColumnRenamed("impression_id", "event_id"),
+        "clicks": clicks.withColumnRenamed("click_id", "event_id"),
+    }
+    return labelled(feeds, "feed")

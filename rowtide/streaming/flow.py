@@ -85,7 +85,7 @@ class Flow:
             .option("checkpointLocation", progress.path)
         )
         # A query copies the session's settings as it starts, so flows start one at a time.
-        with _STARTING, session_settings(spark, {**_session_defaults(progress), **self.settings}):
+        with _STARTING, session_settings(spark, {**_settings_for(progress), **self.settings}):
             if trigger_interval:
                 return writer.trigger(processingTime=trigger_interval).start()
             return writer.trigger(availableNow=True).start()
@@ -113,8 +113,8 @@ def handler_raised(failure: StreamingQueryException, kind: type[Exception]) -> b
     return f"{kind.__module__}.{kind.__name__}: " in str(failure)
 
 
-def _session_defaults(progress: Folder) -> dict[str, str]:
-    """The streaming settings that apply unless the session has its own."""
+def _settings_for(progress: Folder) -> dict[str, str]:
+    """The streaming settings that flows rely on, and defaults where the session has none."""
     spark = progress.spark
     # State is partitioned once and for all, and adaptive execution cannot merge idle partitions.
     cores = spark.sparkContext.defaultParallelism
@@ -124,4 +124,6 @@ def _session_defaults(progress: Folder) -> dict[str, str]:
         defaults |= _ROCKSDB_SETTINGS
     if progress.is_local():
         defaults |= _LOCAL_FILE_SETTINGS
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    # What waits in state comes out in a batch after the last one with input.
+    return unset | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}

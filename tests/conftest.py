@@ -20,11 +20,13 @@ SHORT_RUN_JVM = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session that refuses cross joins, with settings that the library must not rely on."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",

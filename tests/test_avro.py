@@ -81,6 +81,22 @@ def test_damaged_bodies_are_judged_like_one_at_a_time(damages):
     assert as_json(ENVELOPE, bodies) == expected
 
 
+@repeatable
+@given(st.lists(st.tuples(EVERYTHING, st.integers(0, 999), st.binary(max_size=12)), min_size=2))
+def test_a_damaged_body_does_not_disturb_its_neighbours(cases):
+    bodies = []
+    for value, place, garbage in cases:
+        body = encode(EVERY_TYPE, value)
+        bodies.append(body[: place % len(body)] + garbage + body[place % len(body) :])
+    assert as_json(EVERY_TYPE, bodies) == [as_json(EVERY_TYPE, [body])[0] for body in bodies]
+
+
+def test_a_record_may_refer_to_itself():
+    schema = record_schema("Link", n="long", rest=["null", "Link"])
+    values = [{"n": 1, "rest": {"n": 2, "rest": {"n": 3, "rest": None}}}, {"n": 4, "rest": None}]
+    assert as_json(schema, [encode(schema, v) for v in values]) == [json.dumps(v) for v in values]
+
+
 def test_projection_matches_by_name_and_turns_values_into_text():
     schema = record_schema("Row", b="boolean", n=["null", "long"], point=POINT, dropped="string")
     row = {"b": True, "n": -7, "point": {"x": 1}, "dropped": "x"}

@@ -17,9 +17,9 @@ def assert_counts_close(result, exact, keys):
     estimated = {row[:keys]: row[keys:] for row in rows_of(result)}
     assert len(estimated) == len(exact)
     for row in exact:
-        count, *estimates_ = estimated[row[:keys]]
+        count, *figures = estimated[row[:keys]]
         assert count == row[keys]
-        assert estimates_ == pytest.approx(row[keys + 1 :], rel=0.05, abs=2)
+        assert figures == pytest.approx(row[keys + 1 :], rel=0.05, abs=2)
 
 
 def test_reach_per_ad(spark, data_dir):
