@@ -1,8 +1,18 @@
 """Expressions over JSON text, for what ``from_json`` alone is too lenient or too lossy for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Spark accepts single quotes and NaN by default; JSON does not.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -18,12 +28,46 @@ _END = "rowtide_end"
 def parse_object(text: Column, schema: StructType) -> Column:
     """The text read under ``schema`` if it is exactly one complete, valid JSON object, else null.
 
-    A value of the wrong type is skipped without affecting its neighbours. Only a text with such a
-    value, or a malformed one, is parsed more than once.
+    Of a repeated name the last counts, and a value of the wrong type is null without affecting its
+    neighbours. Only a text with such a value, or a malformed one, is parsed more than once.
     """
     is_valid = _parse_flawless(text, StructType().add("anything", StringType())).isNotNull()
-    despite_types = F.when(is_valid, F.from_json(text, schema, STANDARD_JSON))
-    return F.coalesce(_parse_flawless(text, schema), despite_types)
+    despite_types = _once(
+        F.from_json(text, schema, STANDARD_JSON),
+        lambda parsed: _unless_overridden(parsed, _tag_strings(text), schema),
+    )
+    return F.coalesce(_parse_flawless(text, schema), F.when(is_valid, despite_types))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _tag_strings(text: Column) -> Column:
+    """Prefix every string and name with "s", so a value parsed as text still shows its kind."""
+    return F.regexp_replace(text, f'"({_STRING_BODY}"?)', '"s$1')
+
+
+def _unless_overridden(parsed: Column, last: Column, data_type: DataType) -> Column:
+    """Null a value whose name's ``last`` value is mistyped; ``from_json`` keeps an earlier one."""
+    is_object = last.rlike(r"^\s*\{")
+    if isinstance(data_type, IntegralType):
+        return F.when(last.try_cast(data_type).isNotNull(), parsed)
+    if isinstance(data_type, MapType):
+        return F.when(is_object, parsed)
+    if not isinstance(data_type, StructType):
+        return parsed
+
+    def checked(members: Column) -> Column:
+        fields = [
+            _unless_overridden(parsed[name], members[f"s{name}"], field.dataType).alias(name)
+            for name, field in zip(data_type.names, data_type)
+        ]
+        return F.struct(*fields)
+
+    as_text = StructType([StructField(f"s{name}", StringType()) for name in data_type.names])
+    return F.when(is_object, _once(F.from_json(last, as_text), checked))
 
 
 def _parse_flawless(text: Column, schema: StructType) -> Column:
@@ -42,8 +86,7 @@ def _parse_flawless(text: Column, schema: StructType) -> Column:
         is_whole = parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
         return F.when(is_whole, F.get(items, 0).dropFields(_END))
 
-    # The one-element array binds the attempt to a name, so that it is evaluated only once.
-    return F.transform(F.array(attempt), unwrap)[0]
+    return _once(attempt, unwrap)
 
 
 def quote_fragile_numbers(text: Column) -> Column:
@@ -61,12 +104,10 @@ def unquote_numbers(value: Column) -> Column:
 def outline(text: Column, parent: str) -> Column:
     """The members of the object in field ``parent``, each value cut to its first character.
 
-    Every string and name gets the prefix "s" before parsing, so that character tells the value's
-    kind. Few messages differ in their outline, which ``member_kinds`` spells out.
+    Few messages differ in their outline, which ``member_kinds`` spells out.
     """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY}"?)', '"s$1')
     schema = StructType().add(f"s{parent}", MapType(StringType(), StringType()))
-    members = parse_object(tagged, schema)[f"s{parent}"]
+    members = parse_object(_tag_strings(text), schema)[f"s{parent}"]
     return F.map_entries(F.transform_values(members, lambda _, value: F.substring(value, 1, 1)))
 
 

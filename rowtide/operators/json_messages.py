@@ -22,7 +22,7 @@ def parse_json(messages: DataFrame, schema: StructType, column: str = "body") ->
     """Add the struct ``parsed``, read from a text or UTF-8 column under a declared schema.
 
     Nothing is inferred. Names match in exact case, undeclared fields are dropped, and a value of
-    the wrong type is skipped without affecting its neighbours. A string field takes any value as
+    the wrong type is null without affecting its neighbours. A string field takes any value as
     text, numbers exactly as they were written. Anything but one whole JSON object gives null.
     """
     text, plain, quoted = F.col(column).cast("string"), F.col("_plain"), F.col("_quoted")

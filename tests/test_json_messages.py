@@ -34,10 +34,20 @@ def test_a_mistyped_value_makes_only_its_own_field_null(spark):
         (f'{{"n": {value}, "after": {{"id": {value}, "zip": 5}}, "op": "c"}}', None, None, "5", "c")
         for value in mistyped
     ]
-    expected.append(('{"n": -7, "after": [1], "op": "c"}', -7, None, None, "c"))
+    for padding in ("", "\n "):
+        expected.append((padding + '{"n": -7, "after": [1], "op": "c"}', -7, None, None, "c"))
     assert_parsed(spark, "n bigint, after struct<id: bigint, zip: string>, op string", expected)
 
 
+def test_the_last_of_a_repeated_name_counts_even_if_mistyped(spark):
+    expected = [
+        ('{"n": 7, "n": "7", "after": {"id": "1", "id": 2}}', None, 2),
+        ('{"n": "7", "n": 8, "after": {"id": 1, "id": 1.5}}', 8, None),
+        ('{"n": 9, "after": {"id": 1}, "after": "{}"}', 9, None),
+    ]
+    assert_parsed(spark, "n bigint, after struct<id: bigint>", expected)
+
+
 def test_anything_but_one_whole_object_gives_nulls(spark):
     whole = '{"a": "x"}'
     broken = [None, "", "null", '"a"', f"[{whole}]", whole[:-1], whole + "}", whole + whole]
