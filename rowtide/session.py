@@ -40,10 +40,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Folders on the cluster's shared file system."""
 
 import json
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.errors import ConfigurationError
-from rowtide.session import session_settings
+from rowtide.session import is_local_mode, session_settings
 
 # Spark's default is a deprecated 96-bit type, which is slower and lets no filter skip row groups.
 _STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -35,6 +34,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on any machine."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).toUri().toString()
+
     def is_local(self) -> bool:
         return self._locate()[0].getUri().getScheme() == "file"
 
@@ -65,6 +69,16 @@ class Folder:
             self._created = file_system.mkdirs(location)
         return self
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Add a new, small file to the folder and return its URI."""
+        file_system, location = (self / name)._locate()
+        stream = file_system.create(location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).uri()
+
     def token(self) -> str:
         """A random name that the folder keeps across runs, but not if it is made anew."""
         if not any(self.names(_TOKEN)):
@@ -101,13 +115,13 @@ class Folder:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a single machine may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Local mode may use its warehouse instead."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_local_mode(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder all executors share")
-        root = tempfile.mkdtemp(prefix="rowtide-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
