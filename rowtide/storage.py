@@ -151,7 +151,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish rows as a Parquet table, unless it exists already, and return that table."""
     folder.publish(rows, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return table.select(*rows.columns) if partition_by else table
 
 
 def remembered(folder: Folder, decide: Callable[[], dict]) -> dict:
