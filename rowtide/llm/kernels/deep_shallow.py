@@ -28,7 +28,7 @@ def sort_suffixes(
 
     places = expand_ranges(firsts, sizes)
     members, group_offsets = order[places], offsets_of(sizes)
-    is_induced = _follow_another_group(members, group_offsets, starts, ends)
+    is_induced = _follow_another_group(members, group_offsets, starts, ends) & (depth > 0)
     rank, shared = np.zeros((2, len(starts)), np.int64)
     in_tries = members[np.repeat(~is_induced, sizes)]
     spans = zip(starts[in_tries].tolist(), ends[in_tries].tolist())
