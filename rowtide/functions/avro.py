@@ -8,6 +8,7 @@ does work per field and batch, not per message.
 import base64
 import json
 from decimal import Decimal
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,17 +62,17 @@ class _Cursors:
         self.position = starts.copy()
         self.end = ends
 
-    def read(self, node: dict, rows: np.ndarray) -> pa.Array:
+    def read(self, node: dict, rows: np.ndarray, wanted: pa.DataType | None = None) -> pa.Array:
+        """The next values. If a struct is ``wanted``, records get only the fields that it names."""
         kind = node["type"]
         if kind == "null" or not rows.size:
             return pa.nulls(rows.size)
         if kind == "record":
-            fields = {field["name"]: self.read(field["type"], rows) for field in node["fields"]}
-            return _struct(fields, rows.size)
+            return self._record(node["fields"], rows, wanted)
         if kind == "union":
-            return self._union(node["branches"], rows)
+            return self._union(node["branches"], rows, wanted)
         if kind == "string":
-            return self._strings(rows)
+            return self._as_text(rows, self._copy(*self._advance(rows, self._longs(rows))))
         if kind in ("int", "long"):
             values = self._longs(rows)
             if kind == "int":
@@ -90,10 +91,49 @@ class _Cursors:
             return pa.array(raw.view(f"<f{width}").ravel())
         if kind in ("bytes", "fixed"):
             sizes = self._longs(rows) if kind == "bytes" else np.full(rows.size, node["size"])
-            chunks = self._slices(rows, sizes).to_pylist()
+            chunks = self._copy(*self._advance(rows, sizes)).to_pylist()
             return pa.array([_binary_text(node, chunk) for chunk in chunks], _TEXT)
         return self._collection(node, rows)
 
+    def skip(self, node: dict, rows: np.ndarray) -> None:
+        """Move past the next values, failing the same messages as ``read`` would."""
+        kind = node["type"]
+        if kind == "null" or not rows.size:
+            return
+        if kind == "record":
+            for field in node["fields"]:
+                self.skip(field["type"], rows)
+        elif kind == "union":
+            index = self._choice(len(node["branches"]), rows)
+            for number, branch in enumerate(node["branches"]):
+                self.skip(branch, rows[index == number])
+        elif kind == "string":
+            starts, stops = self._advance(rows, self._longs(rows))
+            # Only text beyond ASCII can be invalid.
+            suspect = self._high_bytes_before[stops] > self._high_bytes_before[starts]
+            if suspect.any():
+                self._as_text(rows[suspect], self._copy(starts[suspect], stops[suspect]))
+        else:
+            self.read(node, rows)
+
+    @cached_property
+    def _high_bytes_before(self) -> np.ndarray:
+        counts = np.zeros(len(self.data) + 1, np.min_scalar_type(len(self.data)))
+        counts[1:] = self.data >> 7
+        return np.cumsum(counts, out=counts)
+
+    def _record(self, fields: list[dict], rows: np.ndarray, wanted: pa.DataType | None) -> pa.Array:
+        values = {}
+        for field in fields:
+            name, node = field["name"], field["type"]
+            if not isinstance(wanted, pa.StructType):
+                values[name] = self.read(node, rows)
+            elif name in wanted.names:
+                values[name] = self.read(node, rows, wanted[name].type)
+            else:
+                self.skip(node, rows)
+        return _struct(values, rows.size)
+
     def _fail(self, rows: np.ndarray) -> None:
         if rows.size:
             self.position[rows] = self.end[rows] + 1
@@ -129,20 +169,23 @@ class _Cursors:
         index[invalid] = -1
         return index
 
-    def _slices(self, rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    def _advance(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move on by so many bytes, and return where they start and stop."""
         starts, ends = self.position[rows], self.end[rows]
         stops = self.position[rows] = starts + sizes
         invalid = np.flatnonzero((sizes < 0) | (sizes > ends - starts))
         self._fail(rows[invalid])
         starts[invalid] = stops[invalid] = ends[invalid]
+        return starts, stops
+
+    def _copy(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         # View the buffer as slice, gap, slice, ... and copy out every other element.
         offsets = pa.py_buffer(np.column_stack([starts, stops]).ravel())
-        count = 2 * rows.size - 1
+        count = 2 * starts.size - 1
         view = pa.Array.from_buffers(pa.large_binary(), count, [None, offsets, self.buffer])
         return view.take(np.arange(0, count, 2))
 
-    def _strings(self, rows: np.ndarray) -> pa.Array:
-        raw = self._slices(rows, self._longs(rows))
+    def _as_text(self, rows: np.ndarray, raw: pa.Array) -> pa.Array:
         try:
             return raw.cast(_TEXT)
         except pa.ArrowInvalid:
@@ -152,14 +195,14 @@ class _Cursors:
             self._fail(rows[broken])
             return pc.if_else(broken, b"", raw).cast(_TEXT)
 
-    def _union(self, branches: list[dict], rows: np.ndarray) -> pa.Array:
+    def _union(self, branches: list, rows: np.ndarray, wanted: pa.DataType | None) -> pa.Array:
         index = self._choice(len(branches), rows)
         used = {}
         for number, branch in enumerate(branches):
             chosen = index == number
             if branch["type"] != "null" and chosen.any():
                 places = pa.array(np.cumsum(chosen) - 1, mask=~chosen)
-                used[f"{_BRANCH}{number}"] = self.read(branch, rows[chosen]).take(places)
+                used[f"{_BRANCH}{number}"] = self.read(branch, rows[chosen], wanted).take(places)
         if len(used) > 1:
             return _struct(used, rows.size)
         return next(iter(used.values()), pa.nulls(rows.size))
@@ -179,7 +222,7 @@ class _Cursors:
             owners.append(active)
             starts.append(self.position[active])
             for part in parts:
-                self.read(part, active)
+                self.skip(part, active)
         owner = np.sort(np.concatenate(owners))
         items = _Cursors(self.buffer, np.sort(np.concatenate(starts)), self.end[owner])
         columns = [items.read(part, np.arange(owner.size)) for part in parts]
@@ -217,13 +260,15 @@ def _concat(*parts: pa.Array | str) -> pa.Array:
     return pc.binary_join_element_wise(*texts)
 
 
-def read_datums(schema: dict, bodies: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def read_datums(
+    schema: dict, bodies: pa.Array, wanted: pa.DataType | None = None
+) -> tuple[pa.Array, np.ndarray]:
     """Decode non-empty bodies of one schema into values and a mask of the complete, valid ones."""
     bodies = bodies.cast(pa.large_binary())
     _, offset_buffer, data = bodies.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[bodies.offset :][: len(bodies) + 1]
     cursors = _Cursors(data, offsets[:-1], offsets[1:])
-    return cursors.read(schema, np.arange(len(bodies))), cursors.position <= cursors.end
+    return cursors.read(schema, np.arange(len(bodies)), wanted), cursors.position <= cursors.end
 
 
 def project(values: pa.Array, target: pa.DataType) -> pa.Array:

@@ -1,7 +1,7 @@
 """Check and decode framed Avro messages. Everything here works on batches and streams alike.
 
 Headers are checked by Spark expressions. Only the bodies of sound, registered frames are handed
-to the Arrow decoder, and only the requested fields come back.
+to the Arrow decoder, which checks all their fields but builds only the requested ones.
 """
 
 import sys
@@ -148,7 +148,7 @@ def _decode_batch(
         rows = np.flatnonzero(ids == schema_id)
         schema = _avro_schema(inline.get(schema_id) or schemas[rows[0]].as_py())
         if schema is not None:
-            values, valid = avro.read_datums(schema, bodies.take(rows))
+            values, valid = avro.read_datums(schema, bodies.take(rows), datum_type)
             parts.append(convert(values).cast(datum_type))
             places[rows[valid]] = count + np.flatnonzero(valid)
             count += rows.size

@@ -73,25 +73,24 @@ def explain_tombstones(records: DataFrame, registry: SchemaRegistry) -> DataFram
     """Each tombstone with the ``id`` in its key and the kind of record that preceded it.
 
     A ``previous_kind`` other than delete (none, tombstone, unreadable, other) points to a lost or
-    damaged delete. Only the tombstones' keys and their predecessors are decoded.
+    damaged delete. Each value is reduced to its kind where it is read, so no payload is shuffled.
     """
-    rows = records.select(*POSITION, "msg_key", "msg_value")
-    previous = F.when(F.col("msg_key").isNotNull(), F.struct("msg_value"))
-    tombstones = (
-        KeyOrder(rows, [*PARTITION, "msg_key"], ["offset_no"])
-        .scan(rows, previous=last_before(previous))
-        .where(F.col("msg_value").isNull())
-        .select(*POSITION, "msg_key", F.isnull("previous").alias("is_first"), "previous.msg_value")
-    )
+    is_tombstone = F.col("msg_value").isNull()
     kind = (
-        F.when(F.col("is_first"), "none")
-        .when(F.col("msg_value").isNull(), "tombstone")
+        F.when(is_tombstone, "tombstone")
         .when(F.col("reason").isNotNull(), "unreadable")
         .when(F.col("op") == "d", "delete")
         .otherwise("other")
     )
-    classified = decode_frames(tombstones, registry, envelope_schema()).select(
-        *POSITION, "msg_key", kind.alias("previous_kind")
+    rows = records.where(is_tombstone | F.col("msg_key").isNotNull())
+    kinds = decode_frames(rows, registry, envelope_schema())
+    kinds = kinds.select(*POSITION, "msg_key", kind.alias("kind"))
+    previous = F.when(F.col("msg_key").isNotNull(), F.col("kind"))
+    classified = (
+        KeyOrder(records, [*PARTITION, "msg_key"], ["offset_no"])
+        .scan(kinds, previous_kind=last_before(previous))
+        .where(F.col("kind") == "tombstone")
+        .fillna({"previous_kind": "none"})
     )
     keys = decode_frames(classified, registry, StructType().add("id", StringType()), "msg_key")
     return keys.select(*POSITION, "id", "previous_kind")

@@ -39,12 +39,15 @@ EVERYTHING = st.builds(
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 
-def read(schema, bodies):
-    return avro.read_datums(avro.parse_schema(json.dumps(schema)), pa.array(bodies, pa.binary()))
+def read(schema, bodies, wanted=None):
+    parsed = avro.parse_schema(json.dumps(schema))
+    return avro.read_datums(parsed, pa.array(bodies, pa.binary()), wanted)
 
 
 def as_json(schema, bodies):
+    """The valid bodies as JSON. Skipping all fields must find the same ones valid."""
     values, valid = read(schema, bodies)
+    assert read(schema, bodies, wanted=pa.struct([]))[1].tolist() == valid.tolist()
     return [text if ok else None for text, ok in zip(avro.to_json(values).to_pylist(), valid)]
 
 
@@ -97,6 +100,13 @@ def test_a_record_may_refer_to_itself():
     assert as_json(schema, [encode(schema, v) for v in values]) == [json.dumps(v) for v in values]
 
 
+def test_unwanted_fields_are_not_built():
+    image = {"email": "a@x.test", "id": 7}
+    body = encode(ENVELOPE, {"before": image, "after": image, "source": {}, "op": "u", "ts_ms": 5})
+    wanted = pa.struct({"op": pa.string(), "after": pa.struct({"id": pa.string()})})
+    assert read(ENVELOPE, [body], wanted)[0].to_pylist() == [{"after": {"id": 7}, "op": "u"}]
+
+
 def test_projection_matches_by_name_and_turns_values_into_text():
     schema = record_schema("Row", b="boolean", n=["null", "long"], point=POINT, dropped="string")
     row = {"b": True, "n": -7, "point": {"x": 1}, "dropped": "x"}

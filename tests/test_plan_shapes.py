@@ -62,3 +62,8 @@ def test_unused_images_and_fields_are_not_read(explain):
     (read_schema,) = re.findall("ReadSchema: .*", explain("customers_current_state"))
     assert "before" not in read_schema
     assert "after:struct<first_name:string,last_name:string,email:string>" in read_schema
+
+
+def test_no_payload_is_shuffled_or_sorted_to_explain_tombstones(explain):
+    steps = re.findall(r"^\(\d+\) (?:Exchange|Sort)\n.*", explain("tombstone_keys"), re.MULTILINE)
+    assert steps and not any("msg_value" in step for step in steps)
