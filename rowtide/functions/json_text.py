@@ -1,5 +1,6 @@
 """Expressions over JSON text, for what ``from_json`` alone is too lenient or too lossy for."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -22,7 +23,8 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _FRAGILE_NUMBER = r"-0(?![\d.eE])|-?\d++[.eE][\d.eE+-]*+"
 # A Unicode noncharacter, reserved for a program's internal use.
 _MARK = "\ufdd0"
-_END = "rowtide_end"
+# A name that no message can know.
+_END = f"end_{uuid.uuid4().hex}"
 
 
 def parse_object(text: Column, schema: StructType) -> Column:

@@ -10,8 +10,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# The first and last epoch millisecond of the years 1 to 9999, the range of a SQL timestamp.
-_TIMESTAMP_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# A timestamp is a 64-bit number of microseconds, which spans 292,000 years on each side of 1970.
+_LARGEST_MS = 2**63 // 1000
 
 
 def utc(year: int, month: int, day: int, hour: int = 0) -> datetime:
@@ -39,13 +39,13 @@ def interval(span: timedelta) -> str:
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole 64-bit range."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 
 def instant(milliseconds: Column | str) -> Column:
     """The timestamp of an epoch-millisecond value; null if no timestamp can hold it."""
     value = F.col(milliseconds) if isinstance(milliseconds, str) else milliseconds
-    return F.timestamp_millis(F.when(value.between(*_TIMESTAMP_RANGE_MS), value))
+    return F.timestamp_millis(F.when(value.between(-_LARGEST_MS, _LARGEST_MS), value))
 
 
 def period_number(ts: Column | str, period: timedelta) -> Column:
