@@ -9,5 +9,8 @@ class Warehouse(Protocol):
     def append(self, table: str, rows: DataFrame, load: str) -> None:
         """Add rows to a table, creating it if absent. A ``load`` seen before is ignored."""
 
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
+
     def read(self, table: str) -> DataFrame:
         """The table as stored."""

@@ -1,6 +1,7 @@
 """Sinks store each load once and whole, and remove nothing that they did not write."""
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -69,6 +70,32 @@ def test_rows_that_a_retried_task_inserts_twice_reach_the_table_once(database, r
     assert_rows(database.read("target"), ROWS)
 
 
+def test_a_crash_between_chunks_stores_each_row_once(spark, database, monkeypatch):
+    load = ROWS + [(None, None)] * 48
+    rows = local_table(spark, load, "type string, ts timestamp")
+    chunked = DatabaseWarehouse(spark, replace(database.settings, transaction_rows=16))
+    transfer, sizes = chunked._transfer, []
+
+    def crash_at_the_third(*arguments):
+        if len(sizes) == 2:
+            raise OSError("simulated crash")
+        sizes.append(arguments[-1])
+        return transfer(*arguments)
+
+    monkeypatch.setattr(chunked, "_transfer", crash_at_the_third)
+    with pytest.raises(OSError, match="simulated crash"):
+        chunked.append("target", rows, "a_1")
+    assert chunked.read("target").count() == sum(sizes) and max(sizes) < 24
+    database.append("target", rows.repartition(3), "a_1")
+    assert_rows(database.read("target"), load)
+
+
+def test_a_table_with_other_columns_is_refused(database, rows):
+    database.append("target", rows, "a")
+    with pytest.raises(ConfigurationError, match=r"has the columns \['ts', 'type'\], not"):
+        database.append("target", rows.withColumn("more", F.lit(1)), "b")
+
+
 def test_table_names_cannot_carry_sql(database, rows):
     with pytest.raises(ConfigurationError, match="not a plain table name"):
         database.append("t; DROP TABLE t", rows, "a")
