@@ -6,9 +6,9 @@ Both sources give ``topic``, ``partition_no``, ``offset_no``, ``broker_ts``, ``m
 
 import json
 import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from rowtide.sources.tables import SCHEMAS, stream_parquet
 PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "offset_no"]
 RECORD_COLUMNS = [*POSITION, "broker_ts", "msg_key", "msg_value"]
+_EARLIEST_OFFSET = -2
 
 
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ class KafkaTopics:
     """Live topics. Needs the ``spark-sql-kafka`` package on the class path.
 
     Records that the broker has already discarded are skipped instead of failing the job.
+    A partition without a start position, such as a new one, is read from its beginning.
     ``options`` go to Spark's Kafka source; ``minPartitions`` splits a busy partition over tasks.
     """
 
@@ -49,22 +51,43 @@ class KafkaTopics:
             subscription = {"subscribe": ",".join(topics)}
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            "startingOffsets": self._starting_offsets(),
+            "startingOffsets": self._starting_offsets(topics),
             "failOnDataLoss": "false",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **subscription,
             **self.options,
         }
 
-    def _starting_offsets(self) -> str:
+    def _starting_offsets(self, topics: Sequence[str] | None) -> str:
         if isinstance(self.start, str):
             return self.start
         # One number per broker partition, which is what the Kafka source itself keeps track of.
-        offsets = defaultdict(dict)
-        for topic, partition, offset in self.start.select(*PARTITION, "start_offset").collect():
-            offsets[topic][partition] = offset
+        starts = self.start.select(*PARTITION, "start_offset").collect()
+        known = {(topic, partition): offset for topic, partition, offset in starts}
+        offsets = {
+            topic: {number: known.get((topic, number), _EARLIEST_OFFSET) for number in range(count)}
+            for topic, count in self.partition_counts().items()
+            if (topic.startswith(f"{self.topic_prefix}.") if topics is None else topic in topics)
+        }
         return json.dumps(offsets, sort_keys=True)
 
+    def partition_counts(self) -> dict[str, int]:
+        """Ask the brokers how many partitions each topic has, with the source's own client."""
+        jvm = self.spark._jvm
+        kafka, settings = jvm.org.apache.kafka, jvm.java.util.Properties()
+        settings.setProperty("bootstrap.servers", self.bootstrap_servers)
+        for name, value in self.options.items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), str(value))
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            return {topic: len(partitions) for topic, partitions in client.listTopics().items()}
+
+    def read(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """All that the brokers still hold of the topics."""
+        options = replace(self, start="earliest").reader_options(topics)
+        return from_kafka_columns(self.spark.read.format("kafka").options(**options).load())
+
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Stream the named topics, or all topics of the captured database."""
         reader = self.spark.readStream.format("kafka").options(**self.reader_options(topics))

@@ -67,11 +67,15 @@ def test_kafka_is_read_from_the_newest_offsets_and_tolerates_lost_records(spark)
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("latest", "false")
 
 
-def test_kafka_can_start_at_handover_offsets(spark):
+def test_kafka_starts_at_handover_offsets_and_reads_other_partitions_whole(spark, monkeypatch):
+    archived, unarchived = CUSTOMERS.topic, "dbserver1.inventory.vouchers"
+    on_broker = {archived: 3, unarchived: 1, "elsewhere": 1}
+    monkeypatch.setattr(KafkaTopics, "partition_counts", lambda source: on_broker)
     schema = "topic string, partition_no int, start_offset bigint"
-    start = local_table(spark, [("t", 0, 5), ("t", 1, 2**40)], schema)
+    start = local_table(spark, [(archived, 0, 5), (archived, 1, 2**40), ("gone", 0, 1)], schema)
     options = KafkaTopics(spark, "broker.test:9092", start).reader_options()
-    assert json.loads(options["startingOffsets"]) == {"t": {"0": 5, "1": 2**40}}
+    expected = {archived: {"0": 5, "1": 2**40, "2": -2}, unarchived: {"0": -2}}
+    assert json.loads(options["startingOffsets"]) == expected
     assert options["subscribePattern"] == r"dbserver1\.inventory\..+"
 
 
