@@ -4,14 +4,24 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.relational import latest_per_key
+from rowtide.operators.skew import salted_join
+from rowtide.session import local_table, session_settings
 from rowtide.storage import Folder
 
 log = logging.getLogger(__name__)
 
+_BUCKETS = 2**16
+# A lookup skips whole pages and row groups, and reads the dictionaries of the others.
+_INDEXED_LAYOUT = {
+    "parquet.page.row.count.limit": "2000",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.dictionary.page.size": str(32 * 2**10),
+}
+
 
 class _Layer(NamedTuple):
     """The merges numbered ``first`` to ``last``, reduced to one row per key."""
@@ -34,6 +44,10 @@ class MergeTable:
 
     ``combine`` reduces rows to one per key and must not care how they are grouped or ordered.
     Without it, each merge brings at most one row per key, which replaces the stored one.
+
+    A table that is ``indexed_by`` a column, which must not change for a key, can be looked up by
+    it. Its layers are then dealt into files and sorted by a hash bucket of that column, so a lookup
+    reads only the pages of the buckets that it asks for.
     """
 
     def __init__(
@@ -43,11 +57,13 @@ class MergeTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_layers: int = 8,
+        indexed_by: str | None = None,
     ):
         self.folder = folder
         self.keys = list(keys)
         self._schema = schema if combine else f"{schema}, _merge bigint"
         self._combine = combine
+        self._indexed_by = indexed_by
         self._max_layers = max_layers
         self._written: dict[_Layer, Folder] = {}
         self._superseded: list[Folder] = []
@@ -66,31 +82,27 @@ class MergeTable:
             rows = rows.withColumn("_merge", F.lit(number).cast("bigint"))
         self._publish(_Layer(number, number, load), rows)
 
-    def read(
-        self,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        before: str | None = None,
-    ) -> DataFrame:
-        """The table, optionally as it stood ``before`` the load now being applied.
-
-        ``narrow`` filters the layers ahead of the merge. It must keep all rows of a key or none.
-        """
-        layers = [layer for layer in self._layers() if layer.load != before]
-        rows = narrow(self._scan(layers))
-        return (self._reduce(rows) if len(layers) > 1 else rows).drop("_merge")
+    def read(self) -> DataFrame:
+        layers = self._layers()
+        return self._current(self._scan(layers), layers)
 
     def merged_by(self, load: str) -> DataFrame:
         """What the latest load brought, one row per key."""
         return self._scan([layer for layer in self._layers() if layer.load == load]).drop("_merge")
 
     def look_up(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows for the non-null keys in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        return self.read(lambda rows: rows.join(keys, self.keys, "left_semi"), before)
+        """The rows with an indexed value in ``wanted``, or as they stood ``before`` a load.
 
-    def all_versions(self) -> DataFrame:
-        """Every stored row, outdated ones included: a superset of the table without a shuffle."""
-        return self._scan(self._layers()).drop("_merge")
+        ``wanted`` is read more than once, so it should be stored or cached.
+        """
+        layers = [layer for layer in self._layers() if layer.load != before]
+        if not layers:
+            return self._current(self._scan(layers), layers)
+        buckets = wanted.select(self._bucket()).distinct().toArrow()["_bucket"].to_pylist()
+        rows = self._scan(layers, buckets) if buckets else self._scan([])
+        values = wanted.select(self._indexed_by).distinct()
+        found = salted_join(rows, values, values.columns, "left_semi", spread_by=self.keys[-1])
+        return self._current(found, layers)
 
     def compact(self) -> Folder:
         """Fold everything into one layer, a plain Parquet table, and return its folder."""
@@ -109,11 +121,20 @@ class MergeTable:
                 current.append(layer)
         return current
 
-    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
-        paths = [(self.folder / layer.name).path for layer in layers]
+    def _scan(self, layers: Sequence[_Layer], buckets: Sequence[int] = ()) -> DataFrame:
+        spark, paths = self.folder.spark, [(self.folder / layer.name).path for layer in layers]
         if not paths:
-            return self.folder.spark.createDataFrame([], self._schema).where(F.lit(False))
-        return self.folder.spark.read.schema(self._schema).parquet(*paths)
+            return local_table(spark, [], self._schema)
+        rows = spark.read.schema(f"{self._schema}, _bucket int").parquet(*paths)
+        if buckets:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})")
+        return rows.drop("_bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._indexed_by), F.lit(_BUCKETS)).cast("int").alias("_bucket")
+
+    def _current(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
+        return (self._reduce(rows) if len(layers) > 1 else rows).drop("_merge")
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows) if self._combine else latest_per_key(rows, self.keys, ["_merge"])
@@ -138,4 +159,8 @@ class MergeTable:
 
     def _publish(self, layer: _Layer, rows: DataFrame) -> None:
         self._written[layer] = self.folder / layer.name
-        self._written[layer].publish(rows)
+        if self._indexed_by:
+            rows = rows.select("*", self._bucket()).hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket", self._indexed_by)
+        with session_settings(rows.sparkSession, _INDEXED_LAYOUT if self._indexed_by else {}):
+            self._written[layer].publish(rows)

@@ -37,23 +37,32 @@ def change_rows_schema(fields: Sequence[str], position: Sequence[str] = LOG_POSI
 
 
 def last_change_table(
-    folder: Folder, fields: Sequence[str], position: Sequence[str] = LOG_POSITION
+    folder: Folder,
+    fields: Sequence[str],
+    position: Sequence[str] = LOG_POSITION,
+    indexed_by: str | None = "row_key",
 ) -> MergeTable:
     """A table that takes ``state.change_rows`` and keeps each key's last change."""
     latest = partial(latest_per_key, keys=["row_key"], order=["ts_ms", *position])
-    return MergeTable(folder, change_rows_schema(fields, position), ["row_key"], latest)
+    schema = change_rows_schema(fields, position)
+    return MergeTable(folder, schema, ["row_key"], latest, indexed_by=indexed_by)
+
+
+def topic_log(decoded: DataFrame, table: CapturedTable) -> DataFrame:
+    """A table's decoded records as a change log that is ordered by ``TOPIC_POSITION``."""
+    position = [F.col(name).cast("bigint") for name in TOPIC_POSITION]
+    key = keyed_field(table.key).alias("row_key")
+    own = decoded.where(F.col("topic") == table.topic)
+    return own.select(key, *position, "op", "ts_ms", "after").dropna(subset="row_key")
 
 
 def from_topic(gate: FrameGate, table: CapturedTable, apply: BatchHandler) -> BatchHandler:
     """Feed a table's raw records to a replica that was opened with ``TOPIC_POSITION``."""
     schema = envelope_schema(table.fields, before=[table.key])
-    position = [F.col(name).cast("bigint") for name in TOPIC_POSITION]
 
     def handle(records: DataFrame, load: str) -> None:
         with gate.decode(records, schema, load) as decoded:
-            key = keyed_field(table.key).alias("row_key")
-            log = decoded.select(key, *position, "op", "ts_ms", "after")
-            apply(log.dropna(subset="row_key"), load)
+            apply(topic_log(decoded, table), load)
 
     return handle
 
@@ -65,7 +74,7 @@ class Mirror:
         self, folder: Folder, fields: Sequence[str], position: Sequence[str] = LOG_POSITION
     ):
         self._fields, self._position = list(fields), list(position)
-        self._table = last_change_table(folder, fields, position)
+        self._table = last_change_table(folder, fields, position, indexed_by=None)
 
     def apply(self, log: DataFrame, load: str) -> None:
         self._table.merge(change_rows(log, self._fields, self._position), load)

@@ -24,8 +24,9 @@ from rowtide.streaming.replicas import change_rows_schema, last_change_table, wi
 class PeriodHistory:
     """One period per change, ended by the key's next change. A late change splits its period.
 
-    Deletes are stored as periods too, since a late change may have to end at one. Periods of zero
-    length are stored in any case, and read back with ``show_instants``.
+    Each key's open period is stored apart from the closed ones, which are read only for keys with
+    a late change. Deletes are stored as periods too, since a late change may have to end at one.
+    Periods of zero length are stored in any case, and read back with ``show_instants``.
     """
 
     def __init__(
@@ -38,30 +39,28 @@ class PeriodHistory:
         self._fields, self._position = list(fields), list(position)
         self._show_instants = show_instants
         schema = f"{change_rows_schema(fields, position)}, until_ms bigint"
-        self._table = MergeTable(folder, schema, position)
+        self._open = last_change_table(folder / "open", fields, position)
+        self._closed = MergeTable(folder / "closed", schema, position, indexed_by="row_key")
 
     def apply(self, log: DataFrame, load: str) -> None:
-        arrived = change_rows(log, self._fields, self._position)
+        arrived, until = change_rows(log, self._fields, self._position), F.col("until_ms")
+        self._open.merge(arrived, load)
         earliest = arrived.groupBy("row_key").agg(F.min("ts_ms").alias("earliest_ms"))
-
-        def of_touched_keys(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, earliest, ["row_key"], "inner", spread_by=self._position[-1])
-
-        # A period that ended before its key's earliest new change cannot be affected.
-        until = F.col("until_ms")
-        affected = self._table.read(of_touched_keys, before=load).where(
-            until.isNull() | (until >= F.col("earliest_ms"))
-        )
-        known = affected.select(*arrived.columns, F.struct(until).alias("stored"))
-        changes = union_all([known, arrived]).groupBy(*arrived.columns)
-        with cached(changes.agg(F.max("stored").alias("stored"))) as candidates:
-            order = KeyOrder(candidates, ["row_key"], ["ts_ms", *self._position])
-            periods = order.scan(candidates, until_ms=first_after(F.col("ts_ms")))
-            altered = periods.where(~F.struct(until).eqNullSafe(F.col("stored")))
-            self._table.merge(altered.drop("stored"), load)
+        was_open = self._open.look_up(self._open.merged_by(load), before=load)
+        with cached(was_open.join(earliest, "row_key")) as reached:
+            late = reached.where("earliest_ms <= ts_ms").select("row_key", "earliest_ms")
+            closed = self._closed.look_up(late, before=load)
+            closed = salted_join(closed, late, ["row_key"], "inner", spread_by=self._position[-1])
+            # A period that ended before its key's earliest new change cannot be affected.
+            affected = closed.where(until >= F.col("earliest_ms"))
+            changes = union_all([affected, reached, arrived]).groupBy(*arrived.columns)
+            with cached(changes.agg(F.max(until).alias("stored"))) as candidates:
+                order = KeyOrder(candidates, ["row_key"], ["ts_ms", *self._position])
+                periods = order.scan(candidates, until_ms=first_after(F.col("ts_ms")))
+                self._closed.merge(periods.where("NOT until_ms <=> stored").drop("stored"), load)
 
     def read(self) -> DataFrame:
-        versions = self._table.read().where(~is_delete())
+        versions = union_all([self._closed.read(), self._open.read()]).where(~is_delete())
         if not self._show_instants:
             versions = versions.where(~F.col("until_ms").eqNullSafe(F.col("ts_ms")))
         return versions.select(
@@ -105,17 +104,32 @@ class LiveCounts:
 
 
 class AddressOwnerView:
-    """Every live address with its customer, following the changes of both tables."""
+    """Every live address with its customer, following the changes of both tables.
 
-    ADDRESS_FIELDS = ("customer_id", "street", "city", "state")
-    CUSTOMER_FIELDS = ("last_name", "email")
+    ``address_fields`` must include ``customer_id``. A table of all the addresses that each customer
+    has ever had leads from a changed customer to the rows that may need an update.
+    """
 
-    def __init__(self, folder: Folder):
-        self._customers = last_change_table(folder / "customers", self.CUSTOMER_FIELDS)
-        self._addresses = last_change_table(folder / "addresses", self.ADDRESS_FIELDS)
+    def __init__(
+        self,
+        folder: Folder,
+        address_fields: Sequence[str] = ("customer_id", "street", "city", "state"),
+        customer_fields: Sequence[str] = ("last_name", "email"),
+        position: Sequence[str] = LOG_POSITION,
+    ):
+        self._address_fields, self._customer_fields = list(address_fields), list(customer_fields)
+        self._position = list(position)
+        self._customers = last_change_table(folder / "customers", customer_fields, position)
+        self._addresses = last_change_table(folder / "addresses", address_fields, position)
+        self._ever_owned = MergeTable(
+            folder / "ever_owned",
+            "customer_id string, row_key string",
+            ["customer_id", "row_key"],
+            lambda pairs: pairs.distinct(),
+            indexed_by="customer_id",
+        )
         schema = with_text_columns(
-            "row_key string, op string, has_customer boolean",
-            self.ADDRESS_FIELDS + self.CUSTOMER_FIELDS,
+            "row_key string, op string, has_customer boolean", [*address_fields, *customer_fields]
         )
         self._joined = MergeTable(folder / "joined", schema, ["row_key"])
 
@@ -126,19 +140,18 @@ class AddressOwnerView:
 
     def apply(self, inputs: DataFrame, load: str) -> None:
         def take_in(table: MergeTable, name: str, fields: Sequence[str]) -> DataFrame:
-            table.merge(change_rows(unbundle(inputs, name), fields), load)
+            table.merge(change_rows(unbundle(inputs, name), fields, self._position), load)
             return table.merged_by(load)
 
-        customers = take_in(self._customers, "customers", self.CUSTOMER_FIELDS)
-        addresses = take_in(self._addresses, "addresses", self.ADDRESS_FIELDS)
-        of_changed_customers = salted_join(
-            self._addresses.all_versions(),
-            customers.select(F.col("row_key").alias("customer_id")),
-            ["customer_id"],
-            "left_semi",
-            spread_by="row_key",
-        )
-        with cached(self._addresses.look_up(addresses.unionByName(of_changed_customers))) as stale:
+        customers = take_in(self._customers, "customers", self._customer_fields)
+        addresses = take_in(self._addresses, "addresses", self._address_fields)
+        self._ever_owned.merge(addresses.select(self._ever_owned.keys).dropna(), load)
+        changed_owners = customers.select(F.col("row_key").alias("customer_id"))
+        theirs = self._ever_owned.look_up(changed_owners, before=load)
+        with (
+            cached(union_all([addresses, theirs]).select("row_key")) as touched,
+            cached(self._addresses.look_up(touched)) as stale,
+        ):
             self._joined.merge(self._with_owner(stale), load)
 
     def _with_owner(self, addresses: DataFrame) -> DataFrame:
@@ -148,13 +161,15 @@ class AddressOwnerView:
             .select(
                 F.col("row_key").alias("customer_id"),
                 F.lit(True).alias("has_customer"),
-                *self.CUSTOMER_FIELDS,
+                *self._customer_fields,
             )
         )
         joined = salted_join(addresses, owners, ["customer_id"], "left", spread_by="row_key")
-        return joined.fillna({"has_customer": False}).drop(*CHANGE_ORDER)
+        return joined.fillna({"has_customer": False}).drop("ts_ms", *self._position)
 
-    def read(self) -> DataFrame:
-        live = self._joined.read().where(~is_delete())
+    def read(self, load: str | None = None) -> DataFrame:
+        """The joined table, or just the rows that the latest ``load`` wrote."""
+        rows = self._joined.read() if load is None else self._joined.merged_by(load)
         address_id = F.col("row_key").alias("address_id")
-        return live.select(address_id, *self.ADDRESS_FIELDS, "has_customer", *self.CUSTOMER_FIELDS)
+        columns = [address_id, *self._address_fields, "has_customer", *self._customer_fields]
+        return rows.where(~is_delete()).select(columns)
