@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from rowtide.errors import ConfigurationError, RegistryError
-from rowtide.jobs import JOBS, OPTIONS, JobOptions, job_output, start_job
+from rowtide.jobs import JOBS, OPTIONS, job_output, start_job
 from rowtide.jobs.options import json_object
 from rowtide.plans.index import all_plans, arguments_for, options_of
 from rowtide.session import build_session
@@ -27,8 +27,10 @@ def _list(args: argparse.Namespace) -> None:
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    app_name = JobOptions(args.options).get("app_name", f"rowtide {args.name}")
-    start_job(build_session(app_name), args.name, args.options).wait()
+    app_name = json_object(args.options).get("app_name", f"rowtide {args.name}")
+    job = start_job(build_session(app_name), args.name, args.options).wait()
+    if not job.queries:
+        job.output().show(truncate=False)
 
 
 def _read_job(args: argparse.Namespace) -> None:
@@ -61,8 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _run_job, "run a streaming job until it ends or fails")
     read = command("read", _read_job, "read the table that a job has written")
     plan = command("plan", _run_plan, "run a plan over a folder of Parquet tables")
-    for each, names in ((job, JOBS), (read, JOBS), (plan, all_plans())):
-        each.add_argument("name", choices=names, metavar="name", help="see the list command")
+    for each in (job, read):
+        each.add_argument("name", help="see the list command, or package.module.name of your own")
+    plan.add_argument("name", choices=all_plans(), metavar="name", help="see the list command")
+    for each in (job, read, plan):
         each.add_argument("--options", default="{}", help="its options as a JSON object")
     for each in (read, plan):
         each.add_argument("--output", help="a new folder for the result (default: print some rows)")

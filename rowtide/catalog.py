@@ -26,6 +26,7 @@ class CapturedTable:
     name: str
     fields: tuple[str, ...]
     topic_prefix: str = TOPIC_PREFIX
+    target_table: str | None = None
 
     @property
     def topic(self) -> str:
@@ -33,7 +34,7 @@ class CapturedTable:
 
     @property
     def audit_table(self) -> str:
-        return f"{self.name}_cdc"
+        return self.target_table or f"{self.name}_cdc"
 
     @property
     def key(self) -> str:

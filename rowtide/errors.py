@@ -20,10 +20,6 @@ class RegistryError(RuntimeError):
     """The schema registry is unreachable or lists no schemas."""
 
 
-class OutdatedRegistryError(RegistryError):
-    """A stream met a schema that was registered after it had started."""
-
-
 class UnreadableFrameError(RuntimeError):
     """A strict job met a frame that it cannot read."""
 

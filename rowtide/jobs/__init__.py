@@ -3,5 +3,16 @@
 from rowtide.jobs.definitions import JOBS
 from rowtide.jobs.launch import RunningJob, job_output, start_job
 from rowtide.jobs.options import OPTIONS, JobOptions
+from rowtide.jobs.wiring import Job, TwoSteps, Wiring
 
-__all__ = ["JOBS", "OPTIONS", "JobOptions", "RunningJob", "job_output", "start_job"]
+__all__ = [
+    "JOBS",
+    "OPTIONS",
+    "Job",
+    "JobOptions",
+    "RunningJob",
+    "TwoSteps",
+    "Wiring",
+    "job_output",
+    "start_job",
+]

@@ -1,35 +1,32 @@
 """What each job reads, computes and writes."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rowtide.jobs.wiring import Wiring
+from rowtide.catalog import envelope_schema
+from rowtide.errors import ConfigurationError
+from rowtide.jobs.checks import freshness_check
+from rowtide.jobs.wiring import Job, TwoSteps, Wiring
 from rowtide.operators.json_messages import schema_from_description, typed_columns
 from rowtide.operators.state import TOPIC_POSITION
+from rowtide.sinks.console import show_load
 from rowtide.streaming.capture import AuditWriter, capture_ledger
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, ad_events, join_clicks
 from rowtide.streaming.click_results import CLICK_THROUGH_RATE, hourly_rates
-from rowtide.streaming.flow import Flow, together
-from rowtide.streaming.replicas import Mirror, SoftDeleteTable, from_topic
-from rowtide.streaming.views import PeriodHistory
+from rowtide.streaming.flow import BatchHandler, Flow
+from rowtide.streaming.replicas import Mirror, SoftDeleteTable, from_topic, topic_log
+from rowtide.streaming.views import AddressOwnerView, PeriodHistory
 
-# These hand a job records outside its stream, which only the jobs built on ``follow`` can take.
-_OUT_OF_STREAM = ("backfill_archive", "retry_quarantine")
-
-
-class Job(NamedTuple):
-    """How to build a job's flow, and how to read its output without touching its sources."""
-
-    flow: Callable[[], Flow]
-    output: Callable[[], DataFrame]
+# Jobs that update rows keep them in their state_dir, so they have no use for these.
+_APPEND_OPTIONS = ("jdbc_url", "target_table")
 
 
 def table_capture(wiring: Wiring) -> Job:
     """Append every change of the table ``table_name`` to ``<table_name>_cdc``."""
-    table = wiring.table("table_name")
+    table = replace(wiring.table("table_name"), target_table=wiring.options.get("target_table"))
 
     def flow() -> Flow:
         writer = AuditWriter([table], wiring.gate, wiring.target, wiring.options.get("keep", ()))
@@ -40,6 +37,7 @@ def table_capture(wiring: Wiring) -> Job:
 
 def database_capture(wiring: Wiring) -> Job:
     """Capture all declared tables in one stream. The output accounts for every record."""
+    wiring.options.refuse("target_table")
     tables, ledger = wiring.all_tables(), capture_ledger(wiring.state / "ledger")
 
     def flow() -> Flow:
@@ -66,7 +64,7 @@ def table_history(wiring: Wiring) -> Job:
 
 
 def _replicate(wiring: Wiring, open_replica: Callable) -> Job:
-    wiring.options.refuse("to_console")
+    wiring.options.refuse("to_console", *_APPEND_OPTIONS)
     table = wiring.table("table_name")
     replica = open_replica(wiring.state / "replica", table.value_fields, TOPIC_POSITION)
     return Job(
@@ -75,51 +73,73 @@ def _replicate(wiring: Wiring, open_replica: Callable) -> Job:
     )
 
 
+def joined_tables(wiring: Wiring) -> Job:
+    """Keep each live row of ``address_table`` joined to its row of ``customer_table``."""
+    wiring.options.refuse(*_APPEND_OPTIONS)
+    tables = customers, addresses = wiring.table("customer_table"), wiring.table("address_table")
+    if "customer_id" not in addresses.fields or {*customers.value_fields} & {*addresses.fields}:
+        raise ConfigurationError(
+            "addresses need a customer_id, and no value named like a customer's"
+        )
+    fields, keys = {*customers.fields, *addresses.fields}, {customers.key, addresses.key}
+    schema = envelope_schema(sorted(fields), before=sorted(keys))
+    view = AddressOwnerView(
+        wiring.state / "replica", addresses.value_fields, customers.value_fields, TOPIC_POSITION
+    )
+
+    def flow() -> Flow:
+        gate, rows_shown = wiring.gate, wiring.console_rows
+
+        def merge(records: DataFrame, load: str) -> None:
+            with gate.decode(records, schema, load) as decoded:
+                view.apply(view.inputs(*(topic_log(decoded, table) for table in tables)), load)
+            if rows_shown:
+                show_load("joined_tables", view.read(load), load, rows_shown)
+
+        return wiring.follow([table.topic for table in tables], merge)
+
+    return Job(flow, view.read)
+
+
 def typed_topic(wiring: Wiring) -> Job:
     """Parse the JSON topic of ``table_name`` under ``schema`` into ``<table_name>_typed``."""
-    wiring.options.refuse(*_OUT_OF_STREAM)
+    wiring.options.refuse("backfill_archive", "retry_quarantine")
     name = wiring.options.require("table_name")
-    schema, table = schema_from_description(wiring.options.require("schema")), f"{name}_typed"
+    schema = schema_from_description(wiring.options.require("schema"))
 
-    def flow() -> Flow:
+    def flow(store: BatchHandler) -> Flow:
         records = wiring.source.stream([f"{wiring.topic_prefix}.{name}"])
         rows = typed_columns(records, schema, "msg_value", wiring.options.get("keep", ()))
-        return Flow(rows, partial(wiring.target.append, table))
+        return Flow(rows, store)
 
-    return Job(flow, partial(wiring.read, table))
+    return wiring.appending(f"{name}_typed", flow)
 
 
 def click_per_impression(wiring: Wiring) -> Job:
     """Join the topics of ``impression_table`` and ``click_table`` into click_per_impression."""
 
-    def join(impressions: DataFrame, clicks: DataFrame) -> Flow:
-        pairs = join_clicks(impressions, clicks, wiring.lanes(), wiring.clock)
-        return Flow(pairs, partial(wiring.target.append, CLICK_PER_IMPRESSION))
+    def join(shown: DataFrame, clicked: DataFrame, store: BatchHandler, clock: DataFrame) -> Flow:
+        return Flow(join_clicks(shown, clicked, wiring.lanes(), clock), store)
 
     return _on_ad_topics(wiring, join, CLICK_PER_IMPRESSION)
 
 
 def click_through_rate(wiring: Wiring) -> Job:
     """Append each ad's hourly rate, from the same two topics, to click_through_rate."""
+    return _on_ad_topics(wiring, hourly_rates, CLICK_THROUGH_RATE)
 
-    def rates(impressions: DataFrame, clicks: DataFrame) -> Flow:
-        return hourly_rates(impressions, clicks, wiring.target, wiring.clock)
-
-    return _on_ad_topics(wiring, rates, CLICK_THROUGH_RATE)
 
+def _on_ad_topics(wiring: Wiring, build: Callable[..., Flow], table: str) -> Job:
+    tables = [wiring.table(option) for option in ("impression_table", "click_table")]
 
-def _on_ad_topics(wiring: Wiring, build: Callable[[DataFrame, DataFrame], Flow], table: str) -> Job:
-    """A flow over the events of the two topics, together with the quarantine of their faults."""
-    wiring.options.refuse(*_OUT_OF_STREAM)
-    topics = [wiring.table(option).topic for option in ("impression_table", "click_table")]
+    def steps(store: BatchHandler) -> TwoSteps:
+        def flow(shown: DataFrame, clicked: DataFrame, clock: DataFrame) -> Flow:
+            events = ad_events(shown, "impression_id"), ad_events(clicked, "click_id")
+            return build(*events, store, clock)
 
-    def flow() -> Flow:
-        shown, clicked = (wiring.source.stream([topic]) for topic in topics)
-        impressions = ad_events(shown, wiring.gate.registry, "impression_id")
-        clicks = ad_events(clicked, wiring.gate.registry, "click_id")
-        return together(wiring.gate.flow(shown.unionByName(clicked)), build(impressions, clicks))
+        return wiring.on_envelopes(tables, flow)
 
-    return Job(flow, partial(wiring.read, table))
+    return wiring.appending(table, steps)
 
 
 JOBS: dict[str, Callable[[Wiring], Job]] = {
@@ -128,7 +148,9 @@ JOBS: dict[str, Callable[[Wiring], Job]] = {
     "table_mirror": table_mirror,
     "table_soft_delete": table_soft_delete,
     "table_history": table_history,
+    "joined_tables": joined_tables,
     "typed_topic": typed_topic,
     "click_per_impression": click_per_impression,
     "click_through_rate": click_through_rate,
+    "freshness_check": freshness_check,
 }

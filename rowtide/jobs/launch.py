@@ -1,44 +1,58 @@
 """Start a job and keep it going, or read what it has written."""
 
-import logging
 from collections.abc import Callable, Mapping
+from pkgutil import resolve_name
 from typing import Any, Self
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.errors import ConfigurationError, OutdatedRegistryError
-from rowtide.jobs.definitions import JOBS, Job
+from rowtide.errors import ConfigurationError
+from rowtide.jobs.definitions import JOBS
 from rowtide.jobs.options import JobOptions
-from rowtide.jobs.wiring import Wiring
-from rowtide.streaming.flow import handler_raised
-
-log = logging.getLogger(__name__)
+from rowtide.jobs.wiring import Job, TwoSteps, Wiring
+from rowtide.streaming.flow import CONTINUOUSLY
 
 
 class RunningJob:
-    """A started job. ``query`` is its streaming query, to watch or to stop."""
-
-    def __init__(self, spark: SparkSession, define: Callable[[Wiring], Job], options: JobOptions):
-        self._spark, self._define, self._options = spark, define, options
-        self._start()
-
-    def _start(self) -> None:
-        wiring = Wiring(self._spark, self._options)
-        self._job = self._define(wiring)
-        self.query = self._job.flow().start(wiring.progress, wiring.trigger_interval)
+    """A started job. ``queries`` are its streaming queries, in the order that rows pass them."""
+
+    def __init__(self, job: Job, wiring: Wiring):
+        self._job, self._wiring, self._waiting_step = job, wiring, None
+        self.queries: list[StreamingQuery] = []
+        if job.flow is None:
+            return
+        steps, trigger = job.flow(), wiring.trigger_interval
+        if not isinstance(steps, TwoSteps):
+            self.queries.append(steps.start(wiring.progress, trigger))
+            return
+        if trigger:
+            self.queries.append(steps.flow.start(wiring.progress, trigger))
+        else:
+            self._waiting_step = steps
+        self.queries.insert(0, steps.intake.start(wiring.state / "intake", trigger))
 
     def wait(self) -> Self:
-        """Block until the job ends, and raise its error if it fails."""
-        while True:
-            try:
-                self.query.awaitTermination()
-                return self
-            except StreamingQueryException as failure:
-                if not handler_raised(failure, OutdatedRegistryError):
-                    raise
-            log.info("restarting to read newly registered schemas")
-            self._start()
+        """See the job through to its end, and raise its error if it fails.
+
+        A job of two steps that ends by itself takes its second step here, after the first.
+        """
+        try:
+            while self.queries and not any(query.awaitTermination(1) for query in self.queries):
+                continue
+            if steps := self._waiting_step:
+                is_complete = self._wiring.options.flag("input_is_complete")
+                flow = steps.flow.only_on_input() if is_complete else steps.flow
+                self.queries.append(flow.start(self._wiring.progress, CONTINUOUSLY))
+                steps.spool.release(self.queries[-1], close_clock=is_complete)
+        finally:
+            self.stop()
+        return self
+
+    def stop(self) -> None:
+        self._waiting_step = None
+        for query in self.queries:
+            query.stop()
 
     def output(self) -> DataFrame:
         """The job's table as it now stands."""
@@ -46,16 +60,29 @@ class RunningJob:
 
 
 def start_job(spark: SparkSession, name: str, options: str | Mapping[str, Any]) -> RunningJob:
-    """Check a job's options and start it, or resume it if its ``state_dir`` has saved progress."""
-    return RunningJob(spark, _definition(name), JobOptions(options))
+    """Check a job's options and start it, or resume it if its ``state_dir`` has saved progress.
+
+    ``name`` is one of ``JOBS``, or the dotted name of your own function from ``Wiring`` to ``Job``.
+    """
+    return RunningJob(*_define(spark, name, options))
 
 
 def job_output(spark: SparkSession, name: str, options: str | Mapping[str, Any]) -> DataFrame:
     """The table that a job with these options has written so far. It may be running elsewhere."""
-    return _definition(name)(Wiring(spark, JobOptions(options))).output()
+    return _define(spark, name, options)[0].output()
+
+
+def _define(spark: SparkSession, name: str, options: str | Mapping[str, Any]) -> tuple[Job, Wiring]:
+    wiring = Wiring(spark, JobOptions(options, of_its_own=name not in JOBS))
+    return _definition(name)(wiring), wiring
 
 
 def _definition(name: str) -> Callable[[Wiring], Job]:
-    if name not in JOBS:
+    if name in JOBS:
+        return JOBS[name]
+    if "." not in name:
         raise ConfigurationError(f"unknown job {name!r} (jobs: {', '.join(JOBS)})")
-    return JOBS[name]
+    try:
+        return resolve_name(name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise ConfigurationError(f"cannot load the job {name!r}: {error}") from error

@@ -1,31 +1,54 @@
 """Turn a job's options into its sources and sinks."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide import catalog
 from rowtide.errors import ConfigurationError
-from rowtide.functions.times import MINUTE
+from rowtide.functions.times import MINUTE, instant
 from rowtide.jobs.options import JobOptions
+from rowtide.operators.decode import decode_frames
 from rowtide.operators.topics import start_offsets
-from rowtide.sinks.console import ConsoleCopy
+from rowtide.session import local_table
+from rowtide.sinks.console import CONSOLE_ROWS, ConsoleCopy
 from rowtide.sinks.database import DatabaseWarehouse
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sinks.warehouse import Warehouse
-from rowtide.sources.clocks import closing_clock, wall_clock
+from rowtide.sources.clocks import wall_clock
 from rowtide.sources.registry import SchemaRegistry
-from rowtide.sources.tables import usual_batch_bytes
-from rowtide.sources.topics import ArchivedTopics, KafkaTopics, TopicSource
+from rowtide.sources.tables import SCHEMAS, usual_batch_bytes
+from rowtide.sources.topics import POSITION, ArchivedTopics, KafkaTopics, TopicSource
 from rowtide.storage import Folder, remembered, stored
 from rowtide.streaming.capture import backfill, loaded_by
 from rowtide.streaming.click_join import ad_events
 from rowtide.streaming.flow import CONTINUOUSLY, BatchHandler, Flow
 from rowtide.streaming.lanes import DEFAULT_LANES, Lanes
 from rowtide.streaming.quarantine import QUARANTINE, FrameGate, retry_quarantine
+from rowtide.streaming.spool import Spool
+
+
+class TwoSteps(NamedTuple):
+    """An ``intake`` that decodes records into a spool, and the ``flow`` that follows the spool."""
+
+    intake: Flow
+    spool: Spool
+    flow: Flow
+
+
+class Job(NamedTuple):
+    """How to build a job's flow, and how to read its output without touching its sources.
+
+    A job that only reads and reports has no flow.
+    """
+
+    flow: Callable[[], Flow | TwoSteps] | None
+    output: Callable[[], DataFrame]
 
 
 class Wiring:
@@ -39,12 +62,12 @@ class Wiring:
 
     def table(self, option: str) -> catalog.CapturedTable:
         """The declared table that a required option names."""
-        return self._declared(self.options.require(option))
+        return self.declared(self.options.require(option))
 
     def all_tables(self) -> list[catalog.CapturedTable]:
-        return [self._declared(name) for name in self.options.get("tables", self._declarations)]
+        return [self.declared(name) for name in self.options.get("tables", self._declarations)]
 
-    def _declared(self, name: str) -> catalog.CapturedTable:
+    def declared(self, name: str) -> catalog.CapturedTable:
         return catalog.declared_table(name, self._declarations, self.topic_prefix)
 
     @cached_property
@@ -70,11 +93,8 @@ class Wiring:
         )
 
     def _archive(self) -> ArchivedTopics:
-        archive = ArchivedTopics(self.spark, self.options.get("archive"))
-        # Complete input comes as one batch, so that the order of its files makes no row late.
-        if not self.options.flag("input_is_complete"):
-            batch_bytes = self.options.get("batch_bytes", usual_batch_bytes(self.spark))
-            archive = replace(archive, batch_bytes=batch_bytes)
+        batch_bytes = self.options.get("batch_bytes", usual_batch_bytes(self.spark))
+        archive = ArchivedTopics(self.spark, self.options.get("archive"), batch_bytes=batch_bytes)
         start = self.options.get("starting_offsets", "earliest")
         if start == "earliest":
             return archive
@@ -101,11 +121,21 @@ class Wiring:
     def target(self) -> Warehouse:
         database = self.options.database()
         target = DatabaseWarehouse(self.spark, database) if database else self.files
-        return ConsoleCopy(target) if self.options.flag("to_console") else target
+        return ConsoleCopy(target, self.console_rows) if self.console_rows else target
+
+    @property
+    def console_rows(self) -> int:
+        """How many rows of each batch to print, if any."""
+        return self.options.flag("to_console") * self.options.get("console_rows", CONSOLE_ROWS)
 
     def read(self, table: str) -> DataFrame:
         return self.target.read(table)
 
+    def appending(self, table: str, build: Callable[[BatchHandler], Flow | TwoSteps]) -> Job:
+        """A job whose flow is built around a handler that appends to ``table``, its output."""
+        table = self.options.get("target_table", table)
+        return Job(lambda: build(partial(self.target.append, table)), partial(self.read, table))
+
     @cached_property
     def trigger_interval(self) -> str | None:
         """By default a broker is followed without end, and an archive to its end."""
@@ -115,24 +145,52 @@ class Wiring:
         trigger = self.options.get("trigger", default)
         return None if trigger == "available_now" else trigger
 
-    @cached_property
-    def clock(self) -> DataFrame | None:
-        if self.options.flag("input_is_complete"):
-            if self.trigger_interval:
-                raise ConfigurationError("input_is_complete needs the trigger available_now")
-            return closing_clock(self.spark)
-        idle_minutes = self.options.get("idle_minutes")
-        return None if idle_minutes is None else wall_clock(self.spark, idle_minutes * MINUTE)
+    def on_envelopes(
+        self,
+        tables: Sequence[catalog.CapturedTable],
+        build: Callable[..., Flow],
+        before: Sequence[str] = (),
+    ) -> TwoSteps:
+        """Run ``build(*streams, clock=...)``, which may keep state, on each table's envelopes.
+
+        A stream has the record's position, ``op``, ``after``, the fields of ``before`` asked for,
+        and the time ``ts``. Unreadable frames go to the quarantine, and envelopes without a time
+        are left out. A run that ends by itself feeds its input in order of ``ts``.
+        """
+        self.options.refuse("retry_quarantine")
+        is_complete, idle = self.options.flag("input_is_complete"), self.options.get("idle_minutes")
+        if is_complete and self.trigger_interval:
+            raise ConfigurationError("input_is_complete needs the trigger available_now")
+        if idle is not None and not self.trigger_interval:
+            raise ConfigurationError("idle_minutes needs a trigger other than available_now")
+        fields = sorted({field for table in tables for field in table.fields})
+        schema = catalog.envelope_schema(fields, before)
+
+        def take_in(records: DataFrame, load: str) -> None:
+            with self.gate.decode(records, schema, load) as decoded:
+                spool.add(_timed(decoded, schema.names), load, hold=not self.trigger_interval)
+
+        no_records = local_table(self.spark, [], SCHEMAS["topic_records"])
+        like = _timed(decode_frames(no_records, self.gate.registry, schema), schema.names)
+        spool = Spool(self.state / "spool", like.schema)
+        clock = spool.clock if idle is None else wall_clock(self.spark, idle * MINUTE)
+        streams = [spool.events.where(F.col("topic") == table.topic) for table in tables]
+        flow = build(*streams, clock=clock)
+        return TwoSteps(self.follow([table.topic for table in tables], take_in), spool, flow)
 
     def lanes(self) -> Lanes:
         """The click join's lanes as configured, or fitted to the archive, at the first start."""
 
+        def decode(records: DataFrame) -> DataFrame:
+            schema = catalog.envelope_schema(self.table("impression_table").fields)
+            decoded = decode_frames(records, self.gate.registry, schema)
+            return ad_events(_timed(decoded, schema.names), "impression_id")
+
         def decide() -> dict:
             configured = self.options.get("lanes", {})
             if configured or isinstance(self.source, KafkaTopics):
                 return asdict(Lanes(**configured))
             history = self.source.read([self.table("impression_table").topic])
-            decode = partial(ad_events, registry=self.gate.registry, id_column="impression_id")
             default = 1 if self.options.flag("input_is_complete") else DEFAULT_LANES
             return asdict(Lanes.fitted(history, default, decode))
 
@@ -155,3 +213,8 @@ class Wiring:
             flow.run(self.progress)
             retry_quarantine(self.gate, loaded_by("retry", handle))
         return flow
+
+
+def _timed(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    envelopes = decoded.select(*POSITION, *columns, instant("ts_ms").alias("ts"))
+    return envelopes.drop("ts_ms").dropna(subset="ts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import HOUR, MINUTE, elapsed, micros, period_number
 from rowtide.operators.skew import KeyOrder, max_before
+from rowtide.sources.topics import POSITION
 
 
 def freshness(
@@ -32,6 +33,12 @@ def freshness(
     )
 
 
+def backlog(records: DataFrame, taken: DataFrame, as_of: datetime) -> DataFrame:
+    """Per topic, how many records from before ``as_of`` are not among the positions ``taken``."""
+    due = records.where(F.col("broker_ts") < F.lit(as_of)).join(taken, POSITION, "left_anti")
+    return due.groupBy("topic").agg(F.count("*").alias("backlog"))
+
+
 def silences(events: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
     """The gaps between neighbouring ``ts`` values of each ``feed`` that exceed ``longer_than``.
 

@@ -4,27 +4,27 @@ Impressions may be two hours late and clicks three. Stored tables have an end, s
 the clock behind the last row, which releases whatever is still waiting.
 """
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import CLICKS, IMPRESSIONS
+from rowtide.functions.times import MINUTE
 from rowtide.plans.running import Workspace, join_inputs, run_job_on_archive
 from rowtide.sources.replay import replayed
 from rowtide.sources.tables import read_ad_events, read_table
-from rowtide.streaming import click_join, click_results
+from rowtide.streaming import click_results
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION
 from rowtide.streaming.click_results import CLICK_BURSTS, IMPRESSION_OUTCOMES, UNMATCHED_CLICKS
-from rowtide.streaming.flow import Flow
 from rowtide.streaming.lanes import Lanes
-from rowtide.streaming.late_events import LATE_EVENTS, join_keeping_late_rows
+from rowtide.streaming.late_events import (
+    LATE_EVENTS,
+    join_dropping_late_rows,
+    join_keeping_late_rows,
+)
 from rowtide.streaming.monitors import AdReach
 
-log = logging.getLogger(__name__)
-
-_AD_TABLES = ("ad_impressions", "ad_clicks")
 _WHOLE_AD_TOPICS = {
     "impression_table": IMPRESSIONS.name,
     "click_table": CLICKS.name,
@@ -46,7 +46,7 @@ def impression_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit one final row per impression once its hour is over: whether and when it was clicked."""
     work = Workspace(spark, IMPRESSION_OUTCOMES)
     build = partial(click_results.impression_outcomes, target=work.tables)
-    work.run_without_lateness(data_dir, _AD_TABLES, build)
+    work.run_without_lateness(_events(spark, data_dir, ["impression_id"], ["click_id"]), build)
     return work.tables.read(IMPRESSION_OUTCOMES)
 
 
@@ -54,7 +54,7 @@ def unmatched_clicks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the clicks that the join discards because no impression precedes them in time."""
     work = Workspace(spark, UNMATCHED_CLICKS)
     build = partial(click_results.unmatched_clicks, target=work.tables)
-    work.run_without_lateness(data_dir, _AD_TABLES, build)
+    work.run_without_lateness(_events(spark, data_dir, [], ["click_id", "viewer_id"]), build)
     return work.tables.read(UNMATCHED_CLICKS)
 
 
@@ -62,7 +62,8 @@ def ctr_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a moving one-hour click-through rate per placement, advancing every quarter hour."""
     work = Workspace(spark, "sliding_rates")
     rates = click_results.SlidingRates(work.folder / "rates")
-    work.run_without_lateness(data_dir, _AD_TABLES, rates.flow)
+    events = _events(spark, data_dir, ["impression_id", "placement"], [])
+    work.run_without_lateness(events, rates.flow)
     return rates.read()
 
 
@@ -70,7 +71,8 @@ def click_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of clicks by one viewer on one ad, which inflate the click-through rate."""
     work = Workspace(spark, CLICK_BURSTS)
     build = partial(click_results.click_bursts, target=work.tables)
-    work.run_without_lateness(data_dir, ["ad_clicks"], build)
+    clicks = read_table(spark, data_dir, "ad_clicks").drop("arrived_at")
+    work.run_without_lateness({"clicks": clicks}, build)
     return work.tables.read(CLICK_BURSTS)
 
 
@@ -82,7 +84,7 @@ def click_join_late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """
     impressions, clicks = read_ad_events(spark, data_dir)
     work, events = Workspace(spark, LATE_EVENTS), {"impressions": impressions, "clicks": clicks}
-    with replayed(events, "arrived_at") as replay:
+    with replayed(events, "arrived_at", with_clock=True) as replay:
         streams = map(replay.stream, events)
         work.follow(replay, join_keeping_late_rows(*streams, work.tables, replay.clock()))
 
@@ -96,18 +98,21 @@ def click_join_late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def click_join_watermark_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join events in order of arrival as a live job does, letting the watermarks drop late rows.
+def click_join_watermark_drops(
+    spark: SparkSession, data_dir: str, arrival_minutes: int = 15
+) -> DataFrame:
+    """Join events in order of arrival as a live job does, dropping those behind the watermarks.
 
-    A clock follows the arrival time, so impressions are released even while no clicks come in.
-    Which rows are dropped depends on where the batches end; their number is logged.
+    The watermarks step with arrival time every ``arrival_minutes``, so impressions are released
+    even while no clicks come in. An impression is dropped if it is over two hours older than the
+    start of the interval in which it arrives, and a click if over three. Their number is logged.
     """
     work, events = Workspace(spark, "live_join"), join_inputs(spark, data_dir, "arrived_at")
-    lanes = Lanes.fitted(events["impressions"], default=1)
-    with replayed(events, "arrived_at") as replay:
-        pairs = click_join.join_clicks(*map(replay.stream, events), lanes, replay.clock())
-        query = work.follow(replay, Flow(pairs, partial(work.tables.append, CLICK_PER_IMPRESSION)))
-    log.info("the watermarks dropped %d rows at the join", click_join.dropped_rows(query))
+    lanes, step = Lanes.fitted(events["impressions"], default=1), arrival_minutes * MINUTE
+    with replayed(events, "arrived_at", with_clock=True) as replay:
+        streams = map(replay.stream, events)
+        flow = join_dropping_late_rows(*streams, work.tables, lanes, step, replay.clock())
+        work.follow(replay, flow)
     return work.tables.read(CLICK_PER_IMPRESSION)
 
 
@@ -121,3 +126,14 @@ def ad_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     with replayed({"impressions": impressions}, "arrived_at") as replay:
         work.follow(replay, reach.flow(replay.stream("impressions")))
     return reach.read()
+
+
+def _events(
+    spark: SparkSession, data_dir: str, of_impressions: list[str], of_clicks: list[str]
+) -> dict[str, DataFrame]:
+    """The stored ad events with their ad, their time and just the further columns named."""
+    impressions, clicks = read_ad_events(spark, data_dir)
+    return {
+        "impressions": impressions.select("ads_id", "ts", *of_impressions),
+        "clicks": clicks.select("ads_id", "ts", *of_clicks),
+    }

@@ -1,6 +1,6 @@
 """SQL specifications for ``click_streams``: a finished stream must equal the batch result."""
 
-from rowtide.plans.common_sql import AD_EVENTS, MATCHES, RATE
+from rowtide.plans.common_sql import AD_EVENTS, IN_UTC, MATCHES, RATE
 
 IMPRESSION_OUTCOME_STREAM = f"""
 WITH {AD_EVENTS}
@@ -42,3 +42,11 @@ SELECT 'late_impression', impression_id, NULL, ads_id
 FROM impressions WHERE arrived_at > ts + INTERVAL 2 HOUR
 UNION ALL
 SELECT 'late_click', NULL, click_id, ads_id FROM clicks WHERE arrived_at > ts + INTERVAL 3 HOUR"""
+
+CLICK_JOIN_WATERMARK_DROPS = f"""
+WITH impressions AS (SELECT {IN_UTC} FROM ad_impressions),
+clicks AS (SELECT {IN_UTC} FROM ad_clicks)
+SELECT i.ads_id, impression_id, i.ts AS impression_ts, click_id, c.ts AS click_ts
+FROM (FROM impressions WHERE ts >= time_bucket(INTERVAL 15 MINUTE, arrived_at) - INTERVAL 2 HOUR) i
+LEFT JOIN (FROM clicks WHERE ts >= time_bucket(INTERVAL 15 MINUTE, arrived_at) - INTERVAL 3 HOUR) c
+    ON {MATCHES}"""

@@ -3,22 +3,28 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowtide.catalog import ADDRESSES, ALL_TABLES, CUSTOMERS, envelope_schema
 from rowtide.functions.times import instant, utc
-from rowtide.operators import estimates, freshness, quality, volume
+from rowtide.operators import estimates, freshness, quality, transactions, volume
 from rowtide.operators.decode import decode_frames, readable
 from rowtide.operators.relational import for_each, labelled
-from rowtide.plans.running import Workspace, topic_archive
+from rowtide.plans.running import (
+    Workspace,
+    growing_archive,
+    start_job_on_archive,
+    topic_archive,
+)
 from rowtide.sources.registry import read_registry
+from rowtide.sources.replay import cuts_at, replayed
 from rowtide.sources.tables import read_ad_events, read_change_logs, read_table
 from rowtide.storage import checkpoint, stored, work_folder
 from rowtide.streaming.capture import audit_table_of_topic
 from rowtide.streaming.event_time import CLICK_LATENESS, IMPRESSION_LATENESS
-from rowtide.streaming.flow import Flow
 from rowtide.streaming.monitors import ChangeVolume
 
 log = logging.getLogger(__name__)
@@ -36,6 +42,42 @@ def sink_freshness(
     return freshness.freshness(rows, [table.audit_table for table in ALL_TABLES], as_of)
 
 
+def stalled_capture_check(
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = (utc(2024, 1, 15), utc(2024, 1, 22), utc(2024, 1, 29)),
+) -> DataFrame:
+    """Test the stored audit tables while capture runs, stops and catches up.
+
+    Capture is brought up to each of the moments and ``freshness_check`` is run there. The customers
+    job is down from the first test until after the second, which shows as a stale table with a
+    backlog. A table that is stale without one has a silent source.
+    """
+    work = Workspace(spark, "stalled_capture")
+    others = [table.name for table in ALL_TABLES if table != CUSTOMERS]
+    stalling, steady = (work.folder / "customers").path, (work.folder / "others").path
+    captures = {CUSTOMERS.name: stalling} | dict.fromkeys(others, steady)
+    records = topic_archive(spark, data_dir).read([table.topic for table in ALL_TABLES])
+    with growing_archive(records, cuts_at(*moments)) as (archive, deliveries):
+        start = partial(start_job_on_archive, spark, data_dir, archive=archive)
+        capture = partial(start, keep=["partition_no", "offset_no"])
+        for number, moment in enumerate(sorted(moments)):
+            deliveries.deliver(through=number)
+            capture("database_capture", tables=others, state_dir=steady).wait()
+            if number != 1:
+                capture("table_capture", table_name=CUSTOMERS.name, state_dir=stalling).wait()
+            check = start("freshness_check", captures=captures, checked_at=moment.isoformat())
+            work.tables.append("tests", check.output(), str(number))
+    return work.tables.read("tests")
+
+
+def transaction_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the source transactions that lost changes or their boundary record, or have too many."""
+    boundaries = {transactions.BOUNDARIES: read_table(spark, data_dir, transactions.BOUNDARIES)}
+    parts = transactions.transaction_parts(read_change_logs(spark, data_dir) | boundaries)
+    return transactions.faulty_transactions(parts)
+
+
 def freshness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every past period in which a feed was silent for more than an hour."""
     change_feeds = {
@@ -109,12 +151,12 @@ def change_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of changes per source table and hour by kind, with the worst delivery delay."""
     work = Workspace(spark, "change_volume")
     figures = ChangeVolume(work.folder / "figures")
-
-    def build(customers: DataFrame, addresses: DataFrame, clock: DataFrame) -> Flow:
-        return figures.flow({CUSTOMERS.name: customers, ADDRESSES.name: addresses}, clock)
-
-    logs = ("customer_changes", "address_changes")
-    work.run_without_lateness(data_dir, logs, build, by="arrived_at")
+    logs = {
+        name: log.select("change_id", "op", "ts_ms", "arrived_at")
+        for name, log in read_change_logs(spark, data_dir).items()
+    }
+    with replayed(logs, "arrived_at") as replay:
+        work.follow(replay, figures.flow({name: replay.stream(name) for name in logs}))
     return figures.read()
 
 

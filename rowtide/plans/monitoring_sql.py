@@ -156,3 +156,25 @@ dumped AS (
     WHERE id NOT IN (SELECT row_key FROM customers WHERE ts >= '2024-01-15')
 )
 {net_changes("rebuilt", "dumped")}"""
+
+TRANSACTION_LOSS_AUDIT = f"""
+WITH {CHANGES},
+received AS (
+    SELECT tx_id, min(arrived_at) AS first_at, max(arrived_at) AS last_at,
+        count(*) FILTER (table_name = 'customers') AS n_customers,
+        count(*) FILTER (table_name = 'addresses') AS n_addresses
+    FROM changes WHERE tx_id IS NOT NULL GROUP BY tx_id),
+compared AS (
+    SELECT tx_id, customer_count, coalesce(n_customers, 0) AS customer_received,
+        address_count, coalesce(n_addresses, 0) AS address_received,
+        least(first_at, arrived_at) AT TIME ZONE 'UTC' AS first_arrived_at,
+        greatest(last_at, arrived_at) AT TIME ZONE 'UTC' AS last_arrived_at
+    FROM received FULL JOIN (SELECT DISTINCT * FROM transaction_ends) USING (tx_id))
+SELECT tx_id, CASE
+    WHEN customer_count IS NULL THEN 'no_end'
+    WHEN customer_received < customer_count OR address_received < address_count
+        THEN 'missing_changes'
+    WHEN customer_received > customer_count OR address_received > address_count
+        THEN 'surplus_changes'
+    END AS fault, * EXCLUDE (tx_id)
+FROM compared WHERE fault IS NOT NULL"""

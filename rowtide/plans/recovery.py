@@ -1,5 +1,7 @@
 """Recovery drills: stop a job partway, resume it from its saved progress, and return its table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +12,7 @@ from rowtide.catalog import CUSTOMERS
 from rowtide.functions.times import utc
 from rowtide.plans.running import Workspace, join_inputs, topic_archive
 from rowtide.sources.registry import read_registry
-from rowtide.sources.replay import replayed
+from rowtide.sources.replay import cuts_at, even_cuts, replayed
 from rowtide.streaming.capture import AuditWriter
 from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, join_clicks
 from rowtide.streaming.flow import Flow, handler_raised
@@ -39,15 +41,12 @@ def cdc_restart_after_stop(
         raise PlannedStop(load)
 
     history = {"records": topic_archive(spark, data_dir).read(write.topics)}
-    with replayed(history, "broker_ts", [stop_at]) as replay:
+    with replayed(history, "broker_ts", cuts_at(stop_at)) as replay:
         records = replay.stream("records")
-        replay.deliver()
-        try:
+        replay.deliver(through=0)
+        with _until_planned_stop():
             work.run(Flow(records, write_then_stop))
-        except StreamingQueryException as failure:
-            if not handler_raised(failure, PlannedStop):
-                raise
-        replay.deliver()
+        replay.deliver(through=1)
         work.run(Flow(records, write))
         work.run(Flow(records, write))
     return work.tables.read(CUSTOMERS.audit_table)
@@ -59,9 +58,47 @@ def click_join_restart_after_stop(
     """Join impressions to clicks in two runs; impressions waiting at the stop still get matched."""
     work, events = Workspace(spark, "join_restart"), join_inputs(spark, data_dir)
     lanes = Lanes.fitted(events["impressions"], default=1)
-    with replayed(events, "ts", [stop_at]) as replay:
+    (stop,) = cuts_at(stop_at)
+    cuts = sorted({stop, *even_cuts(list(events.values()), "ts")})
+    with replayed(events, "ts", cuts, with_clock=True) as replay:
         pairs = join_clicks(*map(replay.stream, events), lanes, replay.clock())
-        for _ in ("up to the stop", "after the restart"):
-            replay.deliver()
-            work.run(Flow(pairs, partial(work.tables.append, CLICK_PER_IMPRESSION)))
+        flow = Flow(pairs, partial(work.tables.append, CLICK_PER_IMPRESSION))
+        work.follow(replay, flow, through=cuts.index(stop))
+        work.follow(replay, flow)
     return work.tables.read(CLICK_PER_IMPRESSION)
+
+
+def click_join_crash_mid_batch(
+    spark: SparkSession, data_dir: str, crash_in_batch: int | None = None
+) -> DataFrame:
+    """Join impressions to clicks across a crash between storing a batch and saving its progress.
+
+    The first run dies in ``crash_in_batch``, counted from 0 and by default the middle one. The
+    second computes that batch again, so that its state is saved, and finds its rows stored already.
+    """
+    work, events = Workspace(spark, "join_crash"), join_inputs(spark, data_dir)
+    lanes = Lanes.fitted(events["impressions"], default=1)
+    cuts = even_cuts(list(events.values()), "ts")
+    doomed = len(cuts) // 2 if crash_in_batch is None else crash_in_batch
+    store = partial(work.tables.append, CLICK_PER_IMPRESSION)
+
+    def store_then_stop(batch: DataFrame, load: str) -> None:
+        store(batch, load)
+        if load.endswith(f"-{doomed}"):
+            raise PlannedStop(load)
+
+    with replayed(events, "ts", cuts, with_clock=True) as replay:
+        pairs = join_clicks(*map(replay.stream, events), lanes, replay.clock())
+        with _until_planned_stop():
+            work.follow(replay, Flow(pairs, store_then_stop))
+        work.follow(replay, Flow(pairs, store))
+    return work.tables.read(CLICK_PER_IMPRESSION)
+
+
+@contextmanager
+def _until_planned_stop() -> Iterator[None]:
+    try:
+        yield
+    except StreamingQueryException as failure:
+        if not handler_raised(failure, PlannedStop):
+            raise

@@ -6,3 +6,5 @@ CLICK_JOIN_RESTART_AFTER_STOP = f"""
 SELECT i.ads_id, impression_id, i.ts AS impression_ts, click_id, c.ts AS click_ts
 FROM (SELECT {IN_UTC} FROM ad_impressions WHERE ts IS NOT NULL) i
 LEFT JOIN (SELECT {IN_UTC} FROM ad_clicks) c ON {MATCHES}"""
+
+CLICK_JOIN_CRASH_MID_BATCH = CLICK_JOIN_RESTART_AFTER_STOP

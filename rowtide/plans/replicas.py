@@ -1,20 +1,30 @@
 """Keep stored replicas and views up to date while changes arrive, batch by batch."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.catalog import ADDRESSES, CUSTOMERS
 from rowtide.functions.times import utc
 from rowtide.operators.state import TOPIC_POSITION
-from rowtide.plans.running import Workspace, run_job_on_archive, topic_archive
+from rowtide.operators.transactions import BOUNDARIES, transaction_parts
+from rowtide.plans.running import (
+    Workspace,
+    growing_archive,
+    run_job_on_archive,
+    start_job_on_archive,
+    topic_archive,
+)
 from rowtide.sources.registry import read_registry
-from rowtide.sources.replay import replayed
+from rowtide.sources.replay import cuts_at, even_cuts, replayed
 from rowtide.sources.tables import read_change_logs, read_table
 from rowtide.storage import work_folder
-from rowtide.streaming.flow import BatchHandler, Flow
+from rowtide.streaming.flow import CONTINUOUSLY, BatchHandler, Flow, stopping
 from rowtide.streaming.quarantine import FrameGate
 from rowtide.streaming.replicas import DumpReplica, Mirror, SoftDeleteTable, from_topic
+from rowtide.streaming.transactions import TransactionalReplicas
 from rowtide.streaming.views import AddressOwnerView, LiveCounts, PeriodHistory
 
 _UNUSED = ("before", "tx_id")
@@ -72,6 +82,42 @@ def customer_address_view_stream(spark: SparkSession, data_dir: str) -> DataFram
     return view.read()
 
 
+def joined_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job that joins addresses to their customers, straight from the two raw topics."""
+    records = topic_archive(spark, data_dir).read([CUSTOMERS.topic, ADDRESSES.topic])
+    tables = {"customer_table": CUSTOMERS.name, "address_table": ADDRESSES.name}
+    with growing_archive(records, even_cuts([records], "broker_ts")) as (archive, deliveries):
+        job = start_job_on_archive(
+            spark, data_dir, "joined_tables", archive=archive, trigger=CONTINUOUSLY, **tables
+        )
+        with stopping(job.queries[0]) as query:
+            deliveries.feed(query)
+    return job.output()
+
+
+def transaction_consistent_replica(
+    spark: SparkSession,
+    data_dir: str,
+    moments: Sequence[datetime] = (utc(2024, 1, 8), utc(2024, 1, 15), utc(2024, 1, 22)),
+) -> DataFrame:
+    """Keep replicas of customers and addresses that never show half of a source transaction.
+
+    The job is stopped at each of the moments of arrival and at the end. The result has both
+    replicas as they stood at each stop, numbered by ``stage`` from 1.
+    """
+    work = Workspace(spark, "transactions")
+    replicas, stops = TransactionalReplicas(work.folder / "replicas"), cuts_at(*moments)
+    boundaries = {BOUNDARIES: read_table(spark, data_dir, BOUNDARIES)}
+    parts = transaction_parts(read_change_logs(spark, data_dir) | boundaries)
+    cuts = sorted({*stops, *even_cuts([parts], "arrived_at", fewest_batches=1)})
+    with replayed({"parts": parts}, "arrived_at", cuts) as replay:
+        for stage, stretch in enumerate([*map(cuts.index, stops), len(cuts)], start=1):
+            work.follow(replay, Flow(replay.stream("parts"), replicas.apply), through=stretch)
+            snapshot = replicas.read().select(F.lit(stage).alias("stage"), "*")
+            work.tables.append("stages", snapshot, str(stage))
+    return work.tables.read("stages")
+
+
 def dump_merge_changes(
     spark: SparkSession, data_dir: str, dumped_at: datetime = utc(2024, 1, 15)
 ) -> DataFrame:

@@ -39,3 +39,25 @@ UNION ALL
 SELECT row_key, {CUSTOMER_VALUES},
     CASE WHEN row_key IN (SELECT id FROM customer_dump) THEN 'updated' ELSE 'inserted' END
 FROM applied WHERE op <> 'd'"""
+
+TRANSACTION_CONSISTENT_REPLICA = f"""
+WITH {CHANGES},
+stages(stage, cutoff) AS (VALUES (1, TIMESTAMPTZ '2024-01-08 00:00:00Z'),
+    (2, '2024-01-15 00:00:00Z'), (3, '2024-01-22 00:00:00Z'), (4, 'infinity')),
+arrived AS (SELECT * FROM stages JOIN changes ON arrived_at < cutoff),
+complete AS (
+    SELECT stage, tx_id FROM arrived JOIN (SELECT DISTINCT * FROM transaction_ends) e USING (tx_id)
+    WHERE e.arrived_at < cutoff GROUP BY stage, tx_id
+    HAVING count(*) FILTER (table_name = 'customers') >= max(customer_count)
+        AND count(*) FILTER (table_name = 'addresses') >= max(address_count)),
+latest AS (
+    SELECT a.* FROM arrived a LEFT JOIN complete c ON a.stage = c.stage AND a.tx_id = c.tx_id
+    WHERE a.tx_id IS NULL OR c.tx_id IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY a.stage, table_name, row_key ORDER BY ts_ms DESC, change_id DESC) = 1),
+images AS (
+    SELECT 'customers' AS table_name, change_id, {CUSTOMER_VALUES} FROM customers
+    UNION ALL BY NAME
+    SELECT 'addresses' AS table_name, change_id, {ADDRESS_VALUES} FROM addresses)
+SELECT stage, table_name, row_key, change_id, tx_id, images.* EXCLUDE (table_name, change_id)
+FROM latest JOIN images USING (table_name, change_id) WHERE op <> 'd'"""

@@ -1,27 +1,22 @@
 """The ways in which plans take a streaming job through stored tables from start to end."""
 
 import json
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.jobs import start_job
+from rowtide.jobs import RunningJob, start_job
 from rowtide.sinks.parquet import ParquetWarehouse
-from rowtide.sources.clocks import closing_clock
-from rowtide.sources.replay import Replay, replayed
-from rowtide.sources.tables import (
-    read_ad_events,
-    read_table,
-    stream_table,
-    table_path,
-    usual_batch_bytes,
-)
+from rowtide.sources.replay import Deliveries, Replay, replayed, stretch_of
+from rowtide.sources.tables import read_ad_events, table_path, usual_batch_bytes
 from rowtide.sources.topics import ArchivedTopics
-from rowtide.storage import Folder, work_folder
-from rowtide.streaming.flow import CONTINUOUSLY, Flow
+from rowtide.storage import scratch_folder, work_folder
+from rowtide.streaming.flow import CONTINUOUSLY, Flow, stopping
 
 
 class Workspace:
@@ -36,29 +31,22 @@ class Workspace:
         """Take a flow through all the input that is available."""
         flow.run(self.progress)
 
-    def follow(self, replay: Replay, flow: Flow) -> StreamingQuery:
-        """Take a flow through a replay, stretch by stretch, and return its finished query."""
-        query = flow.start(self.progress, CONTINUOUSLY)
-        replay.feed(query)
+    def follow(self, replay: Replay, flow: Flow, through: float = math.inf) -> StreamingQuery:
+        """Start or resume a flow, take it through a replay up to a stretch, and stop it."""
+        with stopping(flow.only_on_input().start(self.progress, CONTINUOUSLY)) as query:
+            replay.feed(query, through)
         return query
 
     def run_without_lateness(
-        self, data_dir: str, names: Sequence[str], build: Callable[..., Flow], by: str = "ts"
-    ) -> None:
-        """Take a watermarked flow through whole tables of events, so that none of them is late.
+        self, events: Mapping[str, DataFrame], build: Callable[..., Flow]
+    ) -> StreamingQuery:
+        """Take a watermarked flow through tables of events in order of ``ts``.
 
-        ``build`` gets one stream per table, and a ``clock``. Tables that fit one batch are streamed
-        as they are. Larger ones are replayed in order of ``by``, which releases state on the way.
+        So no event is late, and state is released on the way. ``build`` gets one stream per table,
+        and a ``clock``.
         """
-        spark = self.folder.spark
-        size = sum(Folder(spark, table_path(data_dir, name)).size() for name in names)
-        if size <= usual_batch_bytes(spark):
-            streams = [stream_table(spark, data_dir, name) for name in names]
-            self.run(build(*streams, clock=closing_clock(spark)))
-        else:
-            events = {name: read_table(spark, data_dir, name) for name in names}
-            with replayed(events, by) as replay:
-                self.follow(replay, build(*map(replay.stream, names), clock=replay.clock()))
+        with replayed(events, "ts", with_clock=True) as replay:
+            return self.follow(replay, build(*map(replay.stream, events), clock=replay.clock()))
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> ArchivedTopics:
@@ -76,11 +64,27 @@ def join_inputs(spark: SparkSession, data_dir: str, *columns: str) -> dict[str,
     }
 
 
-def run_job_on_archive(spark: SparkSession, data_dir: str, job: str, **options: Any) -> DataFrame:
-    """Run a named job over the archived topics and return its output."""
+@contextmanager
+def growing_archive(records: DataFrame, cuts: Sequence[int]) -> Iterator[tuple[str, Deliveries]]:
+    """The path of an archive that starts empty, and deliveries that fill it by ``broker_ts``."""
+    with scratch_folder(records.sparkSession, "archive") as folder:
+        rows, inbox = records.select("*", stretch_of("broker_ts", cuts)), folder / "inbox"
+        yield Deliveries.pattern(inbox), Deliveries(rows, folder / "staged", inbox)
+
+
+def start_job_on_archive(
+    spark: SparkSession, data_dir: str, job: str, **options: Any
+) -> RunningJob:
+    """Start a named job on the archived topics. It writes Parquet, whatever database is set."""
     locations = {
         "archive": table_path(data_dir, "topic_records"),
         "registry_path": table_path(data_dir, "registry_schemas"),
         "state_dir": work_folder(spark, job).path,
+        "jdbc_url": None,
     }
-    return start_job(spark, job, json.dumps(locations | options)).wait().output()
+    return start_job(spark, job, json.dumps(locations | options))
+
+
+def run_job_on_archive(spark: SparkSession, data_dir: str, job: str, **options: Any) -> DataFrame:
+    """Run a named job over the archived topics and return its output."""
+    return start_job_on_archive(spark, data_dir, job, **options).wait().output()

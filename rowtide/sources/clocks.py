@@ -9,9 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import epoch_ms, utc
+from rowtide.functions.times import DAY
 
-END_OF_TIME = utc(9999, 12, 31)
+# Streams take event times up to this far from 1970, about 140,000 years. A tick at that distance
+# closes a clock: everything that waits is released, and any later event would be late.
+TIME_HORIZON = 51_000_000 * DAY
 
 
 def wall_clock(spark: SparkSession, patience: timedelta) -> DataFrame:
@@ -21,14 +23,3 @@ def wall_clock(spark: SparkSession, patience: timedelta) -> DataFrame:
     """
     ticks = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
     return ticks.select((F.col("timestamp") - F.lit(patience)).alias("ts"))
-
-
-def closing_clock(spark: SparkSession) -> DataFrame:
-    """Declare that the input now available is all there is, so everything waiting is released.
-
-    Any later event would be late: the query's saved progress cannot be resumed afterwards.
-    """
-    ticks = spark.readStream.format("rate-micro-batch").options(
-        rowsPerBatch=1, numPartitions=1, startTimestamp=epoch_ms(END_OF_TIME)
-    )
-    return ticks.load().select(F.col("timestamp").alias("ts"))

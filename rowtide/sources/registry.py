@@ -15,6 +15,7 @@ from rowtide.sources.tables import SCHEMAS, table_path
 log = logging.getLogger(__name__)
 
 MAX_INLINE_BYTES = 64 * 2**20
+MAX_DOWNLOAD_BYTES = 256 * 2**20
 _USUAL_SCHEMA_COUNT = 2_048
 _JOIN_LANES = 256
 
@@ -59,7 +60,10 @@ class SchemaRegistry:
                 sleep(first_pause * 2 ** (attempt - 1))
             try:
                 with urllib.request.urlopen(f"{url.rstrip('/')}/schemas", timeout=60) as response:
-                    entries = [(entry["id"], entry["schema"]) for entry in json.load(response)]
+                    listing = response.read(MAX_DOWNLOAD_BYTES)
+                    if response.read(1):
+                        raise RegistryError("the listing is too large to fetch; use registry_path")
+                entries = [(entry["id"], entry["schema"]) for entry in json.loads(listing)]
             except (OSError, ValueError, KeyError, TypeError) as error:
                 problem = repr(error)
                 continue

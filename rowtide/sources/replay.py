@@ -3,39 +3,44 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.times import utc
+from rowtide.functions.times import micros, utc
 from rowtide.operators.relational import take_sample, unbundle, union_all
-from rowtide.sources.clocks import END_OF_TIME
+from rowtide.sources.clocks import TIME_HORIZON
 from rowtide.storage import Folder, scratch_folder
 
-# A longer history gets more batches, which keeps each batch, and the state it needs, in bounds.
-MIN_BATCHES = 3
-MAX_BATCHES = 360
-ROWS_PER_BATCH = 1_000_000_000
+BATCH_ROWS_SETTING = "spark.rowtide.stream.batchRows"
+BATCH_ROWS_PER_CORE = 2_000_000
+CLOCK = "clock"
 
 _SAMPLES_PER_BATCH = 500
-_CLOCK = "clock"
 _STRETCH = "stretch"
 
 
-def even_cuts(
-    tables: Sequence[DataFrame], by: str, rows_per_batch: int = ROWS_PER_BATCH
-) -> list[datetime]:
-    """Moments that divide the rows into stretches of about equal size."""
+def cuts_at(*moments: datetime) -> list[int]:
+    """Moments as cuts between stretches, which are epoch microseconds."""
+    return sorted(micros(moment - utc(1970, 1, 1)) for moment in moments)
+
+
+def even_cuts(tables: Sequence[DataFrame], by: str, fewest_batches: int = 3) -> list[int]:
+    """Cuts that divide the rows into stretches of about equal and bounded size.
+
+    A longer history gets more batches, not larger ones, so the state that a job needs stays level.
+    """
     times = union_all(table.select(F.unix_micros(by).alias("at")) for table in tables).dropna()
     if not (total := times.count()):
         return []
-    batches = min(MAX_BATCHES, max(MIN_BATCHES, math.ceil(total / rows_per_batch)))
+    usual_rows = BATCH_ROWS_PER_CORE * times.sparkSession.sparkContext.defaultParallelism
+    batch_rows = int(times.sparkSession.conf.get(BATCH_ROWS_SETTING, str(usual_rows)))
+    batches = max(fewest_batches, math.ceil(total / batch_rows))
     sample = sorted(at for (at,) in take_sample(times, batches * _SAMPLES_PER_BATCH, total))
-    chosen = {sample[batch * len(sample) // batches] for batch in range(1, batches)}
-    return [utc(1970, 1, 1) + timedelta(microseconds=at) for at in sorted(chosen)]
+    return sorted({sample[batch * len(sample) // batches] for batch in range(1, batches)})
 
 
 def stretches(by: str, cuts: Sequence[datetime]) -> Iterator[Column]:
@@ -45,67 +50,97 @@ def stretches(by: str, cuts: Sequence[datetime]) -> Iterator[Column]:
         yield started & (F.col(by) < F.lit(end)) if end else started
 
 
-def _stretch_number(by: str, cuts: Sequence[datetime], first: int = 0) -> Column:
-    """Which stretch a row is in, found by bisection."""
-    if not cuts:
-        return F.lit(first)
-    middle = len(cuts) // 2
-    earlier = _stretch_number(by, cuts[:middle], first)
-    later = _stretch_number(by, cuts[middle + 1 :], first + middle + 1)
-    return F.when(F.col(by) < F.lit(cuts[middle]), earlier).otherwise(later)
+def stretch_of(by: str, cuts: Sequence[int]) -> Column:
+    """Which stretch a row is in. At a cut it is in the later, and without a time in the last."""
+
+    def bisect(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        is_earlier = F.unix_micros(by) < cuts[middle]
+        return F.when(is_earlier, bisect(first, middle)).otherwise(bisect(middle + 1, last))
+
+    return bisect(0, len(cuts)).alias(_STRETCH)
 
 
-class Replay:
-    """Delivers several tables in step, by their time column ``by``. Rows without one come last.
+def with_ticks(rows: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Add a clock tick at the end of each stretch. The last one closes the clock.
 
-    All stretches are written in one pass and then moved, one at a time, into an inbox that the
-    tables share, so a micro-batch holds the same stretch of all of them. Each delivery carries a
-    clock tick at its end; the last one closes the clock.
+    A batch acts on the watermark of the one before, so one more stretch holds just a tick.
     """
+    ends = F.lit([*cuts, micros(TIME_HORIZON), micros(TIME_HORIZON)])
+    ticks = rows.sparkSession.range(0, 1, 1, 1).select(F.posexplode(ends).alias(_STRETCH, "at"))
+    tick = F.struct(F.timestamp_micros("at").alias("ts")).alias(CLOCK)
+    return union_all([rows, ticks.select(tick, _STRETCH)])
+
+
+class Deliveries:
+    """Rows that are written once to ``staged`` and then moved into ``inbox``, stretch by stretch.
+
+    Made again with the same folders, it goes on where it left off.
+    """
+
+    def __init__(self, rows: DataFrame, staged: Folder, inbox: Folder):
+        staged.publish(rows, partition_by=[_STRETCH])
+        self._staged, self._inbox, self._name = staged, inbox.create(), staged.token()
+        self.waiting = sorted(int(name.partition("=")[2]) for name in staged.names(_STRETCH))
+
+    @staticmethod
+    def pattern(inbox: Folder) -> str:
+        """The path from which a stream reads the deliveries."""
+        return (inbox / "delivery-*").path
+
+    def deliver(self, through: int) -> None:
+        """Make the stretches up to the given one visible to the streams."""
+        while self.waiting and self.waiting[0] <= through:
+            number = self.waiting.pop(0)
+            delivery = self._inbox / f"delivery-{self._name}-{number:06d}"
+            (self._staged / f"{_STRETCH}={number}").move_to(delivery)
+
+    def feed(self, query: StreamingQuery, through: float = math.inf) -> None:
+        """Take a running query through the stretches, up to the given one, a batch for each."""
+        query.processAllAvailable()
+        while self.waiting and self.waiting[0] <= through:
+            self.deliver(self.waiting[0])
+            query.processAllAvailable()
+
+
+class Replay(Deliveries):
+    """Delivers several tables in step, so that a micro-batch holds the same stretch of them all."""
 
     def __init__(
-        self, folder: Folder, tables: Mapping[str, DataFrame], by: str, cuts: Sequence[datetime]
+        self,
+        folder: Folder,
+        tables: Mapping[str, DataFrame],
+        by: str,
+        cuts: Sequence[int],
+        with_clock: bool,
     ):
-        spark = folder.spark
-        stretch = _stretch_number(by, cuts).alias(_STRETCH)
+        stretch, inbox = stretch_of(by, cuts), folder / "inbox"
         parts = [rows.select(F.struct("*").alias(name), stretch) for name, rows in tables.items()]
-        ends = F.posexplode(F.lit([*cuts, END_OF_TIME])).alias(_STRETCH, "ts")
-        ticks = spark.range(0, 1, 1, 1).select(ends).select(F.struct("ts").alias(_CLOCK), _STRETCH)
-        rows, staged = union_all([*parts, ticks]), folder / "staged"
-        staged.publish(rows, partition_by=[_STRETCH])
-
-        self._waiting = [staged / f"{_STRETCH}={number}" for number in range(len(cuts) + 1)]
-        self._delivered = 0
-        self._inbox = (folder / "inbox").create()
-        reader = spark.readStream.schema(rows.drop(_STRETCH).schema)
-        self._arrivals = reader.parquet((self._inbox / "delivery-*").path)
+        # A row of no table gives a job one batch, in which to make its tables, even without input.
+        blank = folder.spark.range(0, 1, 1, 1).select(F.lit(len(cuts)).alias(_STRETCH))
+        rows = with_ticks(union_all(parts), cuts) if with_clock else union_all([*parts, blank])
+        super().__init__(rows, folder / "staged", inbox)
+        reader = folder.spark.readStream.schema(rows.drop(_STRETCH).schema)
+        self._arrivals = reader.parquet(self.pattern(inbox))
 
     def stream(self, name: str) -> DataFrame:
         return unbundle(self._arrivals, name)
 
     def clock(self) -> DataFrame:
-        return self.stream(_CLOCK)
-
-    def deliver(self) -> None:
-        """Make the next stretch visible to the streams."""
-        self._waiting.pop(0).move_to(self._inbox / f"delivery-{self._delivered:06d}")
-        self._delivered += 1
-
-    def feed(self, query: StreamingQuery) -> None:
-        """Take a running query through all remaining stretches, then stop it."""
-        try:
-            while self._waiting:
-                self.deliver()
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        return self.stream(CLOCK)
 
 
 @contextmanager
 def replayed(
-    tables: Mapping[str, DataFrame], by: str, cuts: Sequence[datetime] | None = None
+    tables: Mapping[str, DataFrame],
+    by: str,
+    cuts: Sequence[int] | None = None,
+    with_clock: bool = False,
 ) -> Iterator[Replay]:
     """A replay, by default in even stretches, whose copy of the tables lasts for the block."""
     inputs = list(tables.values())
     with scratch_folder(inputs[0].sparkSession, "replay") as folder:
-        yield Replay(folder, tables, by, even_cuts(inputs, by) if cuts is None else cuts)
+        cuts = even_cuts(inputs, by) if cuts is None else cuts
+        yield Replay(folder, tables, by, cuts, with_clock)

@@ -27,6 +27,9 @@ SCHEMAS = {
     "json_messages": "message_id bigint, table_name string, body string, arrived_at timestamp",
     "customer_changes": _change_log_schema(CUSTOMERS),
     "address_changes": _change_log_schema(ADDRESSES),
+    "transaction_ends": (
+        "tx_id bigint, customer_count bigint, address_count bigint, arrived_at timestamp"
+    ),
     "customer_dump": "id string, first_name string, last_name string, email string",
     "ad_impressions": (
         "impression_id bigint, ads_id bigint, viewer_id bigint, customer_id string, "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.catalog import CapturedTable, envelope_schema
 from rowtide.functions import frames
 from rowtide.functions.times import instant
-from rowtide.operators.decode import decode_frames, image_fields, readable
+from rowtide.operators.decode import check_frames, decode_frames, image_fields, readable
 from rowtide.operators.envelopes import flatten, flatten_keyed, is_delete
 from rowtide.operators.topics import records_before, start_offsets
 from rowtide.sinks.merge_table import MergeTable
@@ -123,8 +123,8 @@ class EvolvingAuditTable:
     gate: FrameGate
 
     def apply(self, records: DataFrame, load: str) -> None:
-        registry = self.gate.registry.refreshed()
-        fields = sorted({*self.table.fields, *self._fields_in(records, registry)})
+        self.gate.learn_schemas(check_frames(records, self.gate.registry))
+        fields = sorted({*self.table.fields, *self._fields_in(records, self.gate.registry)})
         columns = [
             F.col("after")[field].alias(f"after_{field}" if field in self.OWN_COLUMNS else field)
             for field in fields

@@ -8,26 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import envelope_schema
-from rowtide.functions.times import instant, period_number
+from rowtide.functions.times import period_number
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW
-from rowtide.operators.decode import decode_frames
-from rowtide.sources.registry import SchemaRegistry
-from rowtide.streaming.event_time import CLICK_LATENESS, IMPRESSION_LATENESS, with_lateness
+from rowtide.streaming.event_time import (
+    CLICK_LATENESS,
+    IMPRESSION_LATENESS,
+    true_time,
+    with_lateness,
+)
 from rowtide.streaming.lanes import Lanes
 
 CLICK_PER_IMPRESSION = "click_per_impression"
 
 
-def ad_events(records: DataFrame, registry: SchemaRegistry, id_column: str) -> DataFrame:
-    """The events in an impression or click topic: readable records with a new image and a time."""
-    decoded = decode_frames(records, registry, envelope_schema(["id", "ads_id"]))
-    return decoded.where(F.col("after").isNotNull() & F.col("ts_ms").isNotNull()).select(
-        F.col("after.id").alias(id_column),
-        "after.ads_id",
-        instant("ts_ms").alias("ts"),
-        "offset_no",
-    )
+def ad_events(envelopes: DataFrame, id_column: str) -> DataFrame:
+    """The events among the timed envelopes of an impression or click topic."""
+    inserts = envelopes.where(F.col("after").isNotNull())
+    return inserts.select(F.col("after.id").alias(id_column), "after.ads_id", "ts", "offset_no")
 
 
 def join_clicks(
@@ -61,7 +58,7 @@ def join_clicks(
     start = F.col("impression_ts")
     in_time = F.col("click_ts").between(start, start + F.lit(ATTRIBUTION_WINDOW))
     return shown.join(clicked, [*same_key, in_time], "left_outer").select(
-        "ads_id", "impression_id", "impression_ts", "click_id", "click_ts"
+        "ads_id", "impression_id", true_time("impression_ts"), "click_id", true_time("click_ts")
     )
 
 

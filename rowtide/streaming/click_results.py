@@ -11,8 +11,8 @@ from rowtide.operators import attribution, click_rates
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.sinks.warehouse import Warehouse
 from rowtide.storage import Folder
-from rowtide.streaming.event_time import CLICK_LATENESS, once_settled, with_lateness
-from rowtide.streaming.flow import Flow
+from rowtide.streaming.event_time import CLICK_LATENESS, once_settled, true_time, with_lateness
+from rowtide.streaming.flow import BatchHandler, Flow
 from rowtide.streaming.settling import CLICK, when_settled
 
 CLICK_THROUGH_RATE = "click_through_rate"
@@ -22,9 +22,9 @@ CLICK_BURSTS = "click_bursts"
 
 
 def hourly_rates(
-    impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
+    impressions: DataFrame, clicks: DataFrame, store: BatchHandler, clock: DataFrame | None = None
 ) -> Flow:
-    """Append each ad's final click-through rate per UTC hour.
+    """Store each ad's final click-through rate per UTC hour.
 
     Events need an id to count, and an impression id counts once per ad and hour.
     """
@@ -41,7 +41,7 @@ def hourly_rates(
         impressions.dropna(subset="impression_id").select("impression_id", "ads_id", "ts"),
         clicks.dropna(subset="click_id").select("ads_id", "ts"),
         compute,
-        partial(target.append, CLICK_THROUGH_RATE),
+        store,
         clock,
     )
 
@@ -124,7 +124,7 @@ def click_bursts(
             F.count("*").alias("click_count"),
         )
         .where(F.col("click_count") >= min_clicks)
-        .drop("session_window")
+        .select("viewer_id", "ads_id", true_time("first_ts"), true_time("last_ts"), "click_count")
     )
     # Each task merges its share of a robot's clicks into sessions before they are shuffled.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}

@@ -6,10 +6,11 @@ the shuffle, so a message resent in a storm does not flood one task.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import HOUR, interval
+from rowtide.functions.times import DAY, HOUR, interval, micros
+from rowtide.sources.clocks import TIME_HORIZON
 
 # How long after its event time a row may still arrive.
 IMPRESSION_LATENESS = 2 * HOUR
@@ -19,15 +20,28 @@ CLICK_LATENESS = 3 * HOUR
 def with_lateness(
     events: DataFrame, lateness: timedelta, clock: DataFrame | None = None, column: str = "ts"
 ) -> DataFrame:
-    """Drop rows without a time and set the watermark, which ``clock`` ticks also advance."""
-    mixed = events.where(F.col(column).isNotNull()).withColumn("_is_event", F.lit(True))
+    """Drop rows without a time and set the watermark, which ``clock`` ticks also advance.
+
+    Spark's watermark starts at 1970 and would drop any earlier event. So ``column`` is moved into
+    the future by whole days, and whoever outputs it must move it back with ``true_time``.
+    """
+    moment = F.unix_micros(column)
+    too_far = F.raise_error(F.concat(F.lit("event time out of range: "), F.col(column)))
+    is_event = F.when(F.abs(moment) > micros(TIME_HORIZON - 366 * DAY), too_far).otherwise(True)
+    mixed = events.where(F.col(column).isNotNull()).withColumn("_is_event", is_event)
     if clock is not None:
         ticks = clock.select(F.col("ts").alias(column), F.lit(False).alias("_is_event"))
         mixed = mixed.unionByName(ticks, allowMissingColumns=True)
     # The second term is always true. Being nondeterministic, it stops the optimizer from moving
     # this or any later filter below the watermark, which has to see every row and tick.
     keep = F.col("_is_event") == (F.spark_partition_id() >= 0)
-    return mixed.withWatermark(column, interval(lateness)).where(keep).drop("_is_event")
+    moved = mixed.withColumn(column, F.timestamp_micros(moment + micros(TIME_HORIZON)))
+    return moved.withWatermark(column, interval(lateness)).where(keep).drop("_is_event")
+
+
+def true_time(column: str) -> Column:
+    """A time that ``with_lateness`` has moved, as it was before."""
+    return F.timestamp_micros(F.unix_micros(column) - micros(TIME_HORIZON)).alias(column)
 
 
 def once_settled(events: DataFrame) -> DataFrame:

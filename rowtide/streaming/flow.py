@@ -1,8 +1,8 @@
 """Flows: streams bound to the code that stores them, run with saved progress."""
 
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from threading import Lock
 
 from pyspark.errors import StreamingQueryException
@@ -19,6 +19,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 CONTINUOUSLY = "0 seconds"
 
 _STARTING = Lock()
+_BATCHES_WITHOUT_INPUT = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -94,6 +95,19 @@ class Flow:
         """Work through what is available and return, or raise the flow's error."""
         self.start(progress).awaitTermination()
 
+    def only_on_input(self) -> "Flow":
+        """Without the batches that merely release state, for a feed that ends with a spare tick."""
+        return replace(self, settings={**self.settings, _BATCHES_WITHOUT_INPUT: "false"})
+
+
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """A running query that is stopped when the block ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
 
 def together(*flows: Flow) -> Flow:
     """Append-mode flows as one, so that they share their batches. They are stored in order."""
@@ -126,4 +140,4 @@ def _settings_for(progress: Folder) -> dict[str, str]:
         defaults |= _LOCAL_FILE_SETTINGS
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     # What waits in state comes out in a batch after the last one with input.
-    return unset | {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    return unset | {_BATCHES_WITHOUT_INPUT: "true"}

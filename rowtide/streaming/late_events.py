@@ -1,27 +1,37 @@
-"""Match clicks to impressions without losing the events that come too late for it."""
+"""Match clicks to impressions in order of arrival, where some events come too late for it."""
 
+import logging
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import MILLISECOND
+from rowtide.functions.times import MILLISECOND, period_number, period_start
 from rowtide.operators.attribution import matching_pairs
 from rowtide.operators.relational import union_all
 from rowtide.sinks.warehouse import Warehouse
-from rowtide.streaming.click_join import CLICK_PER_IMPRESSION
+from rowtide.streaming.click_join import CLICK_PER_IMPRESSION, join_clicks
 from rowtide.streaming.event_time import (
     CLICK_LATENESS,
     IMPRESSION_LATENESS,
     once_settled,
+    true_time,
     with_lateness,
 )
 from rowtide.streaming.flow import Flow, together
+from rowtide.streaming.lanes import Lanes
 from rowtide.streaming.settling import when_settled
 
+log = logging.getLogger(__name__)
+
 LATE_EVENTS = "late_events"
 
+# A query follows its slowest watermark. With one on arrival time, an event dated in the future
+# cannot move it past timely rows that are yet to come.
+_SLOWEST = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+_ARRIVAL_GUARD = max(IMPRESSION_LATENESS, CLICK_LATENESS) + MILLISECOND
+
 
 def join_keeping_late_rows(
     impressions: DataFrame, clicks: DataFrame, target: Warehouse, clock: DataFrame | None = None
@@ -43,10 +53,40 @@ def join_keeping_late_rows(
         partial(target.append, CLICK_PER_IMPRESSION),
         clock,
     )
-    # The query follows its slowest watermark. With one on arrival time, an event dated in the
-    # future cannot settle the hours of timely rows that are yet to come.
-    slowest = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
-    guard = max(IMPRESSION_LATENESS, CLICK_LATENESS) + MILLISECOND
-    arrivals = with_lateness(union_all([shown, clicked]), guard, clock, "arrived_at")
+    arrivals = with_lateness(union_all([shown, clicked]), _ARRIVAL_GUARD, clock, "arrived_at")
     late = once_settled(arrivals.where("late").drop("late"))
-    return together(pairs, Flow(late, partial(target.append, LATE_EVENTS), settings=slowest))
+    late = late.withColumn("arrived_at", true_time("arrived_at"))
+    return together(pairs, Flow(late, partial(target.append, LATE_EVENTS), settings=_SLOWEST))
+
+
+def join_dropping_late_rows(
+    impressions: DataFrame,
+    clicks: DataFrame,
+    target: Warehouse,
+    lanes: Lanes,
+    arrival_interval: timedelta,
+    clock: DataFrame | None = None,
+) -> Flow:
+    """Join the events that arrive ahead of their watermark, and log how many others were dropped.
+
+    The watermarks step with arrival time, once per ``arrival_interval``, and stay two hours behind
+    it for impressions and three for clicks. An event is dropped if its ``ts`` is before the
+    watermark of the interval in which it arrives. So an idle stream holds nothing up, and a batch
+    that catches up on many intervals drops the same rows as one batch per interval.
+    """
+    step = period_start(period_number("arrived_at", arrival_interval), arrival_interval)
+    shown, clicked = (
+        events.withColumn("late", F.col("ts") < step - F.lit(lateness))
+        for events, lateness in ((impressions, IMPRESSION_LATENESS), (clicks, CLICK_LATENESS))
+    )
+    pairs = join_clicks(shown.where("NOT late"), clicked.where("NOT late"), lanes, clock)
+    guard = _ARRIVAL_GUARD + arrival_interval
+    arrivals = with_lateness(union_all([shown, clicked]), guard, clock, "arrived_at")
+
+    def report(dropped: DataFrame, load: str) -> None:
+        log.info("load %s dropped %d events behind their watermark", load, dropped.count())
+
+    return together(
+        Flow(pairs, partial(target.append, CLICK_PER_IMPRESSION)),
+        Flow(arrivals.where("late").select("late"), report, settings=_SLOWEST),
+    )

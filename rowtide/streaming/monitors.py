@@ -1,24 +1,23 @@
 """Running figures about the streams themselves."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import DAY, elapsed, instant, utc_hour
+from rowtide.functions.times import elapsed, instant, utc_hour
 from rowtide.operators.envelopes import only_changes
 from rowtide.operators.relational import for_each
 from rowtide.sinks.merge_table import MergeTable
 from rowtide.storage import Folder
-from rowtide.streaming.event_time import first_sightings, with_lateness
 from rowtide.streaming.flow import Flow
 
 
 class ChangeVolume:
     """Distinct changes per table and UTC hour by kind, with the worst delivery delay.
 
-    An hour never closes, so a change counts however long after its time it arrives.
+    An hour never closes, and the changes seen so far are kept in a table rather than behind a
+    watermark. So a change counts once, however late and in whatever order its copies are read.
     """
 
     KEYS = ("table_name", "hour_start")
@@ -27,37 +26,36 @@ class ChangeVolume:
     def __init__(self, folder: Folder):
         counts = ", ".join(f"{name} bigint" for name in self.COUNTED_OPS)
         schema = f"table_name string, hour_start timestamp, {counts}, max_delay_ms bigint"
-        self._table = MergeTable(folder, schema, self.KEYS, self._combine)
+        self._table = MergeTable(folder / "hours", schema, self.KEYS, self._combine)
+        self._seen = MergeTable(
+            folder / "seen",
+            "table_name string, change_id bigint, op string, ts_ms bigint, arrived_at timestamp",
+            ["table_name", "change_id"],
+            lambda changes: changes.distinct(),
+            indexed_by="change_id",
+        )
 
     def _combine(self, figures: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.COUNTED_OPS]
         return figures.groupBy(*self.KEYS).agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
 
-    def flow(
-        self,
-        logs: Mapping[str, DataFrame],
-        clock: DataFrame | None = None,
-        disorder: timedelta = 7 * DAY,
-    ) -> Flow:
-        """Follow the logs, each of which must be in order of ``arrived_at`` to within ``disorder``.
-
-        The copies of a change share their arrival time, so it is remembered for just that long.
-        """
+    def flow(self, logs: Mapping[str, DataFrame]) -> Flow:
+        def changes(log: DataFrame) -> DataFrame:
+            return only_changes(log).select("change_id", "op", "ts_ms", "arrived_at")
 
-        def arrivals(log: DataFrame) -> DataFrame:
-            changes = only_changes(log).select("change_id", "op", "ts_ms", "arrived_at")
-            return with_lateness(changes, disorder, clock, "arrived_at")
+        return Flow(for_each(logs, "table_name", changes), self._apply)
 
-        fresh = first_sightings(for_each(logs, "table_name", arrivals))
-        figures = fresh.select(
+    def _apply(self, changes: DataFrame, load: str) -> None:
+        self._seen.merge(changes, load)
+        arrived = self._seen.merged_by(load)
+        known = self._seen.look_up(arrived, before=load)
+        figures = arrived.join(known, self._seen.keys, "left_anti").select(
             "table_name",
             utc_hour(instant("ts_ms")).alias("hour_start"),
             *[(F.col("op") == op).cast("int").alias(name) for name, op in self.COUNTED_OPS.items()],
             elapsed(instant("ts_ms"), "arrived_at").alias("max_delay_ms"),
         )
-        # Forgetting old changes produces no output, so it can wait for the next batch with data.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        return Flow(figures, self._table.merge, "update", settings)
+        self._table.merge(figures, load)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,7 +1,7 @@
 """What becomes of unreadable frames: set aside and retried later, or, in strict mode, an error."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.catalog import envelope_schema
-from rowtide.errors import OutdatedRegistryError, UnreadableFrameError
+from rowtide.errors import UnreadableFrameError
 from rowtide.functions.frames import UNKNOWN_SCHEMA
 from rowtide.operators.decode import check_frames, decode_frames, readable, unreadable
 from rowtide.operators.envelopes import flatten
@@ -19,7 +19,7 @@ from rowtide.session import cached
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sources.registry import SchemaRegistry
 from rowtide.sources.topics import PARTITION, POSITION, RECORD_COLUMNS
-from rowtide.streaming.flow import BatchHandler, Flow
+from rowtide.streaming.flow import BatchHandler
 
 QUARANTINE = "quarantine"
 ACCEPTED = "accepted"
@@ -27,11 +27,12 @@ RETRIES = "quarantine_retries"
 STOPS = "strict_stops"
 
 
-@dataclass(frozen=True)
+@dataclass
 class FrameGate:
     """Decodes batches of records and stores the unreadable ones in the quarantine of ``files``.
 
-    A ``strict`` gate fails the batch instead, before any of it is stored.
+    A ``strict`` gate fails the batch instead, before any of it is stored. A running registry is
+    asked again only for a batch that holds a schema id which the gate does not know.
     """
 
     registry: SchemaRegistry
@@ -43,46 +44,42 @@ class FrameGate:
         self, records: DataFrame, schema: StructType, load: str, keep_bytes: bool = False
     ) -> Iterator[DataFrame]:
         """Yield all records decoded once, with a ``reason`` on those that went to quarantine."""
-        decoded = self._decoded(records, schema, load)
-        if not keep_bytes:
-            faulty = F.col("reason").isNotNull()
-            decoded = decoded.withColumns(
-                {name: F.when(faulty, F.col(name)) for name in ("msg_key", "msg_value")}
-            )
-        with cached(decoded):
+
+        def decode_once() -> DataFrame:
+            is_kept = F.lit(keep_bytes) | F.col("reason").isNotNull()
+            payloads = {name: F.when(is_kept, F.col(name)) for name in ("msg_key", "msg_value")}
+            decoded = self._decoded(records, schema, load).withColumns(payloads)
+            return scope.enter_context(cached(decoded))
+
+        with ExitStack() as scope:
+            decoded = decode_once()
+            if self.learn_schemas(decoded):
+                scope.close()
+                decoded = decode_once()
             self._set_aside(unreadable(decoded), load)
             yield decoded
 
+    def learn_schemas(self, checked: DataFrame) -> bool:
+        """Refresh the registry if checked frames have unknown ids, and say whether that helped."""
+        unknown = checked.where(F.col("reason") == UNKNOWN_SCHEMA).select("msg_value")
+        if not self.registry.url or unknown.isEmpty():
+            return False
+        self.registry = self.registry.refreshed()
+        return not readable(check_frames(unknown, self.registry)).isEmpty()
+
     def sort(self, records: DataFrame, load: str) -> None:
         """Store every record, bytes unchanged, either as accepted or in quarantine."""
         with self.decode(records, envelope_schema(), load, keep_bytes=True) as decoded:
             self.files.append(ACCEPTED, readable(decoded).select(*RECORD_COLUMNS), load)
 
-    def flow(self, records: DataFrame) -> Flow:
-        """Just the quarantine, to run together with a flow that decodes the stream by itself.
-
-        Such a flow knows only the schemas from its start. A batch with a newer one fails before
-        anything is stored, so that a restart can read it properly.
-        """
-
-        def handle(faulty: DataFrame, load: str) -> None:
-            unknown = faulty.where(F.col("reason") == UNKNOWN_SCHEMA).select("msg_value")
-            if self.registry.url and not unknown.isEmpty():
-                if not readable(check_frames(unknown, self.registry.refreshed())).isEmpty():
-                    raise OutdatedRegistryError("a schema was registered after the start")
-            self._set_aside(faulty, load)
-
-        return Flow(unreadable(decode_frames(records, self.registry, envelope_schema())), handle)
-
     def _decoded(self, records: DataFrame, schema: StructType, load: str) -> DataFrame:
-        registry = self.registry.refreshed()
         if not self.files.has(QUARANTINE, load):
-            return decode_frames(records, registry, schema)
+            return decode_frames(records, self.registry, schema)
         # The batch is being repeated. What it quarantined stays there even if the registry has
         # learned its schema since, or a later retry would store those records a second time.
         quarantined = self.files.read(QUARANTINE, load=load)
         others = records.join(quarantined, POSITION, "left_anti")
-        return union_all([decode_frames(others, registry, schema), quarantined])
+        return union_all([decode_frames(others, self.registry, schema), quarantined])
 
     def _set_aside(self, faulty: DataFrame, load: str) -> None:
         if self.strict:

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import interval, period_number
 from rowtide.operators.attribution import ATTRIBUTION_WINDOW
 from rowtide.operators.relational import union_all
-from rowtide.streaming.event_time import CLICK_LATENESS, IMPRESSION_LATENESS, with_lateness
+from rowtide.streaming.event_time import (
+    CLICK_LATENESS,
+    IMPRESSION_LATENESS,
+    true_time,
+    with_lateness,
+)
 from rowtide.streaming.flow import BatchHandler, Flow
 
 IMPRESSION, CLICK = "impression", "click"
@@ -37,7 +42,7 @@ def when_settled(
 
     def handle(batch: DataFrame, load: str) -> None:
         shown, clicked = (
-            batch.where(F.col(side).isNotNull()).select(f"{side}.*", "ts")
+            batch.where(F.col(side).isNotNull()).select(f"{side}.*", true_time("ts"))
             for side in (IMPRESSION, CLICK)
         )
         store(compute(shown, clicked), load)

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from rowtide.operators.skew import PIECE_ROWS_SETTING
 from rowtide.session import build_session, session_settings
 from rowtide.storage import Folder
+from rowtide.streaming.flow import Flow
 from tests.feeds import FileBroker
 from tests.odd_tables import write_odd_tables
 
@@ -42,6 +43,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,6 +61,26 @@ def tiny_pieces(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def peak_state(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable], int]:
+    """Run something, and return the most rows that any of its flows held in state after a batch."""
+    queries, start = [], Flow.start
+    monkeypatch.setattr(Flow, "start", lambda *given: queries.append(start(*given)) or queries[-1])
+    counting = {
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+        "spark.sql.streaming.join.stateFormatVersion": "2",
+    }
+
+    def measure(run: Callable) -> int:
+        queries.clear()
+        with session_settings(spark, counting):
+            run()
+        batches = [batch for query in queries for batch in query.recentProgress]
+        return max(state.numRowsTotal for batch in batches for state in batch.stateOperators)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     data_dir = tmp_path_factory.mktemp("odd")

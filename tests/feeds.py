@@ -36,10 +36,12 @@ class Inbox:
         return stream_parquet(spark, str(self.path), self.schema)
 
 
-def change(table: str, op: str = "c", at: datetime = NOON, version: int = 0, **row) -> bytes:
-    """A framed envelope of one of the made-up schemas."""
+def change(
+    table: str, op: str = "c", at: datetime = NOON, version: int = 0, old: dict | None = None, **row
+) -> bytes:
+    """A framed envelope of one of the made-up schemas. ``old`` is the row before an update."""
     schema_id = SCHEMA_IDS[table][version]
-    envelope = {"before" if op == "d" else "after": row, "source": {}, "op": op}
+    envelope = {"before": old, "before" if op == "d" else "after": row, "source": {}, "op": op}
     return frame(schema_id, REGISTRY[schema_id], envelope | {"ts_ms": epoch_ms(at)})
 
 

@@ -6,6 +6,7 @@ common. Any nullable field may be null, rows repeat, and one key holds a third o
 
 import json
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -119,6 +120,18 @@ class OddRows:
             rows += [change(self.key(9), op, moment, tx_id) for op in "dc"]
         return self.with_copies([(change_id, *row) for change_id, row in enumerate(rows)])
 
+    def transaction_ends(self, *logs: list[tuple]) -> list[tuple]:
+        """Boundary records, of which most announce the right sizes."""
+        changes = ({row[0]: row for row in log if row[2] in [*"crud"] and row[3]} for log in logs)
+        sizes = [Counter(row[-2] for row in log.values()) for log in changes]
+
+        def announced(size: int) -> int:
+            return max(0, size + self.pick([0] * 8 + [-1, 1]))
+
+        tx_ids = filter(self.maybe, [*range(1, 220), *range(1000, 1080)])
+        rows = [(tx, *(announced(size[tx]) for size in sizes), self.moment()) for tx in tx_ids]
+        return self.with_copies(rows)
+
     def ad_event(self, event_id: int, *labels) -> tuple:
         moment = self.moment()
         ids = event_id, self.maybe(self.key(16)), self.maybe(self.key(3))
@@ -212,6 +225,8 @@ def write_odd_tables(data_dir: Path, seed: int = 1) -> None:
         "ad_impressions": odd.impressions(),
         "ad_clicks": odd.clicks(),
     }
+    logs = tables["customer_changes"], tables["address_changes"]
+    tables["transaction_ends"] = odd.transaction_ends(*logs)
     for name, rows in tables.items():
         write_table(data_dir, name, rows)
 

@@ -7,19 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import DAY, HOUR, MINUTE
-from rowtide.plans import click_streams, recovery_sql
+from rowtide.functions.times import DAY, HOUR, MINUTE, utc
+from rowtide.plans import click_streams, recovery, recovery_sql
+from rowtide.plans.running import Workspace
 from rowtide.session import fits_broadcast, local_table, session_settings
 from rowtide.sinks.parquet import ParquetWarehouse
-from rowtide.sources.clocks import closing_clock, wall_clock
-from rowtide.sources.replay import even_cuts
+from rowtide.sources.clocks import wall_clock
+from rowtide.sources.replay import BATCH_ROWS_SETTING, cuts_at, even_cuts
 from rowtide.streaming import click_join, click_results
 from rowtide.streaming.flow import CONTINUOUSLY, Flow
 from rowtide.streaming.lanes import Lanes
 from rowtide.streaming.late_events import LATE_EVENTS, join_keeping_late_rows
 from tests.compare import assert_rows, duckdb_over
 from tests.feeds import NOON, Inbox
-from tests.odd_tables import MICROSECOND
+from tests.odd_tables import MICROSECOND, write_empty_tables, write_table
+from tests.test_plans_match_sql import PLANS, SPECIFICATIONS
 
 
 @pytest.fixture
@@ -138,20 +140,85 @@ def test_events_dated_in_the_future_cost_no_timely_pair(spark, tmp_path, tables,
     assert_rows(tables.read(LATE_EVENTS), [(*too_late, None)])
 
 
-def test_released_state_is_not_taken_for_a_small_batch(spark, impressions, clicks, tables, folder):
-    impressions.add(*[(number, number, NOON) for number in range(20_000)])
-    streams = impressions.stream(spark), clicks.stream(spark)
-    flow = click_results.impression_outcomes(*streams, tables, closing_clock(spark))
+def test_released_state_is_not_taken_for_a_small_batch(spark, tables):
+    ads = spark.range(20_000).select("id", F.col("id").alias("ads_id"), F.lit(NOON).alias("ts"))
+    events = {
+        "impressions": ads.withColumnRenamed("id", "impression_id"),
+        "clicks": ads.withColumnRenamed("id", "click_id").limit(0),
+    }
     seen = []
 
     def note_size(batch, load):
         seen.append((fits_broadcast(batch.select("*")), batch.count()))
 
+    def build(*streams, clock):
+        return replace(click_results.impression_outcomes(*streams, tables, clock), handle=note_size)
+
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        finished(replace(flow, handle=note_size), folder)
+        Workspace(spark, "test").run_without_lateness(events, build)
     assert seen[-1] == (False, 20_000)
 
 
+def write_ad_events(data_dir, shown, clicked):
+    """Tables of the events of one ad and viewer, given as pairs of time and arrival."""
+    write_empty_tables(data_dir)
+    labels = None, "top", None
+    write_table(data_dir, "ad_impressions", [(n, 1, 1, *labels, *at) for n, at in enumerate(shown)])
+    write_table(data_dir, "ad_clicks", [(n, 1, 1, *at) for n, at in enumerate(clicked)])
+    return str(data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "impression_outcome_stream",
+        "unmatched_clicks_stream",
+        "ctr_sliding_stream",
+        "click_bursts_stream",
+        "click_join_restart_after_stop",
+        "click_join_late_rows_stream",
+    ],
+)
+def test_events_at_time_zero_and_before_are_kept(spark, tmp_path, name):
+    moments = [utc(1900, 1, 1), utc(1969, 12, 31, 23), utc(1970, 1, 1), utc(9999, 12, 31, 12)]
+    shown = [(moment, moment) for moment in moments]
+    data_dir = write_ad_events(tmp_path, shown[1:], shown * 5)
+    expected = duckdb_over(data_dir).execute(SPECIFICATIONS[name]).fetchall()
+    assert len(expected) >= 3
+    assert_rows(PLANS[name](spark, data_dir), expected)
+
+
+def test_the_watermarks_step_with_the_arrival_interval(spark, tmp_path):
+    arrival = NOON + 14 * MINUTE
+    shown = [(NOON - 2 * HOUR, arrival), (NOON - 2 * HOUR - MICROSECOND, arrival)]
+    shown += [(NOON - 2 * HOUR, arrival + MINUTE), (NOON - 4 * HOUR, NOON - 4 * HOUR)]
+    clicked = [(NOON - 3 * HOUR, arrival), (NOON - 3 * HOUR - MICROSECOND, arrival)]
+    from_the_future = [(NOON + 9 * DAY, NOON - DAY)] * 2
+    data_dir = write_ad_events(tmp_path, shown + from_the_future, clicked + from_the_future)
+    pairs = click_streams.click_join_watermark_drops(spark, data_dir)
+    assert_rows(pairs.where("impression_id < 4")["impression_id", "click_id"], [(0, None), (3, 0)])
+
+
+def test_state_stays_level_when_the_history_doubles(spark, tmp_path, peak_state):
+    def restart_over(days):
+        moments = [utc(2024, 1, 15, 12) + n * HOUR for n in range(-12 * days, 12 * days)]
+        data_dir = write_ad_events(tmp_path, list(zip(moments, moments)), [])
+        return peak_state(lambda: recovery.click_join_restart_after_stop(spark, data_dir))
+
+    with session_settings(spark, {BATCH_ROWS_SETTING: "240"}):
+        assert restart_over(80) <= 1.1 * restart_over(40) < 0.7 * 40 * 24
+
+
+@pytest.mark.parametrize("batch", [0, 3])
+def test_a_crash_in_the_first_or_last_batch_leaves_no_trace(spark, odd_dir, monkeypatch, batch):
+    loads, append = [], ParquetWarehouse.append
+    monkeypatch.setattr(ParquetWarehouse, "append", lambda *a: append(*a) or loads.append(a[-1]))
+    pairs = recovery.click_join_crash_mid_batch(spark, odd_dir, crash_in_batch=batch)
+    assert [int(load[-1]) for load in loads] == sorted([0, 1, 2, 3, batch])
+    expected = duckdb_over(odd_dir).execute(recovery_sql.CLICK_JOIN_CRASH_MID_BATCH)
+    assert_rows(pairs, expected.fetchall())
+
+
 def test_watermarks_drop_only_late_rows(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     database = duckdb_over(data_dir)
@@ -182,6 +249,7 @@ def test_lanes_are_fitted_to_the_busiest_hour_of_each_ad(spark):
 def test_a_longer_history_is_replayed_in_more_batches(spark):
     history = local_table(spark, [(NOON + n * MINUTE,) for n in range(600)], "at timestamp")
     assert len(even_cuts([history], "at")) == 2
-    cuts = even_cuts([history], "at", rows_per_batch=100)
-    minutes = [(cut - NOON) / MINUTE for cut in cuts]
+    with session_settings(spark, {BATCH_ROWS_SETTING: "100"}):
+        cuts = even_cuts([history], "at")
+    minutes = [(cut - cuts_at(NOON)[0]) * MICROSECOND / MINUTE for cut in cuts]
     assert minutes == pytest.approx([100, 200, 300, 400, 500], abs=2)

@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 from rowtide.__main__ import main
 from rowtide.errors import ConfigurationError, RegistryError
-from rowtide.functions.times import HOUR, MINUTE, utc
+from rowtide.functions.times import DAY, HOUR, MINUTE, utc
 from rowtide.jobs import JobOptions, start_job
+from rowtide.operators import decode
+from rowtide.session import session_settings
 from rowtide.sinks.database import DatabaseSettings
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sources.registry import SchemaRegistry
+from rowtide.sources.replay import BATCH_ROWS_SETTING
 from rowtide.sources.tables import table_path
 from rowtide.storage import Folder
 from rowtide.streaming.quarantine import QUARANTINE
@@ -21,6 +24,8 @@ from tests.feeds import NOON, change
 from tests.odd_tables import REGISTRY, SCHEMA_IDS, write_table
 
 AD_TABLES = {"impression_table": "impressions", "click_table": "clicks"}
+SHOP_TABLES = {"customer_table": "customers", "address_table": "addresses"}
+ACCOUNT_ALERTS = "examples.account_alerts.account_alerts"
 BAD_MAGIC = b"\x07corrupted on purpose"
 NEVER_REGISTERED = b"\x00corrupted on purpose"
 
@@ -49,7 +54,12 @@ def quarantined(spark, broker):
         ("click_through_rate", {"impression_table": "impressions"}, "option: click_table"),
         ("click_through_rate", AD_TABLES | {"retry_quarantine": True}, "does not take"),
         ("typed_topic", {"table_name": "vouchers"}, "option: schema"),
+        ("table_mirror", {"table_name": "customers", "jdbc_url": "jdbc:x"}, "take the option jdbc"),
+        ("joined_tables", {"customer_table": "customers"}, "option: address_table"),
+        ("freshness_check", {}, "option: captures"),
+        (ACCOUNT_ALERTS, {"address_table": "addresses"}, "option: customer_table"),
         ("no_such_job", {}, "unknown job"),
+        ("examples.no_such_job", {}, "cannot load the job"),
     ],
 )
 def test_bad_options_stop_a_job_before_it_starts(spark, broker, job, options, complaint):
@@ -151,9 +161,9 @@ def test_a_running_job_learns_newly_registered_schemas(spark, broker):
     try:
         broker.register(REGISTRY)
         broker.send("customers", change("customers", version=1, id=2))
-        job.query.processAllAvailable()
+        job.queries[0].processAllAvailable()
     finally:
-        job.query.stop()
+        job.stop()
     assert_rows(job.output().select("id"), [("2",)])
 
 
@@ -195,7 +205,7 @@ def test_the_click_join_keeps_its_lanes_and_its_quarantine_across_restarts(spark
     assert_rows(quarantined(spark, broker), [(9, "too_small"), (11, "bad_magic")])
 
 
-def test_the_click_join_restarts_to_read_a_newly_registered_schema(spark, broker, monkeypatch):
+def test_the_click_join_reads_a_newly_registered_schema(spark, broker, monkeypatch):
     broker.send("impressions", change("impressions", id=1, ads_id=7), NEVER_REGISTERED)
     broker.send("clicks", change("clicks", id=2, ads_id=7))
     broker.register(SCHEMA_IDS["customers"])
@@ -212,6 +222,103 @@ def test_the_click_join_restarts_to_read_a_newly_registered_schema(spark, broker
     assert_rows(quarantined(spark, broker), [(1, "unknown_schema")])
 
 
+def test_the_registry_is_fetched_once_and_may_then_vanish(spark, broker, monkeypatch):
+    for key in range(3):
+        broker.send("customers", change("customers", id=key), BAD_MAGIC)
+    fetch, fetched = SchemaRegistry.from_url, []
+
+    def fetch_then_vanish(*arguments):
+        fetched.append(fetch(*arguments, attempts=1))
+        (broker.root / "schemas").unlink()
+        return fetched[-1]
+
+    monkeypatch.setattr(SchemaRegistry, "from_url", staticmethod(fetch_then_vanish))
+    assert (run(spark, broker, batch_bytes=1).count(), len(fetched)) == (3, 1)
+
+
+@pytest.mark.parametrize("job", ["click_per_impression", "click_through_rate"])
+def test_a_click_job_decodes_once_and_its_state_stays_level(
+    spark, broker, peak_state, monkeypatch, job
+):
+    frames, decode_batch = spark.sparkContext.accumulator(0), decode._decode_batch
+
+    def counting(*arguments):
+        frames.add(len(arguments[-1]))
+        return decode_batch(*arguments)
+
+    def after_adding(hours):
+        moments = [utc(1970, 1, 1) - hour * HOUR for hour in hours]
+        broker.send(
+            "impressions", *[change("impressions", at=at, id=1, ads_id=7) for at in moments]
+        )
+        options = {"state_dir": f"{broker.root}/{hours.stop}", "lanes": {"default": 1}}
+        output = run(spark, broker, job, **AD_TABLES, **options, input_is_complete=True)
+        assert output.count() == hours.stop
+
+    monkeypatch.setattr(decode, "_decode_batch", counting)
+    with session_settings(spark, {BATCH_ROWS_SETTING: "100"}):
+        level = peak_state(lambda: after_adding(range(300)))
+        assert frames.value == 300
+        assert peak_state(lambda: after_adding(range(300, 600))) <= 1.1 * level < 300
+
+
+def test_a_click_job_resumes_in_the_middle_of_its_backlog(spark, broker, monkeypatch):
+    moments = [NOON + day * DAY for day in range(6)]
+    broker.send("clicks", *[change("clicks", at=at, id=2, ads_id=7) for at in moments[::-1]])
+    broker.send("impressions", *[change("impressions", at=at, id=1, ads_id=7) for at in moments])
+    options = AD_TABLES | {"input_is_complete": True, "batch_bytes": 1, "target_table": "pairs"}
+    append = ParquetWarehouse.append
+
+    def crash_in_the_second_batch(files, table, rows, load):
+        append(files, table, rows, load)
+        if table == "pairs" and load.endswith("-1"):
+            raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        patch.setattr(ParquetWarehouse, "append", crash_in_the_second_batch)
+        run(spark, broker, "click_per_impression", **options)
+    pairs = run(spark, broker, "click_per_impression", **options)
+    assert_rows(pairs, [("7", "1", at, "2", at) for at in moments])
+
+
+def test_a_pipeline_of_ones_own_runs_live_with_its_own_options(spark, broker, capsys):
+    options = {"alert_hours": 1, "trigger": "0 seconds", "to_console": True, "console_rows": 1}
+    job = start_job(spark, ACCOUNT_ALERTS, broker.options(**SHOP_TABLES, **options))
+    old = {"id": 1, "email": "the-address-before-the-change@x.test"}
+    new_email = change("customers", "u", old=old, id=1)
+    writes = [
+        change("addresses", at=NOON + minutes * MINUTE, id=minutes, customer_id=1)
+        for minutes in (-1, 0, 60, 61)
+    ]
+    try:
+        for sent in (("customers", new_email), ("addresses", *writes)):
+            broker.send(*sent, BAD_MAGIC)
+            for query in job.queries:
+                query.processAllAvailable()
+    finally:
+        job.stop()
+    assert_rows(job.output()["address_id", "new_email"], [("0", None), ("60", None)])
+    assert capsys.readouterr().out.count(old["email"]) == 1
+    assert quarantined(spark, broker).count() == 2
+
+
+def test_a_stopped_capture_is_reported_stale_and_left_unchanged(spark, broker):
+    broker.send("customers", change("customers", at=NOON - DAY, id=1), None, BAD_MAGIC)
+    run(spark, broker, keep=["partition_no", "offset_no"])
+    broker.send("customers", change("customers", id=2))
+    files, state = sorted(broker.root.rglob("*")), broker.options()["state_dir"]
+    check = {"captures": {"customers": state, "clicks": state}, "checked_at": "2024-01-01T13:00"}
+
+    def verdicts():
+        report = start_job(spark, "freshness_check", broker.options(**check)).wait().output()
+        return report.select("sink_table", "row_count", "is_stale", "backlog")
+
+    assert_rows(verdicts(), [("customers_cdc", 2, True, 1), ("clicks_cdc", 0, True, 0)])
+    assert sorted(broker.root.rglob("*")) == files
+    run(spark, broker, keep=["partition_no", "offset_no"])
+    assert_rows(verdicts(), [("customers_cdc", 3, False, 0), ("clicks_cdc", 0, True, 0)])
+
+
 def test_the_command_line(spark, broker, odd_dir, capsys, monkeypatch):
     monkeypatch.setattr("rowtide.__main__.build_session", lambda name: spark)
     main(["list"])

@@ -9,21 +9,24 @@ from pyspark.sql import functions as F
 from rowtide.catalog import ADDRESSES, CUSTOMERS
 from rowtide.functions.times import DAY, HOUR, MINUTE, utc
 from rowtide.operators import audit, state, topics
-from rowtide.plans import change_logs, replicas_sql
-from rowtide.session import local_table
+from rowtide.operators.transactions import BOUNDARIES, transaction_parts
+from rowtide.plans import change_logs, monitoring_sql, replicas_sql
+from rowtide.session import local_table, session_settings
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sources.registry import SchemaRegistry, read_registry
 from rowtide.sources.tables import SCHEMAS, read_table
 from rowtide.sources.topics import POSITION
-from rowtide.storage import stored
+from rowtide.storage import Folder, stored
 from rowtide.streaming.capture import UNIQUE_CHANGES, EvolvingAuditTable, unique_changes
 from rowtide.streaming.daily_rates import DailyClickRates
+from rowtide.streaming.monitors import AdReach, ChangeVolume
 from rowtide.streaming.quarantine import ACCEPTED, QUARANTINE, FrameGate, retry_quarantine
 from rowtide.streaming.replicas import DumpReplica, SoftDeleteTable
+from rowtide.streaming.transactions import TransactionalReplicas
 from rowtide.streaming.views import AddressOwnerView, LiveCounts, PeriodHistory
 from tests.compare import assert_rows, duckdb_over
 from tests.decoded_records import records_of
-from tests.feeds import NOON, change
+from tests.feeds import NOON, Inbox, change
 
 # Batches that interleave in time. The second is delivered twice; the third repeats older rows.
 DELIVERIES = [("a", 0), ("b", 1), ("b", 1), ("c", 0)]
@@ -70,6 +73,81 @@ def test_joined_view_batches_may_overlap_and_repeat(folder, odd_dir, customers,
     assert_rows(view.read(), expected.fetchall())
 
 
+def test_volume_counts_a_change_once_in_any_order_of_arrival(folder, odd_dir, customers, addresses):
+    for load, number in DELIVERIES:
+        logs = {CUSTOMERS.name: part(customers, number), ADDRESSES.name: part(addresses, number)}
+        flow = ChangeVolume(folder).flow(logs)
+        flow.handle(flow.rows, load)
+    expected = duckdb_over(odd_dir).execute(monitoring_sql.CHANGE_VOLUME_STREAM)
+    assert_rows(ChangeVolume(folder).read(), expected.fetchall())
+
+
+@pytest.mark.parametrize("kind", [PeriodHistory, LiveCounts, AddressOwnerView])
+def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, folder, kind):
+    def bytes_read() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return counters.get("file").getLong("bytesRead")
+
+    def apply(changes, load):
+        values = [F.md5(F.col("id").cast("string")).alias(name) for name in ("street", "email")]
+        key = (F.col("id") % 150_000).cast("string")
+        log = changes.selectExpr("id", "id AS change_id", "id AS ts_ms", "'u' AS op").withColumns(
+            {"row_key": key, "after": F.struct(key.alias("customer_id"), *values)}
+        )
+        table.apply(table.inputs(log, log) if kind is AddressOwnerView else log, load)
+
+    fields = ["customer_id", "street"]
+    table = kind(folder, fields, ["email"]) if kind is AddressOwnerView else kind(folder, fields)
+    apply(spark.range(300_000), "all")
+    before = bytes_read()
+    # Hadoop does not count vectored reads.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        apply(spark.range(7, 8), "one")
+    assert 0 < bytes_read() - before < folder.size() / 10
+
+
+def test_a_transaction_waits_for_all_its_parts_and_survives_a_crash(spark, folder, monkeypatch):
+    def apply(load, customers=(), addresses=(), boundaries=()):
+        tables = {
+            CUSTOMERS.name: local_table(spark, customers, SCHEMAS["customer_changes"]),
+            ADDRESSES.name: local_table(spark, addresses, SCHEMAS["address_changes"]),
+            BOUNDARIES: local_table(spark, boundaries, SCHEMAS[BOUNDARIES]),
+        }
+        TransactionalReplicas(folder).apply(transaction_parts(tables), load)
+
+    def visible():
+        return TransactionalReplicas(folder).read().select("table_name", "row_key")
+
+    def fail_at_the_replicas(draft, destination, move=Folder.move_to):
+        if "/rows/" in destination.path:
+            raise OSError("simulated crash")
+        move(draft, destination)
+
+    def create(change_id, key, tx_id):
+        return change_id, key, "c", 1, None, None, tx_id, NOON
+
+    apply("a", [create(1, "in", 9), create(2, "outside", None)], boundaries=[(9, 1, 1, NOON)])
+    apply("b", [create(1, "in", 9)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Folder, "move_to", fail_at_the_replicas)
+        apply("c", addresses=[create(1, "in", 9)])
+    assert_rows(visible(), [("customers", "outside")])
+    apply("c", addresses=[create(1, "in", 9)])
+    assert_rows(visible(), [("customers", "outside"), ("customers", "in"), ("addresses", "in")])
+
+
+def test_reach_is_brought_up_to_date_after_each_batch(spark, tmp_path, folder):
+    shown = Inbox(tmp_path / "shown", "ads_id bigint, impression_id bigint, viewer_id bigint")
+    reach = AdReach(folder / "reach")
+    for rows, expected in [
+        ([(1, 1, 5), (1, 2, None), (2, 3, 5)], [(1, 2, 2, 1), (2, 1, 1, 1)]),
+        ([(1, 2, None), (1, 4, 6)], [(1, 4, 3, 2), (2, 1, 1, 1)]),
+    ]:
+        shown.add(*rows)
+        reach.flow(shown.stream(spark)).run(folder / "progress")
+        assert_rows(reach.read(), expected)
+
+
 def test_merging_changes_into_a_dump_again_changes_nothing(spark, folder, odd_dir, customers):
     replica = DumpReplica(folder, CUSTOMERS.value_fields, utc(2024, 1, 15))
     replica.load_dump(read_table(spark, odd_dir, "customer_dump"))

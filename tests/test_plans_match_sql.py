@@ -6,7 +6,7 @@ import pytest
 
 from rowtide.plans.index import all_plans
 from rowtide.session import session_settings
-from rowtide.sources.tables import BATCH_BYTES_SETTING
+from rowtide.sources.replay import BATCH_ROWS_SETTING
 from tests.compare import assert_rows, duckdb_over
 
 PLANS = all_plans()
@@ -35,7 +35,7 @@ def test_plan_matches_its_sql(spark, data_dir, name):
         "change_volume_stream",
     ],
 )
-def test_events_too_many_for_one_batch_give_the_same_result(spark, odd_dir, name):
-    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+def test_smaller_batches_give_the_same_result(spark, odd_dir, name):
+    with session_settings(spark, {BATCH_ROWS_SETTING: "250"}):
         result = PLANS[name](spark, odd_dir)
     assert_rows(result, duckdb_over(odd_dir).execute(SPECIFICATIONS[name]).fetchall())

@@ -6,8 +6,9 @@ from itertools import groupby, pairwise
 
 import pytest
 
+from examples.account_alerts import user_pipeline_stream
 from rowtide.catalog import ADDRESSES, ALL_TABLES, CUSTOMERS
-from rowtide.functions.times import HOUR, MILLISECOND, utc
+from rowtide.functions.times import DAY, HOUR, MILLISECOND, utc
 from rowtide.plans import capture, click_streams, messages, monitoring, recovery, replicas
 from tests.avro_codec import read_frame
 from tests.compare import assert_rows
@@ -238,3 +239,53 @@ def test_conflicts_between_capture_time_and_source_order(spark, data_dir):
             values = (row(last) or [None] * 4)[1:]
             expected.append((key, *applied.flat([]), *last.flat([]), *values))
     assert_rows(monitoring.source_order_conflicts(spark, data_dir), expected)
+
+
+def test_joined_topics(spark, data_dir):
+    def live_rows(table):
+        changes = [
+            r for r in readable_records(data_dir, table.name) if r.ts and r.get("op") in "crud"
+        ]
+        last = {r.values(["id"], keyed=True)[0]: r for r in sorted(changes, key=lambda r: r.ts)}
+        live = {key: r for key, r in last.items() if key is not None and r.get("op") != "d"}
+        return {key: record.values(table.value_fields) for key, record in live.items()}
+
+    owners = live_rows(CUSTOMERS)
+    expected = [
+        (key, *values, values[0] in owners, *owners.get(values[0], [None] * 3))
+        for key, values in live_rows(ADDRESSES).items()
+    ]
+    assert_rows(replicas.joined_topics_stream(spark, data_dir), expected)
+
+
+def test_stalled_capture(spark, data_dir):
+    moments, expected = [utc(2024, 1, day) for day in (15, 22, 29)], []
+    for table in ALL_TABLES:
+        records = [record for record in records_of(data_dir) if record.topic == table.topic]
+        for now in moments:
+            reached = moments[0] if (table, now) == (CUSTOMERS, moments[1]) else now
+            stored = [r for r in records if r.broker_ts < reached and r.reason is None]
+            latest = max((record.ts for record in stored if record.ts), default=None)
+            lag_ms = latest and (now - latest) // MILLISECOND
+            behind = sum(reached <= record.broker_ts < now for record in records)
+            is_stale = lag_ms is None or lag_ms > 3_600_000
+            expected.append((now, table.audit_table, len(stored), latest, lag_ms, is_stale, behind))
+    assert_rows(monitoring.stalled_capture_check(spark, data_dir), expected)
+
+
+def test_account_alerts(spark, data_dir):
+    writes = defaultdict(list)
+    for record in readable_records(data_dir, "addresses"):
+        owner = record.get("after", "customer_id")
+        if record.ts and record.get("op") in "cu" and owner is not None:
+            writes[owner].append(record)
+    expected = [
+        (*change.values(["id"]), *write.values(["id"]), *emails, change.ts, write.ts)
+        for change in readable_records(data_dir, "customers")
+        if change.ts and change.get("op") == "u" and change.get("before")
+        if len(set(emails := [change.get(image, "email") for image in ("before", "after")])) == 2
+        for write in writes[change.get("after", "id")]
+        if change.ts <= write.ts <= change.ts + DAY
+    ]
+    assert expected
+    assert_rows(user_pipeline_stream(spark, data_dir), expected)
