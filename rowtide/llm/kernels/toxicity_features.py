@@ -25,7 +25,7 @@ SECOND_PERSON = """
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "!": "i", "$": "s", "@": "a"}
 
 STEM_LENGTHS = (4, 5)
-NEAR_WORDS = 5
+MENTIONS_PER_TEXT, NEAR_WORDS = 3, 5
 _PUNCTUATION = "\"'()*,-.:;?![]{}«»“”‘’¡¿…"
 _DISGUISE = r"\pL[0-9@$*#!]+\pL|^(\pL[._-]){3}"
 _WORD_FEATURES = ("abusive", "unmasked", "sure_word", "likely_word", "sure_stem", "likely_stem")
@@ -37,6 +37,8 @@ FEATURES = (
     "closeness_to_second_person",
     "words",
 )
+# More of any feature but the length can only make a text more suspect.
+IS_RISING = np.array([name != "words" for name in FEATURES])
 
 
 class Lexicon(NamedTuple):
@@ -57,13 +59,17 @@ def terms_of(words: pa.Array) -> list[pa.Array]:
     return [plain, *(pc.binary_join_element_wise(stem, "", " ") for stem in stems)]
 
 
-def terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of some texts, and each distinct pair of a term's and a text's index."""
+def mentions(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of some texts, and the index of the term and the text of each mention.
+
+    A text counts for at most ``MENTIONS_PER_TEXT`` of a term, so no single one can get it listed.
+    """
     words = split_words(texts)
     encoded = pa.concat_arrays(terms_of(words.distinct)).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64).reshape(1 + len(STEM_LENGTHS), -1)
     pairs = np.sort(codes[:, words.codes] * len(texts) + _text_of_words(words), axis=None)
-    return encoded.dictionary, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+    earlier = np.append([-1] * MENTIONS_PER_TEXT, pairs)[: len(pairs)]
+    return encoded.dictionary, *np.divmod(pairs[pairs != earlier], len(texts))
 
 
 def describe(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:

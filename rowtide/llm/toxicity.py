@@ -1,12 +1,12 @@
 """Score documents for toxicity with gradient-boosted trees and isotonic calibration.
 
-The trees see dense features of the whole text: the densities of a built-in and of a learned lexicon,
+The trees see dense features of the whole text: the densities of a built-in and a learned lexicon,
 how near such words come to a second-person pronoun, and the rates of capitals, punctuation and
 disguised spellings. The learned lexicon holds the words and stems that go with toxic labels.
 
 Training rows are dealt into folds by their text. A row's features use a lexicon learned from the
-other folds only, so the trees see it perform as it will on new text. One fold is also kept from the
-trees, to calibrate them.
+other folds only, so the trees see it perform as it will on new text. In the same way, the
+calibration sees each row through trees that were fitted to the other folds.
 """
 
 import math
@@ -15,32 +15,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.kernels.arrays import groups_of
+from rowtide.llm.kernels.boosting import CalibratedTrees
 from rowtide.llm.kernels.texts import chunk_slices, text_chunks
-from rowtide.llm.kernels.toxicity_features import FEATURES, Lexicon, describe, terms_by_text
+from rowtide.llm.kernels.toxicity_features import (
+    FEATURES,
+    IS_RISING,
+    MENTIONS_PER_TEXT,
+    Lexicon,
+    describe,
+    mentions,
+)
 from rowtide.llm.runtime import (
     document_id,
     hashed_sample,
     map_batches,
     ship_package,
     spread,
-    whole_row,
     whole_text,
     write_table,
 )
-from rowtide.storage import scratch_folder
+from rowtide.storage import Folder, scratch_folder
 
 MAX_TRAINING_ROWS = 30_000
 LEXICON_TERMS = 20_000
 THRESHOLD = 0.5
-TREES, TREE_DEPTH = 20, 3
-_FOLDS, _ROWS_PER_TRAINING_TASK, _FEWEST_TO_CALIBRATE = 5, 10_000, 5
+_FOLDS = 5
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -49,8 +54,7 @@ class ToxicityModel:
 
     base_rate: float
     lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
-    calibration: IsotonicRegressionModel | None = None
+    trees: CalibratedTrees | None = None
 
     @classmethod
     def fit(
@@ -72,114 +76,95 @@ class ToxicityModel:
             fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
             examples = texts.groupBy(_valid_text()).agg(label).select("*", fold)
             examples = write_table(examples, scratch / "examples")
-            sizes = np.zeros((_FOLDS, 2), np.int64)
-            for fold, value, count in examples.groupBy("fold", "label").count().collect():
-                sizes[fold, value] = count
-            base_rate = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
+            base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
             if base_rate in (0, 1):
                 return cls(base_rate)
-
-            lexicons = _learn_lexicons(spread(examples), base_rate, int(sizes[:, 1].sum()))
-            values = _feature_values(lexicons, F.col("fold")).alias("values")
-            described = spread(examples).select("label", "fold", values)
-            described = write_table(described, scratch / "features")
-            return cls(base_rate, lexicons[_FOLDS], *_fit_trees(described, sizes))
+            lexicons = _learn_lexicons(spread(examples), scratch)
+            schema = ", ".join(f"{name} double" for name in ("label", "fold", *FEATURES))
+            table = map_batches(spread(examples), _describe, schema, lexicons=lexicons).toArrow()
+        columns = np.array(table.columns)
+        toxic, folds, *values = columns[:, np.lexsort(columns)]
+        trees = CalibratedTrees.fit(np.column_stack(values), toxic, folds, IS_RISING)
+        return cls(base_rate, lexicons[_FOLDS], trees)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and its ``score`` from 0 to 1, which depends on its text alone.
 
         A null text scores as an empty one.
         """
-        return self._scored(docs.select(document_id(), whole_text())).select("doc_id", "score")
+        return spread(docs["doc_id", "text"]).select(document_id(), self._score(docs.sparkSession))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, unchanged."""
-        scored = self._scored(docs.select(whole_row()), "row.text")
-        return scored.where(F.col("score") < threshold).select("row.*")
+        return spread(docs).where(self._score(docs.sparkSession) < threshold)
 
-    def _scored(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def _score(self, spark: SparkSession) -> Column:
         if self.trees is None:
-            return rows.withColumn("score", F.lit(self.base_rate))
-        ship_package(rows.sparkSession)
-        rows = spread(rows).withColumn("text", F.col(text))
-        features = array_to_vector(_feature_values([self.lexicon], F.lit(0)))
-        return self.calibration.transform(self.trees.transform(rows.withColumn("features", features)))
+            return F.lit(self.base_rate).alias("score")
+        ship_package(spark)
 
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            chunks = (describe(texts[rows], self.lexicon) for rows in chunk_slices(texts))
+            return pa.array(np.concatenate([*map(self.trees.probabilities, chunks)]))
 
-def _valid_text() -> Column:
-    return F.make_valid_utf8(whole_text()).alias("text")
-
+        return toxicity(_valid_text()).alias("score")
 
-def _feature_values(lexicons: list[Lexicon], choice: Column) -> Column:
-    """The features of each ``text`` under the lexicon with the index ``choice``."""
 
-    @F.arrow_udf("array<double>")
-    def features(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        values = np.zeros((len(texts), len(FEATURES)))
-        for chunk in chunk_slices(texts):
-            for index, rows in groups_of(choices[chunk].to_numpy()):
-                values[chunk][rows] = describe(texts[chunk].take(rows), lexicons[index])
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), values.ravel())
-
-    return features(_valid_text(), choice)
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text()).alias("text")
 
 
-def _learn_lexicons(examples: DataFrame, base_rate: float, toxic_rows: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, scratch: Folder) -> list[Lexicon]:
     """For each fold a lexicon learned without it, and last one learned from all.
 
-    A term is listed if it occurs in two toxic texts or more, and its texts are toxic at a rate
-    nearer to 1 than to the base rate. Its evidence is the log likelihood ratio of that rate, over
-    the log of the number of terms that had the chance to look toxic.
+    A term is listed if several toxic texts mention it, and their share of its mentions is nearer
+    to 1 than to their share of all mentions. Its evidence is the log likelihood ratio of that
+    share, over the log of the number of toxic mentions, each of which gave a term the chance.
     """
-    counts = map_batches(examples, _count_terms, "term string, counts array<bigint>")
-    sums = [F.sum(F.col("counts")[index]) for index in range(2 * _FOLDS)]
-    everywhere = [sum(sums[label::2], F.lit(0)) for label in (0, 1)]
-    left_out = [(sums[2 * fold], sums[2 * fold + 1]) for fold in range(_FOLDS)] + [(0, 0)]
-    tallies = F.array(
-        *(
-            F.struct((everywhere[0] - clean).alias("clean"), (everywhere[1] - toxic).alias("toxic"))
-            for clean, toxic in left_out
-        )
-    )
-    clean, toxic = F.col("tally.clean"), F.col("tally.toxic")
-    rate = F.try_divide(toxic, clean + toxic)
-    ratio = toxic * F.log(rate / base_rate)
-    ratio += F.when(clean > 0, clean * F.log((1 - rate) / (1 - base_rate))).otherwise(0)
+    sums = F.array(*(F.sum(F.col("counts")[index]) for index in range(2 * _FOLDS))).alias("counts")
+    counts = map_batches(examples, _count_mentions, "term string, counts array<bigint>")
+    counts = write_table(counts.groupBy("term").agg(sums), scratch / "terms")
+    totals = [total or 0 for total in counts.agg(sums).first()[0]]
+    all_toxic = sum(totals[1::2]) + 2
+    usual = all_toxic / (sum(totals) + 4)
+
+    def outside_of(left_out: int, label: int) -> Column:
+        return sum(F.col("counts")[2 * fold + label] for fold in range(_FOLDS) if fold != left_out)
+
+    tallies = [F.array(outside_of(fold, 0), outside_of(fold, 1)) for fold in range(_FOLDS + 1)]
+    clean, toxic = F.col("tally")[0], F.col("tally")[1]
+    share = F.try_divide(toxic, clean + toxic)
+    ratio = toxic * F.log(share / usual)
+    ratio += F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0)
     strongest = Window.partitionBy("lexicon").orderBy(F.desc("evidence"), "term")
-    listed = (
-        counts.groupBy("term")
-        .agg(tallies.alias("tallies"))
-        .select("term", F.posexplode("tallies").alias("lexicon", "tally"))
-        .where((toxic >= 2) & (rate > (1 + base_rate) / 2))
-        .select("lexicon", "term", (ratio / math.log(20 * toxic_rows)).alias("evidence"))
+    terms = (
+        counts.select("term", F.posexplode(F.array(tallies)).alias("lexicon", "tally"))
+        .where((toxic > MENTIONS_PER_TEXT) & (share > (1 + usual) / 2))
+        .select("lexicon", "term", (ratio / math.log(all_toxic)).alias("evidence"))
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= LEXICON_TERMS)
+        .toArrow()
     )
-    listed = listed.withColumn("place", F.row_number().over(strongest))
-    terms = listed.where(F.col("place") <= LEXICON_TERMS).toArrow()
     parts = [terms.filter(terms["lexicon"].to_numpy() == index) for index in range(_FOLDS + 1)]
     return [Lexicon(part["term"].combine_chunks(), part["evidence"].to_numpy()) for part in parts]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a chunk, in how many clean and toxic texts of each fold it occurs."""
+def _count_mentions(batches: Batches) -> Batches:
+    """For each term of a chunk, its mentions in the clean and in the toxic texts of each fold."""
     width = 2 * _FOLDS
     for chunk in text_chunks(batches):
-        terms, term, text = terms_by_text(chunk["text"])
+        terms, term, text = mentions(chunk["text"])
         column = 2 * chunk["fold"].to_numpy() + chunk["label"].to_numpy()
         counts = np.bincount(term * width + column[text], minlength=len(terms) * width)
         counts = pa.ListArray.from_arrays(np.arange(len(terms) + 1) * width, counts)
         yield pa.record_batch({"term": terms, "counts": counts})
 
 
-def _fit_trees(
-    described: DataFrame, sizes: np.ndarray
-) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-    """Fold 0 calibrates. If a label is too rare to spare a fold, all rows serve for both."""
-    tasks = math.ceil(sizes.sum() / _ROWS_PER_TRAINING_TASK)
-    rows = described.repartition(tasks).withColumn("features", array_to_vector("values"))
-    for_trees = for_calibration = rows
-    if min(*sizes[0], *sizes[1:].sum(axis=0)) >= _FEWEST_TO_CALIBRATE:
-        for_trees, for_calibration = rows.where("fold > 0"), rows.where("fold = 0")
-    boosting = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, maxBins=64, stepSize=0.2, seed=0)
-    trees = boosting.fit(for_trees)
-    isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-    return trees, isotonic.fit(trees.transform(for_calibration))
+def _describe(batches: Batches, lexicons: list[Lexicon]) -> Batches:
+    for chunk in text_chunks(batches):
+        for fold, rows in groups_of(chunk["fold"].to_numpy()):
+            part = chunk.take(rows)
+            values = describe(part["text"], lexicons[fold])
+            columns = np.vstack([part["label"], part["fold"], values.T])
+            yield pa.record_batch(list(columns), ["label", "fold", *FEATURES])
