@@ -33,15 +33,16 @@ def to_blocks(rows: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
         planes = rows.take(members, axis=1).view(np.uint8).reshape(len(rows), -1, rows.itemsize)
         stream, block = compressor.compressobj(planes.size), [bytes([rows.itemsize])]
         for plane in planes.transpose(2, 0, 1):
-            block += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            block.append(stream.compress(plane.tobytes()))
+            block.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         numbers.append(shard)
         blocks.append(b"".join([*block, stream.flush()]))
-    return pa.record_batch({"shard": pa.array(numbers, "int32"), "block": pa.array(blocks, "binary")})
+    return pa.record_batch(
+        {"shard": pa.array(numbers, "int32"), "block": pa.array(blocks, "binary")}
+    )
 
 
-def merge_blocks(
-    batches: Iterable[pa.RecordBatch], columns: int, key_columns: int
-) -> np.ndarray:
+def merge_blocks(batches: Iterable[pa.RecordBatch], columns: int, key_columns: int) -> np.ndarray:
     """``sum_by_key`` over a shard's blocks, in memory that follows the number of distinct keys."""
     decompressor = zstandard.ZstdDecompressor()
     parts, unmerged = [np.zeros((columns, 0), np.uint64)], 0

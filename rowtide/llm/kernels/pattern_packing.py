@@ -110,7 +110,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray
 
 
 def best_fit_decreasing(histogram: list[int]) -> Plan:
-    """Put the longest pieces first, each where it leaves least room. Equal sequences move as one."""
+    """Put the longest pieces first, each where it leaves least room. Like sequences go as one."""
     capacity = len(histogram) - 1
     by_room: list[list[tuple[tuple[int, ...], int]]] = [[] for _ in histogram]
     for length in range(capacity, 0, -1):

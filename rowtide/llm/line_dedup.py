@@ -89,7 +89,9 @@ class LineIndex:
         return cls._commit(folder, _State(min_chars, min_docs, [], [-1] * shards))
 
     @classmethod
-    def of(cls, docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> "LineIndex":
+    def of(
+        cls, docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS
+    ) -> "LineIndex":
         """An index in a work folder that is sized for ``docs`` and holds them."""
         postings = work_table(_postings(docs, min_chars), "line-keys")
         shards = max(task_count(docs.sparkSession), postings.count() // KEYS_PER_SHARD)
@@ -249,7 +251,7 @@ def _rewrite_shard(batches: Batches, uri: str, state: _State, new_uri: str) -> B
     if not common.insert(_filter_hashes(digests[is_common & ~was_common])):
         common = CuckooFilter.of(_filter_hashes(digests[is_common]))
     held = counts > 0
-    table = {"digests": digests[held].view(np.uint8), "counts": counts[held], "owners": owners[held]}
+    table = {"digests": digests[held].view("u1"), "counts": counts[held], "owners": owners[held]}
     write_arrays(f"{new_uri}/{shard}.arrow", {"filter": common.slots} | table)
     yield changes.select(["shard"])[:1]
 
@@ -280,9 +282,9 @@ def _probe(batches: Batches, uri: str, state: _State) -> Batches:
             if len(hits):
                 digests = _digests(hits)
                 rows = np.searchsorted(shard.digests, digests).clip(max=len(shard.digests) - 1)
-                is_common = (shard.digests[rows] == digests) & (shard.counts[rows] >= state.min_docs)
+                references = np.where(shard.digests[rows] == digests, shard.counts[rows], 0)
                 is_owner = shard.owners[rows] == hits["id"].to_numpy()
-                yield hits.filter(is_common & ~is_owner).drop_columns("shard")
+                yield hits.filter((references >= state.min_docs) & ~is_owner).drop_columns("shard")
 
 
 def _drop_lines(texts: pa.Array, unwanted: pa.Array) -> pa.Array:

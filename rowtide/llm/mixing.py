@@ -1,9 +1,9 @@
 """Mix sources to target weights, by handing a token budget down a domain-language-source tree.
 
 A node can give at most ``max_epochs`` times the tokens below it. Its budget is shared among its
-children by weight; what one of them cannot give goes to its siblings, again by weight, and only what
-a whole family cannot give goes to the siblings of its parent. Each leaf then reads its documents
-epoch after epoch, each epoch in a new seeded order, until its budget is used.
+children by weight; what one of them cannot give goes to its siblings, again by weight, and only
+what a whole family cannot give goes to the siblings of its parent. Each leaf then reads its
+documents epoch after epoch, each epoch in a new seeded order, until its budget is used.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -172,7 +172,9 @@ def _looked_up(table: Mapping, key: Column) -> Column:
     return F.try_element_at(F.create_map(entries), key) if table else F.lit(None)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch], encoding: Encoding) -> Iterator[pa.RecordBatch]:
+def _count_tokens(
+    batches: Iterator[pa.RecordBatch], encoding: Encoding
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         _, offsets = encoding.encode(chunk["text"])
         yield chunk.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))

@@ -29,7 +29,8 @@ keyed AS (
 common AS (
   SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 40
   GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
-judged AS (SELECT *, coalesce(owner <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
+judged AS (
+  SELECT *, coalesce(owner <> doc_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), ''))
          AS kept_sha256

@@ -102,7 +102,7 @@ def with_sum_before(
     block: Column,
     order: Sequence[str],
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of a key, ordered by ``block``, then ``order``.
+    """Add the sum of ``value`` over the earlier rows of a key, by ``block`` and then ``order``.
 
     Each block is a window of its own, which starts from the totals of the blocks before it. So a
     key of any size is spread over as many tasks as it has blocks. ``rows`` is read twice.

@@ -131,8 +131,8 @@ def _with_keeper(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     labels = labels.select(F.col("node").cast("bigint").alias("fingerprint"), "component")
     linked = work_table(classes.join(labels, "fingerprint"), "linked-fingerprints")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(linked.drop("first"), leaders, ["component"], "inner", spread_by="fingerprint")
-    keepers = classes.join(led, "fingerprint", "left").select(
+    led = salted_join(linked, leaders, ["component"], "inner", spread_by="fingerprint")
+    keepers = classes.join(led.drop("first"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("keeper")
     )
     return salted_join(rows, keepers, ["fingerprint"], "inner", spread_by="id")

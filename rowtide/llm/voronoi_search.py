@@ -60,7 +60,8 @@ def top_inner_products(
     extents = [F.count(of_data), F.count_if("is_query"), F.max(of_data), F.max(F.size("vector"))]
     n_data, n_queries, squared_radius, dimensions = rows.agg(*extents).first()
     if not n_data or not n_queries:
-        return local_table(data.sparkSession, [], "query_id long, rank int, vec_id long, score long")
+        schema = "query_id bigint, rank int, vec_id bigint, score bigint"
+        return local_table(data.sparkSession, [], schema)
 
     sphere = _Sphere(max(dimensions, 1), math.sqrt(squared_radius))
     pivots = _choose_pivots(rows.where(~F.col("is_query")), n_data, sphere)
@@ -170,7 +171,8 @@ class _Summary:
         By the triangle inequality, every query of a cell has ``k + 1`` data rows, and so ``k``
         other than itself, within the cell's bound.
         """
-        via_pivots = gaps[:, self.innermost["cell"].to_numpy()] + self.innermost["radius"].to_numpy()
+        cells, radii = (self.innermost[name].to_numpy() for name in ("cell", "radius"))
+        via_pivots = gaps[:, cells] + radii
         kth = np.partition(via_pivots, k, axis=1)[:, k] if len(self.innermost) > k else np.inf
         bounds = self.reach[1] + kth
         return gaps - (self.reach[1] + bounds)[:, None]
@@ -223,7 +225,8 @@ def _route(
 def _solve(block: pa.Table, sphere: _Sphere, least_radius: np.ndarray, k: int) -> pa.Table:
     """The best ``k`` of a block's data for each of its queries."""
     is_query = block["is_query"].to_numpy()
-    queries, data = block.filter(is_query).sort_by("cell"), block.filter(~is_query).sort_by("vec_id")
+    queries = block.filter(is_query).sort_by("cell")
+    data = block.filter(~is_query).sort_by("vec_id")
     left, right = (sphere.matrix(side["vector"].combine_chunks()) for side in (queries, data))
     if np.linalg.norm(left, axis=1).max(initial=0) * sphere.radius < 2**52:
         left, right = left.astype(float), right.astype(float)
