@@ -1,7 +1,7 @@
 """Iterative graph algorithms that need a logarithmic number of passes, whatever the path length."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.skew import salted_join
-from rowtide.storage import checkpoint
+from rowtide.storage import checkpoint, passes
 
 # The task function travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,7 +22,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Replaces ``final`` by the ``final`` of the chain's last node and adds ``hops``, the number of
     nodes on the way. Every pass doubles the distance covered.
     """
-    links = checkpoint(links.withColumn("hops", F.lit(1).cast("bigint")))
+    with passes(links.sparkSession, "chains") as store:
+        return checkpoint(_double_until_done(links, store))
+
+
+def _double_until_done(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    links = store(links.withColumn("hops", F.lit(1).cast("bigint")))
     unfinished = F.col("successor").isNotNull()
     while not links.where(unfinished).isEmpty():
         ahead = links.select(
@@ -37,7 +42,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "hops": F.col("hops") + F.col("ahead.hops"),
             }
         )
-        links = checkpoint(links.where(~unfinished).unionByName(advanced.drop("ahead")))
+        links = store(links.where(~unfinished).unionByName(advanced.drop("ahead")))
     return links.drop("successor")
 
 
@@ -48,23 +53,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020): every node merges into the nearby node of least random rank, which shrinks the graph by
     a constant factor per pass. When no edge is left, the merges are unwound from the last.
     """
+    with passes(edges.sparkSession, "components") as store:
+        return checkpoint(_contract_and_unwind(edges, store))
+
+
+def _contract_and_unwind(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     merges: list[DataFrame] = []
-    edges = checkpoint(edges.select("a", "b"))
+    edges = store(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         ranks = {f"rank_{end}": F.xxhash64(F.lit(len(merges)), end) for end in ("a", "b")}
         ranked = edges.withColumns(ranks)
         nearby = ranked.mapInArrow(_nearby_roots, "node string, root string, rank bigint")
         root = F.min(F.struct("rank", "root"))["root"].alias("component")
-        merges.append(checkpoint(nearby.groupBy("node").agg(root)))
+        merges.append(store(nearby.groupBy("node").agg(root)))
         contracted = _relabel(_relabel(edges, "a", merges[-1], edges), "b", merges[-1], edges)
-        edges = checkpoint(
+        edges = store(
             contracted.where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = checkpoint(_relabel(merge, "component", labels, merge))
+        labels = store(_relabel(merge, "component", labels, merge))
     return labels
 
 

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +156,18 @@ def stored(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
     return table.select(*rows.columns) if partition_by else table
 
 
+@contextmanager
+def passes(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores each pass of an iteration as a table, until the block ends.
+
+    A checkpoint would keep the optimizer's estimate of a join's size, whose number of digits then
+    multiplies with every pass. A table has its true size.
+    """
+    with scratch_folder(spark, label) as folder:
+        numbers = count()
+        yield lambda rows: stored(rows, folder / f"pass-{next(numbers)}")
+
+
 def remembered(folder: Folder, decide: Callable[[], dict]) -> dict:
     """A decision that must not change between runs: made once, then read back from ``folder``."""
     if folder.exists():
