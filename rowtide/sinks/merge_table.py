@@ -15,12 +15,8 @@ from rowtide.storage import Folder
 log = logging.getLogger(__name__)
 
 _BUCKETS = 2**16
-# A lookup skips whole pages and row groups, and reads the dictionaries of the others.
-_INDEXED_LAYOUT = {
-    "parquet.page.row.count.limit": "2000",
-    "parquet.block.size": str(16 * 2**20),
-    "parquet.dictionary.page.size": str(32 * 2**10),
-}
+# Small pages and row groups, which are what a lookup can skip.
+_INDEXED_LAYOUT = {"parquet.page.row.count.limit": "2000", "parquet.block.size": str(16 * 2**20)}
 
 
 class _Layer(NamedTuple):

@@ -11,7 +11,8 @@ from rowtide.functions.times import DAY, HOUR, MINUTE, utc
 from rowtide.operators import audit, state, topics
 from rowtide.operators.transactions import BOUNDARIES, transaction_parts
 from rowtide.plans import change_logs, monitoring_sql, replicas_sql
-from rowtide.session import local_table, session_settings
+from rowtide.session import local_table
+from rowtide.sinks.merge_table import MergeTable
 from rowtide.sinks.parquet import ParquetWarehouse
 from rowtide.sources.registry import SchemaRegistry, read_registry
 from rowtide.sources.tables import SCHEMAS, read_table
@@ -83,10 +84,11 @@ def test_volume_counts_a_change_once_in_any_order_of_arrival(folder, odd_dir, cu
 
 
 @pytest.mark.parametrize("kind", [PeriodHistory, LiveCounts, AddressOwnerView])
-def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, folder, kind):
-    def bytes_read() -> int:
-        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
-        return counters.get("file").getLong("bytesRead")
+def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, folder, monkeypatch, kind):
+    def rows_read(scan) -> int:
+        execution = scan._jdf.queryExecution()
+        execution.toRdd().count()
+        return execution.executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
 
     def apply(changes, load):
         values = [F.md5(F.col("id").cast("string")).alias(name) for name in ("street", "email")]
@@ -99,11 +101,10 @@ def test_a_batch_of_one_key_reads_a_small_part_of_a_large_table(spark, folder, k
     fields = ["customer_id", "street"]
     table = kind(folder, fields, ["email"]) if kind is AddressOwnerView else kind(folder, fields)
     apply(spark.range(300_000), "all")
-    before = bytes_read()
-    # Hadoop does not count vectored reads.
-    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        apply(spark.range(7, 8), "one")
-    assert 0 < bytes_read() - before < folder.size() / 10
+    scans, scan = [], MergeTable._scan
+    monkeypatch.setattr(MergeTable, "_scan", lambda *given: scans.append(scan(*given)) or scans[-1])
+    apply(spark.range(7, 8), "one")
+    assert 0 < sum(map(rows_read, scans)) < 150_000 / 10
 
 
 def test_a_transaction_waits_for_all_its_parts_and_survives_a_crash(spark, folder, monkeypatch):
