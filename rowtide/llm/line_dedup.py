@@ -34,6 +34,7 @@ from rowtide.llm.runtime import (
     document_id,
     joinable_id,
     map_batches,
+    per_document,
     spread,
     whole_row,
     whole_text,
@@ -124,7 +125,7 @@ class LineIndex:
         hits = map_batches(probes.sortWithinPartitions("shard"), _probe, _POSTINGS, **arguments)
         unwanted = hits.groupBy("id").agg(F.collect_set("digest").alias("unwanted"))
         rows = docs.select(joinable_id(), whole_text(), carried)
-        rows = rows.join(work_table(unwanted, "common-lines"), "id", "left")
+        rows = rows.join(per_document(work_table(unwanted, "common-lines")), "id", "left")
         drop = F.arrow_udf(_drop_lines, "n_lines bigint, n_dropped bigint, text string")
         return rows.withColumn("result", drop("text", "unwanted"))
 

@@ -87,6 +87,14 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, work_folder(rows.sparkSession, label))
 
 
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, so that it is never broadcast.
+
+    Spark would judge it by its Parquet files, which can be a tenth of its size in memory.
+    """
+    return decisions.hint("merge")
+
+
 def hashed_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
     """At most ``size`` of ``total`` rows, picked by ``key`` alone, whatever the partitioning."""
     draw = F.pmod(F.xxhash64(key), F.lit(max(total, 1)))
