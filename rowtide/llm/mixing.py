@@ -20,6 +20,7 @@ from rowtide.llm.runtime import (
     NULL_ID,
     joinable_id,
     map_batches,
+    per_document,
     spread,
     whole_row,
     whole_text,
@@ -117,7 +118,7 @@ def mix_documents(docs: DataFrame, encoding: Encoding, recipe: Recipe) -> DataFr
     plan = plan_mix(count_tokens(docs, encoding), recipe)
     drawn = work_table(plan.select(joinable_id(), recipe.leaf()), "mix")
     rows = docs.select(joinable_id(), recipe.leaf(), whole_row())
-    return rows.join(drawn, ["id", "leaf"]).select("row.*")
+    return rows.join(per_document(drawn), ["id", "leaf"]).select("row.*")
 
 
 def leaf_budgets(units: DataFrame, recipe: Recipe) -> DataFrame:

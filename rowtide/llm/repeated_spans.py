@@ -30,6 +30,7 @@ from rowtide.llm.runtime import (
     NULL_ID,
     joinable_id,
     map_batches,
+    per_document,
     spread,
     whole_text,
     work_table,
@@ -81,7 +82,7 @@ def remove_repeated_spans(
         spans = work_table(spans, "repeated-spans")
     cut = F.arrow_udf(_cut_spans, "removed array<struct<start: bigint, end: bigint>>, kept binary")
     return (
-        texts.join(spans, _DOCUMENT, "left")
+        texts.join(per_document(spans), _DOCUMENT, "left")
         .select(
             F.nullif("id", F.lit(NULL_ID)).alias("doc_id"),
             F.octet_length("text").cast("bigint").alias("n_bytes"),

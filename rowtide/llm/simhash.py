@@ -25,6 +25,7 @@ from rowtide.llm.runtime import (
     NULL_ID,
     joinable_id,
     map_batches,
+    per_document,
     ship_package,
     spread,
     whole_row,
@@ -84,7 +85,8 @@ def drop_near_duplicates(
     """Exactly one row of each component, unchanged: one with the smallest id."""
     keepers = _with_keeper(docs, shingle_words, radius).select("keeper").distinct()
     rows = docs.select(F.struct(joinable_id(), _text_hash()).alias("keeper"), whole_row())
-    return rows.join(keepers, "keeper", "left_semi").dropDuplicates(["keeper"]).select("row.*")
+    kept = rows.join(per_document(keepers), "keeper", "left_semi")
+    return kept.dropDuplicates(["keeper"]).select("row.*")
 
 
 def link_fingerprints(
