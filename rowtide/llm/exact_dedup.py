@@ -22,6 +22,8 @@ Normaliser = Callable[[Column], Column]
 Keep = Literal["smallest", "largest"]
 
 _LEADING_BYTES = 16
+_SORT_KEY = ["leading", "hash"]
+_LANE = [*_SORT_KEY, "lane"]
 _LANES_PER_TASK, _FEWEST_LANE_ROWS = 4, 50
 
 
@@ -70,22 +72,21 @@ def _sort_and_compare(
     dealt = (
         rows.join(F.broadcast(_busy_hashes(rows, tasks)), "hash", "left")
         .withColumn("lane", lane)
-        .repartitionByRange(tasks, "leading", "hash", "lane")
+        .repartitionByRange(tasks, *_LANE)
         .withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     )
     is_lane_head = F.col("kept") & F.col("lanes").isNotNull()
-    in_lane = ["leading", "hash", "lane"]
-    compared = _compare_neighbours(dealt, in_lane, prefer).withColumns(
+    compared = _compare_neighbours(dealt, _LANE, prefer).withColumns(
         {"text_sha256": F.sha2(content, 256), "content": F.when(is_lane_head, content)}
     )
-    runs = work_table(_merge_runs(compared, in_lane).drop("leading"), "sorted-runs")
+    runs = work_table(_merge_runs(compared, _LANE), "sorted-runs")
 
     # There is one head per lane, which _busy_hashes bounds.
     heads = runs.where(is_lane_head).withColumnRenamed("run", "lane_run")
-    merged = _merge_runs(_compare_neighbours(heads, ["hash"], prefer), ["hash"])
+    merged = _merge_runs(_compare_neighbours(heads, _SORT_KEY, prefer), _SORT_KEY)
     whole = F.struct("keep_id", "group_size", "kept").alias("whole")
-    merged = merged.select("hash", "lane", F.col("lane_run").alias("run"), whole)
-    return runs.join(F.broadcast(merged), ["hash", "lane", "run"], "left").select(
+    merged = merged.select(*_LANE, F.col("lane_run").alias("run"), whole)
+    return runs.join(F.broadcast(merged), [*_LANE, "run"], "left").select(
         "doc_id",
         F.coalesce("whole.keep_id", "keep_id").alias("keep_id"),
         F.coalesce("whole.group_size", "group_size").alias("group_size"),
