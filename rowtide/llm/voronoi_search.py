@@ -70,7 +70,7 @@ def top_inner_products(
     placed = work_table(placed, "voronoi-cells")
     summary = _Summary.of(placed, len(pivots), k)
     gaps = _distances(pivots, pivots)
-    least_radius = summary.least_needed_radius(gaps, k) - _SLACK * sphere.radius
+    least_radius = summary.least_needed_radius(gaps, k, _SLACK * sphere.radius)
     blocks = _route(placed, summary, gaps, least_radius, query_block, data_block)
 
     def solve(block: pa.Table) -> pa.Table:
@@ -124,7 +124,10 @@ def _choose_pivots(data: DataFrame, total: int, sphere: _Sphere) -> np.ndarray:
     cells = min(MAX_CELLS, math.isqrt(total))
     sample = hashed_sample(data, "vec_id", cells * _SAMPLES_PER_CELL, total).toArrow()
     points = sphere.lift(sample["vector"].combine_chunks(), False)
-    pivots = np.resize(points, (cells, points.shape[1]))
+    pivots, uncovered = np.zeros((cells, points.shape[1])), np.full(len(points), np.inf)
+    for pivot in pivots:
+        pivot[:] = points[uncovered.argmax()]
+        uncovered = np.minimum(uncovered, np.linalg.norm(points - pivot, axis=1))
     for _ in range(_LLOYD_STEPS):
         nearest = _distances(points, pivots).argmin(axis=1)
         for cell in np.unique(nearest):
@@ -165,17 +168,18 @@ class _Summary:
         ranked = placed.where(~F.col("is_query")).select("cell", "radius", place)
         return cls(sizes, reach, ranked.where(F.col("place") <= k + 1).toArrow())
 
-    def least_needed_radius(self, gaps: np.ndarray, k: int) -> np.ndarray:
+    def least_needed_radius(self, gaps: np.ndarray, k: int, slack: float) -> np.ndarray:
         """Entry ``i, j``: how far from pivot ``j`` its data must lie to matter to cell ``i``.
 
         By the triangle inequality, every query of a cell has ``k + 1`` data rows, and so ``k``
-        other than itself, within the cell's bound.
+        other than itself, within the cell's bound. A cell whose border, halfway between the two
+        pivots, is beyond that bound is not needed at all.
         """
         cells, radii = (self.innermost[name].to_numpy() for name in ("cell", "radius"))
         via_pivots = gaps[:, cells] + radii
         kth = np.partition(via_pivots, k, axis=1)[:, k] if len(self.innermost) > k else np.inf
-        bounds = self.reach[1] + kth
-        return gaps - (self.reach[1] + bounds)[:, None]
+        from_pivot = (2 * self.reach[1] + kth + slack)[:, None]
+        return np.where(gaps / 2 <= from_pivot, gaps - from_pivot, np.inf)
 
 
 def _group_cells(sizes: np.ndarray, gaps: np.ndarray, query_block: int) -> Iterator[list[int]]:
