@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowtide.operators.relational import join_on, take_sample, union_all
-from rowtide.session import fits_broadcast, local_table, task_count
+from rowtide.session import estimated_bytes, fits_broadcast, local_table, task_count
 
 # A piece of a hot key is an eighth of a task's fair share of the rows, but no smaller than this
 # session setting says.
@@ -32,18 +32,31 @@ DEFAULT_PIECE_ROWS = 5_000
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 10
 
+# A job that joins or scans one input several times samples it once.
+_REMEMBERED_SAMPLES = 32
+_recent_cuts: dict[tuple, dict[int, list[tuple]]] = {}
+
 
 def _cut_hot_keys(
     like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> dict[int, list[tuple]]:
     """For the hash of each key that fills two pieces or more, the ``order`` values between them."""
-    spark, total = like.sparkSession, like.count()
+    spark, positions = like.sparkSession, like.select(F.xxhash64(*keys), *order)
     piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    pieces = min(total // piece_rows, PIECES_PER_TASK * task_count(spark), MAX_PIECES)
-    if pieces < 2:
+    most_pieces = min(PIECES_PER_TASK * task_count(spark), MAX_PIECES)
+    request = positions.semanticHash(), estimated_bytes(positions), piece_rows, most_pieces
+    if (cuts := _recent_cuts.get(request)) is None:
+        if len(_recent_cuts) >= _REMEMBERED_SAMPLES:
+            _recent_cuts.clear()
+        cuts = _recent_cuts[request] = _sample_cuts(positions, piece_rows, most_pieces)
+    return cuts
+
+
+def _sample_cuts(positions: DataFrame, piece_rows: int, most_pieces: int) -> dict[int, list[tuple]]:
+    total, step = positions.count(), SAMPLES_PER_PIECE
+    if (pieces := min(total // piece_rows, most_pieces)) < 2:
         return {}
-    step = SAMPLES_PER_PIECE
-    sample = take_sample(like.select(F.xxhash64(*keys), *order), pieces * step, total)
+    sample = take_sample(positions, pieces * step, total)
     by_key = defaultdict(list)
     for key_hash, *position in sample:
         by_key[key_hash].append(tuple(position))

@@ -159,6 +159,19 @@ def test_released_state_is_not_taken_for_a_small_batch(spark, tables):
     assert seen[-1] == (False, 20_000)
 
 
+def test_stored_events_release_their_state_before_the_last_batch(spark, tables):
+    clicked = [(5 * day + n, 1, 1, NOON + day * DAY) for day in range(9) for n in range(5)]
+    clicks = local_table(spark, clicked, "click_id long, ads_id long, viewer_id long, ts timestamp")
+    build = partial(click_results.click_bursts, target=tables)
+    query = Workspace(spark, "test").run_without_lateness({"clicks": clicks}, build)
+    removed = {
+        batch.batchId: sum(operator.numRowsRemoved for operator in batch.stateOperators)
+        for batch in query.recentProgress
+        if batch.numInputRows
+    }
+    assert removed == {0: 0, 1: 18, 2: 18, 3: 18}
+
+
 def write_ad_events(data_dir, shown, clicked):
     """Tables of the events of one ad and viewer, given as pairs of time and arrival."""
     write_empty_tables(data_dir)

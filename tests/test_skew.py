@@ -100,3 +100,9 @@ def test_chains_are_followed_to_their_end(spark):
     links = local_table(spark, chain + feeders, "node bigint, successor bigint, final string")
     expected = [(node, "f40", 41 - node if node < 100 else 22) for node, _, _ in chain + feeders]
     assert_rows(follow_chains(links), expected)
+
+
+def test_an_input_is_sampled_once_for_several_joins(events, lookup, monkeypatch):
+    salted_join(events, lookup, ["key"], "left", spread_by="id")
+    monkeypatch.setattr(skew, "take_sample", lambda *_: pytest.fail("sampled again"))
+    salted_join(events.select("*"), lookup, ["key"], "inner", spread_by="id")
