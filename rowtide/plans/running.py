@@ -69,6 +69,7 @@ def growing_archive(records: DataFrame, cuts: Sequence[int]) -> Iterator[tuple[s
     """The path of an archive that starts empty, and deliveries that fill it by ``broker_ts``."""
     with scratch_folder(records.sparkSession, "archive") as folder:
         rows, inbox = records.select("*", stretch_of("broker_ts", cuts)), folder / "inbox"
+        (inbox / "delivery-none").create()
         yield Deliveries.pattern(inbox), Deliveries(rows, folder / "staged", inbox)
 
 
