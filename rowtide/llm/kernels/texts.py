@@ -41,11 +41,18 @@ def text_chunks(
             yield batch[rows]
 
 
+def plain_values(column: pa.Array) -> list:
+    """Like ``to_pylist``, and many times faster for flat columns without nulls."""
+    if column.null_count or pa.types.is_nested(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def rows_in(batches: Iterable[pa.RecordBatch], step: int = 256) -> Iterator[tuple]:
     """Plain tuples, converted a few at a time."""
     for batch in batches:
         for start in range(0, len(batch), step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield from zip(*map(plain_values, batch.slice(start, step).columns))
 
 
 class Words(NamedTuple):

@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 from rowtide.llm.kernels.arrays import expand_ranges, hash_rows, offsets_of, run_offsets
-from rowtide.llm.kernels.texts import binaries, flat_bytes
+from rowtide.llm.kernels.texts import binaries, flat_bytes, plain_values
 
 # The usual pattern of word-level BPE vocabularies. None of its matches contains white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,7 +37,9 @@ def _keeps_words_apart(config: dict) -> bool:
             return (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " ")
         if step["type"] == "Split":
             return splits(step) and (step["behavior"], step["invert"]) == ("Removed", True)
-        return step["type"] in ("NFC", "Lowercase", "ByteLevel") and not step.get("add_prefix_space")
+        if step["type"] == "ByteLevel":
+            return not step["add_prefix_space"]
+        return step["type"] in ("NFC", "Lowercase")
 
     def is_one_fragment(token: dict) -> bool:
         return not (token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,"))
@@ -129,7 +131,7 @@ class CachingTokenizer:
         data, offsets = flat_bytes(fragments)
         stretch = np.cumsum(~np.isin(offsets[:-1], _cuts(data)))
         edges = run_offsets(stretch, offsets[:-1] // _BYTES_PER_CALL).tolist()
-        texts = [fragment.decode(errors="replace") for fragment in fragments.to_pylist()]
+        texts = [fragment.decode(errors="replace") for fragment in plain_values(fragments)]
         characters = offsets_of(np.fromiter(map(len, texts), np.int64))
         ids, id_offsets = [], np.zeros_like(offsets)
         for first, end in zip(edges, edges[1:]):

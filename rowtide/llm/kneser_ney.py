@@ -28,7 +28,7 @@ from rowtide.errors import ConfigurationError
 from rowtide.llm.kernels.arrays import hash_rows, run_offsets
 from rowtide.llm.kernels.count_rows import BLOCKS, merge_blocks, sum_by_key, to_blocks
 from rowtide.llm.kernels.hash_arrays import HashArrays
-from rowtide.llm.kernels.texts import split_words, text_chunks
+from rowtide.llm.kernels.texts import plain_values, split_words, text_chunks
 from rowtide.llm.runtime import document_id, map_batches, spread, whole_text, write_table
 from rowtide.session import task_count
 from rowtide.storage import Folder, remembered, scratch_folder
@@ -152,10 +152,17 @@ class KneserNeyModel:
         return np.where(counts > 0, ids, _UNKNOWN), counts
 
     def _locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each n-gram's shard and hash, and whether its context is dealt over all shards."""
+        """Each n-gram's shard and hash, and whether its context is dealt over all shards.
+
+        Contexts that end in the same rare word share a shard, where their counts for the order
+        below are summed in full before they are shuffled again.
+        """
         contexts = hash_rows(grams[:-1], grams.shape[1])
         is_dealt = (grams[:-1] & 1).all(axis=0)
-        shards = hash_rows([contexts + grams[-1] * is_dealt], len(contexts)) % self.shards
+        homes = contexts + grams[-1] * is_dealt
+        if len(grams) > 1:
+            homes = np.where(grams[-2] & 1, homes, grams[-2])
+        shards = hash_rows([homes], len(homes)) % self.shards
         return shards, contexts << self.id_bits | grams[-1], is_dealt
 
     def _locate_contexts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +186,7 @@ class KneserNeyModel:
     def _list_grams(self, batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             hashes, codes, offsets = _tokenize(chunk["text"])
-            for _, grams in _windows(self._identify(hashes)[0][codes], offsets, self.order):
+            for _, _, grams in _windows(self._identify(hashes)[0][codes], offsets, self.order):
                 rows = sum_by_key(np.vstack([grams, np.ones_like(grams[0])]), self.order)
                 yield to_blocks(rows, self._locate(rows[:-1])[0])
 
@@ -224,9 +231,13 @@ class KneserNeyModel:
             hashes, codes, offsets = _tokenize(chunk["text"])
             ids, counts = self._identify(hashes)
             base = np.log10((counts + 1) / (self.train_tokens + self.vocabulary_size + 1))
-            scores = np.zeros(len(chunk))
-            for texts, grams in _windows(ids[codes], offsets, self.order):
-                scores += np.bincount(texts, np.log10(self._probabilities(grams)), len(chunk))
+            uniform = np.full(len(ids), 1 / (self.vocabulary_size + 1))
+            by_word, scores = self._interpolate(ids[None], uniform), np.zeros(len(chunk))
+            for tokens, texts, grams in _windows(ids[codes], offsets, self.order):
+                probabilities = by_word[codes[tokens]]
+                for n in range(2, self.order + 1):
+                    probabilities = self._interpolate(grams[-n:], probabilities)
+                scores += np.bincount(texts, np.log10(probabilities), len(chunk))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -237,12 +248,9 @@ class KneserNeyModel:
                 }
             )
 
-    def _probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word. An unseen context leaves it to a shorter."""
-        n, size = grams.shape
-        if n == 0:
-            return np.full(size, 1 / (self.vocabulary_size + 1))
-        shorter = self._probabilities(grams[1:])
+    def _interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last word, given the one for a word less of context."""
+        n = len(grams)
         shards, hashes, is_dealt = self._locate(grams)
         differences, entries = self._grams[n].nearest(shards, hashes)
         entries[1] *= differences >> self.id_bits == 0
@@ -268,15 +276,16 @@ def estimate_discounts(*counts_of_counts: int) -> list[float]:
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's index among them, and each text's offset."""
     words = split_words(pc.ascii_lower(texts))
-    hashes = [*map(xxh3_64_intdigest, words.distinct.cast("binary").to_pylist()), _END_HASH]
+    hashes = [*map(xxh3_64_intdigest, plain_values(words.distinct.cast("binary"))), _END_HASH]
     codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
     return np.array(hashes, np.uint64), codes, words.offsets + np.arange(len(words.offsets))
 
 
-def _windows(ids: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a bounded number of tokens at a time, the text of each and the n-gram that it ends."""
+def _windows(ids: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """A bounded number of tokens at a time, with the text of each and the n-gram that it ends."""
     for first in range(0, len(ids), _GRAMS_AT_ONCE):
         tokens = np.arange(first, min(first + _GRAMS_AT_ONCE, len(ids)))
-        texts = np.searchsorted(offsets, tokens, side="right") - 1
+        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets.clip(first, tokens[-1] + 1)))
         places = tokens + np.arange(1 - n, 1)[:, None]
-        yield texts, np.where(places >= offsets[texts], ids.take(places, mode="clip"), _START)
+        grams = np.where(places >= offsets[texts], ids.take(places, mode="clip"), _START)
+        yield tokens, texts, grams
