@@ -4,19 +4,26 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
+from pyspark import SparkFiles
 
 from rowtide.llm.kernels.array_files import read_arrays, write_arrays
 from rowtide.llm.kernels.arrays import groups_of, hash_rows, narrowest
 
-_MAPPED_SHARDS, _FETCHED_SHARDS = 4096, 8
+# An operating system limits the mappings of a process.
+_MAPPED_SHARDS = 8192
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Each shard lists its distinct rows once, and beside each hash the number of its row."""
+    """Each shard lists its distinct rows once, and beside each hash the number of its row.
+
+    Unless ``uri`` is on a mounted file system, lookups use the executor's own copy of the folder,
+    which must have been sent out with ``SparkContext.addFile``.
+    """
 
     uri: str
     columns: int
+    is_mounted: bool
 
     def write(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Store ascending hashes with their rows, which are given column by column."""
@@ -56,5 +63,5 @@ class HashArrays:
 
     @cached_property
     def _open(self):
-        held = _MAPPED_SHARDS if self.uri.startswith("file:") else _FETCHED_SHARDS
-        return lru_cache(held)(lambda shard, uri=self.uri: read_arrays(f"{uri}/{shard}.arrow"))
+        folder = self.uri if self.is_mounted else SparkFiles.get(self.uri.rpartition("/")[2])
+        return lru_cache(_MAPPED_SHARDS)(lambda shard: read_arrays(f"{folder}/{shard}.arrow"))

@@ -12,6 +12,7 @@ of its context. A context made only of *frequent* words could outgrow a task. It
 over all shards instead, and its totals are summed into an array of their own.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -35,6 +36,8 @@ from rowtide.storage import Folder, remembered, scratch_folder
 
 ORDER = 3
 SHARD_TOKENS = 600_000
+# Only a mounted file system is mapped in place. From any other, executors fetch up to this much.
+MAX_FETCHED_BYTES = 64 * 2**30
 # The discounts for counts of 1, 2 and more, where too few n-grams allow no estimate.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -53,6 +56,8 @@ class KneserNeyModel:
     """The handle of a stored model. ``discounts`` has three values per order, from order 1 up."""
 
     uri: str
+    is_mounted: bool
+    name: str
     order: int
     vocabulary_shards: int
     train_tokens: int = 0
@@ -74,10 +79,12 @@ class KneserNeyModel:
         texts, tasks = docs.select(whole_text()), task_count(folder.spark)
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         fewest = min(tasks, folder.spark.sparkContext.defaultParallelism)
-        model = cls(folder.uri(), order, fewest + text_bytes // _TEXT_BYTES_PER_VOCABULARY_SHARD)
+        vocabulary_shards = fewest + text_bytes // _TEXT_BYTES_PER_VOCABULARY_SHARD
+        model = cls(folder.uri(), folder.is_local(), uuid.uuid4().hex, order, vocabulary_shards)
         with scratch_folder(folder.spark, "ngram-counts") as scratch:
             model = model._count_words(spread(texts), folder, scratch)
             model = replace(model, shards=fewest + model.train_tokens // shard_tokens)
+            model._make_mappable(folder.spark, [model._words])
             grams = map_batches(spread(texts), model._list_grams, BLOCKS)
             for n in range(order, 0, -1):
                 grams, discounts = model._count_grams(grams, n, folder, scratch)
@@ -88,7 +95,8 @@ class KneserNeyModel:
     def open(cls, folder: Folder) -> "KneserNeyModel":
         if not (folder / "model").exists():
             raise ConfigurationError(f"{folder.path} holds no finished model")
-        return cls(**remembered(folder / "model", dict) | {"uri": folder.uri()})
+        place = {"uri": folder.uri(), "is_mounted": folder.is_local()}
+        return cls(**remembered(folder / "model", dict) | place)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
@@ -96,12 +104,22 @@ class KneserNeyModel:
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under
         add-one word frequencies, as a yardstick. A null or empty text is just the end token.
         """
+        arrays = [self._words, *self._grams.values(), *self._contexts.values()]
+        self._make_mappable(docs.sparkSession, arrays)
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
         scores = map_batches(spread(docs.select(document_id(), whole_text())), self._score, schema)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
+    def _make_mappable(self, spark: SparkSession, arrays: list[HashArrays]) -> None:
+        if self.is_mounted:
+            return
+        if Folder(spark, self.uri).size() > MAX_FETCHED_BYTES:
+            raise ConfigurationError(f"{self.uri} is too large to fetch; mount its file system")
+        for each in arrays:
+            spark.sparkContext.addFile(each.uri, recursive=True)
+
     def _count_words(self, texts: DataFrame, folder: Folder, scratch: Folder) -> "KneserNeyModel":
-        (folder / "words").create()
+        (folder / f"words-{self.name}").create()
         blocks = map_batches(texts, self._list_words, BLOCKS)
         by_shard = blocks.repartitionById(self.vocabulary_shards, "shard")
         sizes = map_batches(by_shard, self._store_words, "tokens bigint, words bigint")
@@ -114,8 +132,8 @@ class KneserNeyModel:
         self, grams: DataFrame, n: int, folder: Folder, scratch: Folder
     ) -> tuple[DataFrame, list[float]]:
         """Store order ``n``. Returns the counts for the order below, and this one's discounts."""
-        (folder / f"grams-{n}").create()
-        (folder / f"contexts-{n}").create()
+        (folder / f"grams-{n}-{self.name}").create()
+        (folder / f"contexts-{n}-{self.name}").create()
         by_shard = grams.repartitionById(self.shards, "shard")
         output = map_batches(by_shard, self._store_grams, _LEVEL_OUTPUT, n=n)
         output = write_table(output, scratch / f"order-{n}")
@@ -131,17 +149,20 @@ class KneserNeyModel:
     @cached_property
     def _words(self) -> HashArrays:
         """By a word's hash: its rank by frequency within its shard, and its count."""
-        return HashArrays(f"{self.uri}/words", 2)
+        return self._arrays("words", 2)
 
     @cached_property
     def _grams(self) -> dict[int, HashArrays]:
         """By an n-gram's hash: its count, then the totals of its context."""
-        return {n: HashArrays(f"{self.uri}/grams-{n}", 5) for n in range(1, self.order + 1)}
+        return {n: self._arrays(f"grams-{n}", 5) for n in range(1, self.order + 1)}
 
     @cached_property
     def _contexts(self) -> dict[int, HashArrays]:
         """By a context's hash: its count, and how many words follow it once, twice or more."""
-        return {n: HashArrays(f"{self.uri}/contexts-{n}", 4) for n in range(1, self.order + 1)}
+        return {n: self._arrays(f"contexts-{n}", 4) for n in range(1, self.order + 1)}
+
+    def _arrays(self, part: str, columns: int) -> HashArrays:
+        return HashArrays(f"{self.uri}/{part}-{self.name}", columns, self.is_mounted)
 
     def _identify(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and counts of words. Common words get small ids, which compress well."""

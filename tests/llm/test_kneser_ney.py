@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.llm import queries
+from rowtide.errors import ConfigurationError
+from rowtide.llm import kneser_ney, queries
 from rowtide.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -83,6 +84,18 @@ def test_scores_equal_the_textbook_model(spark, folder, order, training):
     assert_rows(model.score(documents(spark, [])), [])
 
 
+def test_executors_fetch_a_model_that_is_not_mounted_if_it_is_small(spark, folder, monkeypatch):
+    monkeypatch.setattr(folder, "is_local", lambda: False)
+    rows = odd_rows()[:9]
+    model = KneserNeyModel.train(documents(spark, rows), folder, order=2)
+    textbook = TextbookModel([text for _, text in rows], 2)
+    expected = [(doc_id, *textbook.scores(text)) for doc_id, text in rows]
+    assert_rows(model.score(documents(spark, rows)).drop("perplexity"), expected)
+    monkeypatch.setattr(kneser_ney, "MAX_FETCHED_BYTES", 1000)
+    with pytest.raises(ConfigurationError, match="too large to fetch"):
+        model.score(documents(spark, rows))
+
+
 def test_query_equals_the_textbook_model_and_beats_word_frequencies(spark, sample_dir, sample_rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in sample_rows}
     textbook = TextbookModel([text for doc_id, text in sample_rows if not held_out[doc_id]], 3)
