@@ -108,7 +108,8 @@ class ToxicityModel:
             chunks = (describe(texts[rows], self.lexicon) for rows in chunk_slices(texts))
             return pa.array(np.concatenate([*map(self.trees.probabilities, chunks)]))
 
-        return toxicity(_valid_text()).alias("score")
+        # Declared nondeterministic only so that the optimizer does not copy the call into filters.
+        return toxicity.asNondeterministic()(_valid_text()).alias("score")
 
 
 def _valid_text() -> Column:
