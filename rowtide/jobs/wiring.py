@@ -173,6 +173,8 @@ class Wiring:
         no_records = local_table(self.spark, [], SCHEMAS["topic_records"])
         like = _timed(decode_frames(no_records, self.gate.registry, schema), schema.names)
         spool = Spool(self.state / "spool", like.schema)
+        if self.trigger_interval and spool.has_backlog():
+            raise ConfigurationError("first finish the interrupted run with trigger available_now")
         clock = spool.clock if idle is None else wall_clock(self.spark, idle * MINUTE)
         streams = [spool.events.where(F.col("topic") == table.topic) for table in tables]
         flow = build(*streams, clock=clock)

@@ -78,8 +78,12 @@ class MergeTable:
             rows = rows.withColumn("_merge", F.lit(number).cast("bigint"))
         self._publish(_Layer(number, number, load), rows)
 
-    def read(self) -> DataFrame:
-        layers = self._layers()
+    def latest_load(self) -> str | None:
+        return next((layer.load for layer in reversed(self._layers())), None)
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table, optionally as it stood ``before`` the latest load."""
+        layers = [layer for layer in self._layers() if layer.load != before]
         return self._current(self._scan(layers), layers)
 
     def merged_by(self, load: str) -> DataFrame:

@@ -34,6 +34,10 @@ class Spool:
         if not (held.exists() or passed_on.exists()):
             (held if hold else passed_on).publish(events.select(F.struct("*").alias(_EVENT)))
 
+    def has_backlog(self) -> bool:
+        """Whether held events are still to be released."""
+        return self._held.exists() or bool(self._unfinished())
+
     def release(self, query: StreamingQuery, close_clock: bool) -> None:
         """Take a running query through the held events, in bounded batches in order of time.
 
@@ -43,14 +47,15 @@ class Spool:
         for deliveries in self._backlogs(close_clock):
             deliveries.feed(query)
 
+    def _unfinished(self) -> list[Folder]:
+        backlogs = (self._folder / name for name in sorted(self._folder.names("backlog-")))
+        return [backlog for backlog in backlogs if not (backlog / "done").exists()]
+
     def _backlogs(self, close_clock: bool) -> Iterator[Deliveries]:
-        backlogs = [self._folder / name for name in sorted(self._folder.names("backlog-"))]
         if close_clock or self._held.exists():
-            backlogs.append(self._folder / f"backlog-{len(backlogs):06d}")
-            self._held.create().move_to(backlogs[-1])
-        for backlog in backlogs:
-            if (backlog / "done").exists():
-                continue
+            number = len(list(self._folder.names("backlog-")))
+            self._held.create().move_to(self._folder / f"backlog-{number:06d}")
+        for backlog in (backlogs := self._unfinished()):
             loads = [(backlog / name).path for name in backlog.names("delivery-")]
             rows = backlog.spark.read.schema(self._schema).parquet(*loads)
             cuts = even_cuts([rows], f"{_EVENT}.ts")

@@ -60,7 +60,11 @@ class PeriodHistory:
                 self._closed.merge(periods.where("NOT until_ms <=> stored").drop("stored"), load)
 
     def read(self) -> DataFrame:
-        versions = union_all([self._closed.read(), self._open.read()]).where(~is_delete())
+        """The periods as of the last batch that was stored in full."""
+        finished, closed = self._closed.latest_load(), self._closed.read()
+        begun = self._open.latest_load()
+        still_open = self._open.read(before=None if begun == finished else begun)
+        versions = union_all([closed, still_open]).where(~is_delete())
         if not self._show_instants:
             versions = versions.where(~F.col("until_ms").eqNullSafe(F.col("ts_ms")))
         return versions.select(

@@ -277,6 +277,8 @@ def test_a_click_job_resumes_in_the_middle_of_its_backlog(spark, broker, monkeyp
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
         patch.setattr(ParquetWarehouse, "append", crash_in_the_second_batch)
         run(spark, broker, "click_per_impression", **options)
+    with pytest.raises(ConfigurationError, match="finish the interrupted run"):
+        run(spark, broker, "click_per_impression", **AD_TABLES, trigger="1 minute")
     pairs = run(spark, broker, "click_per_impression", **options)
     assert_rows(pairs, [("7", "1", at, "2", at) for at in moments])
 

@@ -66,6 +66,15 @@ def test_batches_may_overlap_and_repeat(folder, odd_dir, addresses, kind, fields
     assert_rows(kind(folder, fields).read(), duckdb_over(odd_dir).execute(sql).fetchall())
 
 
+def test_a_history_never_shows_half_a_batch(folder, addresses, monkeypatch):
+    history = PeriodHistory(folder, ["city"])
+    history.apply(part(addresses, 0), "a")
+    before = history.read()
+    monkeypatch.setattr(history._closed, "merge", lambda rows, load: None)
+    history.apply(part(addresses, 1), "b")
+    assert_rows(history.read(), before)
+
+
 def test_joined_view_batches_may_overlap_and_repeat(folder, odd_dir, customers, addresses):
     for load, number in DELIVERIES:
         view = AddressOwnerView(folder)
