@@ -43,7 +43,7 @@ from rowtide.llm.runtime import (
 )
 from rowtide.operators.relational import union_all
 from rowtide.session import local_table, task_count
-from rowtide.storage import Folder, remembered, work_folder
+from rowtide.storage import Folder, remembered, scratch_folder, work_folder
 
 MIN_CHARS, MIN_DOCS = 40, 5
 KEYS_PER_SHARD = 500_000
@@ -94,10 +94,12 @@ class LineIndex:
         cls, docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS
     ) -> "LineIndex":
         """An index in a work folder that is sized for ``docs`` and holds them."""
-        postings = work_table(_postings(docs, min_chars), "line-keys")
-        shards = max(task_count(docs.sparkSession), postings.count() // KEYS_PER_SHARD)
-        empty = cls.create(work_folder(docs.sparkSession, "lines"), shards, min_chars, min_docs)
-        return empty._update(postings, removed_ids=postings.select("id").limit(0))
+        spark = docs.sparkSession
+        with scratch_folder(spark, "line-keys") as scratch:
+            postings = write_table(_postings(docs, min_chars), scratch / "postings")
+            shards = max(task_count(spark), postings.count() // KEYS_PER_SHARD)
+            empty = cls.create(work_folder(spark, "lines"), shards, min_chars, min_docs)
+            return empty._update(postings, removed_ids=empty._no_postings().select("id"))
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """The next version, which holds ``docs`` in place of any documents with their ids."""
