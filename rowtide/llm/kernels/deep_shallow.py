@@ -43,7 +43,7 @@ def sort_suffixes(
     source[in_tries] = in_tries
     source = np.maximum.accumulate(source)[members]
     places, prefixes = np.repeat(firsts, sizes) + rank[source], np.zeros(len(starts), np.int64)
-    order[places], prefixes[places] = members, shared[source] - (members - source)
+    order[places], prefixes[places] = members, np.maximum(shared[source] - (members - source), 0)
     return order, prefixes
 
 
