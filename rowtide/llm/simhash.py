@@ -83,10 +83,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
     """Exactly one row of each component, unchanged: one with the smallest id."""
-    keepers = _with_keeper(docs, shingle_words, radius).select("keeper").distinct()
-    rows = docs.select(F.struct(joinable_id(), _text_hash()).alias("keeper"), whole_row())
-    kept = rows.join(per_document(keepers), "keeper", "left_semi")
-    return kept.dropDuplicates(["keeper"]).select("row.*")
+    keepers = _with_keeper(docs, shingle_words, radius).select("keeper.*").distinct()
+    rows = docs.select(joinable_id(), _text_hash(), whole_row())
+    kept = rows.join(per_document(keepers), keepers.columns)
+    return kept.dropDuplicates(keepers.columns).select("row.*")
 
 
 def link_fingerprints(

@@ -1,5 +1,8 @@
+import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rowtide.llm import queries
 from rowtide.llm.runtime import work_table
@@ -36,3 +39,12 @@ def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert bool(sequence_lengths(packed, 1024)) == bool(rows)
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "simhash_near_dedup", "source_mixing"])
+def test_a_stage_shuffles_the_texts_once(spark, data_root, capsys, name):
+    data_dir = str(data_root / "sf0.001")
+    stage = dict(corpus_pipeline.STAGES)[name]
+    stage(spark, queries.read(spark, data_dir), data_dir).explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", capsys.readouterr().out, re.MULTILINE)
+    assert sum(bool(re.search(r"\b(row|text|valueSet)#", columns)) for columns in shuffled) == 1
