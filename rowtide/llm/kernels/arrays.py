@@ -1,9 +1,12 @@
 """Index arithmetic on flat arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+# So many 64-bit values stay in the processor's cache from one pass over them to the next.
+_CACHED_VALUES = 2**14
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each item starts if they are laid end to end, and then where the last one ends."""
@@ -27,30 +30,75 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def groups_of(
-    labels: np.ndarray, order: np.ndarray | None = None
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each label with the indexes that hold it. ``order``, if given, must sort the labels."""
-    order = np.argsort(labels) if order is None else order
-    edges = run_offsets(labels[order]).tolist()
-    for start, end in zip(edges, edges[1:]):
-        yield int(labels[order[start]]), order[start:end]
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the non-negative integers between each two offsets."""
+    return np.diff(offsets_of(values).take(offsets)).view(np.uint64)
 
 
-def hash_rows(columns: Iterable[np.ndarray], size: int) -> np.ndarray:
-    """A 64-bit hash of each of ``size`` rows of unsigned integers, by the SplitMix64 mixer."""
-    state = np.zeros(size, np.uint64)
-    for column in columns:
-        state += column
-        state += 0x9E3779B97F4A7C15
-        state ^= state >> 30
-        state *= 0xBF58476D1CE4E5B9
-        state ^= state >> 27
+def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with the indexes that hold it."""
+    order = np.argsort(labels)
+    return ((label, order[run]) for label, run in runs_of(labels[order]))
+
+
+def runs_of(labels: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal labels, with its label."""
+    edges = run_offsets(labels).tolist()
+    return zip(labels[edges[:-1]].tolist(), map(slice, edges, edges[1:]))
+
+
+def cached_slices(size: int) -> Iterator[slice]:
+    """Stretches of a long array, on each of which a chain of passes runs within the cache."""
+    return (slice(first, first + _CACHED_VALUES) for first in range(0, size, _CACHED_VALUES))
+
+
+def hash_rows(columns: Sequence[np.ndarray], size: int) -> np.ndarray:
+    """A 64-bit hash of each of ``size`` rows of unsigned integers, with SplitMix64's constants."""
+    hashes = np.zeros(size, np.uint64)
+    for part in cached_slices(size):
+        state = hashes[part]
+        for column in columns:
+            state += column[part]
+            state += 0x9E3779B97F4A7C15
+            state *= 0xBF58476D1CE4E5B9
+            state ^= state >> 27
         state *= 0x94D049BB133111EB
         state ^= state >> 31
-    return state
+    return hashes
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys by as many leading bits as leave room for an index below them.
+
+    Sorting keys that carry their index is several times faster than ``argsort``.
+    """
+    index_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~index_mask
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= index_mask
+    return packed.view(np.int64)
+
+
+def exact_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit keys, which is fast if their leading bits mostly decide."""
+    order = rough_order(keys)
+    keys = keys.take(order)
+    is_sorted = (keys[:-1] <= keys[1:]).all()
+    return order if is_sorted else order.take(np.argsort(keys, kind="stable"))
+
+
+def order_by_shard(shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The order by shard, and within a shard by the leading bits of the hashes."""
+    bits = max(1, int(shards.max(initial=0)).bit_length())
+    return rough_order(shards << (64 - bits) | hashes >> bits)
+
+
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """A shard for each hash, from its low half. This spares a division."""
+    return (hashes & 0xFFFFFFFF) * shards >> 32
 
 
 def narrowest(values: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them all."""
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)

@@ -9,31 +9,35 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from rowtide.llm.kernels.arrays import groups_of, hash_rows, narrowest, run_offsets
+from rowtide.llm.kernels.arrays import (
+    exact_order,
+    hash_rows,
+    narrowest,
+    order_by_shard,
+    run_offsets,
+    run_sums,
+    runs_of,
+)
 from rowtide.llm.kernels.texts import rows_in
 
 BLOCKS = "shard int, block binary"
 _UNMERGED_ROWS = 1_000_000
 
 
-def sum_by_key(rows: np.ndarray, key_columns: int) -> np.ndarray:
-    """One row per key, with the sums of its counts."""
-    rows = rows.take(np.argsort(hash_rows(rows[:key_columns], rows.shape[1])), axis=1)
-    firsts = run_offsets(*rows[:key_columns])[:-1]
-    merged = rows.take(firsts, axis=1)
-    merged[key_columns:] = np.add.reduceat(rows[key_columns:], firsts, axis=1)
-    return merged
+def to_blocks(rows: np.ndarray, key_columns: int, shards: np.ndarray) -> pa.RecordBatch:
+    """One block per shard, in which the counts of nearly all equal keys are already summed.
 
-
-def to_blocks(rows: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Bytes of equal significance are compressed together, so small numbers take few bits."""
+    Bytes of equal significance are compressed together, so small numbers take few bits.
+    """
+    order = order_by_shard(shards, hash_rows(rows[:key_columns], len(shards)))
+    rows, firsts = _sum_neighbours(rows, key_columns, order)
     rows, compressor = narrowest(rows), zstandard.ZstdCompressor(level=1)
     numbers, blocks = [], []
-    for shard, members in groups_of(shards, np.argsort(narrowest(shards), kind="stable")):
-        planes = rows.take(members, axis=1).view(np.uint8).reshape(len(rows), -1, rows.itemsize)
-        stream, block = compressor.compressobj(planes.size), [bytes([rows.itemsize])]
-        for plane in planes.transpose(2, 0, 1):
-            block.append(stream.compress(plane.tobytes()))
+    for shard, run in runs_of(shards.take(firsts)):
+        members = rows[:, run]
+        stream, block = compressor.compressobj(members.nbytes), [bytes([rows.itemsize])]
+        for shift in range(0, 8 * rows.itemsize, 8):
+            block.append(stream.compress((members >> shift).astype(np.uint8).tobytes()))
             block.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         numbers.append(shard)
         blocks.append(b"".join([*block, stream.flush()]))
@@ -43,12 +47,39 @@ def to_blocks(rows: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
 
 
 def merge_blocks(batches: Iterable[pa.RecordBatch], columns: int, key_columns: int) -> np.ndarray:
-    """``sum_by_key`` over a shard's blocks, in memory that follows the number of distinct keys."""
+    """One row per key of a shard's blocks, in memory that follows the number of distinct keys."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        rows = np.hstack(parts)
+        order = exact_order(hash_rows(rows[:key_columns], rows.shape[1]))
+        return _sum_neighbours(rows, key_columns, order)[0]
+
     decompressor = zstandard.ZstdDecompressor()
-    parts, unmerged = [np.zeros((columns, 0), np.uint64)], 0
+    parts, unmerged = [np.zeros((columns, 0), np.uint8)], 0
     for _, block in rows_in(batches):
         planes = np.frombuffer(decompressor.decompress(block[1:]), np.uint8).reshape(block[0], -1)
-        parts.append(planes.T.copy().view(f"u{block[0]}").reshape(columns, -1))
+        values = planes[-1].astype(f"u{block[0]}")
+        for plane in planes[-2::-1]:
+            values <<= 8
+            values |= plane
+        parts.append(values.reshape(columns, -1))
         if (unmerged := unmerged + parts[-1].shape[1]) > _UNMERGED_ROWS:
-            parts, unmerged = [sum_by_key(np.hstack(parts), key_columns)], 0
-    return sum_by_key(np.hstack(parts), key_columns)
+            parts, unmerged = [merged(parts)], 0
+    return merged(parts)
+
+
+def _sum_neighbours(
+    rows: np.ndarray, key_columns: int, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each run of a key in ``order``, and the index of the run's first row.
+
+    The result's type is widened as far as its sums could need.
+    """
+    most = rows[key_columns:].sum(axis=1, dtype=np.uint64).max()
+    rows = rows.take(order, axis=1)
+    edges = run_offsets(*rows[:key_columns])
+    merged = rows.take(edges[:-1], axis=1)
+    merged = merged.astype(np.promote_types(rows.dtype, np.min_scalar_type(most)), copy=False)
+    for column in range(key_columns, len(rows)):
+        merged[column] = run_sums(rows[column], edges)
+    return merged, order.take(edges[:-1])

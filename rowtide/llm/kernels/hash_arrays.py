@@ -1,22 +1,26 @@
 """A read-only map from 64-bit hashes to rows of integers, in sorted, memory-mapped shards."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark import SparkFiles
 
 from rowtide.llm.kernels.array_files import read_arrays, write_arrays
-from rowtide.llm.kernels.arrays import groups_of, hash_rows, narrowest
+from rowtide.llm.kernels.arrays import cached_slices, hash_rows, narrowest, order_by_shard, runs_of
 
 # An operating system limits the mappings of a process.
 _MAPPED_SHARDS = 8192
+_FENCE_BITS = 6
 
 
 @dataclass(frozen=True)
 class HashArrays:
     """Each shard lists its distinct rows once, and beside each hash the number of its row.
 
+    Every 64th hash is listed again as a *fence*, so that a search touches just one or two pages.
     Unless ``uri`` is on a mounted file system, lookups use the executor's own copy of the folder,
     which must have been sent out with ``SparkContext.addFile``.
     """
@@ -27,41 +31,59 @@ class HashArrays:
 
     def write(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Store ascending hashes with their rows, which are given column by column."""
-        kinds, codes = np.unique(hash_rows(rows, len(hashes)), return_inverse=True)
-        example = np.zeros(len(kinds), np.int64)
+        kinds = pa.array(hash_rows(rows, len(hashes))).dictionary_encode()
+        codes, example = kinds.indices.to_numpy(), np.zeros(len(kinds.dictionary), np.int64)
         example[codes] = np.arange(len(codes))
-        arrays = {"hashes": hashes, "codes": narrowest(codes), "rows": narrowest(rows.T[example])}
+        arrays = {
+            "hashes": hashes,
+            "fences": hashes[:: 1 << _FENCE_BITS][1:],
+            "codes": narrowest(codes),
+            "rows": narrowest(rows.T[example]),
+        }
         write_arrays(f"{self.uri}/{shard}.arrow", arrays)
 
-    def nearest(self, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, shards: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each hash, the stored one in its shard with most leading bits in common.
 
-        Returns the bits in which they differ, and that hash's row. An empty shard gives zeros.
+        Yields, for a few thousand hashes at a time, their indexes, the bits in which they differ
+        from the stored ones, and the rows of those, column by column. An empty shard gives zeros.
         """
-        differences = np.zeros(len(hashes), np.uint64)
-        rows = np.zeros((len(hashes), self.columns), np.uint64)
         # Each shard is visited once, from front to back.
-        order = np.argsort(shards << 32 | hashes >> 32)
-        done = 0
-        for shard, members in groups_of(shards, order):
-            arrays, wanted = self._open(shard), hashes[members]
-            found = slice(done, done := done + len(members))
-            if len(stored := arrays["hashes"]):
-                above = stored.searchsorted(wanted)
-                to_below, to_above = stored.take([above - 1, above], mode="clip") ^ wanted
-                codes = arrays["codes"].take(above - (to_below < to_above), mode="clip")
-                differences[found] = np.minimum(to_below, to_above)
-                rows[found] = arrays["rows"].reshape(-1, self.columns).take(codes, axis=0)
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return differences[places], rows.take(places, axis=0).T
+        order = order_by_shard(shards, hashes)
+        for part in cached_slices(len(order)):
+            indexes = order[part]
+            wanted = hashes.take(indexes)
+            differences = np.zeros_like(wanted)
+            rows = np.zeros((self.columns, len(wanted)), np.uint64)
+            for shard, run in runs_of(shards.take(indexes)):
+                if len((arrays := self._open(shard))["hashes"]):
+                    places, differences[run] = _search(arrays, wanted[run])
+                    codes = arrays["codes"].take(places, mode="clip")
+                    rows[:, run] = arrays["rows"].reshape(-1, self.columns).take(codes, axis=0).T
+            yield indexes, differences, rows
 
     def get(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, column by column; zeros for one that is not stored."""
-        differences, rows = self.nearest(shards, hashes)
-        return rows * (differences == 0)
+        rows = np.empty((self.columns, len(hashes)), np.uint64)
+        for indexes, differences, found in self.nearest(shards, hashes):
+            for column, values in zip(rows, found * (differences == 0)):
+                column[indexes] = values
+        return rows
 
     @cached_property
     def _open(self):
         folder = self.uri if self.is_mounted else SparkFiles.get(self.uri.rpartition("/")[2])
         return lru_cache(_MAPPED_SHARDS)(lambda shard: read_arrays(f"{folder}/{shard}.arrow"))
+
+
+def _search(arrays: Mapping[str, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each nearest hash, to be clipped to the shard, and the bits that differ.
+
+    Between two fences all hashes are bisected in step, so that their reads of memory overlap.
+    """
+    stored = arrays["hashes"]
+    below = arrays["fences"].searchsorted(wanted, side="right") << _FENCE_BITS
+    for bit in reversed(range(_FENCE_BITS)):
+        below += (stored.take(below + (1 << bit), mode="clip") <= wanted) * (1 << bit)
+    to_below, to_above = (stored.take(side, mode="clip") ^ wanted for side in (below, below + 1))
+    return below + (to_above < to_below), np.minimum(to_below, to_above)

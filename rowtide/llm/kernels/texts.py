@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowtide.llm.kernels.arrays import offsets_of, run_offsets
+from rowtide.llm.kernels.arrays import run_offsets
 
 CHUNK_BYTES = 2**21
 
@@ -66,7 +66,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array) -> Words:
     """Split non-null strings at ASCII white space. ``distinct`` may hold an unused empty word."""
     lists = pc.ascii_split_whitespace(texts)
-    is_word = pc.binary_length(lists.values).to_numpy() > 0
     encoded = lists.values.dictionary_encode()
-    offsets = offsets_of(is_word)[lists.offsets.to_numpy()]
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets)
+    codes, offsets = encoded.indices.to_numpy(), lists.offsets.to_numpy()
+    empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
+    return Words(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))

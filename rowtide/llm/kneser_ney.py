@@ -26,8 +26,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rowtide.errors import ConfigurationError
-from rowtide.llm.kernels.arrays import hash_rows, run_offsets
-from rowtide.llm.kernels.count_rows import BLOCKS, merge_blocks, sum_by_key, to_blocks
+from rowtide.llm.kernels.arrays import (
+    cached_slices,
+    exact_order,
+    hash_rows,
+    narrowest,
+    run_offsets,
+    run_sums,
+    shard_of,
+)
+from rowtide.llm.kernels.count_rows import BLOCKS, merge_blocks, to_blocks
 from rowtide.llm.kernels.hash_arrays import HashArrays
 from rowtide.llm.kernels.texts import plain_values, split_words, text_chunks
 from rowtide.llm.runtime import document_id, map_batches, spread, whole_text, write_table
@@ -43,7 +51,7 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 # The lowest bit of a word's id says whether it is frequent. The start marker counts as frequent.
 _UNKNOWN, _START = 0, 1
-_END_HASH = xxh3_64_intdigest(b"\n")
+_END = b"\n"
 _CHUNK_BYTES, _GRAMS_AT_ONCE = 3 * 2**20, 600_000
 _TEXT_BYTES_PER_VOCABULARY_SHARD = 2**24
 _LEVEL_OUTPUT = f"{BLOCKS}, kind string, counts_of_counts array<bigint>"
@@ -166,11 +174,11 @@ class KneserNeyModel:
 
     def _identify(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and counts of words. Common words get small ids, which compress well."""
-        shards = hashes % self.vocabulary_shards
+        shards = shard_of(hashes, self.vocabulary_shards)
         ranks, counts = self._words.get(shards, hashes)
         is_frequent = counts > self.train_tokens // self.shards // 4
         ids = 2 * (ranks * self.vocabulary_shards + shards + 1) + is_frequent
-        return np.where(counts > 0, ids, _UNKNOWN), counts
+        return narrowest(np.where(counts > 0, ids, _UNKNOWN)), counts
 
     def _locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's shard and hash, and whether its context is dealt over all shards.
@@ -178,27 +186,34 @@ class KneserNeyModel:
         Contexts that end in the same rare word share a shard, where their counts for the order
         below are summed in full before they are shuffled again.
         """
-        contexts = hash_rows(grams[:-1], grams.shape[1])
+        shards, hashes = np.empty((2, grams.shape[1]), np.uint64)
         is_dealt = (grams[:-1] & 1).all(axis=0)
-        homes = contexts + grams[-1] * is_dealt
-        if len(grams) > 1:
-            homes = np.where(grams[-2] & 1, homes, grams[-2])
-        shards = hash_rows([homes], len(homes)) % self.shards
-        return shards, contexts << self.id_bits | grams[-1], is_dealt
-
-    def _locate_contexts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        contexts = hash_rows(grams[:-1], grams.shape[1])
-        return contexts % self.vocabulary_shards, contexts
+        for part in cached_slices(len(hashes)):
+            *before, last = grams[:, part]
+            contexts = hash_rows(before, len(last))
+            homes = contexts + last * is_dealt[part]
+            if before:
+                homes = homes * (before[-1] & 1) + before[-1]
+            shards[part] = shard_of(hash_rows([homes], len(homes)), self.shards)
+            hashes[part] = contexts << self.id_bits | last
+        return shards, hashes, is_dealt
+
+    def _dealt_totals(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The totals of the few distinct ones of these contexts, and each one's index there."""
+        encoded = pa.array(hash_rows(contexts, contexts.shape[1])).dictionary_encode()
+        hashes = encoded.dictionary.to_numpy()
+        shards = shard_of(hashes, self.vocabulary_shards)
+        return self._contexts[len(contexts) + 1].get(shards, hashes), encoded.indices.to_numpy()
 
     def _list_words(self, batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             hashes, codes, _ = _tokenize(chunk["text"])
             counts = np.bincount(codes, minlength=len(hashes)).astype(np.uint64)
-            rows = np.stack([hashes, counts])[:, counts > 0]
-            yield to_blocks(rows, rows[0] % self.vocabulary_shards)
+            rows = np.stack([hashes, counts]).compress(counts > 0, axis=1)
+            yield to_blocks(rows, 1, shard_of(rows[0], self.vocabulary_shards))
 
     def _store_words(self, batches: Batches) -> Batches:
-        rows = merge_blocks(batches, columns=2, key_columns=1)
+        rows = merge_blocks(batches, columns=2, key_columns=1).astype(np.uint64)
         hashes, counts = rows[:, np.argsort(rows[0])]
         ranks = np.argsort(np.argsort(~counts, kind="stable")).astype(np.uint64)
         self._words.write(TaskContext.get().partitionId(), hashes, np.stack([ranks, counts]))
@@ -207,9 +222,10 @@ class KneserNeyModel:
     def _list_grams(self, batches: Batches) -> Batches:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             hashes, codes, offsets = _tokenize(chunk["text"])
-            for _, _, grams in _windows(self._identify(hashes)[0][codes], offsets, self.order):
-                rows = sum_by_key(np.vstack([grams, np.ones_like(grams[0])]), self.order)
-                yield to_blocks(rows, self._locate(rows[:-1])[0])
+            ids = self._identify(hashes)[0].take(codes)
+            for _, grams in _windows(ids, offsets, self.order):
+                rows = np.vstack([grams, np.ones_like(grams[0])])
+                yield to_blocks(rows, self.order, self._locate(grams)[0])
 
     def _store_grams(self, batches: Batches, n: int) -> Batches:
         def output(kind: str, blocks: pa.RecordBatch) -> pa.RecordBatch:
@@ -221,28 +237,27 @@ class KneserNeyModel:
             # Below the top, an n-gram counts once per distinct word before it. One that begins a
             # text has no such word and keeps its true count, which its padded form hands down.
             is_padded = rows[1] == _START
-            lower = sum_by_key(np.vstack([rows[1:n], np.where(is_padded, rows[n], 1)]), n - 1)
-            yield output("lower", to_blocks(lower, self._locate(lower[:-1])[0]))
+            lower = np.vstack([rows[1:n], np.where(is_padded, rows[n], 1)])
+            yield output("lower", to_blocks(lower, n - 1, self._locate(lower[:-1])[0]))
             rows = rows.compress(~is_padded, axis=1)
 
         _, hashes, is_dealt = self._locate(rows[:n])
-        order = np.argsort(hashes)
-        hashes, is_dealt, counts = hashes[order], is_dealt[order], rows[n][order]
-        entries = np.stack([counts, counts, counts == 1, counts == 2, counts > 2])
-        _, contexts = self._locate_contexts(rows[:n, order[is_dealt]])
-        partial = sum_by_key(np.vstack([contexts, entries[1:, is_dealt]]), 1)
-        yield output("totals", to_blocks(partial, partial[0] % self.vocabulary_shards))
+        dealt = rows.compress(is_dealt, axis=1)
+        partial = np.vstack([hash_rows(dealt[: n - 1], dealt.shape[1]), *_tallies(dealt[n])])
+        yield output("totals", to_blocks(partial, 1, shard_of(partial[0], self.vocabulary_shards)))
 
+        order = exact_order(hashes)
+        hashes, counts = hashes.take(order), rows[n].take(order)
         edges = run_offsets(hashes >> self.id_bits)
-        for totals in entries[1:]:
-            totals[:] = np.repeat(np.add.reduceat(totals * ~is_dealt, edges[:-1]), np.diff(edges))
+        totals = [run_sums(each, edges) for each in _tallies(counts * ~is_dealt.take(order))]
+        entries = np.vstack([counts, narrowest(np.stack(totals)).repeat(np.diff(edges), axis=1)])
         self._grams[n].write(TaskContext.get().partitionId(), hashes, entries)
-        tally = pa.array([[int((counts == k).sum()) for k in (1, 2, 3, 4)]])
+        tally = pa.array([[int(np.count_nonzero(counts == k)) for k in (1, 2, 3, 4)]])
         nothing = pa.record_batch({"shard": pa.nulls(1, "int32"), "block": pa.nulls(1, "binary")})
         yield output("tally", nothing).set_column(3, "counts", tally)
 
     def _store_contexts(self, batches: Batches, n: int) -> Batches:
-        rows = merge_blocks(batches, columns=5, key_columns=1)
+        rows = merge_blocks(batches, columns=5, key_columns=1).astype(np.uint64)
         rows, shard = rows[:, np.argsort(rows[0])], TaskContext.get().partitionId()
         self._contexts[n].write(shard, rows[0], rows[1:])
         yield pa.record_batch({"shard": pa.array([shard], "int32")})
@@ -252,35 +267,44 @@ class KneserNeyModel:
             hashes, codes, offsets = _tokenize(chunk["text"])
             ids, counts = self._identify(hashes)
             base = np.log10((counts + 1) / (self.train_tokens + self.vocabulary_size + 1))
-            uniform = np.full(len(ids), 1 / (self.vocabulary_size + 1))
-            by_word, scores = self._interpolate(ids[None], uniform), np.zeros(len(chunk))
-            for tokens, texts, grams in _windows(ids[codes], offsets, self.order):
-                probabilities = by_word[codes[tokens]]
+            by_word = np.full(len(ids), 1 / (self.vocabulary_size + 1))
+            self._interpolate(ids[None], by_word)
+            probabilities = by_word.take(codes)
+            for tokens, grams in _windows(ids.take(codes), offsets, self.order):
                 for n in range(2, self.order + 1):
-                    probabilities = self._interpolate(grams[-n:], probabilities)
-                scores += np.bincount(texts, np.log10(probabilities), len(chunk))
+                    self._interpolate(grams[-n:], probabilities[tokens])
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": np.diff(offsets),
-                    "n_known": np.add.reduceat((counts > 0)[codes], offsets[:-1], dtype=np.int64),
-                    "base_score": np.add.reduceat(base[codes], offsets[:-1]),
-                    "score": scores,
+                    "n_known": np.add.reduceat((counts > 0).take(codes), offsets[:-1], dtype=int),
+                    "base_score": np.add.reduceat(base.take(codes), offsets[:-1]),
+                    "score": np.add.reduceat(np.log10(probabilities), offsets[:-1]),
                 }
             )
 
-    def _interpolate(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word, given the one for a word less of context."""
-        n = len(grams)
+    def _interpolate(self, grams: np.ndarray, probabilities: np.ndarray) -> None:
+        """Bring the probability of each n-gram's last word up from a word less of context."""
         shards, hashes, is_dealt = self._locate(grams)
-        differences, entries = self._grams[n].nearest(shards, hashes)
-        entries[1] *= differences >> self.id_bits == 0
-        entries[1:, is_dealt] = self._contexts[n].get(*self._locate_contexts(grams[:, is_dealt]))
-        counts, totals = entries[0] * (differences == 0), entries[1]
-        discounts = np.array([0, *self.discounts[n - 1]])
-        set_aside = sum(discount * words for discount, words in zip(discounts[1:], entries[2:]))
-        mass = counts - discounts[np.minimum(counts, 3)] + set_aside * shorter
-        return np.divide(mass, totals, out=shorter, where=totals > 0)
+        dealt = np.flatnonzero(is_dealt)
+        context_of = np.zeros(len(hashes), np.int32)
+        dealt_totals, context_of[dealt] = self._dealt_totals(grams[:-1].take(dealt, axis=1))
+        discounts = np.array([0, *self.discounts[len(grams) - 1]])
+
+        def weigh(totals: np.ndarray) -> np.ndarray:
+            """Each context's count, and how much of it is set aside for the shorter context."""
+            count, *followers = totals.view(np.int64)
+            return np.stack([count, sum(map(np.multiply, discounts[1:], followers))])
+
+        dealt_weights = weigh(dealt_totals)
+        for indexes, differences, entries in self._grams[len(grams)].nearest(shards, hashes):
+            weights = weigh(entries[1:]) * (differences >> self.id_bits == 0)
+            dealt = np.flatnonzero(is_dealt.take(indexes))
+            weights[:, dealt] = dealt_weights.take(context_of.take(indexes.take(dealt)), axis=1)
+            counts, (totals, set_aside) = entries[0].view(np.int64) * (differences == 0), weights
+            shorter = probabilities.take(indexes)
+            mass = counts - discounts.take(np.minimum(counts, 3)) + set_aside * shorter
+            probabilities[indexes] = np.divide(mass, totals, out=shorter, where=totals > 0)
 
 
 def estimate_discounts(*counts_of_counts: int) -> list[float]:
@@ -294,19 +318,26 @@ def estimate_discounts(*counts_of_counts: int) -> list[float]:
     return FALLBACK_DISCOUNTS
 
 
+def _tallies(counts: np.ndarray) -> list[np.ndarray]:
+    """What n-grams with these counts add to the four totals of their contexts."""
+    return [counts, counts == 1, counts == 2, counts > 2]
+
+
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's index among them, and each text's offset."""
     words = split_words(pc.ascii_lower(texts))
-    hashes = [*map(xxh3_64_intdigest, plain_values(words.distinct.cast("binary"))), _END_HASH]
+    tokens = [*plain_values(words.distinct.cast("binary")), _END]
+    hashes = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-    return np.array(hashes, np.uint64), codes, words.offsets + np.arange(len(words.offsets))
+    return hashes, codes, words.offsets + np.arange(len(words.offsets))
 
 
-def _windows(ids: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """A bounded number of tokens at a time, with the text of each and the n-gram that it ends."""
+def _windows(ids: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """A bounded stretch of tokens at a time, with the n-gram that each of them ends."""
+    rows = [ids]
+    while len(rows) < n:
+        rows.insert(0, np.roll(rows[0], 1))
+        rows[0][offsets[:-1]] = _START
     for first in range(0, len(ids), _GRAMS_AT_ONCE):
-        tokens = np.arange(first, min(first + _GRAMS_AT_ONCE, len(ids)))
-        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets.clip(first, tokens[-1] + 1)))
-        places = tokens + np.arange(1 - n, 1)[:, None]
-        grams = np.where(places >= offsets[texts], ids.take(places, mode="clip"), _START)
-        yield tokens, texts, grams
+        tokens = slice(first, first + _GRAMS_AT_ONCE)
+        yield tokens, np.stack([row[tokens] for row in rows])
