@@ -3,7 +3,7 @@
 Rows are held column by column, and travel as one compressed block per task, chunk and shard.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,16 +46,9 @@ def to_blocks(rows: np.ndarray, key_columns: int, shards: np.ndarray) -> pa.Reco
     )
 
 
-def merge_blocks(batches: Iterable[pa.RecordBatch], columns: int, key_columns: int) -> np.ndarray:
-    """One row per key of a shard's blocks, in memory that follows the number of distinct keys."""
-
-    def merged(parts: list[np.ndarray]) -> np.ndarray:
-        rows = np.hstack(parts)
-        order = exact_order(hash_rows(rows[:key_columns], rows.shape[1]))
-        return _sum_neighbours(rows, key_columns, order)[0]
-
-    decompressor = zstandard.ZstdDecompressor()
-    parts, unmerged = [np.zeros((columns, 0), np.uint8)], 0
+def read_blocks(batches: Iterable[pa.RecordBatch], columns: int) -> Iterator[np.ndarray]:
+    """The rows of blocks, a bounded number at a time."""
+    decompressor, parts, held = zstandard.ZstdDecompressor(), [], 0
     for _, block in rows_in(batches):
         planes = np.frombuffer(decompressor.decompress(block[1:]), np.uint8).reshape(block[0], -1)
         values = planes[-1].astype(f"u{block[0]}")
@@ -63,9 +56,21 @@ def merge_blocks(batches: Iterable[pa.RecordBatch], columns: int, key_columns: i
             values <<= 8
             values |= plane
         parts.append(values.reshape(columns, -1))
-        if (unmerged := unmerged + parts[-1].shape[1]) > _UNMERGED_ROWS:
-            parts, unmerged = [merged(parts)], 0
-    return merged(parts)
+        if (held := held + parts[-1].shape[1]) > _UNMERGED_ROWS:
+            yield np.hstack(parts)
+            parts, held = [], 0
+    if parts:
+        yield np.hstack(parts)
+
+
+def merge_blocks(batches: Iterable[pa.RecordBatch], columns: int, key_columns: int) -> np.ndarray:
+    """One row per key of a shard's blocks, in memory that follows the number of distinct keys."""
+    merged = np.zeros((columns, 0), np.uint8)
+    for more in read_blocks(batches, columns):
+        rows = np.hstack([merged, more])
+        order = exact_order(hash_rows(rows[:key_columns], rows.shape[1]))
+        merged, _ = _sum_neighbours(rows, key_columns, order)
+    return merged
 
 
 def _sum_neighbours(

@@ -21,13 +21,13 @@ class HashArrays:
     """Each shard lists its distinct rows once, and beside each hash the number of its row.
 
     Every 64th hash is listed again as a *fence*, so that a search touches just one or two pages.
-    Unless ``uri`` is on a mounted file system, lookups use the executor's own copy of the folder,
-    which must have been sent out with ``SparkContext.addFile``.
+    Lookups read the shards ``in_place``, or else from the executor's own copy of the folder, which
+    must have been sent out with ``SparkContext.addFile``.
     """
 
     uri: str
     columns: int
-    is_mounted: bool
+    in_place: bool
 
     def write(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Store ascending hashes with their rows, which are given column by column."""
@@ -72,7 +72,7 @@ class HashArrays:
 
     @cached_property
     def _open(self):
-        folder = self.uri if self.is_mounted else SparkFiles.get(self.uri.rpartition("/")[2])
+        folder = self.uri if self.in_place else SparkFiles.get(self.uri.rpartition("/")[2])
         return lru_cache(_MAPPED_SHARDS)(lambda shard: read_arrays(f"{folder}/{shard}.arrow"))
 
 

@@ -5,6 +5,8 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 Spark counts the words, then the n-grams of the highest order, and derives each lower order from the
 distinct n-grams above it. Every step is one shuffle of counts that tasks have already summed, and
 its reducers write the shards of a sorted hash array. Scoring maps those files and shuffles nothing.
+A model that is too large for one machine gives the same scores another way: the n-grams travel to
+the tasks that map their shards, one order after the other.
 
 An n-gram's hash is that of its context, with the id of its last word in the low bits. So one binary
 search finds the n-gram or else a neighbour with the same context, and each entry carries the totals
@@ -35,15 +37,26 @@ from rowtide.llm.kernels.arrays import (
     run_sums,
     shard_of,
 )
-from rowtide.llm.kernels.count_rows import BLOCKS, merge_blocks, to_blocks
+from rowtide.llm.kernels.count_rows import BLOCKS, merge_blocks, read_blocks, to_blocks
 from rowtide.llm.kernels.hash_arrays import HashArrays
 from rowtide.llm.kernels.texts import plain_values, split_words, text_chunks
-from rowtide.llm.runtime import document_id, map_batches, spread, whole_text, write_table
+from rowtide.llm.runtime import (
+    document_id,
+    joinable_id,
+    map_batches,
+    per_document,
+    spread,
+    text_hash,
+    whole_text,
+    write_table,
+)
 from rowtide.session import task_count
 from rowtide.storage import Folder, remembered, scratch_folder
 
 ORDER = 3
 SHARD_TOKENS = 600_000
+# Every task maps all of a model up to this size, which should fit a machine's page cache.
+MAX_MAPPED_BYTES = 16 * 2**30
 # Only a mounted file system is mapped in place. From any other, executors fetch up to this much.
 MAX_FETCHED_BYTES = 64 * 2**30
 # The discounts for counts of 1, 2 and more, where too few n-grams allow no estimate.
@@ -54,6 +67,8 @@ _UNKNOWN, _START = 0, 1
 _END = b"\n"
 _CHUNK_BYTES, _GRAMS_AT_ONCE = 3 * 2**20, 600_000
 _TEXT_BYTES_PER_VOCABULARY_SHARD = 2**24
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+_DOCUMENT = ["id", "text_hash"]
 _LEVEL_OUTPUT = f"{BLOCKS}, kind string, counts_of_counts array<bigint>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -106,22 +121,51 @@ class KneserNeyModel:
         place = {"uri": folder.uri(), "is_mounted": folder.is_local()}
         return cls(**remembered(folder / "model", dict) | place)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Score each row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` the same under
         add-one word frequencies, as a yardstick. A null or empty text is just the end token.
+        ``max_mapped_bytes`` decides where n-grams are looked up, never what is found.
         """
-        arrays = [self._words, *self._grams.values(), *self._contexts.values()]
-        self._make_mappable(docs.sparkSession, arrays)
-        schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        scores = map_batches(spread(docs.select(document_id(), whole_text())), self._score, schema)
+        texts = spread(docs.select(document_id(), whole_text()))
+        fits = self.order == 1 or Folder(docs.sparkSession, self.uri).size() <= max_mapped_bytes
+        scores = self._score_mapped(texts) if fits else self._score_routed(texts)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
+    def _score_mapped(self, texts: DataFrame) -> DataFrame:
+        arrays = [self._words, *self._grams.values(), *self._contexts.values()]
+        self._make_mappable(texts.sparkSession, arrays)
+        return map_batches(texts, self._score, f"{texts.drop('text').schema.toDDL()}, {_SCORES}")
+
+    def _score_routed(self, texts: DataFrame) -> DataFrame:
+        """Send a *probe* for each token through the shards of its n-grams, from the shortest up.
+
+        A probe holds its document's key, its n-gram, the probability so far and a count. All tasks
+        map only the vocabulary and the totals of the frequent contexts.
+        """
+
+        def by_shard(probes: DataFrame) -> DataFrame:
+            # Rebalancing splits the shard of a very common n-gram over many tasks.
+            return probes.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+        texts = texts.select(joinable_id(), text_hash(), "*")
+        by_words = replace(self, order=1)._score_mapped(texts)
+        self._make_mappable(texts.sparkSession, list(self._contexts.values())[1:])
+        probes = map_batches(texts, self._list_probes, BLOCKS)
+        for n in range(2, self.order):
+            probes = map_batches(by_shard(probes), self._forward_probes, BLOCKS, n=n)
+        schema = "id bigint, text_hash bigint, score double, tokens bigint"
+        sums = map_batches(by_shard(probes), self._finish_probes, schema).groupBy(_DOCUMENT)
+        # Repeated rows share a key, which leaves the mean as it is.
+        means = sums.agg((F.sum("score") / F.sum("tokens")).alias("mean"))
+        scores = by_words.join(per_document(means), _DOCUMENT)
+        return scores.withColumn("score", F.expr("mean * n_tokens")).drop(*_DOCUMENT, "mean")
+
     def _make_mappable(self, spark: SparkSession, arrays: list[HashArrays]) -> None:
         if self.is_mounted:
             return
-        if Folder(spark, self.uri).size() > MAX_FETCHED_BYTES:
+        if sum(Folder(spark, each.uri).size() for each in arrays) > MAX_FETCHED_BYTES:
             raise ConfigurationError(f"{self.uri} is too large to fetch; mount its file system")
         for each in arrays:
             spark.sparkContext.addFile(each.uri, recursive=True)
@@ -267,15 +311,13 @@ class KneserNeyModel:
             hashes, codes, offsets = _tokenize(chunk["text"])
             ids, counts = self._identify(hashes)
             base = np.log10((counts + 1) / (self.train_tokens + self.vocabulary_size + 1))
-            by_word = np.full(len(ids), 1 / (self.vocabulary_size + 1))
-            self._interpolate(ids[None], by_word)
-            probabilities = by_word.take(codes)
+            probabilities = self._unigram_probabilities(ids).take(codes)
             for tokens, grams in _windows(ids.take(codes), offsets, self.order):
                 for n in range(2, self.order + 1):
-                    self._interpolate(grams[-n:], probabilities[tokens])
+                    self._interpolate(self._grams[n], grams[-n:], probabilities[tokens])
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
+                    **{name: chunk[name] for name in chunk.schema.names if name != "text"},
                     "n_tokens": np.diff(offsets),
                     "n_known": np.add.reduceat((counts > 0).take(codes), offsets[:-1], dtype=int),
                     "base_score": np.add.reduceat(base.take(codes), offsets[:-1]),
@@ -283,7 +325,46 @@ class KneserNeyModel:
                 }
             )
 
-    def _interpolate(self, grams: np.ndarray, probabilities: np.ndarray) -> None:
+    def _list_probes(self, batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            hashes, codes, offsets = _tokenize(chunk["text"])
+            ids, _ = self._identify(hashes)
+            by_word = self._unigram_probabilities(ids).view(np.uint64)
+            keys = np.stack([chunk[name].to_numpy() for name in _DOCUMENT]).view(np.uint64)
+            keys = keys.repeat(np.diff(offsets), axis=1)
+            for tokens, grams in _windows(ids.take(codes), offsets, self.order):
+                so_far = by_word.take(codes[tokens])
+                probes = np.vstack([keys[:, tokens], grams, so_far, np.ones_like(so_far)])
+                yield self._send_probes(probes, 2)
+
+    def _forward_probes(self, batches: Batches, n: int) -> Batches:
+        for probes in self._answer_probes(batches, n):
+            yield self._send_probes(probes, n + 1)
+
+    def _finish_probes(self, batches: Batches) -> Batches:
+        for probes in self._answer_probes(batches, self.order):
+            keys, counts = probes[: len(_DOCUMENT)].view(np.int64), probes[-1].view(np.int64)
+            scores = counts * np.log10(probes[-2].view(np.float64))
+            yield pa.record_batch([*keys, scores, counts], [*_DOCUMENT, "score", "tokens"])
+
+    def _send_probes(self, probes: np.ndarray, n: int) -> pa.RecordBatch:
+        return to_blocks(probes, len(probes) - 1, self._locate(probes[-2 - n : -2])[0])
+
+    def _answer_probes(self, batches: Batches, n: int) -> Iterator[np.ndarray]:
+        stored = replace(self._grams[n], in_place=True)
+        for rows in read_blocks(batches, columns=len(_DOCUMENT) + self.order + 2):
+            probes = rows.astype(np.uint64, copy=False)
+            self._interpolate(stored, probes[-2 - n : -2], probes[-2].view(np.float64))
+            yield probes
+
+    def _unigram_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        probabilities = np.full(len(ids), 1 / (self.vocabulary_size + 1))
+        self._interpolate(self._grams[1], ids[None], probabilities)
+        return probabilities
+
+    def _interpolate(
+        self, stored: HashArrays, grams: np.ndarray, probabilities: np.ndarray
+    ) -> None:
         """Bring the probability of each n-gram's last word up from a word less of context."""
         shards, hashes, is_dealt = self._locate(grams)
         dealt = np.flatnonzero(is_dealt)
@@ -297,7 +378,7 @@ class KneserNeyModel:
             return np.stack([count, sum(map(np.multiply, discounts[1:], followers))])
 
         dealt_weights = weigh(dealt_totals)
-        for indexes, differences, entries in self._grams[len(grams)].nearest(shards, hashes):
+        for indexes, differences, entries in stored.nearest(shards, hashes):
             weights = weigh(entries[1:]) * (differences >> self.id_bits == 0)
             dealt = np.flatnonzero(is_dealt.take(indexes))
             weights[:, dealt] = dealt_weights.take(context_of.take(indexes.take(dealt)), axis=1)

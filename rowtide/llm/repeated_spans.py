@@ -32,6 +32,7 @@ from rowtide.llm.runtime import (
     map_batches,
     per_document,
     spread,
+    text_hash,
     whole_text,
     work_table,
     write_table,
@@ -60,7 +61,7 @@ def remove_repeated_spans(
     is empty. Each row is a document, so a repeated row repeats all its windows.
     """
     segmenter, tasks = Segmenter(min_bytes), task_count(docs.sparkSession)
-    texts = docs.select(joinable_id(), F.xxhash64(whole_text()).alias("text_hash"), whole_text())
+    texts = docs.select(joinable_id(), text_hash(), whole_text())
     with scratch_folder(docs.sparkSession, "suffixes") as scratch:
         segments = write_table(_segments_in_company(texts, segmenter), scratch / "segments")
         segments = _split_crowded_keys(segments, segmenter, bucket_segments, scratch)

@@ -64,6 +64,11 @@ def joinable_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)).alias("id")
 
 
+def text_hash() -> Column:
+    """Tells apart the rows that share an id."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def whole_row() -> Column:
     """All input columns in one struct, where their names cannot clash with working columns."""
     return F.struct("*").alias("row")

@@ -14,7 +14,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,6 +28,7 @@ from rowtide.llm.runtime import (
     per_document,
     ship_package,
     spread,
+    text_hash,
     whole_row,
     whole_text,
     work_table,
@@ -84,7 +85,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, unchanged: one with the smallest id."""
     keepers = _with_keeper(docs, shingle_words, radius).select("keeper.*").distinct()
-    rows = docs.select(joinable_id(), _text_hash(), whole_row())
+    rows = docs.select(joinable_id(), text_hash(), whole_row())
     kept = rows.join(per_document(keepers), keepers.columns)
     return kept.dropDuplicates(keepers.columns).select("row.*")
 
@@ -109,10 +110,6 @@ def link_fingerprints(
         return work_table(links.distinct(), "simhash-links")
 
 
-def _text_hash() -> Column:
-    return F.xxhash64(whole_text()).alias("text_hash")
-
-
 def _with_keeper(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's ``id`` and ``fingerprint``, and the id and text hash of its component's first."""
     ship_package(docs.sparkSession)
@@ -123,7 +120,7 @@ def _with_keeper(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         return pa.array(values, "int64")
 
     texts = spread(docs.select(joinable_id(), whole_text()))
-    rows = texts.select("id", _text_hash(), fingerprint("text").alias("fingerprint"))
+    rows = texts.select("id", text_hash(), fingerprint("text").alias("fingerprint"))
     rows = work_table(rows, "fingerprints")
     first = F.min(F.struct("id", "text_hash")).alias("first")
     classes = work_table(rows.groupBy("fingerprint").agg(first), "distinct-fingerprints")

@@ -62,7 +62,7 @@ def test_a_sum_outgrows_the_type_of_its_counts(kind, monkeypatch):
 @pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 128, 20_000])
 def test_lookups_find_every_stored_hash_and_no_other(tmp_path, size):
     drawn = np.random.default_rng(size).integers(0, 2**64, size, np.uint64)
-    arrays, table = HashArrays(tmp_path.as_uri(), columns=2, is_mounted=True), {}
+    arrays, table = HashArrays(tmp_path.as_uri(), columns=2, in_place=True), {}
     for shard, hashes in enumerate([np.sort(drawn), np.array([0, 2**64 - 1], np.uint64)]):
         rows = np.stack([hashes % 5 + 1, hashes])
         arrays.write(shard, hashes, rows)

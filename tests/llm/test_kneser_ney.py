@@ -12,6 +12,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 START, END = " start", " end"
+MAPPED_AND_ROUTED = (kneser_ney.MAX_MAPPED_BYTES, 0)
 
 
 class TextbookModel:
@@ -80,8 +81,9 @@ def test_scores_equal_the_textbook_model(spark, folder, order, training):
     model, textbook = KneserNeyModel.open(folder), TextbookModel([text for _, text in rows], order)
     scored = [*odd_rows(), (70, busy), (71, prose(61, 500)), (72, "unseen ka lo words ka lo")]
     expected = [(doc_id, *textbook.scores(text)) for doc_id, text in scored]
-    assert_rows(model.score(documents(spark, scored)).drop("perplexity"), expected)
-    assert_rows(model.score(documents(spark, [])), [])
+    for bound in MAPPED_AND_ROUTED:
+        assert_rows(model.score(documents(spark, scored), bound).drop("perplexity"), expected)
+        assert_rows(model.score(documents(spark, []), bound), [])
 
 
 def test_executors_fetch_a_model_that_is_not_mounted_if_it_is_small(spark, folder, monkeypatch):
@@ -90,7 +92,10 @@ def test_executors_fetch_a_model_that_is_not_mounted_if_it_is_small(spark, folde
     model = KneserNeyModel.train(documents(spark, rows), folder, order=2)
     textbook = TextbookModel([text for _, text in rows], 2)
     expected = [(doc_id, *textbook.scores(text)) for doc_id, text in rows]
-    assert_rows(model.score(documents(spark, rows)).drop("perplexity"), expected)
+    for bound in reversed(MAPPED_AND_ROUTED):
+        assert_rows(model.score(documents(spark, rows), bound).drop("perplexity"), expected)
+        is_sent_out = f"grams-2-{model.name}" in " ".join(spark.sparkContext.listFiles)
+        assert is_sent_out == (bound > 0)
     monkeypatch.setattr(kneser_ney, "MAX_FETCHED_BYTES", 1000)
     with pytest.raises(ConfigurationError, match="too large to fetch"):
         model.score(documents(spark, rows))
